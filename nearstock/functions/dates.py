@@ -41,9 +41,9 @@ def date_from_key(key: ColumnOrName) -> Column:
     """Decode an eight-digit ``yyyyMMdd`` integer, by arithmetic since parsing text is far slower."""
     key = as_column(key)
     year, month, day = (key / 10000).cast("int"), (key % 10000 / 100).cast("int"), (key % 100).cast("int")
-    # A day beyond the month's end runs into the next month and so changes its number.
-    decoded = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
-    return F.when(key.between(10000101, 99991231) & month.between(1, 12), F.when(F.dayofmonth(decoded) == day, decoded))
+    in_month = (day <= 28) | (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    plausible = key.between(10000101, 99991231) & month.between(1, 12) & (day >= 1)
+    return F.when(plausible, F.when(in_month, F.make_date(year, month, day)))
 
 
 def date_to_key(day: ColumnOrName) -> Column:

@@ -20,6 +20,11 @@ def weighted_set(members: ColumnOrName, weight: ColumnOrName) -> Column:
     return F.struct(as_column(members).alias("members"), as_column(weight).alias("weight"))
 
 
+def collect_sets(members: ColumnOrName, weight: ColumnOrName) -> Column:
+    """Aggregate a group's non-empty sets. Sum the weights per distinct set first, to keep the array short."""
+    return F.collect_list(F.when(F.array_size(members) > 0, weighted_set(members, weight)))
+
+
 def merge_overlapping(sets: ColumnOrName) -> Column:
     """Unite sets that share a member, directly or through others, and add up their weights."""
 

@@ -18,18 +18,19 @@ from nearstock.functions.dates import date_from_dmy, date_from_serial, week_floo
 from nearstock.functions.numbers import cell_number
 from nearstock.operators.reshape import stack, unpivot_matrix
 from nearstock.plans.common import national_units
-from nearstock.plans.waterfall.policy import KEYS_BY_SHEET
+from nearstock.plans.waterfall.policy import KEYS_BY_SHEET, centre_columns
 from nearstock.plans.week import ReportingWeek
-from nearstock.sinks.reports import Publication, publish_table
+from nearstock.sinks.reports import Publication, publish_table, read_table
 from nearstock.sinks.stored_table import StoredTable, add_by_key
 from nearstock.sources import exports
+from nearstock.sources.checks import InputError
 from nearstock.sources.schemas import (
     INVENTORY_FILE,
     PRODUCT_LABELS,
     RECOMMENDATION_FILE,
     SALES_FILE,
     SHEET_KEYS,
-    InputError,
+    table_schemas,
 )
 from nearstock.sources.warehouse import Warehouse
 
@@ -82,7 +83,7 @@ def load_sales_files(spark: SparkSession, source: str, output: str) -> DataFrame
     elif not loads:
         return rows
     log.info("Loaded %d new sales files; %d were loaded before", len(new), len(loaded))
-    return spark.read.schema(rows.schema).parquet(table).select(*rows.columns)
+    return read_table(spark, table, rows.schema)
 
 
 def load_inventory_files(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -108,7 +109,9 @@ class SnapshotLoad:
     unreadable_dates: int
 
 
-def load_recommendation_snapshots(spark: SparkSession, source: str, anchor: date, weeks: int, output: str) -> SnapshotLoad:
+def load_recommendation_snapshots(
+    spark: SparkSession, source: str, anchor: date, weeks: int, output: str
+) -> SnapshotLoad:
     """Gather the replenishment files of ``anchor`` and the weeks before it into one table with parsed dates."""
     snapshots = exports.read_weekly_snapshots(spark, source, anchor, weeks, RECOMMENDATION_FILE)
     values = [name for name in RECOMMENDATION_FILE.names if name != "reco_date"]
@@ -116,7 +119,8 @@ def load_recommendation_snapshots(spark: SparkSession, source: str, anchor: date
         "file_date", "reco_day", week_floor_sunday("reco_day").alias("reco_week"), *values
     )
     seen = Observation()
-    rows = publish_table(dated.observe(seen, F.count_if(F.isnull("reco_day")).alias("undated")), output, RECOMMENDATIONS)
+    counted = dated.observe(seen, F.count_if(F.isnull("reco_day")).alias("undated"))
+    rows = publish_table(counted, output, RECOMMENDATIONS)
     load = SnapshotLoad(rows, snapshots.absent, seen.get["undated"])
     if load.unreadable_dates:
         log.warning("%d replenishment rows have no readable date", load.unreadable_dates)
@@ -130,17 +134,25 @@ def _read_sheet(spark: SparkSession, folder: str, sheet: str) -> DataFrame:
     return exports.read_matrix(spark, path, KEYS_BY_SHEET[sheet]).select(F.lit(sheet).alias("sheet"), "*")
 
 
+def policy_cells(*sheets: DataFrame) -> DataFrame:
+    """One row per cell of wide sheets, with its text, its number and its ``cell_state``."""
+    states = {"numeric": F.isnotnull("cell_value"), "unreadable": F.trim("cell_text") != ""}
+    return (
+        stack(*[unpivot_matrix(sheet, ["sheet", *SHEET_KEYS], "fc", "cell_text") for sheet in sheets])
+        .withColumn("cell_value", cell_number("cell_text"))
+        .withColumn("cell_state", first_match(states, "missing"))
+    )
+
+
 def load_policy_matrices(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Turn the four wide planning sheets into one row per cell, and list the unreadable cells beside it."""
-    labels = ["sheet", *SHEET_KEYS]
-    cells = stack(*[unpivot_matrix(_read_sheet(spark, source, sheet), labels, "fc", "cell_text") for sheet in MATRIX_SHEETS])
-    states = {"numeric": F.isnotnull("cell_value"), "unreadable": F.trim("cell_text") != ""}
-    cells = cells.withColumn("cell_value", cell_number("cell_text")).withColumn("cell_state", first_match(states, "missing"))
-    long_table = cells.drop("cell_text")
+    cells = policy_cells(*[_read_sheet(spark, source, sheet) for sheet in MATRIX_SHEETS])
+    typed = cells.drop("cell_text")
+    unreadable = cells.where(F.col("cell_state") == "unreadable").drop("cell_value", "cell_state")
     with Publication(spark, output) as publication:
-        publication.parquet(POLICY_CELLS, long_table, divided_by=["sheet"])
-        publication.csv(UNREADABLE_CELLS, cells.where(F.col("cell_state") == "unreadable").select(*labels, "fc", "cell_text"))
-    return spark.read.schema(long_table.schema).parquet(join_path(output, POLICY_CELLS)).select(*long_table.columns)
+        publication.parquet(POLICY_CELLS, typed, divided_by=["sheet"])
+        publication.csv(UNREADABLE_CELLS, unreadable)
+    return read_table(spark, join_path(output, POLICY_CELLS), typed.schema)
 
 
 def with_exports(warehouse: Warehouse, folder: str, week: ReportingWeek, rules: LossRules = LossRules()) -> Warehouse:
@@ -149,7 +161,7 @@ def with_exports(warehouse: Warehouse, folder: str, week: ReportingWeek, rules:
     It looks for ``sales`` and ``inventory``, each a ``.csv`` file or a folder of them, for
     ``recommendations`` with the dated snapshots and for ``policy`` with the seven sheets.
     """
-    spark, replaced = warehouse.spark, dict(warehouse.replaced)
+    spark, replaced, schemas = warehouse.spark, dict(warehouse.replaced), dict(warehouse.schemas)
     if not Files(spark).is_folder(folder):
         raise InputError(f"{folder} is not a folder")
     if path := exports.find_export(spark, folder, "sales"):
@@ -161,4 +173,6 @@ def with_exports(warehouse: Warehouse, folder: str, week: ReportingWeek, rules:
         replaced["recommendation"] = exports.read_weekly_snapshots(spark, path, anchor, weeks, RECOMMENDATION_FILE).rows
     if path := exports.find_export(spark, folder, "policy"):
         replaced["policy_sheet"] = stack(*[_read_sheet(spark, path, sheet) for sheet in KEYS_BY_SHEET])
-    return Warehouse(spark, warehouse.location, replaced, warehouse.schemas)
+        # The sheets' own headers say which centres there are.
+        schemas["policy_sheet"] = table_schemas(centre_columns(replaced["policy_sheet"]))["policy_sheet"]
+    return Warehouse(spark, warehouse.location, replaced, schemas)

@@ -17,7 +17,7 @@ from nearstock.functions.aggregates import money_total, total, totals
 from nearstock.functions.columns import all_equal
 from nearstock.functions.dates import date_from_key
 from nearstock.operators.windows import first_per_group
-from nearstock.sinks.stored_table import StoredTable, add_by_key, id_block
+from nearstock.sinks.stored_table import IDS_PER_BLOCK, StoredTable, add_by_key, id_block
 from nearstock.sources.schemas import FULFILMENT_UNIT
 
 Load = tuple[str, DataFrame]
@@ -53,12 +53,18 @@ def latest_status(rows: DataFrame) -> DataFrame:
     return first_per_group(rows, ["unit_id"], [F.desc("loaded_at"), progressed.desc(), *others])
 
 
-def upsert_fulfilment_status(spark: SparkSession, loads: Iterable[Load], output: str) -> DataFrame:
-    """Upsert loads of fulfilment rows into ``<output>/fulfilment_status`` and return its one row per unit."""
-    table = StoredTable(spark, join_path(output, "fulfilment_status"), FULFILMENT_UNIT, "block", id_block("unit_id"))
+def upsert_fulfilment_status(
+    spark: SparkSession, loads: Iterable[Load], output: str, ids_per_block: int = IDS_PER_BLOCK
+) -> DataFrame:
+    """Upsert loads of fulfilment rows into ``<output>/fulfilment_status`` and return its one row per unit.
+
+    ``ids_per_block`` sets the table's layout and must stay the same for its whole life.
+    """
+    root = join_path(output, "fulfilment_status")
+    table = StoredTable(spark, root, FULFILMENT_UNIT, f"block_of_{ids_per_block}", id_block("unit_id", ids_per_block))
     for name, rows in loads:
         changes = rows.select(*FULFILMENT_UNIT.names)
-        table.merge(changes, lambda stored, new: latest_status(stored.unionByName(new)), marks={name: 0})
+        table.merge(changes, lambda stored, new: latest_status(stored.unionByName(new)), marks={name: 0}, cache=False)
     return table.read()
 
 
@@ -81,5 +87,5 @@ def merge_offer_totals(spark: SparkSession, loads: Iterable[Load], output: str)
     month = F.trunc(date_from_key("date_key"), "month")
     table = StoredTable(spark, join_path(output, "offer_totals"), OFFER_TOTALS_SCHEMA, "month", month)
     for name, rows in loads:
-        table.merge(daily_offer_totals(rows), add_by_key(OFFER_KEY), marks={name: 0})
+        table.merge(daily_offer_totals(rows), add_by_key(OFFER_KEY), marks={name: 0}, cache=False)
     return table.read()

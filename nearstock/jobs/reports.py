@@ -27,7 +27,9 @@ RETURNS_MODEL = "returns_sla_model"
 CONVERSION = "conversion_sla"
 DEMAND = "weekly_demand"
 
-DEMAND_SCHEMA = "week_start date, sku string, pincode string, units bigint, regional_units bigint, national_units bigint"
+DEMAND_SCHEMA = (
+    "week_start date, sku string, pincode string, units bigint, regional_units bigint, national_units bigint"
+)
 
 
 def offer_performance(

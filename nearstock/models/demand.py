@@ -26,13 +26,12 @@ DEFAULT_METHOD = "median_8"
 
 def weekly_history(orders: DataFrame, week: ReportingWeek) -> DataFrame:
     """Per sku sold before ``week``: its ``actual_units`` then, and its ``history`` of earlier weeks, latest first."""
-    sold = orders.where(
-        is_filled("sku") & ~F.col("unit_status").isin(*UNSOLD_STATUSES) & (F.col("approve_date_key") <= key_of(week.end))
-    )
+    sold = orders.where(is_filled("sku") & ~F.col("unit_status").isin(*UNSOLD_STATUSES))
     back = F.col("weeks_back")
     earlier = [total("quantity", back == weeks) for weeks in range(1, HISTORY_WEEKS + TRIAL_WEEKS + 1)]
     return (
-        sold.withColumn("weeks_back", ceil_weeks(F.datediff(F.lit(week.start), date_from_key("approve_date_key"))))
+        sold.where(F.col("approve_date_key") <= key_of(week.end))
+        .withColumn("weeks_back", ceil_weeks(F.datediff(F.lit(week.start), date_from_key("approve_date_key"))))
         .groupBy("sku")
         .agg(
             F.max(back).alias("age"),
@@ -53,8 +52,14 @@ def _median(weeks: int) -> Column:
 
 
 def _methods() -> dict[str, Column]:
-    medians = {f"median_{weeks}": _median(weeks) for weeks in (HISTORY_WEEKS, 8, 4)}
-    return {name: at_least_zero(value) for name, value in {**medians, "mean_4": _mean(4), "last_week": _mean(1)}.items()}
+    methods = {
+        "median_12": _median(12),
+        "median_8": _median(8),
+        "median_4": _median(4),
+        "mean_4": _mean(4),
+        "last_week": _mean(1),
+    }
+    return {name: at_least_zero(units) for name, units in methods.items()}
 
 
 def _volume_band() -> Column:

@@ -40,7 +40,9 @@ def _with_labels(rows: DataFrame, products: DataFrame) -> DataFrame:
 def train(po_lines: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
     """The model table, from the lines received before ``cutoff``."""
     received = delivered_lines(po_lines.where(F.col("updated_date_key") < key_of(cutoff)))
-    pairs = received.groupBy("sku", "fc").agg(F.count("*").alias("lines"), F.sum(F.log1p("observed_days")).alias("log_days"))
+    pairs = received.groupBy("sku", "fc").agg(
+        F.count("*").alias("lines"), F.sum(F.log1p("observed_days")).alias("log_days")
+    )
     memberships = [
         F.struct(F.lit(level).alias("level"), _member(level).alias("member"))
         for level in (OVERALL_LEVEL, CENTRE_LEVEL, *PRODUCT_LEVELS)
@@ -74,5 +76,7 @@ def score(model: DataFrame, po_lines: DataFrame, products: DataFrame, cutoff: da
     estimated = fact_lookup(lines, per_sku.select("sku", "for_product"), "sku").withColumn("for_centre", overall)
     log_days = F.coalesce("for_product", overall) + F.col("for_centre") - overall
     return _refine(estimated, model, CENTRE_LEVEL, "for_centre").select(
-        "po_line_id", observed_lead_days().alias("observed_days"), at_least_zero(F.expm1(log_days)).alias("predicted_days")
+        "po_line_id",
+        observed_lead_days().alias("observed_days"),
+        at_least_zero(F.expm1(log_days)).alias("predicted_days"),
     )

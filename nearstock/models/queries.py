@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nearstock.files import join_path
 from nearstock.models import demand, lead_time, return_risk, segments
 from nearstock.plans.week import ReportingWeek
-from nearstock.session import checkpointed, work_folder
+from nearstock.session import checkpointed, work_folder, written
 from nearstock.sinks.reports import Publication, publish_table
 from nearstock.sources.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ def return_risk_model(
     """The risk of cancellation or return of each item first approved from ``cutoff`` on."""
     warehouse, output = Warehouse(spark, location), output or work_folder(spark, "models")
     dimensions = warehouse.tables("product_dim", "geo_dim", "seller_dim")
-    items = return_risk.with_features(return_risk.order_items(warehouse["order_unit"]), *dimensions)
+    items = return_risk.with_features(written(return_risk.order_items(warehouse["order_unit"]), "items"), *dimensions)
     earlier = F.col("first_approved") < cutoff
     with Publication(spark, output) as publication:
         return_risk.train(items.where(earlier)).save(publication.stage(RISK_MODEL))
@@ -49,4 +49,5 @@ def lead_time_model(
 
 def pincode_segments(spark: SparkSession, location: str, count: int = 4) -> DataFrame:
     """Destinations in ``count`` clusters, as a data-driven alternative to city tiers."""
-    return segments.segment(segments.pincode_profiles(*Warehouse(spark, location).tables("order_unit", "geo_dim")), count)
+    profiles = segments.pincode_profiles(*Warehouse(spark, location).tables("order_unit", "geo_dim"))
+    return segments.segment(profiles, count)

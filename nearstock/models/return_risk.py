@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -72,7 +70,7 @@ def train(items: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression. Items with equal features become one weighted row, so iterations are cheap."""
     # One failure and one success without labels keep the fit defined on any history, even none.
     prior = items.sparkSession.range(0, 2, 1, 1).select(F.col("id").alias("failed"), F.lit(0.0).alias("promised_weeks"))
-    counted = stack(items.select("failed", *FEATURES), prior).groupBy("failed", *FEATURES).agg(F.count("*").alias("items"))
+    counted = stack(items, prior).groupBy("failed", *FEATURES).agg(F.count("*").alias("items"))
     examples = checkpointed(_vectors(counted))
     (item_count,) = examples.agg(F.sum("items")).first()
     return LogisticRegression(

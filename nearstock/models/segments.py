@@ -43,5 +43,6 @@ def segment(profiles: DataFrame, segments: int = 4, starts: int = 3) -> DataFram
     points = profiles.withColumn("features", array_to_vector(F.array(*varying)))
     attempts = [KMeans(k=segments, seed=seed, maxIter=200, tol=5e-3, predictionCol="segment") for seed in range(starts)]
     with ThreadPoolExecutor(starts) as pool:
-        best = min(pool.map(lambda attempt: attempt.fit(points), attempts), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+        models = list(pool.map(lambda attempt: attempt.fit(points), attempts))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")

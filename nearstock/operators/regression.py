@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from nearstock.functions.numbers import without_dust
 
@@ -13,12 +14,27 @@ from nearstock.functions.numbers import without_dust
 def fit_lines(frame: DataFrame, keys: Sequence[str], y: str, x: str) -> DataFrame:
     """Least-squares line per group as ``points``, ``intercept`` and ``slope``, in one aggregation.
 
-    Where ``x`` does not vary, the slope is null and the intercept is the mean of ``y``.
+    Rows without both values are no points. Where ``x`` does not vary, the slope is null and the
+    intercept is the mean of ``y``.
     """
-    response, predictor = F.col(y).cast("double"), F.col(x).cast("double")
-    intercept = F.coalesce(F.regr_intercept(response, predictor), F.regr_avgy(response, predictor))
-    return frame.groupBy(*keys).agg(
-        F.regr_count(response, predictor).alias("points"),
-        without_dust(intercept).alias("intercept"),
-        without_dust(F.regr_slope(response, predictor)).alias("slope"),
+    exact = all(isinstance(frame.schema[name].dataType, (IntegralType, DecimalType)) for name in (y, x))
+    intercept, slope = _exact_line(y, x) if exact else (F.regr_intercept(y, x), F.regr_slope(y, x))
+    return (
+        frame.dropna(subset=[y, x])
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("points"),
+            without_dust(F.coalesce(intercept, F.avg(F.col(y).cast("double")))).alias("intercept"),
+            without_dust(slope).alias("slope"),
+        )
     )
+
+
+def _exact_line(y_name: str, x_name: str) -> tuple[Column, Column]:
+    """Intercept and slope from decimal sums. In doubles, large totals lose the cents that decide a flat slope."""
+    one = F.lit(1).cast("decimal(1,0)")
+    y, x, points = F.col(y_name) * one, F.col(x_name) * one, F.count("*")
+    sum_x, sum_y, sum_xx, sum_xy = F.sum(x), F.sum(y), F.sum(x * x), F.sum(x * y)
+    spread = (points * sum_xx - sum_x * sum_x).cast("double")
+    intercept, slope = sum_y * sum_xx - sum_x * sum_xy, points * sum_xy - sum_x * sum_y
+    return F.try_divide(intercept.cast("double"), spread), F.try_divide(slope.cast("double"), spread)

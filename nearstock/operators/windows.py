@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,22 +41,54 @@ def running_totals(frame: DataFrame, order: Sequence[ColumnOrName], value: str)
     they are checkpointed: a recomputed partition could otherwise disagree with its offset.
     """
     ranged = checkpointed(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    per_range = ranged.groupBy("_range").agg(F.count("*"), total(value))
-    offsets, rows_before, sum_before = [], 0, 0
-    for number, rows, amount in sorted(per_range.collect()):
-        offsets.append((number, rows_before, sum_before))
-        rows_before, sum_before = rows_before + rows, sum_before + amount
-    one_row_per_partition = frame.sparkSession.createDataFrame(offsets, "_range int, _rows bigint, _sum bigint")
+    per_range = ranged.groupBy("_range").agg(F.count("*").alias("rows"), total(value).alias("amount"))
+    ranges = {row["_range"]: row for row in per_range.collect()}
 
+    def before_each_range(measure: str) -> Column:
+        sizes = [ranges[number][measure] if number in ranges else 0 for number in range(max(ranges, default=0) + 1)]
+        return F.expr(f"array({', '.join(f'{offset}L' for offset in accumulate(sizes, initial=0))})")
+
+    rows_before, amount_before = before_each_range("rows"), before_each_range("amount")
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(F.broadcast(one_row_per_partition), "_range").select(
+    return ranged.select(
         *frame.columns,
-        (F.col("_rows") + F.row_number().over(so_far)).alias("place"),
-        (F.col("_sum") + F.sum(F.coalesce(value, F.lit(0))).over(so_far)).alias("running_total"),
-        F.lit(sum_before).cast("bigint").alias("grand_total"),
+        (F.get(rows_before, "_range") + F.row_number().over(so_far)).alias("place"),
+        (F.get(amount_before, "_range") + F.sum(F.coalesce(value, F.lit(0))).over(so_far)).alias("running_total"),
+        F.element_at(amount_before, -1).alias("grand_total"),
     )
 
 
 def number_runs(frame: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Add ``run``, which rows of a group share exactly if their distinct ``position`` values are consecutive."""
     return frame.withColumn("run", F.col(position) - F.row_number().over(Window.partitionBy(*keys).orderBy(position)))
+
+
+def rolling_distinct_count(frame: DataFrame, keys: Sequence[str], member: str, period: str, width: int) -> DataFrame:
+    """Exact distinct ``members`` per group in every window of ``width`` periods, named by its last ``period``.
+
+    ``period`` is a whole number. The windows that a row falls in are bits of a word, and a member's
+    words are combined by OR. So a member is shuffled about once, not once per window.
+    """
+    bits = 63
+    if not 0 < width <= bits:
+        raise ValueError(f"A window spans 1 to {bits} periods")
+    start = F.col(period)
+    offset, windows = F.pmod(start, bits).cast("int"), F.lit((1 << width) - 1).cast("bigint")
+    word = F.call_function("shiftleft", windows, offset).bitwiseAND((1 << bits) - 1)
+    overflow = F.call_function("shiftright", windows, bits - offset)
+    words = [
+        F.struct((start - offset).alias("base"), word.alias("word")),
+        F.struct((start - offset + bits).alias("base"), overflow.alias("word")),
+    ]
+    set_bits = F.filter(F.lit(list(range(bits))), lambda bit: F.bit_get("word", bit) == 1)
+    return (
+        frame.select(*keys, member, F.inline(F.array(*words)))
+        .where(F.isnotnull(member) & (F.col("word") != 0))
+        .groupBy(*keys, member, "base")
+        .agg(F.bit_or("word").alias("word"))
+        .groupBy(*keys, "base", "word")
+        .agg(F.count("*").alias("members"))
+        .withColumn("bit", F.explode(set_bits))
+        .groupBy(*keys, (F.col("base") + F.col("bit")).alias(period))
+        .agg(F.sum("members").alias("members"))
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +11,14 @@ from nearstock.functions.aggregates import sums, total, totals
 from nearstock.functions.columns import first_match, row_sum
 from nearstock.functions.numbers import without_dust
 from nearstock.operators.joins import lookup, merge_join
-from nearstock.plans.waterfall.attribution import BUCKETS
+from nearstock.plans.waterfall.attribution import BUCKETS, CASCADE_BUCKETS, attribute
 from nearstock.plans.waterfall.caps import CENTRE_CAUSES
 
 # Differences up to this many units come from floating-point sums.
 TOLERANCE = 1e-6
 
+CAPPED_CAUSES = (*CENTRE_CAUSES, "promotion")
+
 
 def waterfall_reconciliation(waterfall: DataFrame, geo: DataFrame) -> DataFrame:
     """Per business unit, whether causes and residual account for the national units, and what looks odd."""
@@ -36,13 +40,14 @@ def waterfall_reconciliation(waterfall: DataFrame, geo: DataFrame) -> DataFrame:
     )
 
 
+def _caps_of_centre() -> list[Column]:
+    return [F.max(f"{cause}_cap").alias(f"{cause}_cap") for cause in CAPPED_CAUSES]
+
+
 def cap_overrun_audit(attributed: DataFrame) -> DataFrame:
     """Where a cause was blamed for more than its cap, because every destination may use the cap in full."""
-    causes = (*CENTRE_CAUSES, "promotion")
-    per_centre = attributed.groupBy("sku", "fc").agg(
-        *sums(*[f"{cause}_loss" for cause in causes]),
-        *[F.max(f"{cause}_cap").alias(f"{cause}_cap") for cause in causes],
-    )
+    losses = sums(*[f"{cause}_loss" for cause in CAPPED_CAUSES])
+    per_centre = attributed.groupBy("sku", "fc").agg(*losses, *_caps_of_centre())
     # A promotion's cap belongs to the whole product, so only its first centre reports it.
     product = Window.partitionBy("sku")
     promoted = F.when(F.col("fc") == F.min("fc").over(product), F.sum("promotion_loss").over(product))
@@ -58,13 +63,40 @@ def cap_overrun_audit(attributed: DataFrame) -> DataFrame:
 
     return (
         per_centre.withColumn("promotion_loss", promoted)
-        .select(F.inline(F.array(*map(finding, causes))))
+        .select(F.inline(F.array(*map(finding, CAPPED_CAUSES))))
         .withColumn("overrun_units", F.col("attributed_units") - F.col("cap_units"))
         .where((F.col("cap_units") > 0) & (F.col("overrun_units") > TOLERANCE))
     )
 
 
-def forecast_coverage_audit(sales: DataFrame, lead_times: DataFrame, forecast: DataFrame, snapshot_weeks: int) -> DataFrame:
+def shared_cap_losses(attributed: DataFrame, cause_order: Sequence[str]) -> DataFrame:
+    """Per centre and bucket, the positive allocations as reported and as they would fall if each cap counted once.
+
+    A centre's destinations then share its caps, and a product's centres share its promotion cap in
+    proportion to their allocated units.
+    """
+    buckets = (*CASCADE_BUCKETS, "unexplained_units")
+    allocated = F.col("allocated_units")
+    share_of_product = allocated / F.sum(allocated).over(Window.partitionBy("sku"))
+    pooled = (
+        attributed.where(allocated > 0)
+        .groupBy("sku", "fc")
+        .agg(
+            *sums("allocated_units"),
+            *_caps_of_centre(),
+            F.max("excluded").alias("excluded"),
+            F.array(*map(F.sum, buckets)).alias("reported_units"),
+        )
+        .withColumn("promotion_cap", F.col("promotion_cap") * share_of_product)
+    )
+    both = F.arrays_zip(F.lit(list(buckets)).alias("bucket"), "reported_units", F.array(*buckets).alias("shared_units"))
+    compared = attribute(pooled, cause_order).select("fc", F.inline(both))
+    return compared.groupBy("fc", "bucket").agg(*sums("reported_units", "shared_units"))
+
+
+def forecast_coverage_audit(
+    sales: DataFrame, lead_times: DataFrame, forecast: DataFrame, snapshot_weeks: int
+) -> DataFrame:
     """Per centre, why shipped products have no forecast. A missing one counts as 0 and inflates forecast loss."""
     shipped = sales.groupBy("sku", "fc").agg(*totals("units"))
     reasons = {

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from nearstock.config import AS_OF, FULFILMENT_START
-from nearstock.plans.audits import keys, losses, revenue
+from nearstock.plans.audits import feeds, keys, losses, revenue
 from nearstock.plans.waterfall.analysis import analyse
 from nearstock.sources.warehouse import Warehouse
 
@@ -26,7 +26,8 @@ def dimension_orphan_audit(spark: SparkSession, location: str) -> DataFrame:
 
 def shipment_revenue_overcount(spark: SparkSession, location: str, start: date = FULFILMENT_START) -> DataFrame:
     """The shipped items whose revenue the fulfilment report repeats, and by how much."""
-    return revenue.shipment_revenue_overcount(*Warehouse(spark, location).tables("fulfilment_unit", "order_unit"), start)
+    tables = Warehouse(spark, location).tables("fulfilment_unit", "order_unit")
+    return revenue.shipment_revenue_overcount(*tables, start)
 
 
 def waterfall_reconciliation(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
@@ -45,3 +46,21 @@ def forecast_coverage_audit(spark: SparkSession, location: str, as_of: date = AS
     analysis = analyse(spark, location, as_of)
     weeks = analysis.rules.snapshot_weeks
     return losses.forecast_coverage_audit(analysis.sales, analysis.lead_times, analysis.forecast, weeks)
+
+
+def shared_cap_losses(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
+    """How far each centre's causes would shift if no cap could be used twice."""
+    analysis = analyse(spark, location, as_of)
+    return losses.shared_cap_losses(analysis.attributed, analysis.rules.cause_order)
+
+
+def regional_flag_audit(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
+    """Where the week's sales export and the service map disagree about what is regional."""
+    analysis = analyse(spark, location, as_of)
+    return feeds.regional_flag_audit(analysis.sales, analysis.destinations)
+
+
+def late_arrival_profile(spark: SparkSession, location: str) -> DataFrame:
+    """How long sales and stock rows take to arrive, which tells when a published week is worth rerunning."""
+    warehouse = Warehouse(spark, location)
+    return feeds.late_arrival_profile({name: warehouse[name] for name in ("sales_day", "inventory")})

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from nearstock.functions.aggregates import sums, total
 from nearstock.functions.columns import first_match, is_filled, row_count_matching
-from nearstock.functions.sets import greedy_cover, merge_overlapping, weighted_set
+from nearstock.functions.sets import collect_sets, greedy_cover, merge_overlapping
 from nearstock.operators.flow import deliverable
-from nearstock.operators.joins import lookup
+from nearstock.operators.joins import lookup, merge_join
 from nearstock.operators.reshape import stack
 from nearstock.plans.common import national_units
 from nearstock.plans.waterfall.placement import GATES, blocked_pairs, with_gate_flags
@@ -37,14 +37,13 @@ def gate_relief_gain(placed: DataFrame) -> DataFrame:
 
 def stock_pools(sales: DataFrame, destinations: DataFrame) -> DataFrame:
     """Per product, the groups of centres linked through shared destinations, named after their smallest centre."""
-    served = destinations.select("pincode", "centres").where(F.size("centres") > 0)
     pools = (
-        lookup(sales.select("sku", "pincode").distinct(), served, "pincode", "inner")
+        lookup(sales.select("sku", "pincode").distinct(), destinations, "pincode", "inner")
         .repartition("sku")
         .groupBy("sku", "centres")
         .agg(F.count("*").alias("pincodes"))
         .groupBy("sku")
-        .agg(F.collect_list(weighted_set("centres", "pincodes")).alias("sets"))
+        .agg(collect_sets("centres", "pincodes").alias("sets"))
         .select("sku", F.inline(merge_overlapping("sets")))
     )
     return pools.select(
@@ -63,10 +62,7 @@ def centre_cover_plan(placed: DataFrame) -> DataFrame:
         .groupBy("sku", "open_centres")
         .agg(*sums("units"))
         .groupBy("sku")
-        .agg(
-            F.sum("units").alias("demand"),
-            F.collect_list(F.when(F.array_size("open_centres") > 0, weighted_set("open_centres", "units"))).alias("sets"),
-        )
+        .agg(F.sum("units").alias("demand"), collect_sets("open_centres", "units").alias("sets"))
         .select("sku", "demand", F.posexplode(greedy_cover("sets")).alias("position", "choice"))
     )
     covered = F.sum("choice.gain").over(Window.partitionBy("sku").orderBy("position"))
@@ -102,9 +98,27 @@ def recoverable_units(sales: DataFrame, inventory: DataFrame, destinations: Data
         .groupBy(*day)
         .agg(
             F.sum("need").alias("need_units"),
-            F.collect_list(F.when(F.array_size("centres") > 0, weighted_set("centres", "need"))).alias("demands"),
+            collect_sets("centres", "need").alias("demands"),
             F.map_from_entries(F.collect_list(F.when(F.isnotnull("fc"), F.struct("fc", "spare")))).alias("supplies"),
         )
         .where(F.col("need_units") > 0)
     )
     return networks.select(*day, "need_units", deliverable("demands", "supplies").alias("recoverable_units"))
+
+
+def stranded_stock(stock: DataFrame, demand: DataFrame, destinations: DataFrame) -> DataFrame:
+    """Stock at centres that serve none of a product's destinations, while that product ships national units."""
+    reach = (
+        lookup(demand, destinations, "pincode")
+        .select("sku", "national_units", F.posexplode_outer("centres").alias("position", "fc"))
+        .groupBy("sku")
+        .agg(
+            total("national_units", F.coalesce("position", F.lit(0)) == 0).alias("national_units"),
+            F.collect_set("fc").alias("useful_centres"),
+        )
+    )
+    return (
+        merge_join(stock.where(F.col("stock") > 0), reach.where(F.col("national_units") > 0), on="sku", how="inner")
+        .where(~F.array_contains("useful_centres", F.col("fc")))
+        .select("sku", "fc", "stock", "national_units")
+    )

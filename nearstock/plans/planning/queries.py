@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearstock.config import AS_OF
 from nearstock.plans.planning import coverage
+from nearstock.plans.supply.stock import closing_stock
 from nearstock.plans.waterfall.analysis import analyse
 
 
@@ -32,3 +33,10 @@ def recoverable_units(spark: SparkSession, location: str, as_of: date = AS_OF) -
     analysis = analyse(spark, location, as_of)
     inventory = analysis.warehouse["inventory"].where(analysis.week.has_serial())
     return coverage.recoverable_units(analysis.sales, inventory, analysis.destinations)
+
+
+def stranded_stock(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
+    """Closing stock that lies out of reach of all the week's demand for it: the first candidates for a transfer."""
+    analysis = analyse(spark, location, as_of)
+    stock = closing_stock(analysis.warehouse["inventory"], analysis.week)
+    return coverage.stranded_stock(stock, analysis.demand, analysis.destinations)

@@ -1,5 +1,10 @@
 -- uses: returns_by_sla
-SELECT city_tier, bu, count(*) AS points,
-       if(count(*) > 1, regr_intercept(total_ret_gmv, sla), avg(total_ret_gmv)) AS intercept,
-       if(count(*) > 1, regr_slope(total_ret_gmv, sla), NULL) AS slope
-FROM returns_by_sla GROUP BY city_tier, bu
+-- Each point's distance from the mean promise is scaled by the number of points, which keeps the sums exact.
+SELECT city_tier, bu, points,
+       if(spread = 0, sum_y::DOUBLE, (sum_y * spread - together * sum_x)::DOUBLE / spread) / points AS intercept,
+       together::DOUBLE / nullif(spread, 0) AS slope
+FROM (SELECT city_tier, bu, count(*) AS points, sum(sla)::BIGINT AS sum_x, sum(total_ret_gmv) AS sum_y,
+             sum(distance * total_ret_gmv) AS together, sum(distance * sla)::BIGINT AS spread
+      FROM (SELECT *, (sla * count(*) OVER segment - sum(sla) OVER segment)::BIGINT AS distance
+            FROM returns_by_sla WINDOW segment AS (PARTITION BY city_tier, bu))
+      GROUP BY city_tier, bu)

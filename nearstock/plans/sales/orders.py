@@ -41,7 +41,9 @@ def counted_sales(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     return first_party(orders.where(counted), sellers)
 
 
-def weekly_product_sales(orders: DataFrame, products: DataFrame, sellers: DataFrame, start: date, end: date) -> DataFrame:
+def weekly_product_sales(
+    orders: DataFrame, products: DataFrame, sellers: DataFrame, start: date, end: date
+) -> DataFrame:
     """Units, paid value and value at selling price per product and week, approved in ``[start, end)``.
 
     Orders are summed per listing before they meet the product table, so best sellers cannot skew that join.

@@ -45,7 +45,8 @@ def offer_active_dates(
     spark: SparkSession, location: str, week_num: int = OFFER_WEEK, since: date = OFFER_CUTOFF
 ) -> DataFrame:
     """The days that the offer report covers, as a check that none is missing."""
-    return offers.offer_active_dates(offers.offer_performance(Warehouse(spark, location)["offer_fact"], week_num), since)
+    report = offers.offer_performance(Warehouse(spark, location)["offer_fact"], week_num)
+    return offers.offer_active_dates(report, since)
 
 
 def offer_return_rates(spark: SparkSession, location: str) -> DataFrame:

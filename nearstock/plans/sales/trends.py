@@ -47,7 +47,8 @@ def national_loss_pareto(sales: DataFrame) -> DataFrame:
 
 def daily_product_units(sales: DataFrame) -> DataFrame:
     """Units per sku and day, a grain at which no product has more rows than the calendar has days."""
-    return sales.where(is_filled("sku") & F.isnotnull("date_serial")).groupBy("sku", "date_serial").agg(*totals("units"))
+    dated = sales.where(is_filled("sku") & F.isnotnull("date_serial"))
+    return dated.groupBy("sku", "date_serial").agg(*totals("units"))
 
 
 def trend_line(group: Mapping[str, Sequence]) -> dict[str, Sequence]:

@@ -14,7 +14,9 @@ from nearstock.sources.exports import weekly_dates
 from nearstock.sources.schemas import FORECASTS
 
 
-def forecast_accuracy(recommendation: DataFrame, sales: DataFrame, first: ReportingWeek, last: ReportingWeek) -> DataFrame:
+def forecast_accuracy(
+    recommendation: DataFrame, sales: DataFrame, first: ReportingWeek, last: ReportingWeek
+) -> DataFrame:
     """Absolute forecast error per week, centre and ``horizon``, the weeks of notice.
 
     A product counts if it was forecast or sold. Its four horizons travel in one row, so sales are

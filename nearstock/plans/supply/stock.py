@@ -40,7 +40,8 @@ def stockout_spells(inventory: DataFrame) -> DataFrame:
     pair = ["sku", "fc"]
     reported = inventory.dropna(subset=["fc", "stock"]).where(is_filled("sku") & is_date_serial("date_serial"))
     by_day = Window.partitionBy(*pair).orderBy("date_serial")
-    stocked_next_day = (F.lead("date_serial").over(by_day) == F.col("date_serial") + 1) & (F.lead("stock").over(by_day) > 0)
+    reported_next_day = F.lead("date_serial").over(by_day) == F.col("date_serial") + 1
+    stocked_next_day = reported_next_day & (F.lead("stock").over(by_day) > 0)
     empty_days = (
         reported.groupBy(*pair, "date_serial")
         .agg(*sums("stock"))

@@ -74,10 +74,13 @@ class LossAnalysis:
     def demand(self) -> DataFrame:
         return placement.demand_by_destination(self.sales)
 
+    @cached_property
+    def gates(self) -> DataFrame:
+        return placement.product_gates(placement.product_labels(self.sales), self.sheets)
+
     @cached_property
     def placed(self) -> DataFrame:
-        gates = placement.product_gates(placement.product_labels(self.sales), self.sheets)
-        return placement.place_demand(self.demand, self.destinations, gates)
+        return placement.place_demand(self.demand, self.destinations, self.gates)
 
     @cached_property
     def lead_times(self) -> DataFrame:
@@ -88,10 +91,13 @@ class LossAnalysis:
         snapshots = self.warehouse["recommendation"]
         return replenishment.horizon_forecast(snapshots, self.lead_times, self.week, self.rules.snapshot_weeks)
 
+    @cached_property
+    def raised(self) -> DataFrame:
+        return raised_items(self.po_lines) if self.order_items is None else self.order_items
+
     @cached_property
     def adherence(self) -> DataFrame:
-        items = raised_items(self.po_lines) if self.order_items is None else self.order_items
-        return replenishment.po_adherence(self.forecast, items, self.week)
+        return replenishment.po_adherence(self.forecast, self.raised, self.week)
 
     @cached_property
     def due_lines(self) -> DataFrame:
@@ -115,23 +121,29 @@ class LossAnalysis:
         return depth.low_depth_products(self.sales_depth, self.sheets)
 
     @cached_property
-    def _placed_with_caps(self) -> DataFrame:
+    def profiles(self) -> DataFrame:
+        """One row per sold sku with its gates and all its caps, so that demand is joined only once."""
         by_centre = caps.centre_caps(self.centre_days, self.adherence, self.due_lines)
-        return caps.with_product_caps(self.placed, by_centre, self.promotions, policy.excluded_products(self.sheets))
+        return merge_join(self.gates, by_centre, self.promotions, policy.excluded_products(self.sheets), on="sku")
+
+    @cached_property
+    def capped(self) -> DataFrame:
+        """One row per eligible (sku, pincode, fc), with its allocated units and caps."""
+        return caps.pick_caps(placement.allocate(placement.place_demand(self.demand, self.destinations, self.profiles)))
 
     @cached_property
     def attributed(self) -> DataFrame:
-        """One row per eligible (sku, pincode, fc), with its caps and what each operational cause took."""
-        return attribution.attribute(caps.pick_caps(placement.allocate(self._placed_with_caps)), self.rules.cause_order)
+        return attribution.attribute(self.capped, self.rules.cause_order)
 
     def waterfall(self, labels: Sequence[str] = PRODUCT_LABELS) -> DataFrame:
         """Twelve causes and a residual per (sku, pincode), with the given product labels.
 
         They add up to the pair's national units wherever those are not negative.
         """
-        slow = self.low_depth.select("sku", F.lit(True).alias("low_depth")).distinct()
-        allocated = placement.allocate(merge_join(self._placed_with_caps, slow, on="sku"), keep_unplaced=True)
-        attributed = attribution.attribute(caps.pick_caps(allocated), self.rules.cause_order)
+        slow = self.low_depth.select("sku").distinct().withColumn("low_depth", F.lit(True))
+        placed = placement.place_demand(self.demand, self.destinations, merge_join(self.profiles, slow, on="sku"))
+        capped = caps.pick_caps(placement.allocate(placed, keep_unplaced=True))
+        attributed = attribution.attribute(capped, self.rules.cause_order)
         losses = attribution.low_depth_override(attribution.combine_losses(attributed, labels))
         return attribution.with_residual(losses).select("sku", "pincode", *labels, "units", *attribution.MEASURES)
 

@@ -35,7 +35,8 @@ def attribute(capped: DataFrame, cause_order: Sequence[str]) -> DataFrame:
     }
     if sorted(cause_order) != sorted(caps):
         raise ValueError(f"The order of causes must name each of {', '.join(caps)} once")
-    return cascade(capped, "allocated_units", {f"{cause}_loss": caps[cause] for cause in cause_order}, "unexplained_units")
+    stages = {f"{cause}_loss": caps[cause] for cause in cause_order}
+    return cascade(capped, "allocated_units", stages, rest="unexplained_units")
 
 
 def combine_losses(attributed: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -63,4 +64,5 @@ def low_depth_override(losses: DataFrame) -> DataFrame:
 def with_residual(losses: DataFrame) -> DataFrame:
     """Add the national units that no cause explains."""
     residual = at_least_zero(F.col("national_units") - row_sum(BUCKETS))
-    return losses.withColumn("residual", residual).withColumns({name: without_dust(name) for name in FRACTIONAL_MEASURES})
+    cleaned = {name: without_dust(name) for name in FRACTIONAL_MEASURES}
+    return losses.withColumn("residual", residual).withColumns(cleaned)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from nearstock.functions.aggregates import total, totals
 from nearstock.functions.columns import all_equal
 from nearstock.functions.numbers import at_least_zero
-from nearstock.operators.joins import merge_join
 from nearstock.operators.reshape import stack
 from nearstock.plans.common import unit_totals
 from nearstock.plans.waterfall.replenishment import ndoh_cut, undelivered_units, units_beyond_forecast
@@ -76,11 +75,6 @@ def centre_caps(days: DataFrame, adherence: DataFrame, due: DataFrame) -> DataFr
     )
 
 
-def with_product_caps(pairs: DataFrame, by_centre: DataFrame, promotions: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Attach everything that :func:`pick_caps` needs, by sku and without changing the rows."""
-    return merge_join(pairs, by_centre, promotions, excluded.withColumn("listed", F.lit(True)), on="sku")
-
-
 def pick_caps(allocated: DataFrame) -> DataFrame:
     """Give each allocated row the caps of its centre, in full; an absent cap is 0."""
     caps, zero = F.col("centre_caps")[F.col("fc")], F.lit(0.0)
@@ -88,6 +82,6 @@ def pick_caps(allocated: DataFrame) -> DataFrame:
         {
             **{f"{cause}_cap": F.coalesce(caps[cause], zero) for cause in CENTRE_CAUSES},
             "promotion_cap": F.coalesce("offer_units", zero),
-            "excluded": F.isnotnull("listed"),
+            "excluded": F.coalesce("excluded", F.lit(False)),
         }
     )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearstock.functions.dates import key_of
+from nearstock.functions.dates import SERIAL_ORIGIN, ceil_weeks, date_from_key, key_of
 from nearstock.operators.joins import lookup
-from nearstock.plans.common import first_party, uncancelled, with_product, with_week_start
+from nearstock.operators.windows import rolling_distinct_count
+from nearstock.plans.common import first_party, uncancelled, with_product
 from nearstock.plans.waterfall.policy import category_setting
 from nearstock.plans.week import DEPTH_DAYS, ReportingWeek
 from nearstock.sources.schemas import PRODUCT_LABELS
@@ -42,21 +43,17 @@ def low_depth_products(depth: DataFrame, policy: DataFrame) -> DataFrame:
 
 
 def rolling_sales_depth(fulfilment: DataFrame, products: DataFrame, sellers: DataFrame, ceiling: int) -> DataFrame:
-    """Each sku's distinct first-party units in the four weeks up to every Saturday.
-
-    A unit is shuffled once with the set of its weeks, not once for each window it falls in.
-    """
-    dated = with_week_start(first_party(uncancelled(fulfilment), sellers), "reserve_date_key")
+    """Each sku's distinct first-party units in the four weeks up to every Saturday."""
+    # Weeks are numbered from the spreadsheet origin, which is a Saturday.
+    origin = F.lit(SERIAL_ORIGIN)
     units = (
-        with_product(dated, products, "sku")
+        with_product(first_party(uncancelled(fulfilment), sellers), products, "sku")
         .where(F.isnotnull("sku"))
-        .groupBy("sku", "unit_id")
-        .agg(F.collect_set("week_start").alias("weeks"))
+        .withColumn("week", ceil_weeks(F.datediff(date_from_key("reserve_date_key"), origin)))
     )
-    windows = F.transform("weeks", lambda start: F.array(*[F.date_add(start, days) for days in range(6, DEPTH_DAYS, 7)]))
-    return (
-        units.select("sku", F.explode(F.array_distinct(F.flatten(windows))).alias("week_end"))
-        .groupBy("sku", "week_end")
-        .agg(F.count("*").alias("units"))
-        .withColumn("shallow", F.col("units") < ceiling)
+    return rolling_distinct_count(units, ["sku"], "unit_id", "week", DEPTH_DAYS // 7).select(
+        "sku",
+        F.date_add(origin, F.col("week") * 7).alias("week_end"),
+        F.col("members").alias("units"),
+        (F.col("members") < ceiling).alias("shallow"),
     )

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearstock.functions.columns import quoted, row_count_matching
-from nearstock.operators.reshape import unpivot_matrix, with_prefix
+from nearstock.functions.columns import quoted
+from nearstock.operators.reshape import stack, unpivot_matrix, with_prefix
 
 # Name prefixes of the slots within regional reach, and what an unused slot holds besides null.
 LOCAL_SLOTS = ("l1", "l2")
@@ -23,44 +23,37 @@ def slot_columns(columns: Iterable[str]) -> list[str]:
     return with_prefix(columns, LOCAL_SLOTS + ZONAL_SLOTS)
 
 
-def service_edges(geo: DataFrame) -> DataFrame:
-    """One row per distinct (pincode, slot, fc), with the slot's ``reach``: local or zonal."""
+def _filled_slots(geo: DataFrame) -> DataFrame:
     cells = unpivot_matrix(geo.select("pincode", *map(quoted, slot_columns(geo.columns))), ["pincode"], "slot", "fc")
-    reach = F.when(F.col("slot").isin(with_prefix(geo.columns, LOCAL_SLOTS)), "local").otherwise("zonal")
-    return cells.where(~F.col("fc").isin(*EMPTY_SLOT)).distinct().withColumn("reach", reach)
+    return cells.where(~F.col("fc").isin(*EMPTY_SLOT))
 
 
-def _by_named_centre(geo: DataFrame) -> DataFrame:
-    """Each map row once per centre it names, or once with a null ``fc``."""
-    named = F.array_except(F.array(*map(quoted, slot_columns(geo.columns))), F.lit([*EMPTY_SLOT, None]))
-    return geo.withColumn("fc", F.explode_outer(named))
+def service_edges(geo: DataFrame) -> DataFrame:
+    """One row per distinct (pincode, slot, fc), with the slot's ``reach``: local or zonal."""
+    reach = F.when(F.col("slot").isin(with_prefix(geo.columns, LOCAL_SLOTS)), "local").otherwise("zonal")
+    return _filled_slots(geo).distinct().withColumn("reach", reach)
 
 
-def _with_centre_label(frame: DataFrame) -> DataFrame:
-    return frame.withColumn("serving_centres", F.nullif(F.array_join("centres", ","), F.lit("")))
+def _centres() -> list[Column]:
+    """Aggregates: the group's sorted distinct ``centres``, and the same as text, null if there is none."""
+    centres = F.sort_array(F.collect_set("fc"))
+    return [centres.alias("centres"), F.nullif(F.array_join(centres, ","), F.lit("")).alias("serving_centres")]
 
 
 def destinations(geo: DataFrame) -> DataFrame:
-    """One row per pincode: its ``geo_zone``, its sorted ``centres`` and these as the text ``serving_centres``."""
-    grouped = _by_named_centre(geo).groupBy("pincode")
-    return _with_centre_label(
-        grouped.agg(F.min("geo_zone").alias("geo_zone"), F.sort_array(F.collect_set("fc")).alias("centres"))
-    )
+    """One row per pincode, with its ``geo_zone``, ``centres`` and ``serving_centres``."""
+    named = F.array_except(F.array(*map(quoted, slot_columns(geo.columns))), F.lit([*EMPTY_SLOT, None]))
+    rows = geo.withColumn("fc", F.explode_outer(named))
+    return rows.groupBy("pincode").agg(F.min("geo_zone").alias("geo_zone"), *_centres())
 
 
 def pincode_serviceability(geo: DataFrame) -> DataFrame:
     """Per pincode, whether any centre serves it, which ones, and how many slots none of its rows fills."""
-    slots = [quoted(slot) for slot in slot_columns(geo.columns)]
-    fillings = [F.count_if(~F.col(slot).isin(*EMPTY_SLOT)) for slot in slots]
-    pincodes = (
-        _by_named_centre(geo)
+    empty_slots = len(slot_columns(geo.columns)) - F.size(F.collect_set("slot"))
+    return (
+        stack(geo.select("pincode"), _filled_slots(geo))
         .groupBy("pincode")
-        .agg(F.sort_array(F.collect_set("fc")).alias("centres"), row_count_matching(fillings, [0]).alias("empty_slots"))
-    )
-    return _with_centre_label(pincodes).select(
-        "pincode",
-        F.size("centres").alias("centre_count"),
-        "empty_slots",
-        (F.size("centres") > 0).alias("serviceable"),
-        "serving_centres",
+        .agg(*_centres(), empty_slots.alias("empty_slots"))
+        .withColumns({"centre_count": F.size("centres"), "serviceable": F.size("centres") > 0})
+        .select("pincode", "centre_count", "empty_slots", "serviceable", "serving_centres")
     )

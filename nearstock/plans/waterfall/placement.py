@@ -70,7 +70,7 @@ def _stopping_gate(flags: Column) -> Column:
 
 
 def place_demand(demand: DataFrame, destinations: DataFrame, gates: DataFrame) -> DataFrame:
-    """Add to each (sku, pincode) its ``open_centres`` and, where it has none, the ``reason``.
+    """Add to each (sku, pincode) its sku's row of ``gates``, its ``open_centres`` and, if none, the ``reason``.
 
     The reason is ``serviceability``, a gate, or ``none`` for flags that are neither 0 nor 1. A pincode
     that is absent from the service map is not known to be unserved: its centres and reason are null.
@@ -80,7 +80,8 @@ def place_demand(demand: DataFrame, destinations: DataFrame, gates: DataFrame) -
     reason = F.when(F.array_size("centres") == 0, "serviceability").when(
         F.array_size("open_centres") == 0, F.get(F.lit([NO_GATE, *GATES]), blamed)
     )
-    return pairs.withColumn("open_centres", F.array_except("centres", F.map_keys("barred"))).withColumn("reason", reason)
+    open_centres = F.array_except("centres", F.map_keys("barred"))
+    return pairs.withColumn("open_centres", open_centres).withColumn("reason", reason)
 
 
 def with_gate_flags(placed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearstock.functions.columns import first_match, quoted
@@ -48,9 +48,12 @@ def smallest_cells(policy: DataFrame, keys: Sequence[str], names: Mapping[str, s
     rows = sheet_rows(policy, *names).select(
         *keys, *[F.when(F.col("sheet") == sheet, numbers).alias(name) for sheet, name in names.items()]
     )
-    return rows.groupBy(*keys).agg(
-        *[F.array(*[F.min(F.get(name, at)) for at in range(len(centres))]).alias(name) for name in names.values()]
-    )
+
+    def smallest(name: str) -> Column:
+        minima = ", ".join(f"min({name}[{position}])" for position in range(len(centres)))
+        return F.expr(f"array({minima})").alias(name)
+
+    return rows.groupBy(*keys).agg(*map(smallest, names.values()))
 
 
 def per_centre(frame: DataFrame, centres: Sequence[str], *arrays: str) -> DataFrame:
@@ -73,8 +76,8 @@ def category_setting(policy: DataFrame, sheet: str, name: str) -> DataFrame:
 
 
 def excluded_products(policy: DataFrame) -> DataFrame:
-    """The skus that are not replenished, once each."""
-    return sheet_rows(policy, "exclusion").select("sku").distinct()
+    """The skus that are not replenished, once each, marked ``excluded``."""
+    return sheet_rows(policy, "exclusion").select("sku").distinct().withColumn("excluded", F.lit(True))
 
 
 def tax_restrictions(policy: DataFrame, sales: DataFrame) -> DataFrame:

@@ -120,6 +120,12 @@ def po_adherence(spark: SparkSession, location: str, as_of: date = AS_OF) -> Dat
     return adherence.select("sku", "fc", "reco_week", "qty_recommended", "qty_raised", "shortfall_units")
 
 
+def unrecommended_orders(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
+    """What buyers ordered for the week without a recommendation, which the adherence figures leave out."""
+    analysis = analyse(spark, location, as_of)
+    return replenishment.unrecommended_orders(analysis.raised, analysis.lead_times, analysis.forecast, analysis.week)
+
+
 def po_due_shortfall(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     """Ordered units that were due by the week's end and had not arrived."""
     return replenishment.po_due_shortfall(analyse(spark, location, as_of).due_lines)
@@ -138,7 +144,7 @@ def promotion_units(spark: SparkSession, location: str, as_of: date = AS_OF) ->
 def loss_caps(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     """Each allocated loss beside the caps of the seven causes that may explain it."""
     limits = ["promise_cap", "forecast_cap", "ndoh_cap", "excluded", "adherence_cap", "lead_time_cap", "promotion_cap"]
-    return analyse(spark, location, as_of).attributed.select(*LANE, "allocated_units", *limits)
+    return analyse(spark, location, as_of).capped.select(*LANE, "allocated_units", *limits)
 
 
 def loss_cascade(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:

@@ -30,6 +30,14 @@ def _horizon_of(day: ColumnOrName, week: ReportingWeek) -> Column:
     return ceil_weeks(F.datediff(F.lit(week.start), day))
 
 
+def _week_at_horizon(week: ReportingWeek) -> Column:
+    return F.date_sub(F.lit(week.start), F.col("horizon") * 7)
+
+
+def _horizons(lead_times: DataFrame) -> DataFrame:
+    return lead_times.select("sku", "fc", ceil_weeks("lead_days").alias("horizon"))
+
+
 def horizon_forecast(
     recommendation: DataFrame, lead_times: DataFrame, week: ReportingWeek, snapshot_weeks: int
 ) -> DataFrame:
@@ -49,13 +57,8 @@ def horizon_forecast(
             *totals("qty_generated", "qty_recommended"),
         )
     )
-    planned = lead_times.select("sku", "fc", ceil_weeks("lead_days").alias("horizon"))
-    return merge_join(snapshots, planned, on=PLANNED_AT, how="inner").select(
-        *PLANNED_AT,
-        F.date_sub(F.lit(week.start), horizon * 7).alias("reco_week"),
-        "forecast_units",
-        "qty_generated",
-        "qty_recommended",
+    return merge_join(snapshots, _horizons(lead_times), on=PLANNED_AT, how="inner").select(
+        *PLANNED_AT, _week_at_horizon(week).alias("reco_week"), "forecast_units", "qty_generated", "qty_recommended"
     )
 
 
@@ -86,15 +89,28 @@ def ndoh_gap(forecast: DataFrame) -> DataFrame:
     return forecast.select("sku", "fc", "qty_generated", "qty_recommended", ndoh_cut().alias("gap_units"))
 
 
-def po_adherence(forecast: DataFrame, order_items: DataFrame, week: ReportingWeek) -> DataFrame:
-    """Add to the forecast what buyers raised in its week, and the ``shortfall_units`` against the recommendation."""
-    raised = (
+def _raised(order_items: DataFrame, week: ReportingWeek) -> DataFrame:
+    return (
         order_items.where(F.col("po_status") != "cancelled")
         .groupBy("sku", "fc", _horizon_of("created_date", week).alias("horizon"))
         .agg(*sums("qty_raised"))
     )
+
+
+def unrecommended_orders(
+    order_items: DataFrame, lead_times: DataFrame, forecast: DataFrame, week: ReportingWeek
+) -> DataFrame:
+    """What buyers raised, in the week a lead time points at, for pairs that had no recommendation then."""
+    timely = merge_join(_raised(order_items, week), _horizons(lead_times), on=PLANNED_AT, how="left_semi")
+    return merge_join(timely.where(F.col("qty_raised") > 0), forecast, on=PLANNED_AT, how="left_anti").select(
+        "sku", "fc", _week_at_horizon(week).alias("order_week"), "qty_raised"
+    )
+
+
+def po_adherence(forecast: DataFrame, order_items: DataFrame, week: ReportingWeek) -> DataFrame:
+    """Add to the forecast what buyers raised in its week, and the ``shortfall_units`` against the recommendation."""
     ordered = F.coalesce("qty_raised", F.lit(0))
-    return merge_join(forecast, raised, on=PLANNED_AT).withColumns(
+    return merge_join(forecast, _raised(order_items, week), on=PLANNED_AT).withColumns(
         {"qty_raised": ordered, "shortfall_units": without_dust(at_least_zero(F.col("qty_recommended") - ordered))}
     )
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearstock.functions.numbers import percent_of, without_dust
 from nearstock.operators.joins import lookup, merge_join
-from nearstock.operators.reshape import unpivot_matrix
+from nearstock.operators.reshape import stack, unpivot_matrix
 from nearstock.operators.windows import top_per_group
 from nearstock.plans.common import labels_by_sku
 from nearstock.plans.waterfall.attribution import BUCKETS, FRACTIONAL_MEASURES, MEASURES
@@ -15,7 +17,9 @@ from nearstock.plans.week import ReportingWeek
 
 
 def _summed_measures() -> list[Column]:
-    return [(without_dust(F.sum(name)) if name in FRACTIONAL_MEASURES else F.sum(name)).alias(name) for name in MEASURES]
+    return [
+        (without_dust(F.sum(name)) if name in FRACTIONAL_MEASURES else F.sum(name)).alias(name) for name in MEASURES
+    ]
 
 
 def stamped(report: DataFrame, week: ReportingWeek) -> DataFrame:
@@ -48,7 +52,7 @@ def by_business_unit(waterfall: DataFrame) -> DataFrame:
 def in_percent(summary: DataFrame) -> DataFrame:
     """Each measure of a business unit as a percentage of its regional plus national units."""
     base = F.col("regional_units") + F.col("national_units")
-    shares = [percent_of(name, base).alias(name.removesuffix("_units").removesuffix("_loss") + "_pct") for name in MEASURES]
+    shares = [percent_of(name, base).alias(re.sub("_units$|_loss$", "", name) + "_pct") for name in MEASURES]
     return summary.select("bu", *shares)
 
 
@@ -57,8 +61,15 @@ def rollup_by_zone(waterfall: DataFrame, destinations: DataFrame) -> DataFrame:
     levels, measures = ["geo_zone", "bu", "category"], _summed_measures()
     # Summing first keeps the rollup from copying every detail row once per level.
     finest = lookup(waterfall, destinations.select("pincode", "geo_zone"), "pincode").groupBy(*levels).agg(*measures)
-    depth = len(levels) - F.bit_count(F.grouping_id())
-    return finest.rollup(*levels).agg(depth.alias("depth"), *measures).select("depth", *levels, *MEASURES)
+    # A blank row gives even a week without sales its grand total.
+    blank = waterfall.sparkSession.range(0, 1, 1, 1)
+    return (
+        stack(finest, blank)
+        .rollup(*levels)
+        .agg((len(levels) - F.bit_count(F.grouping_id())).alias("depth"), *measures)
+        .where((F.col("depth") == 0) | F.isnotnull("national_units"))
+        .select("depth", *levels, *MEASURES)
+    )
 
 
 def top_loss_products(waterfall: DataFrame, count: int) -> DataFrame:

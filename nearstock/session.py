@@ -5,7 +5,8 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,22 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet, for large results that are read again in part."""
+    path = work_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for the length of a block. Its lineage stays, so lost parts are recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def ship_functions_with_tasks() -> None:
     """Send this package's few Python task functions along with the tasks, so executors need no copy of it."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])

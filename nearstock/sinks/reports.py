@@ -39,6 +39,11 @@ def read_report(spark: SparkSession, paths: str | Iterable[str], schema: StructT
     )
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a published Parquet folder back, with any dividing column in its declared place."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 class Publication:
     """The outputs of one run, which replace earlier ones when the ``with`` block ends without an error."""
 
@@ -95,4 +100,4 @@ def publish_table(rows: DataFrame, root: str, name: str, divided_by: Sequence[st
     """Publish ``rows`` as the Parquet folder ``<root>/<name>`` and return them as read back."""
     with Publication(rows.sparkSession, root) as publication:
         publication.parquet(name, rows, divided_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(join_path(root, name)).select(*rows.columns)
+    return read_table(rows.sparkSession, join_path(root, name), rows.schema)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +25,14 @@ from nearstock.files import Files, join_path
 from nearstock.functions.aggregates import sums
 from nearstock.operators.joins import join_null_safe
 from nearstock.operators.reshape import no_rows
+from nearstock.session import cached
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A block should hold about the ids issued between two loads. Blocks wrap around, which bounds their number.
+IDS_PER_BLOCK = 1 << 20
+ID_BLOCKS = 256
+
 # From the stored rows of the touched partitions and a load's changes to the partitions' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -49,9 +55,9 @@ def add_by_key(keys: Sequence[str]) -> Combine:
     return add
 
 
-def id_block(column: str, ids_per_block: int = 1 << 22, blocks: int = 1024) -> Column:
+def id_block(column: str, ids_per_block: int = IDS_PER_BLOCK) -> Column:
     """A partition for tables keyed by an id. Neighbouring ids share one, so a load of recent ids rewrites few."""
-    return F.pmod(F.floor(F.col(column) / ids_per_block), blocks).cast("int")
+    return F.pmod(F.floor(F.col(column) / ids_per_block), ID_BLOCKS).cast("int")
 
 
 @dataclass(frozen=True)
@@ -85,7 +91,12 @@ class StoredTable:
 
     def latest_commit(self) -> Commit:
         names = self._files.names(self._commits)
-        return Commit(**json.loads(self._files.first_line(join_path(self._commits, names[-1])))) if names else Commit()
+        if not names:
+            return Commit()
+        commit = Commit(**json.loads(self._files.first_line(join_path(self._commits, names[-1]))))
+        if not all(name.startswith(f"{self._partition}=") for name in commit.versions):
+            raise ValueError(f"{self.root} is not divided by {self._partition}")
+        return commit
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, of all partitions or of those that :meth:`partitions_of` named."""
@@ -104,20 +115,17 @@ class StoredTable:
         self._commit(previous, rows, marks, replaced=())
         return True
 
-    def merge(self, changes: DataFrame, combine: Combine, marks: Marks) -> bool:
-        """Rewrite the partitions that ``changes`` touch. Returns false, doing nothing, if the load is already in."""
+    def merge(self, changes: DataFrame, combine: Combine, marks: Marks, cache: bool = True) -> bool:
+        """Rewrite the partitions that ``changes`` touch. Returns false, doing nothing, if the load is already in.
+
+        The changes are read twice. Turn ``cache`` off where that is cheaper than keeping them, as for a Parquet scan.
+        """
         previous = self.latest_commit()
         if previous.includes(marks):
             return False
-        if not previous.versions:
-            self._commit(previous, combine(self._read(previous), changes), marks, replaced=())
-            return True
-        changes.persist()
-        try:
-            touched = self.partitions_of(changes)
+        with cached(changes) if cache and previous.versions else nullcontext():
+            touched = self.partitions_of(changes) if previous.versions else set()
             self._commit(previous, combine(self._read(previous, touched), changes), marks, replaced=touched)
-        finally:
-            changes.unpersist()
         return True
 
     def unused_folders(self) -> list[str]:

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from nearstock.files import Files, join_path
+from nearstock.functions.columns import quoted
 from nearstock.operators.reshape import no_rows, stack
-from nearstock.sources.schemas import DATE, SHEET_KEYS, TEXT, InputError, require_columns, schema_of
+from nearstock.sources.checks import InputError, existing, require_columns
+from nearstock.sources.schemas import DATE, SHEET_KEYS, TEXT, schema_of
 
 log = logging.getLogger(__name__)
 
@@ -40,10 +42,7 @@ def find_export(spark: SparkSession, folder: str, name: str) -> str | None:
 
 def list_exports(spark: SparkSession, path: str) -> list[str]:
     """The file at ``path`` or the files below it; :class:`InputError` if the path does not exist."""
-    files = Files(spark)
-    if not files.exists(path):
-        raise InputError(f"{path} does not exist")
-    return files.data_files(path)
+    return Files(spark).data_files(existing(spark, path))
 
 
 def files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
@@ -52,7 +51,7 @@ def files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str
         lines = list(pool.map(Files(spark).first_line, paths))
     groups = defaultdict(list)
     for path, line in zip(paths, lines):
-        names = next(csv.reader([line.removeprefix("﻿")]), [])
+        names = next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]), [])
         groups[tuple(name.strip() for name in names)].append(path)
     return dict(groups)
 
@@ -69,8 +68,21 @@ def _read_text(spark: SparkSession, paths: Sequence[str], width: int, line_break
     )
 
 
-def _decode(position: int, field: StructField) -> Column:
-    text = F.coalesce(f"_{position}", F.lit(""))
+def _read_fields(
+    spark: SparkSession, paths: Sequence[str], names: Sequence[str], line_breaks: bool = True
+) -> DataFrame:
+    """The named fields as raw text, from files whose column order may differ."""
+    parts = []
+    for header, members in files_by_header(spark, paths).items():
+        require_columns(members[0], header, names)
+        headings = [heading.lower() for heading in header]
+        fields = [f"_{headings.index(name.lower())} AS {quoted(name)}" for name in names]
+        parts.append(_read_text(spark, members, len(header), line_breaks).selectExpr(*fields))
+    return stack(*parts)
+
+
+def _decode(field: StructField) -> Column:
+    text = F.coalesce(quoted(field.name), F.lit(""))
     if field.dataType == TEXT:
         return F.when(text != MISSING, text).alias(field.name)
     complaint = F.raise_error(F.concat(F.lit(f"Column {field.name} holds the unreadable value "), text))
@@ -81,21 +93,19 @@ def _decode(position: int, field: StructField) -> Column:
 def read_export_files(
     spark: SparkSession, paths: Sequence[str], schema: StructType, line_breaks: bool = True
 ) -> DataFrame:
-    """Read the declared columns by name from files whose column order may differ.
+    """Read the declared columns by name. A file that lacks one raises :class:`InputError` before any row is read.
 
-    A file that lacks one raises :class:`InputError` before any row is read. With ``line_breaks``,
-    quoted fields may span lines and each file is read by one task; without, large files are split.
+    With ``line_breaks``, quoted fields may span lines and each file is read by one task; without,
+    large files are split among tasks.
     """
-    parts = []
-    for header, members in files_by_header(spark, paths).items():
-        require_columns(members[0], header, schema.names)
-        names = [name.lower() for name in header]
-        columns = [_decode(names.index(field.name.lower()), field) for field in schema]
-        parts.append(_read_text(spark, members, len(header), line_breaks).select(*columns))
-    return stack(*parts) if parts else no_rows(spark, schema)
+    if not paths:
+        return no_rows(spark, schema)
+    return _read_fields(spark, paths, schema.names, line_breaks).select(*map(_decode, schema))
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Read a file or a folder of files. Without a schema, an extra pass infers one."""
     paths = list_exports(spark, path)
     if schema is None:
@@ -114,8 +124,8 @@ def read_matrix(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     for header, members in files_by_header(spark, list_exports(spark, path)).items():
         require_columns(members[0], header, keys)
         names = [name.lower() if name.lower() in SHEET_KEYS else name.removeprefix(LEAD_TIME_PREFIX) for name in header]
-        columns = [_decode(position, StructField(name, TEXT)) for position, name in enumerate(names) if name]
-        parts.append(_read_text(spark, members, len(header), line_breaks=True).select(*columns))
+        cells = [f"nullif(coalesce(_{at}, ''), '{MISSING}') AS {quoted(name)}" for at, name in enumerate(names) if name]
+        parts.append(_read_text(spark, members, len(header), line_breaks=True).selectExpr(*cells))
     return stack(*parts)
 
 
@@ -137,15 +147,20 @@ def read_weekly_snapshots(spark: SparkSession, folder: str, anchor: date, weeks:
     files = Files(spark)
     if not files.is_folder(folder):
         raise InputError(f"{folder} is not a folder")
-    names, parts, absent = files.names(folder), [], []
+    names, snapshots, absent = files.names(folder), [], []
     for day in weekly_dates(anchor, weeks):
-        entries = [join_path(folder, name) for name in names if day.isoformat() in name]
+        entries = [join_path(folder, name) for name in names if _first_date(name) == day.isoformat()]
         paths = [path for entry in entries for path in files.data_files(entry)]
         if paths:
-            parts.append(read_export_files(spark, paths, schema).select(F.lit(day).alias("file_date"), "*"))
+            snapshots.append(_read_fields(spark, paths, schema.names).withColumn("file_date", F.lit(day)))
         else:
             log.warning("%s has no snapshot for %s", folder, day)
             absent.append(day)
-    if not parts:
-        parts.append(no_rows(spark, StructType([StructField("file_date", DATE), *schema])))
-    return Snapshots(stack(*parts), absent)
+    if not snapshots:
+        return Snapshots(no_rows(spark, StructType([StructField("file_date", DATE), *schema])), absent)
+    return Snapshots(stack(*snapshots).select("file_date", *map(_decode, schema)), absent)
+
+
+def _first_date(name: str) -> str | None:
+    found = re.search(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", name)
+    return found and found.group()

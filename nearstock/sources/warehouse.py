@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nearstock.files import Files, join_path
-from nearstock.sources.schemas import InputError, require_columns, table_schemas
+from nearstock.sources.checks import InputError, existing, require_columns
+from nearstock.sources.schemas import table_schemas
 
 CATALOG_PREFIX = "catalog:"
 
@@ -59,15 +61,16 @@ class Warehouse:
 
         A read with a declared schema would silently fill an absent Parquet column with nulls.
         """
-        for name, columns in needs.items():
-            require_columns(name, self._stored_columns(name), columns)
+        with ThreadPoolExecutor(max(len(needs), 1)) as pool:
+            for name, stored in zip(needs, pool.map(self._stored_columns, needs)):
+                require_columns(name, stored, needs[name])
 
     def _stored_columns(self, name: str) -> list[str]:
         if name in self.replaced:
             return self.replaced[name].columns
         address = self.address(name)
         if not self._in_catalog:
-            return _read_existing(self.spark, address).columns
+            return self.spark.read.parquet(existing(self.spark, address)).columns
         if not self.spark.catalog.tableExists(address):
             raise InputError(f"{address} does not exist")
         return self.spark.table(address).columns
@@ -80,7 +83,7 @@ class Warehouse:
         schema, address = self.schemas[name], self.address(name)
         if self._in_catalog:
             return reader.table(address).select(*schema.names).to(schema)
-        if not Files(self.spark).is_folder(address):
+        if not Files(self.spark).is_folder(existing(self.spark, address)):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             address = re.sub(r"(.)\Z", r"[\1]", address)
         return reader.schema(schema).parquet(address)
@@ -96,14 +99,8 @@ class Warehouse:
         return self.spark.sql(statement, args=dict(parameters))
 
 
-def _read_existing(spark: SparkSession, path: str) -> DataFrame:
-    if not Files(spark).exists(path):
-        raise InputError(f"{path} does not exist")
-    return spark.read.parquet(path)
-
-
 def read_snapshot(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of a saved Parquet table; :class:`InputError` if one is absent."""
-    snapshot = _read_existing(spark, path)
+    snapshot = spark.read.parquet(existing(spark, path))
     require_columns(path, snapshot.columns, columns)
     return snapshot.select(*columns)

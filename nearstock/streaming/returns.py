@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nearstock.files import join_path
 from nearstock.operators.reshape import stack
+from nearstock.session import cached
 from nearstock.sinks.stored_table import Marks, StoredTable, id_block
 from nearstock.streaming.live_table import LiveTable
 
@@ -49,11 +50,8 @@ def return_matching(orders: DataFrame, pickups: DataFrame, root: str) -> LiveTab
         return stored.join(items, ITEM, "left_anti").unionByName(match_returns(history))
 
     def store(batch: DataFrame, marks: Marks) -> bool:
-        batch.persist()
-        try:
+        with cached(batch):
             arrivals.append(batch, marks)
-            return matches.merge(batch.select(ITEM).distinct(), match_afresh, marks)
-        finally:
-            batch.unpersist()
+            return matches.merge(batch.select(ITEM).distinct(), match_afresh, marks, cache=False)
 
     return LiveTable(matches, both, store)

@@ -36,7 +36,8 @@ def promise_excess(sales: DataFrame, inventory: DataFrame, root: str) -> LiveTab
         .drop("units")
         .withColumn("excess_units", F.least("national_units", F.col("stock") - F.col("regional_units")))
     )
-    table = StoredTable(sales.sparkSession, root, days.schema, "week", week_floor_sunday(date_from_serial("date_serial")))
+    week = week_floor_sunday(date_from_serial("date_serial"))
+    table = StoredTable(sales.sparkSession, root, days.schema, "week", week)
 
     def upsert_or_delete(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return replace_by_key(CENTRE_DAY)(stored, changed).where(F.col("excess_units") > 0)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from nearstock.check_sql import Statements
 from nearstock.sources.schemas import table_schemas
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -53,3 +56,18 @@ def assert_matches_statement(result: DataFrame, statement: str, location: str) -
     assert result.dtypes == columns, f"\nfound    {result.dtypes}\nexpected {columns}"
     assert_rows(result, expected)
     return len(expected)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def query(location: str, statement: str, *uses: str) -> list[tuple]:
+    """Rows of a DuckDB statement that may read the library's statements named in ``uses`` like tables."""
+    with duck(location) as connection:
+        for name in uses:
+            connection.sql(Statements()[name]).create_view(name)
+        return connection.sql(statement).fetchall()
