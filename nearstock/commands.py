@@ -27,9 +27,12 @@ def weekly_loss_from_files(
     return weekly_loss.publish_week(LossAnalysis(warehouse, week, order_items=items), output)
 
 
-def backfill(spark: SparkSession, location: str, output: str, first_as_of: date, last_as_of: date) -> DataFrame:
+def backfill(
+    spark: SparkSession, location: str, output: str, first_as_of: date, last_as_of: date, weeks_at_once: int = 1
+) -> DataFrame:
     """Publish the loss reports for a range of run dates, skipping the weeks that are finished."""
-    return weekly_loss.backfill(Warehouse(spark, location), first_as_of, last_as_of, output)
+    warehouse = Warehouse(spark, location)
+    return weekly_loss.backfill(warehouse, first_as_of, last_as_of, output, weeks_at_once=weeks_at_once)
 
 
 def publish_weekly_demand(spark: SparkSession, location: str, output: str, as_of: date, weeks: int = 1) -> DataFrame:

@@ -17,7 +17,7 @@ from nearstock.plans.waterfall import views
 from nearstock.plans.waterfall.analysis import LossAnalysis, analyse
 from nearstock.plans.waterfall.attribution import FRACTIONAL_MEASURES, MEASURES
 from nearstock.plans.week import ReportingWeek
-from nearstock.session import work_folder
+from nearstock.session import in_parallel, work_folder
 from nearstock.sinks.reports import Publication, publish_report, read_report, weekly
 from nearstock.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, schema_of
 from nearstock.sources.warehouse import Warehouse
@@ -72,6 +72,7 @@ def backfill(
     last_as_of: date,
     output: str,
     rules: LossRules = LossRules(),
+    weeks_at_once: int = 1,
     after_week: Callable[[ReportingWeek], None] | None = None,
 ) -> DataFrame:
     """Publish every week that runs between the two dates would report, and return their summaries.
@@ -83,14 +84,18 @@ def backfill(
         raise ValueError(f"The range from {first_as_of} to {last_as_of} is empty")
     files = Files(warehouse.spark)
     weeks = ReportingWeek.before(first_as_of).through(ReportingWeek.before(last_as_of))
-    for week in weeks:
-        record = join_path(output, weekly(FINISHED, week.start))
-        if files.exists(record):
-            log.info("Skipping the finished week of %s", week.start)
-            continue
+
+    def record(week: ReportingWeek) -> str:
+        return join_path(output, weekly(FINISHED, week.start))
+
+    def finish(week: ReportingWeek) -> None:
         publish_week(LossAnalysis(warehouse, week, rules), output)
-        files.write_line(record, repr(rules))
+        files.write_line(record(week), repr(rules))
         if after_week:
             after_week(week)
+
+    unfinished = [week for week in weeks if not files.exists(record(week))]
+    log.info("%d of %d weeks remain to be published", len(unfinished), len(weeks))
+    in_parallel(warehouse.spark, finish, unfinished, weeks_at_once)
     summaries = [join_path(output, weekly(SUMMARY, week.start)) for week in weeks]
     return read_report(warehouse.spark, summaries, SUMMARY_SCHEMA)

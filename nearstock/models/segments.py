@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 from nearstock.config import SETTLED_STATUSES
 from nearstock.functions.numbers import DUST
 from nearstock.operators.joins import lookup
-from nearstock.session import checkpointed
+from nearstock.session import checkpointed, in_parallel
 
 FEATURES = ("mean_sla", "cancel_share", "return_share")
 
@@ -42,7 +40,6 @@ def segment(profiles: DataFrame, segments: int = 4, starts: int = 3) -> DataFram
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*varying)))
     attempts = [KMeans(k=segments, seed=seed, maxIter=200, tol=5e-3, predictionCol="segment") for seed in range(starts)]
-    with ThreadPoolExecutor(starts) as pool:
-        models = list(pool.map(lambda attempt: attempt.fit(points), attempts))
+    models = in_parallel(points.sparkSession, lambda attempt: attempt.fit(points), attempts, starts)
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")

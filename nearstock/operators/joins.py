@@ -16,9 +16,10 @@ from nearstock.functions.columns import all_of
 
 MEGABYTE = 1024 * 1024
 
-# Sizes are those of the stored, compressed columns; in memory a table takes several times as much.
+# The limit is on size in memory. A table is not measured if it would fit even at this much compression.
 BROADCAST_LIMIT_SETTING = "spark.nearstock.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * MEGABYTE
+DEFAULT_BROADCAST_LIMIT = 128 * MEGABYTE
+EXTREME_COMPRESSION = 64
 
 # A fact below this size is joined faster than it could be searched for frequent keys.
 SKEW_SEARCH_SETTING = "spark.nearstock.skewSearchFromBytes"
@@ -37,10 +38,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark ``frame`` for broadcast if it is within the limit; otherwise leave it to be shuffled."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(frame) if estimated_bytes(frame) <= limit else frame
+def measured_bytes(frame: DataFrame) -> int:
+    """About what the rows take in memory, found by reading them."""
+    size = F.lit(8 * (len(frame.columns) + 1))
+    for name, kind in frame.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            size += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+    return frame.agg(F.sum(size)).first()[0] or 0
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Keys, how: str = "left") -> DataFrame:
@@ -53,10 +57,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Keys, how: str = "left
 def lookup(frame: DataFrame, dimension: DataFrame, on: Keys, how: str = "left", null_safe: bool = False) -> DataFrame:
     """Join ``frame`` to a dimension with one row per key.
 
-    Past the broadcast limit this is a shuffle join whose oversized partitions adaptive execution splits.
+    The dimension is broadcast only if it fits the limit in memory, which is measured wherever its
+    stored size leaves that open.
+
+    Otherwise this is a shuffle join whose oversized partitions adaptive execution splits. It does
+    so only between two fresh shuffles, so the key's hash is joined on as well: a dimension that was
+    just aggregated by the key would else keep its partitioning, and the skew with it.
     """
-    side = broadcast_if_small(dimension)
-    return join_null_safe(frame, side, on, how) if null_safe else frame.join(side, _as_list(on), how)
+    keys = _as_list(on)
+    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    stored = estimated_bytes(dimension)
+    if stored * EXTREME_COMPRESSION <= limit or (stored <= limit and measured_bytes(dimension) <= limit):
+        dimension = F.broadcast(dimension)
+    else:
+        if stored <= limit:
+            # Spark sees only the stored size and might still broadcast it.
+            dimension = dimension.hint("merge")
+        frame, dimension = (side.withColumn("_key_hash", F.hash(*keys)) for side in (frame, dimension))
+        keys = ["_key_hash", *keys]
+    joined = join_null_safe(frame, dimension, keys, how) if null_safe else frame.join(dimension, keys, how)
+    return joined.drop("_key_hash")
 
 
 def merge_join(left: DataFrame, *others: DataFrame, on: Keys, how: str = "left") -> DataFrame:
@@ -90,8 +110,7 @@ def fact_lookup(fact: DataFrame, totals: DataFrame, on: Keys) -> DataFrame:
     """Left-join raw ``fact`` rows to ``totals``, which has one row per key and may be just as large.
 
     Rows with a frequent key, null included, stay where they are and get their few rows of totals by
-    broadcast; only the others are shuffled. Adaptive execution cannot do this splitting itself,
-    because it leaves a join alone when one side is an aggregate on the join key.
+    broadcast; only the others are shuffled. Unlike :func:`lookup`, this never shuffles ``totals`` again.
     """
     keys = _as_list(on)
     frequent = frequent_keys(fact, keys)

@@ -38,11 +38,11 @@ def fit_logistic_curves(
     summary = [
         F.sum("points").alias("all_points"),
         F.sum("events").alias("all_events"),
-        F.avg("x").alias("middle"),
         ((F.max(at_event) > F.min(at_non_event)) & (F.max(at_non_event) > F.min(at_event))).alias("overlapping"),
     ]
-    large = counts.groupBy(*keys).agg(*summary, F.count("*").alias("values")).where(F.col("values") > values_per_task)
-    large_groups = large.collect()
+    scale = [F.percentile_approx("x", 0.5, 100).alias("middle"), (F.max("x") - F.min("x")).alias("span")]
+    sized = counts.groupBy(*keys).agg(*summary, *scale, F.count("*").alias("values"))
+    large_groups = sized.where(F.col("values") > values_per_task).collect()
 
     small = counts
     if large_groups:
@@ -64,6 +64,7 @@ def _maximise(moments: Callable[[np.ndarray], np.ndarray], groups: int) -> np.nd
 
     ``moments`` maps a (groups, 2) array of coefficients to a (groups, 6) array: the log-likelihood,
     its two first derivatives and the three distinct entries of its negated second derivative.
+    Callers centre x on its median and divide by its span, so that an outlier cannot stall the steps.
     """
     best, step, best_likelihood = np.zeros((groups, 2)), np.zeros((groups, 2)), np.full(groups, -np.inf)
     for _ in range(MAX_STEPS):
@@ -81,7 +82,8 @@ def _maximise(moments: Callable[[np.ndarray], np.ndarray], groups: int) -> np.nd
 
 def _fit_counts(counts: Sequence[Sequence[float]]) -> list[float]:
     x, points, events = np.array(counts).T
-    centred = x - x.mean()
+    middle, span = np.median(x), np.ptp(x)
+    centred = (x - middle) / span
 
     def moments(coefficients: np.ndarray) -> np.ndarray:
         log_odds = coefficients[0, 0] + coefficients[0, 1] * centred
@@ -92,7 +94,7 @@ def _fit_counts(counts: Sequence[Sequence[float]]) -> list[float]:
         return np.sum(terms, axis=1)[None, :]
 
     level, slope = _maximise(moments, 1)[0]
-    return [level - slope * x.mean(), slope]
+    return [level - slope * middle / span, slope / span]
 
 
 def _fit_in_task(counts):
@@ -106,9 +108,9 @@ def _fit_in_task(counts):
 
 def _group_table(counts: DataFrame, keys: Sequence[str], groups: Sequence[Row], coefficients: np.ndarray) -> DataFrame:
     """A broadcast row for each large group; there is at most one per ``values_per_task`` rows of counts."""
-    extra = StructType.fromDDL("group int, middle double, level double, slope double")
+    extra = StructType.fromDDL("group int, middle double, span double, level double, slope double")
     rows = [
-        (*(group[key] for key in keys), number, group.middle, *coefficients[number].tolist())
+        (*(group[key] for key in keys), number, group.middle, group.span, *coefficients[number].tolist())
         for number, group in enumerate(groups)
     ]
     return F.broadcast(counts.sparkSession.createDataFrame(rows, StructType([*counts.select(*keys).schema, *extra])))
@@ -116,7 +118,7 @@ def _group_table(counts: DataFrame, keys: Sequence[str], groups: Sequence[Row],
 
 def _fit_across_cluster(counts: DataFrame, keys: Sequence[str], groups: Sequence[Row]) -> list[tuple]:
     solvable = [group for group in groups if group.overlapping]
-    points, events, centred = F.col("points"), F.col("events"), F.col("x") - F.col("middle")
+    points, events, centred = F.col("points"), F.col("events"), (F.col("x") - F.col("middle")) / F.col("span")
     log_odds = F.col("level") + F.col("slope") * centred
     log_no = -F.greatest(log_odds, F.lit(0.0)) - F.log1p(F.exp(-F.abs(log_odds)))
     log_yes = log_odds + log_no
@@ -128,10 +130,12 @@ def _fit_across_cluster(counts: DataFrame, keys: Sequence[str], groups: Sequence
         scored = join_null_safe(counts, _group_table(counts, keys, solvable, coefficients), keys, "inner")
         return np.array(sorted(scored.groupBy("group").agg(*map(F.sum, terms)).collect()))[:, 1:]
 
-    solutions = dict(zip(solvable, _maximise(moments, len(solvable)).tolist())) if solvable else {}
-    rows = []
-    for group in groups:
-        level, slope = solutions.get(group, (None, None))
-        intercept = None if slope is None else level - slope * group.middle
-        rows.append((*(group[key] for key in keys), group.all_points, group.all_events, intercept, slope))
-    return rows
+    solutions = _maximise(moments, len(solvable)).tolist() if solvable else []
+    curves = {
+        group: (level - slope * group.middle / group.span, slope / group.span)
+        for group, (level, slope) in zip(solvable, solutions)
+    }
+    return [
+        (*(group[key] for key in keys), group.all_points, group.all_events, *curves.get(group, (None, None)))
+        for group in groups
+    ]

@@ -5,10 +5,11 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -87,6 +88,18 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def in_parallel(spark: SparkSession, function: Callable, items: Iterable, at_once: int) -> list:
+    """``function`` of each item, several at a time, for steps that each leave most of a cluster idle.
+
+    The threads inherit the caller's job group, so cancelling it stops them too.
+    """
+    if at_once <= 1:
+        return [function(item) for item in items]
+    with ThreadPoolExecutor(at_once) as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+    return [result.result() for result in results]
+
+
 def ship_functions_with_tasks() -> None:
     """Send this package's few Python task functions along with the tasks, so executors need no copy of it."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])

@@ -29,6 +29,9 @@ from nearstock.session import cached
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Each task writes a file per partition. With no more tasks than this, regrouping the rows is not worth a shuffle.
+FEW_WRITERS = 32
+
 # A block should hold about the ids issued between two loads. Blocks wrap around, which bounds their number.
 IDS_PER_BLOCK = 1 << 20
 ID_BLOCKS = 256
@@ -154,10 +157,10 @@ class StoredTable:
         number = previous.number + 1
         version = f"version=v{number}-{uuid.uuid4().hex[:12]}"
         divided = rows.to(self.schema.toNullable()).withColumn(self._partition, self._partition_value)
-        # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
-        divided.hint("rebalance", self._partition).write.partitionBy(self._partition).parquet(
-            join_path(self._data, version)
-        )
+        if int(self.spark.conf.get("spark.sql.shuffle.partitions")) > FEW_WRITERS:
+            # This gathers a small partition into one file and still spreads a large one over many tasks.
+            divided = divided.hint("rebalance", self._partition)
+        divided.write.partitionBy(self._partition).parquet(join_path(self._data, version))
         versions = {name: list(folders) for name, folders in previous.versions.items() if name not in replaced}
         for name in self._files.names(join_path(self._data, version)):
             versions.setdefault(name, []).append(version)

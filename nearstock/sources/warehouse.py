@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nearstock.files import Files, join_path
+from nearstock.session import in_parallel
 from nearstock.sources.checks import InputError, existing, require_columns
 from nearstock.sources.schemas import table_schemas
 
@@ -61,9 +61,8 @@ class Warehouse:
 
         A read with a declared schema would silently fill an absent Parquet column with nulls.
         """
-        with ThreadPoolExecutor(max(len(needs), 1)) as pool:
-            for name, stored in zip(needs, pool.map(self._stored_columns, needs)):
-                require_columns(name, stored, needs[name])
+        for name, stored in zip(needs, in_parallel(self.spark, self._stored_columns, needs, len(needs))):
+            require_columns(name, stored, needs[name])
 
     def _stored_columns(self, name: str) -> list[str]:
         if name in self.replaced:

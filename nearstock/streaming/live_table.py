@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams start one at a time, so that none sees or restores the settings of another.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -34,6 +38,8 @@ class LiveTable:
     table: StoredTable
     changes: DataFrame
     store: Callable[[DataFrame, Marks], bool]
+    # Every partition of state costs files in every batch, so a stream with few keys should not have many.
+    state_partitions: int | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as ``"10 minutes"``; without one, work off the backlog and stop."""
@@ -49,7 +55,11 @@ class LiveTable:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(store_batch)
         )
-        with _state_defaults(self.changes.sparkSession):
+        spark = self.changes.sparkSession
+        settings = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _STARTING, _while_starting(spark, settings):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -59,13 +69,16 @@ class LiveTable:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need to hold only until then."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

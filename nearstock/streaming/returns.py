@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearstock.files import join_path
@@ -20,20 +20,39 @@ EARLIEST_PICKUP, LATEST_PICKUP = timedelta(days=-30), timedelta(days=60)
 
 
 def match_returns(arrivals: DataFrame) -> DataFrame:
-    """One ``rvp`` row per order row and timely pickup of its item; one ``rto`` row for an order row with none."""
-    orders = arrivals.select(ITEM, "shipment_id", "quantity", "order_loaded_at").where(F.isnotnull("order_loaded_at"))
-    pickups = arrivals.select(F.col(ITEM).alias("picked_item"), "rvp_qty", "rvp_val", "pickup_loaded_at")
-    delay = F.col("pickup_loaded_at") - F.col("order_loaded_at")
-    belongs = (F.col(ITEM) == F.col("picked_item")) & delay.between(F.lit(EARLIEST_PICKUP), F.lit(LATEST_PICKUP))
-    kind = F.when(F.isnull("picked_item"), "rto").otherwise("rvp")
-    return orders.join(pickups, belongs, "left").select(*orders.columns, kind.alias("kind"), *pickups.columns[1:])
+    """One ``rvp`` row per order row and timely pickup of its item; one ``rto`` row for an order row with none.
+
+    Time is cut into periods as long as the matching span, and a pickup is offered only to the two
+    in which its orders can lie. An item's rows are thus never all compared with one another.
+    """
+    ordered_at, picked_at = F.col("order_loaded_at"), F.col("pickup_loaded_at")
+    earliest_order, latest_order = picked_at - F.lit(LATEST_PICKUP), picked_at - F.lit(EARLIEST_PICKUP)
+
+    def period(moment: Column) -> Column:
+        return F.floor(F.unix_date(moment.cast("date")) / (LATEST_PICKUP - EARLIEST_PICKUP).days)
+
+    order_columns = [ITEM, "shipment_id", "quantity", "order_loaded_at"]
+    pickup_columns = ["rvp_qty", "rvp_val", "pickup_loaded_at"]
+    orders = arrivals.where(ordered_at.isNotNull()).select(*order_columns)
+    pickups = arrivals.where(picked_at.isNotNull()).select(
+        F.col(ITEM).alias("picked_item"),
+        F.explode(F.array(period(earliest_order), period(latest_order))).alias("order_period"),
+        *pickup_columns,
+    )
+    belongs = (
+        (F.col(ITEM) == F.col("picked_item"))
+        & (period(ordered_at) == F.col("order_period"))
+        & ordered_at.between(earliest_order, latest_order)
+    )
+    kind = F.when(picked_at.isNull(), "rto").otherwise("rvp")
+    return orders.join(pickups, belongs, "left").select(*order_columns, kind.alias("kind"), *pickup_columns)
 
 
 def return_matching(orders: DataFrame, pickups: DataFrame, root: str) -> LiveTable:
     """The matches of everything that has arrived so far.
 
     A stream-to-stream outer join would need a watermark and drop late rows. Here both sides are
-    stored, and each batch matches afresh the items it mentions. An order row shows as ``rto`` until
+    stored, and each batch matches afresh the blocks of items it touches. An order row shows as ``rto`` until
     its pickup comes, so whenever the input ends the unmatched rows are already in the table.
     """
     spark = orders.sparkSession
@@ -45,13 +64,12 @@ def return_matching(orders: DataFrame, pickups: DataFrame, root: str) -> LiveTab
     arrivals = StoredTable(spark, join_path(root, "arrivals"), both.schema, "block", id_block(ITEM))
     matches = StoredTable(spark, root, match_returns(arrivals.read()).schema, "block", id_block(ITEM))
 
-    def match_afresh(stored: DataFrame, items: DataFrame) -> DataFrame:
-        history = arrivals.read(arrivals.partitions_of(items)).join(items, ITEM, "left_semi")
-        return stored.join(items, ITEM, "left_anti").unionByName(match_returns(history))
+    def match_afresh(_stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return match_returns(arrivals.read(arrivals.partitions_of(batch)))
 
     def store(batch: DataFrame, marks: Marks) -> bool:
         with cached(batch):
             arrivals.append(batch, marks)
-            return matches.merge(batch.select(ITEM).distinct(), match_afresh, marks, cache=False)
+            return matches.merge(batch, match_afresh, marks, cache=False)
 
     return LiveTable(matches, both, store)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearstock.functions.aggregates import money_sum
+from nearstock.functions.aggregates import money_sum, sums
 from nearstock.functions.columns import is_filled
 from nearstock.functions.dates import date_from_key, date_from_serial, is_date_serial
 from nearstock.plans.common import uncancelled, unit_totals, with_product, with_week_start
@@ -16,30 +16,40 @@ from nearstock.sinks.stored_table import Marks, StoredTable, add_by_key, replace
 from nearstock.streaming.live_table import LiveTable
 
 
-def _upserted_by_month(totals: DataFrame, day: str, labels: list[str], root: str) -> LiveTable:
-    table = StoredTable(totals.sparkSession, root, totals.schema, "month", F.trunc(day, "month"))
-    return LiveTable(table, totals, lambda batch, marks: table.merge(batch, replace_by_key([day, *labels]), marks))
-
-
 def regional_share(sales: DataFrame, root: str) -> LiveTable:
     """Regional and national units per day, business unit and centre."""
+    key = ["sale_date", "bu", "fc"]
     daily = (
         sales.where(is_filled("sku") & is_date_serial("date_serial"))
-        .groupBy(date_from_serial("date_serial").alias("sale_date"), "bu", "fc")
+        .withColumn("sale_date", date_from_serial("date_serial"))
+        .groupBy(*key)
         .agg(*unit_totals())
         .withColumn("regional_share", F.try_divide("regional_units", "units"))
     )
-    return _upserted_by_month(daily, "sale_date", ["bu", "fc"], root)
+    table = StoredTable(sales.sparkSession, root, daily.schema, "month", F.trunc("sale_date", "month"))
+    upsert = replace_by_key(key)
+    return LiveTable(table, daily, lambda batch, marks: table.merge(batch, upsert, marks), state_partitions=4)
 
 
 def weekly_sales(orders: DataFrame, products: DataFrame, sellers: DataFrame, root: str) -> LiveTable:
-    """First-party units and value per week and category. Only ``orders`` is a stream."""
-    weekly = (
-        with_product(with_week_start(counted_sales(orders, sellers), "approve_date_key"), products, "bu", "category")
-        .groupBy("week_start", "bu", "category")
-        .agg(F.sum("quantity").alias("units"), money_sum("sales_amount").alias("gmv"))
-    )
-    return _upserted_by_month(weekly, "week_start", ["bu", "category"], root)
+    """First-party units and value per week and category. Only ``orders`` is a stream.
+
+    Each batch is summed per listing before it meets the product table, and then added to the stored
+    weeks. A stream may aggregate only once, so it would have to join a best seller's rows one by one.
+    """
+    key = ["week_start", "bu", "category"]
+    columns = "week_start date, bu string, category string, units bigint, gmv decimal(38,2)"
+    table = StoredTable(orders.sparkSession, root, columns, "month", F.trunc("week_start", "month"))
+
+    def store(batch: DataFrame, marks: Marks) -> bool:
+        per_listing = batch.groupBy("week_start", "product_key").agg(
+            F.sum("quantity").alias("units"), money_sum("sales_amount").alias("gmv")
+        )
+        weeks = with_product(per_listing, products, "bu", "category").groupBy(*key).agg(*sums("units", "gmv"))
+        return table.merge(weeks, add_by_key(key), marks)
+
+    sold = with_week_start(counted_sales(orders, sellers), "approve_date_key")
+    return LiveTable(table, sold.select("week_start", "product_key", "quantity", "sales_amount"), store)
 
 
 def distinct_units(fulfilment: DataFrame, since: date, root: str) -> LiveTable:

@@ -36,4 +36,4 @@ def assert_logistic_fit(x, failed, intercept, slope):
         return
     surprise = failed - np.exp(-np.logaddexp(0, -(intercept + slope * x)))
     assert abs(surprise.mean()) < 1e-9
-    assert abs((surprise * (x - x.mean())).mean()) < 1e-9 * x.std()
+    assert abs((surprise * (x - np.median(x))).mean()) < 1e-9

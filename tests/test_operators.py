@@ -42,6 +42,30 @@ def test_a_dimension_is_broadcast_only_within_the_limit(spark, setting):
     assert "Broadcast" not in plan_of(joins.lookup(fact, dimension, "id"))
 
 
+def test_a_dimension_that_only_looks_small_is_not_broadcast(spark, setting):
+    setting(joins.BROADCAST_LIMIT_SETTING, 100_000)
+
+    def plan(title_length):
+        titles = spark.range(1000).selectExpr("id", f"space({title_length}) AS title")
+        return plan_of(joins.lookup(spark.range(10), titles, "id"))
+
+    assert "Broadcast" in plan(title_length=10)
+    assert "Broadcast" not in plan(title_length=1000)
+
+
+def test_a_hot_key_is_split_even_against_an_aggregated_dimension(spark, setting):
+    setting(joins.BROADCAST_LIMIT_SETTING, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.shuffle.partitions", 32)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 10_000)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)
+    fact = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 7, id % 1000) AS key", "id")
+    dimension = spark.range(5000).groupBy((F.col("id") % 1000).alias("key")).count()
+    result = joins.lookup(fact, dimension, "key")
+    assert_rows(result, [(*row, 5) for row in fact.collect()])
+    assert "skew=true" in plan_of(result)
+
+
 def test_null_keys_can_match_each_other(spark):
     left = spark.createDataFrame([(None, 1), ("", 2), ("a", 3)], "key string, x int")
     right = spark.createDataFrame([(None, 10), ("a", 30)], "key string, y int")
@@ -101,6 +125,7 @@ def test_logistic_curves_in_a_task_and_across_the_cluster(spark, values_per_task
         "far from zero": [(5000.0 + x, failed) for x, failed in [(0, False), (1, True), (2, False), (3, True)]],
         "nearly separated": [(0.0, False)] * 50 + [(4.9, True), (5.0, False)] + [(10.0, True)] * 50,
         "few values": [(1.0, True), (1.0, False), (1.0, False), (2.0, True), (2.0, False)],
+        "wild outlier": [(1.0, False), (2.0, True), (3.0, False), (4.0, True), (1e12, True)],
         "separated": [(1.0, False), (2.0, False), (3.0, True), (4.0, True)],
         "touching": [(1.0, False), (2.0, False), (2.0, True), (3.0, True)],
         "one outcome": [(1.0, True), (2.0, True)],
