@@ -9,6 +9,8 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from nearstock.catalog import ready_made_queries
 from nearstock.commands import JOBS
 from nearstock.session import build_session
@@ -63,8 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("nearstock").setLevel(logging.INFO)
     try:
         result = function(build_session(f"nearstock {function.__name__}"), **options)
-    except InputError as error:
-        print(f"nearstock: {error}", file=sys.stderr)
+    except (InputError, AnalysisException) as error:
+        print(f"nearstock: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
     if csv_folder:
         result = publish_report(result, csv_folder, function.__name__)

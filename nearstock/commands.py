@@ -12,6 +12,7 @@ from nearstock.config import PURCHASES_SINCE, LossRules
 from nearstock.jobs import file_loads, incremental, purchase_orders, reports, weekly_loss
 from nearstock.plans.waterfall.analysis import LossAnalysis
 from nearstock.plans.week import ReportingWeek
+from nearstock.sinks.stored_table import read_stored_table
 from nearstock.sources.database import Database
 from nearstock.sources.warehouse import Warehouse, read_snapshot
 
@@ -55,20 +56,16 @@ def pull_purchase_orders(spark: SparkSession, connection: str, output: str, sinc
     return purchase_orders.pull_purchase_orders(spark, database, output, since)
 
 
-def upsert_fulfilment_status(
-    spark: SparkSession, location: str, output: str, end: date, start: date | None = None
-) -> DataFrame:
-    """Upsert the fulfilment rows that arrived from the start to the day before the end."""
-    load = incremental.arrived_between(Warehouse(spark, location)["fulfilment_unit"], start, end)
-    return incremental.upsert_fulfilment_status(spark, [load], output)
+def upsert_fulfilment_status(spark: SparkSession, location: str, output: str, until: date) -> DataFrame:
+    """Bring the table of current unit statuses up to the rows that arrived before the given day."""
+    table, rows = incremental.fulfilment_status_table(spark, output), Warehouse(spark, location)["fulfilment_unit"]
+    return incremental.upsert_fulfilment_status(table, incremental.pending_loads(table, rows, until))
 
 
-def merge_offer_totals(
-    spark: SparkSession, location: str, output: str, end: date, start: date | None = None
-) -> DataFrame:
-    """Add the offer rows that arrived from the start to the day before the end. Ranges must not overlap."""
-    load = incremental.arrived_between(Warehouse(spark, location)["offer_fact"], start, end)
-    return incremental.merge_offer_totals(spark, [load], output)
+def merge_offer_totals(spark: SparkSession, location: str, output: str, until: date) -> DataFrame:
+    """Bring the daily offer totals up to the rows that arrived before the given day."""
+    table, rows = incremental.offer_totals_table(spark, output), Warehouse(spark, location)["offer_fact"]
+    return incremental.merge_offer_totals(table, incremental.pending_loads(table, rows, until))
 
 
 def sql(spark: SparkSession, location: str, statement: str, parameters: str = "{}") -> DataFrame:
@@ -88,5 +85,6 @@ JOBS = (
     pull_purchase_orders,
     upsert_fulfilment_status,
     merge_offer_totals,
+    read_stored_table,
     sql,
 )

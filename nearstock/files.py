@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,11 @@ def join_path(root: str, *names: str) -> str:
     return "/".join([str(root).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """A path as Spark's readers need it if it may hold characters that they take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Files:
     """File operations beside Spark's own reads and writes. Nothing here deletes."""
 

@@ -43,6 +43,13 @@ def loads_until(rows: DataFrame, cutoffs: Sequence[date | None]) -> list[Load]:
     return [arrived_between(rows, start, end) for start, end in zip([None, *cutoffs], cutoffs)]
 
 
+def pending_loads(table: StoredTable, rows: DataFrame, until: date) -> list[Load]:
+    """What arrived after the table's last load and before ``until``, so that loads neither overlap nor leave gaps."""
+    ends = [name.partition("..")[2] for name in table.latest_commit().marks]
+    start = max((date.fromisoformat(end) if end else date.max for end in ends), default=None)
+    return [arrived_between(rows, start, until)] if start is None or start < until else []
+
+
 def latest_status(rows: DataFrame) -> DataFrame:
     """Each unit's latest row. Ties go to a status beyond ``reserved``, then to the smallest row.
 
@@ -53,15 +60,14 @@ def latest_status(rows: DataFrame) -> DataFrame:
     return first_per_group(rows, ["unit_id"], [F.desc("loaded_at"), progressed.desc(), *others])
 
 
-def upsert_fulfilment_status(
-    spark: SparkSession, loads: Iterable[Load], output: str, ids_per_block: int = IDS_PER_BLOCK
-) -> DataFrame:
-    """Upsert loads of fulfilment rows into ``<output>/fulfilment_status`` and return its one row per unit.
-
-    ``ids_per_block`` sets the table's layout and must stay the same for its whole life.
-    """
+def fulfilment_status_table(spark: SparkSession, output: str, ids_per_block: int = IDS_PER_BLOCK) -> StoredTable:
+    """One row per unit. ``ids_per_block`` sets the layout and must stay the same for the table's whole life."""
     root = join_path(output, "fulfilment_status")
-    table = StoredTable(spark, root, FULFILMENT_UNIT, f"block_of_{ids_per_block}", id_block("unit_id", ids_per_block))
+    return StoredTable(spark, root, FULFILMENT_UNIT, f"block_of_{ids_per_block}", id_block("unit_id", ids_per_block))
+
+
+def upsert_fulfilment_status(table: StoredTable, loads: Iterable[Load]) -> DataFrame:
+    """Insert new units and update known ones, load by load, and return the table."""
     for name, rows in loads:
         changes = rows.select(*FULFILMENT_UNIT.names)
         table.merge(changes, lambda stored, new: latest_status(stored.unionByName(new)), marks={name: 0}, cache=False)
@@ -82,10 +88,14 @@ def daily_offer_totals(offers: DataFrame) -> DataFrame:
     )
 
 
-def merge_offer_totals(spark: SparkSession, loads: Iterable[Load], output: str) -> DataFrame:
-    """Add loads of offer rows to ``<output>/offer_totals``, so that late rows correct earlier days."""
+def offer_totals_table(spark: SparkSession, output: str) -> StoredTable:
+    """One row per day and sku."""
     month = F.trunc(date_from_key("date_key"), "month")
-    table = StoredTable(spark, join_path(output, "offer_totals"), OFFER_TOTALS_SCHEMA, "month", month)
+    return StoredTable(spark, join_path(output, "offer_totals"), OFFER_TOTALS_SCHEMA, "month", month)
+
+
+def merge_offer_totals(table: StoredTable, loads: Iterable[Load]) -> DataFrame:
+    """Add each load to the stored totals, so that late rows correct earlier days, and return the table."""
     for name, rows in loads:
         table.merge(daily_offer_totals(rows), add_by_key(OFFER_KEY), marks={name: 0}, cache=False)
     return table.read()

@@ -53,7 +53,8 @@ def with_features(items: DataFrame, products: DataFrame, geo: DataFrame, sellers
     """Add what is known when ordering. A missing label is a label of its own."""
     described = lookup(with_segment(items, products, geo), sellers, "seller_key").withColumns(
         {
-            "promised_weeks": F.coalesce(F.round("sla", 1) / 7, F.lit(0.0)),
+            # To a tenth of a day, which bounds the number of distinct training rows.
+            "promised_weeks": F.coalesce(F.rint(F.col("sla") * 10) / 70, F.lit(0.0)),
             "promise_known": F.isnotnull("sla"),
             "seller": F.col("is_first_party"),
             "price_band": F.floor(F.log10("selling_price")),

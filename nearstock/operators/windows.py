@@ -72,23 +72,22 @@ def rolling_distinct_count(frame: DataFrame, keys: Sequence[str], member: str, p
     bits = 63
     if not 0 < width <= bits:
         raise ValueError(f"A window spans 1 to {bits} periods")
-    start = F.col(period)
-    offset, windows = F.pmod(start, bits).cast("int"), F.lit((1 << width) - 1).cast("bigint")
-    word = F.call_function("shiftleft", windows, offset).bitwiseAND((1 << bits) - 1)
+    offset, windows = F.pmod(period, bits).cast("int"), F.lit((1 << width) - 1).cast("bigint")
+    base = F.col(period) - offset
+    fitting = F.call_function("shiftleft", windows, offset).bitwiseAND((1 << bits) - 1)
     overflow = F.call_function("shiftright", windows, bits - offset)
-    words = [
-        F.struct((start - offset).alias("base"), word.alias("word")),
-        F.struct((start - offset + bits).alias("base"), overflow.alias("word")),
-    ]
-    set_bits = F.filter(F.lit(list(range(bits))), lambda bit: F.bit_get("word", bit) == 1)
+    words = F.arrays_zip(F.array(base, base + bits).alias("base"), F.array(fitting, overflow).alias("word"))
+    word = F.col("word")
+    lowest_bit, highest_bit = F.bit_count(word.bitwiseAND(-word) - 1), F.length(F.bin(word)) - 1
     return (
-        frame.select(*keys, member, F.inline(F.array(*words)))
-        .where(F.isnotnull(member) & (F.col("word") != 0))
+        frame.select(*keys, member, F.inline(words))
+        .where(F.isnotnull(member) & (word != 0))
         .groupBy(*keys, member, "base")
-        .agg(F.bit_or("word").alias("word"))
+        .agg(F.bit_or(word).alias("word"))
         .groupBy(*keys, "base", "word")
         .agg(F.count("*").alias("members"))
-        .withColumn("bit", F.explode(set_bits))
+        .withColumn("bit", F.explode(F.sequence(lowest_bit, highest_bit)))
+        .where(F.bit_get(word, "bit") == 1)
         .groupBy(*keys, (F.col("base") + F.col("bit")).alias(period))
         .agg(F.sum("members").alias("members"))
     )

@@ -15,7 +15,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from nearstock.files import Files, join_path
+from nearstock.files import Files, join_path, literal
 
 
 def weekly(report: str, week_start: date) -> str:
@@ -26,7 +26,7 @@ def weekly(report: str, week_start: date) -> str:
 def read_report(spark: SparkSession, paths: str | Iterable[str], schema: StructType | str) -> DataFrame:
     """Read published CSV folders back, failing on a header or row that does not fit ``schema``."""
     return spark.read.csv(
-        paths if isinstance(paths, str) else list(paths),
+        literal(paths) if isinstance(paths, str) else [literal(path) for path in paths],
         schema=schema,
         header=True,
         enforceSchema=False,
@@ -41,7 +41,7 @@ def read_report(spark: SparkSession, paths: str | Iterable[str], schema: StructT
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a published Parquet folder back, with any dividing column in its declared place."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(literal(path)).select(*schema.names)
 
 
 class Publication:

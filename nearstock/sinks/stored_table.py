@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
@@ -21,12 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearstock.files import Files, join_path
+from nearstock.files import Files, join_path, literal
 from nearstock.functions.aggregates import sums
 from nearstock.operators.joins import join_null_safe
 from nearstock.operators.reshape import no_rows
 from nearstock.session import cached
+from nearstock.sources.checks import InputError
 
+DATA = "data"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Each task writes a file per partition. With no more tasks than this, regrouping the rows is not worth a shuffle.
@@ -65,6 +68,9 @@ def id_block(column: str, ids_per_block: int = IDS_PER_BLOCK) -> Column:
 
 @dataclass(frozen=True)
 class Commit:
+    """A table's state: its schema, the loads applied, and for each partition the versions that hold its rows."""
+
+    schema: dict
     number: int = 0
     marks: dict[str, int] = field(default_factory=dict)
     versions: dict[str, list[str]] = field(default_factory=dict)
@@ -72,6 +78,42 @@ class Commit:
     def includes(self, marks: Marks) -> bool:
         return all(self.marks.get(source, -1) >= number for source, number in marks.items())
 
+    def folders(self, root: str, partitions: Collection[str] | None = None) -> list[str]:
+        return [
+            join_path(root, DATA, version, partition)
+            for partition, versions in self.versions.items()
+            if partitions is None or partition in partitions
+            for version in versions
+        ]
+
+    def read(self, spark: SparkSession, root: str, partitions: Collection[str] | None = None) -> DataFrame:
+        schema, folders = StructType.fromJson(self.schema), self.folders(root, partitions)
+        if not folders:
+            return no_rows(spark, schema)
+        reader = spark.read.schema(schema).option("basePath", join_path(root, DATA))
+        return reader.parquet(*map(literal, folders)).select(*schema.names)
+
+
+def _commit_path(root: str, number: int) -> str:
+    return join_path(root, "commits", f"{number:012}.json")
+
+
+def _latest_commit(files: Files, root: str) -> Commit | None:
+    """Commits are numbered without gaps, so the last is found by halving instead of listing them all."""
+    beyond = 1
+    while files.exists(_commit_path(root, beyond)):
+        beyond *= 2
+    count = bisect_left(range(1, beyond), True, key=lambda number: not files.exists(_commit_path(root, number)))
+    return Commit(**json.loads(files.first_line(_commit_path(root, count)))) if count else None
+
+
+def read_stored_table(spark: SparkSession, root: str) -> DataFrame:
+    """The committed rows of the incremental or live table in the folder ``root``."""
+    commit = _latest_commit(Files(spark), root)
+    if commit is None:
+        raise InputError(f"{root} holds no stored table")
+    return commit.read(spark, root)
+
 
 class StoredTable:
     """Rows of ``schema`` divided by a date or whole-number column.
@@ -85,29 +127,24 @@ class StoredTable:
     ):
         self.spark = spark
         self.root = root
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self._partition = partition
         self._partition_value = F.col(partition) if derived_as is None else derived_as
         self._files = Files(spark)
-        self._data = join_path(root, "data")
-        self._commits = join_path(root, "commits")
 
     def latest_commit(self) -> Commit:
-        names = self._files.names(self._commits)
-        if not names:
-            return Commit()
-        commit = Commit(**json.loads(self._files.first_line(join_path(self._commits, names[-1]))))
+        commit = _latest_commit(self._files, self.root) or Commit(self.schema.jsonValue())
         if not all(name.startswith(f"{self._partition}=") for name in commit.versions):
             raise ValueError(f"{self.root} is not divided by {self._partition}")
         return commit
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, of all partitions or of those that :meth:`partitions_of` named."""
-        return self._read(self.latest_commit(), partitions)
+        return self.latest_commit().read(self.spark, self.root, partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """Names of the partitions in which ``rows`` belong."""
-        values = rows.select(self._partition_value.cast("string")).distinct().collect()
+        """Names of the partitions in which ``rows`` belong; their number is bounded by the calendar or the blocks."""
+        values = rows.select(self._partition_value.alias("value")).distinct().selectExpr("string(value)").collect()
         return {f"{self._partition}={NULL_PARTITION if value is None else value}" for (value,) in values}
 
     def append(self, rows: DataFrame, marks: Marks) -> bool:
@@ -128,41 +165,27 @@ class StoredTable:
             return False
         with cached(changes) if cache and previous.versions else nullcontext():
             touched = self.partitions_of(changes) if previous.versions else set()
-            self._commit(previous, combine(self._read(previous, touched), changes), marks, replaced=touched)
+            stored = previous.read(self.spark, self.root, touched)
+            self._commit(previous, combine(stored, changes), marks, replaced=touched)
         return True
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written folders, for the site's retention job to clear between loads."""
-        current = set(self._folders(self.latest_commit()))
-        versions = [join_path(self._data, name) for name in self._files.names(self._data)]
+        current, data = set(self.latest_commit().folders(self.root)), join_path(self.root, DATA)
+        versions = [join_path(data, name) for name in self._files.names(data)]
         written = [join_path(version, name) for version in versions for name in self._files.names(version)]
         return [folder for folder in written if folder not in current]
 
-    def _folders(self, commit: Commit, partitions: Collection[str] | None = None) -> list[str]:
-        return [
-            join_path(self._data, version, partition)
-            for partition, versions in commit.versions.items()
-            if partitions is None or partition in partitions
-            for version in versions
-        ]
-
-    def _read(self, commit: Commit, partitions: Collection[str] | None = None) -> DataFrame:
-        folders = self._folders(commit, partitions)
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._data)
-        return reader.parquet(*folders).select(*self.schema.names)
-
     def _commit(self, previous: Commit, rows: DataFrame, marks: Marks, replaced: Collection[str]) -> None:
         number = previous.number + 1
         version = f"version=v{number}-{uuid.uuid4().hex[:12]}"
-        divided = rows.to(self.schema.toNullable()).withColumn(self._partition, self._partition_value)
+        divided = rows.to(self.schema).withColumn(self._partition, self._partition_value)
         if int(self.spark.conf.get("spark.sql.shuffle.partitions")) > FEW_WRITERS:
             # This gathers a small partition into one file and still spreads a large one over many tasks.
             divided = divided.hint("rebalance", self._partition)
-        divided.write.partitionBy(self._partition).parquet(join_path(self._data, version))
+        divided.write.partitionBy(self._partition).parquet(join_path(self.root, DATA, version))
         versions = {name: list(folders) for name, folders in previous.versions.items() if name not in replaced}
-        for name in self._files.names(join_path(self._data, version)):
+        for name in self._files.names(join_path(self.root, DATA, version)):
             versions.setdefault(name, []).append(version)
-        commit = Commit(number, {**previous.marks, **marks}, versions)
-        self._files.write_line(join_path(self._commits, f"{number:012}.json"), json.dumps(asdict(commit)))
+        commit = Commit(self.schema.jsonValue(), number, {**previous.marks, **marks}, versions)
+        self._files.write_line(_commit_path(self.root, number), json.dumps(asdict(commit)))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from nearstock.files import Files, join_path
+from nearstock.files import Files, join_path, literal
 from nearstock.functions.columns import quoted
 from nearstock.operators.reshape import no_rows, stack
 from nearstock.sources.checks import InputError, existing, require_columns
@@ -59,7 +59,7 @@ def files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str
 def _read_text(spark: SparkSession, paths: Sequence[str], width: int, line_breaks: bool) -> DataFrame:
     """Fields by position, as ``_0``, ``_1`` and so on. A row of another width fails the job."""
     return spark.read.csv(
-        [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths],
+        [literal(path) for path in paths],
         schema=", ".join(f"_{position} string" for position in range(width)),
         header=True,
         escape='"',
@@ -110,7 +110,7 @@ def read_export(
     paths = list_exports(spark, path)
     if schema is None:
         options = dict(header=True, escape='"', multiLine=line_breaks, nullValue=MISSING, inferSchema=True)
-        schema = spark.read.csv(paths, enforceSchema=False, **options).schema
+        schema = spark.read.csv([literal(path) for path in paths], enforceSchema=False, **options).schema
     return read_export_files(spark, paths, schema, line_breaks)
 
 

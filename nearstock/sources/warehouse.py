@@ -45,6 +45,10 @@ class Warehouse:
             return f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}"
         return join_path(self.location, f"{name}.parquet")
 
+    def __contains__(self, name: str) -> bool:
+        exists = self.spark.catalog.tableExists if self._in_catalog else Files(self.spark).exists
+        return name in self.replaced or exists(self.address(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.replaced:
             return self.replaced[name]
@@ -67,12 +71,10 @@ class Warehouse:
     def _stored_columns(self, name: str) -> list[str]:
         if name in self.replaced:
             return self.replaced[name].columns
-        address = self.address(name)
-        if not self._in_catalog:
-            return self.spark.read.parquet(existing(self.spark, address)).columns
-        if not self.spark.catalog.tableExists(address):
-            raise InputError(f"{address} does not exist")
-        return self.spark.table(address).columns
+        if name not in self:
+            raise InputError(f"{self.address(name)} does not exist")
+        read = self.spark.table if self._in_catalog else self.spark.read.parquet
+        return read(self.address(name)).columns
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its present and future files."""
@@ -88,12 +90,12 @@ class Warehouse:
         return reader.schema(schema).parquet(address)
 
     def sql(self, statement: str, parameters: Mapping[str, object], tables: Iterable[str] | None = None) -> DataFrame:
-        """Run a statement with ``tables`` (by default all) registered as views under their names.
+        """Run a statement with ``tables`` (by default all that exist) registered as views under their names.
 
         ``:name`` markers are bound as typed values, never pasted into the text, and Spark rejects a
         statement with an unbound one.
         """
-        for name in self.schemas if tables is None else tables:
+        for name in [name for name in self.schemas if name in self] if tables is None else tables:
             self[name].createOrReplaceTempView(name)
         return self.spark.sql(statement, args=dict(parameters))
 

@@ -10,8 +10,9 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from nearstock.files import join_path
+from nearstock.files import Files, join_path
 from nearstock.sinks.stored_table import Marks, StoredTable
+from nearstock.sources.checks import InputError
 
 # Without a watermark state only grows, so it belongs on disk and not on the heap.
 STATE_DEFAULTS = {
@@ -43,6 +44,9 @@ class LiveTable:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as ``"10 minutes"``; without one, work off the backlog and stop."""
+        spark, checkpoint = self.changes.sparkSession, join_path(self.table.root, "checkpoint")
+        if self.table.latest_commit().marks and not Files(spark).exists(checkpoint):
+            raise InputError(f"{checkpoint} is gone, so the table cannot be continued; start it in a new folder")
 
         def store_batch(batch: DataFrame, number: int) -> None:
             if not self.store(batch, {"stream": number}):
@@ -51,11 +55,10 @@ class LiveTable:
 
         writer = (
             self.changes.writeStream.outputMode("update")
-            .option("checkpointLocation", join_path(self.table.root, "checkpoint"))
+            .option("checkpointLocation", checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(store_batch)
         )
-        spark = self.changes.sparkSession
         settings = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)

@@ -54,7 +54,8 @@ def test_sql_with_parameters(spark, messy, capsys):
 
 
 def test_mistakes_end_with_a_message(spark, tmp_path, capsys):
-    assert run("weekly_loss_report", location=tmp_path) == 1
-    assert "does not exist" in capsys.readouterr().err
+    for command in ("weekly_loss_report", "stockout_spells"):
+        assert run(command, location=tmp_path) == 1
+        assert "does not exist" in capsys.readouterr().err
     with pytest.raises(SystemExit):
         run("weekly_loss_report", location=tmp_path, as_of="yesterday")

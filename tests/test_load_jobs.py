@@ -143,17 +143,25 @@ def test_ties_between_status_rows_go_to_progress_then_to_the_smallest_row(spark,
 def test_status_loads_can_come_in_any_order_and_be_interrupted(spark, messy, tmp_path, failing):
     fulfilment = Warehouse(spark, messy)["fulfilment_unit"]
     loads = incremental.loads_until(fulfilment, [date(2017, 5, 1), date(2017, 7, 1), None])[::-1]
+    table = incremental.fulfilment_status_table(spark, str(tmp_path), ids_per_block=100)
     with failing(moves_to="2.json"):
-        incremental.upsert_fulfilment_status(spark, loads, str(tmp_path), ids_per_block=100)
-    table = incremental.upsert_fulfilment_status(spark, loads, str(tmp_path), ids_per_block=100)
-    assert_rows(table, incremental.latest_status(fulfilment).collect())
-    assert len(list(tmp_path.glob("*/commits/*.json"))) == 3
+        incremental.upsert_fulfilment_status(table, loads)
+    assert_rows(table.read(), incremental.latest_status(loads[0][1]).collect())
+    assert_rows(incremental.upsert_fulfilment_status(table, loads), incremental.latest_status(fulfilment).collect())
+    assert table.latest_commit().number == 3
 
 
 def test_merged_offer_loads_equal_the_totals_of_all_rows(spark, messy, tmp_path, failing):
-    offers = Warehouse(spark, messy)["offer_fact"]
+    offers, table = Warehouse(spark, messy)["offer_fact"], incremental.offer_totals_table(spark, str(tmp_path))
     loads = incremental.loads_until(offers, [date(2017, 5, 1), date(2017, 6, 1), None])
     with failing(moves_to="3.json"):
-        incremental.merge_offer_totals(spark, loads, str(tmp_path))
-    table = incremental.merge_offer_totals(spark, loads * 2, str(tmp_path))
-    assert_rows(table, incremental.daily_offer_totals(offers).collect())
+        incremental.merge_offer_totals(table, loads)
+    assert_rows(incremental.merge_offer_totals(table, loads * 2), incremental.daily_offer_totals(offers).collect())
+    assert incremental.pending_loads(table, offers, date(2030, 1, 1)) == []
+
+
+def test_pending_loads_continue_where_the_table_stands(spark, messy, tmp_path):
+    offers, table = Warehouse(spark, messy)["offer_fact"], incremental.offer_totals_table(spark, str(tmp_path))
+    for until in (date(2017, 6, 1), date(2017, 5, 1), date(2017, 6, 1), date(2018, 1, 1)):
+        incremental.merge_offer_totals(table, incremental.pending_loads(table, offers, until))
+    assert_rows(table.read(), incremental.daily_offer_totals(offers).collect())

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from nearstock.session import CHECKPOINT_SETTING, checkpointed, shared_folder, work_folder
 from nearstock.sinks.reports import Publication, publish_report
-from nearstock.sinks.stored_table import StoredTable, add_by_key, replace_by_key
+from nearstock.sinks.stored_table import (
+    FEW_WRITERS,
+    StoredTable,
+    add_by_key,
+    id_block,
+    read_stored_table,
+    replace_by_key,
+)
+from nearstock.sources.checks import InputError
 from tests.compare import assert_rows
 from tests.warehouses import ODD_TEXTS
 
@@ -21,7 +29,7 @@ ADD = add_by_key(["day", "sku"])
 def test_every_value_survives_a_report(spark, tmp_path):
     rows = [(text, 1 / 3, Decimal("-0.10"), MONDAY, text) for text in [*ODD_TEXTS, "\r", '""', "#"]] + [(None,) * 5]
     frame = spark.createDataFrame(rows, "first string, share double, amount decimal(38,2), day date, last string")
-    assert_rows(publish_report(frame, str(tmp_path), "report"), rows)
+    assert_rows(publish_report(frame, str(tmp_path), "report [1]"), rows)
 
 
 def test_a_report_is_ordinary_csv(spark, tmp_path):
@@ -84,6 +92,16 @@ def test_a_stop_before_the_commit_leaves_the_previous_state(spark, table, failin
     assert_rows(reopened.read().where(F.col("day") == MONDAY), [(MONDAY, "a", 11)])
 
 
+def test_a_reader_needs_only_the_folder(spark, tmp_path, setting):
+    setting("spark.sql.shuffle.partitions", FEW_WRITERS + 1)
+    root = str(tmp_path / "stock [daily]")
+    with pytest.raises(InputError, match="no stored table"):
+        read_stored_table(spark, root)
+    for number in range(6):
+        StoredTable(spark, root, "id bigint", "block", id_block("id")).append(spark.range(1), {"feed": number})
+        assert_rows(read_stored_table(spark, root), [(0,)] * (number + 1))
+
+
 def test_a_table_cannot_be_opened_with_another_layout(spark, table):
     with pytest.raises(ValueError, match="not divided by month"):
         StoredTable(spark, table.root, SCHEMA, "month", F.trunc("day", "month")).read()

@@ -1,13 +1,17 @@
 """Live tables give the batch answer whatever the arrival order, batch size and stops."""
 
 import random
+import shutil
 from datetime import datetime, timedelta
 
 import pytest
 
 from nearstock.check_sql import Statements
+from nearstock.sources.checks import InputError
+from nearstock.sources.warehouse import Warehouse
 from nearstock.streaming import queries
 from nearstock.streaming.live_table import STATE_DEFAULTS
+from nearstock.streaming.sales import regional_share
 from tests.compare import assert_matches_statement, assert_rows
 from tests.warehouses import messy_tables, write_rows
 
@@ -78,3 +82,27 @@ def test_an_excess_disappears_when_later_sales_use_the_stock(spark, tmp_path):
     assert_rows(excess(), [(3,)])
     deliver(tmp_path, "sales_day", 1, [dict(day, units=3, regional_units=3)])
     assert_rows(excess(), [])
+
+
+def test_a_table_that_lost_its_checkpoint_is_not_continued(spark, messy, tmp_path):
+    queries.stream_latest_stock(spark, messy, str(tmp_path / "original"))
+    shutil.copytree(tmp_path / "original", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(InputError, match="cannot be continued"):
+        queries.stream_latest_stock(spark, messy, str(tmp_path / "copy"))
+
+
+def test_a_running_stream_takes_in_new_files(spark, tmp_path):
+    sale = dict(sku="a", date_serial=42884, units=4, regional_units=1)
+    deliver(tmp_path, "sales_day", 0, [sale])
+    live = regional_share(Warehouse(spark, str(tmp_path)).stream("sales_day"), str(tmp_path / "live"))
+    running = live.start(every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert_rows(live.table.read().select("regional_share"), [(0.25,)])
+        # A stream must never see a half-written file, so this one is written aside and then linked in.
+        write_rows(tmp_path / "next.parquet", "sales_day", [{**sale, "regional_units": 3}])
+        (tmp_path / "sales_day.parquet" / "1.parquet").hardlink_to(tmp_path / "next.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(live.table.read().select("regional_share"), [(0.5,)])
