@@ -18,6 +18,7 @@ from nearstock.functions.dates import date_from_dmy, date_from_serial, week_floo
 from nearstock.functions.numbers import cell_number
 from nearstock.operators.reshape import stack, unpivot_matrix
 from nearstock.plans.common import national_units
+from nearstock.plans.waterfall.network import slot_columns
 from nearstock.plans.waterfall.policy import KEYS_BY_SHEET, centre_columns
 from nearstock.plans.week import ReportingWeek
 from nearstock.sinks.reports import Publication, publish_table, read_table
@@ -42,6 +43,9 @@ RECOMMENDATIONS = "recommendations"
 POLICY_CELLS, UNREADABLE_CELLS = "policy_cells", "unreadable_cells"
 
 MATRIX_SHEETS = ("tax", "vendor", "u2s", "lead_time")
+# The lead-time sheet puts this before the centre's name in each heading.
+LEAD_TIME_PREFIX = "lead_days_for_"
+
 STOCK_KEY = ("sku", "fc", "stock_date")
 STOCK_SCHEMA = "sku string, fc string, stock_date date, stock bigint, source_rows bigint"
 
@@ -127,11 +131,12 @@ def load_recommendation_snapshots(
     return load
 
 
-def _read_sheet(spark: SparkSession, folder: str, sheet: str) -> DataFrame:
+def _policy_sheet(spark: SparkSession, folder: str, sheet: str) -> DataFrame:
     path = exports.find_export(spark, folder, sheet)
     if path is None:
         raise InputError(f"{folder} has no {sheet} sheet")
-    return exports.read_matrix(spark, path, KEYS_BY_SHEET[sheet]).select(F.lit(sheet).alias("sheet"), "*")
+    rows = exports.read_sheet(spark, path, KEYS_BY_SHEET[sheet], optional=SHEET_KEYS)
+    return rows.toDF(*[name.removeprefix(LEAD_TIME_PREFIX) for name in rows.columns]).withColumn("sheet", F.lit(sheet))
 
 
 def policy_cells(*sheets: DataFrame) -> DataFrame:
@@ -146,7 +151,7 @@ def policy_cells(*sheets: DataFrame) -> DataFrame:
 
 def load_policy_matrices(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Turn the four wide planning sheets into one row per cell, and list the unreadable cells beside it."""
-    cells = policy_cells(*[_read_sheet(spark, source, sheet) for sheet in MATRIX_SHEETS])
+    cells = policy_cells(*[_policy_sheet(spark, source, sheet) for sheet in MATRIX_SHEETS])
     typed = cells.drop("cell_text")
     unreadable = cells.where(F.col("cell_state") == "unreadable").drop("cell_value", "cell_state")
     with Publication(spark, output) as publication:
@@ -158,8 +163,9 @@ def load_policy_matrices(spark: SparkSession, source: str, output: str) -> DataF
 def with_exports(warehouse: Warehouse, folder: str, week: ReportingWeek, rules: LossRules = LossRules()) -> Warehouse:
     """A warehouse that reads the weekly job's file inputs straight from ``folder``, as far as they are there.
 
-    It looks for ``sales`` and ``inventory``, each a ``.csv`` file or a folder of them, for
-    ``recommendations`` with the dated snapshots and for ``policy`` with the seven sheets.
+    It looks for ``sales``, ``inventory`` and ``service_map``, each a ``.csv`` file or a folder of them,
+    for ``recommendations`` with the dated snapshots and for ``policy`` with the seven sheets.
+    Their headers say which centres and slots there are.
     """
     spark, replaced, schemas = warehouse.spark, dict(warehouse.replaced), dict(warehouse.schemas)
     if not Files(spark).is_folder(folder):
@@ -172,7 +178,11 @@ def with_exports(warehouse: Warehouse, folder: str, week: ReportingWeek, rules:
         anchor, weeks = week.snapshot_anchor, rules.snapshot_weeks
         replaced["recommendation"] = exports.read_weekly_snapshots(spark, path, anchor, weeks, RECOMMENDATION_FILE).rows
     if path := exports.find_export(spark, folder, "policy"):
-        replaced["policy_sheet"] = stack(*[_read_sheet(spark, path, sheet) for sheet in KEYS_BY_SHEET])
-        # The sheets' own headers say which centres there are.
+        replaced["policy_sheet"] = stack(*[_policy_sheet(spark, path, sheet) for sheet in KEYS_BY_SHEET])
         schemas["policy_sheet"] = table_schemas(centre_columns(replaced["policy_sheet"]))["policy_sheet"]
+    if path := exports.find_export(spark, folder, "service_map"):
+        replaced["geo_dim"] = exports.read_sheet(spark, path, ["pincode"], optional=["geo_zone"])
+        schemas["geo_dim"] = replaced["geo_dim"].schema
+        if not slot_columns(schemas["geo_dim"].names):
+            raise InputError(f"{path} has no local or zonal slot")
     return Warehouse(spark, warehouse.location, replaced, schemas)

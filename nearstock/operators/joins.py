@@ -1,7 +1,7 @@
 """Joins whose strategy follows from what their sides are, so that a plan holds as the data grows.
 
 * :func:`lookup` labels rows from a dimension: broadcast while it is small, shuffled beyond that.
-* :func:`merge_join` joins two tables that both grow and are already aggregated.
+* :func:`merge_join` and :func:`hash_join` join two tables that both grow and are already aggregated.
 * :func:`fact_lookup` joins raw fact rows to totals of another fact, splitting off frequent keys.
 """
 
@@ -89,6 +89,19 @@ def merge_join(left: DataFrame, *others: DataFrame, on: Keys, how: str = "left")
     return left
 
 
+def hash_join(rows: DataFrame, per_key: DataFrame, on: Keys) -> DataFrame:
+    """Left-join aggregated ``rows`` to a table with one row per key, without sorting either.
+
+    A task holds its partition of ``per_key`` in memory, so that side should be the far smaller one.
+    """
+    return rows.join(per_key.hint("shuffle_hash"), _as_list(on), "left")
+
+
+def marked(frame: DataFrame, on: Keys, flag: str) -> DataFrame:
+    """The distinct keys with a true ``flag``: a left join to them turns membership into a column."""
+    return frame.select(*_as_list(on)).distinct().withColumn(flag, F.lit(True))
+
+
 def frequent_keys(frame: DataFrame, on: Keys) -> list[int]:
     """Hashes of the keys that alone would overfill a shuffle partition; fewer than there are partitions.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearstock.functions.aggregates import total
-from nearstock.operators.joins import merge_join
+from nearstock.operators.joins import marked, merge_join
 from nearstock.operators.reshape import stack
 from nearstock.plans.waterfall.policy import KEYS_BY_SHEET, sheet_rows
 
@@ -105,6 +105,6 @@ def _counted_values(tables: Mapping[str, DataFrame], alike: Sequence[Link], link
     ]
     return merge_join(
         stack(*pointers).groupBy("link", "target", "value").agg(F.count("*").alias("rows")),
-        stack(*known).distinct().withColumn("known", F.lit(True)),
+        marked(stack(*known), ["target", "value"], "known"),
         on=["target", "value"],
     ).select("link", "rows", F.isnull("value").alias("is_null"), "known")

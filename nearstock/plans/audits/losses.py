@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from nearstock.functions.aggregates import sums, total, totals
 from nearstock.functions.columns import first_match, row_sum
 from nearstock.functions.numbers import without_dust
-from nearstock.operators.joins import lookup, merge_join
+from nearstock.operators.joins import lookup, marked, merge_join
 from nearstock.plans.waterfall.attribution import BUCKETS, CASCADE_BUCKETS, attribute
 from nearstock.plans.waterfall.caps import CENTRE_CAUSES
+from nearstock.plans.waterfall.policy import lead_days
 
 # Differences up to this many units come from floating-point sums.
 TOLERANCE = 1e-6
@@ -23,9 +24,8 @@ CAPPED_CAUSES = (*CENTRE_CAUSES, "promotion")
 def waterfall_reconciliation(waterfall: DataFrame, geo: DataFrame) -> DataFrame:
     """Per business unit, whether causes and residual account for the national units, and what looks odd."""
     explained, national = row_sum(BUCKETS), F.col("national_units")
-    mapped = geo.select("pincode", F.lit(True).alias("mapped")).distinct()
     return (
-        lookup(waterfall, mapped, "pincode")
+        lookup(waterfall, marked(geo, "pincode", "mapped"), "pincode")
         .groupBy("bu")
         .agg(
             F.isnotnull("bu").alias("in_summary"),
@@ -101,12 +101,12 @@ def forecast_coverage_audit(
     shipped = sales.groupBy("sku", "fc").agg(*totals("units"))
     reasons = {
         "matched": F.isnotnull("horizon"),
-        "no_policy": F.isnull("origin"),
-        "no_floor": F.isnull("lead_days"),
-        "beyond_history": F.col("lead_days") > 7 * snapshot_weeks,
+        "no_policy": F.col("origin_by_centre")[F.col("fc")].isNull(),
+        "no_floor": lead_days().isNull(),
+        "beyond_history": lead_days() > 7 * snapshot_weeks,
     }
     return (
-        merge_join(shipped, lead_times, forecast, on=["sku", "fc"])
+        merge_join(merge_join(shipped, forecast, on=["sku", "fc"]), lead_times, on="sku")
         .groupBy("fc", first_match(reasons, "no_snapshot_row").alias("coverage"))
         .agg(F.count("*").alias("products"), *sums("units"))
     )

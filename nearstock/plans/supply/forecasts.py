@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from nearstock.functions.aggregates import sums
 from nearstock.functions.columns import is_filled
-from nearstock.functions.dates import date_from_serial, serial_of, week_floor_sunday
+from nearstock.functions.dates import date_from_serial, serial_of, week_floor_sunday, weekly_dates
 from nearstock.operators.reshape import stack
 from nearstock.plans.week import SNAPSHOT_LAG_DAYS, ReportingWeek
-from nearstock.sources.exports import weekly_dates
 from nearstock.sources.schemas import FORECASTS
 
 

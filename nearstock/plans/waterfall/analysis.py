@@ -8,10 +8,10 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nearstock.config import LossRules
-from nearstock.operators.joins import merge_join
+from nearstock.operators.joins import marked, merge_join
+from nearstock.operators.reshape import stack
 from nearstock.plans.common import created_since, raised_items, week_sales
 from nearstock.plans.waterfall import attribution, caps, depth, network, placement, policy, replenishment
 from nearstock.plans.week import ReportingWeek
@@ -84,24 +84,35 @@ class LossAnalysis:
 
     @cached_property
     def lead_times(self) -> DataFrame:
-        return policy.policy_lead_time(self.sheets, self.sales, self.rules.default_lead_days)
+        return policy.product_lead_times(self.sheets, self.sales, self.rules.default_lead_days)
+
+    def _for_the_week(self, *sources: DataFrame) -> DataFrame:
+        return replenishment.for_the_week(stack(*sources), self.lead_times, self.rules.default_lead_days)
 
     @cached_property
-    def forecast(self) -> DataFrame:
-        snapshots = self.warehouse["recommendation"]
-        return replenishment.horizon_forecast(snapshots, self.lead_times, self.week, self.rules.snapshot_weeks)
+    def _recommended(self) -> DataFrame:
+        return replenishment.recommended_by_week(self.warehouse["recommendation"], self.week, self.rules.snapshot_weeks)
+
+    @cached_property
+    def _raised(self) -> DataFrame:
+        items = raised_items(self.po_lines) if self.order_items is None else self.order_items
+        return replenishment.raised_by_week(items, self.week)
 
     @cached_property
-    def raised(self) -> DataFrame:
-        return raised_items(self.po_lines) if self.order_items is None else self.order_items
+    def _on_order(self) -> DataFrame:
+        return replenishment.placed_by_day(self.po_lines, self.week)
+
+    @cached_property
+    def forecast(self) -> DataFrame:
+        return replenishment.horizon_forecast(self._for_the_week(self._recommended), self.week)
 
     @cached_property
     def adherence(self) -> DataFrame:
-        return replenishment.po_adherence(self.forecast, self.raised, self.week)
+        return replenishment.po_adherence(self._for_the_week(self._recommended, self._raised), self.week)
 
     @cached_property
     def due_lines(self) -> DataFrame:
-        return replenishment.due_lines(self.po_lines, self.lead_times, self.week, self.rules.default_lead_days)
+        return self._for_the_week(self._on_order)
 
     @cached_property
     def centre_days(self) -> DataFrame:
@@ -123,7 +134,8 @@ class LossAnalysis:
     @cached_property
     def profiles(self) -> DataFrame:
         """One row per sold sku with its gates and all its caps, so that demand is joined only once."""
-        by_centre = caps.centre_caps(self.centre_days, self.adherence, self.due_lines)
+        supply = self._for_the_week(self._recommended, self._raised, self._on_order)
+        by_centre = caps.centre_caps(self.centre_days, supply)
         return merge_join(self.gates, by_centre, self.promotions, policy.excluded_products(self.sheets), on="sku")
 
     @cached_property
@@ -140,7 +152,7 @@ class LossAnalysis:
 
         They add up to the pair's national units wherever those are not negative.
         """
-        slow = self.low_depth.select("sku").distinct().withColumn("low_depth", F.lit(True))
+        slow = marked(self.low_depth, "sku", "low_depth")
         placed = placement.place_demand(self.demand, self.destinations, merge_join(self.profiles, slow, on="sku"))
         capped = caps.pick_caps(placement.allocate(placed, keep_unplaced=True))
         attributed = attribution.attribute(capped, self.rules.cause_order)

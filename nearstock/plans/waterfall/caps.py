@@ -10,7 +10,7 @@ from nearstock.functions.columns import all_equal
 from nearstock.functions.numbers import at_least_zero
 from nearstock.operators.reshape import stack
 from nearstock.plans.common import unit_totals
-from nearstock.plans.waterfall.replenishment import ndoh_cut, undelivered_units, units_beyond_forecast
+from nearstock.plans.waterfall import replenishment
 from nearstock.plans.week import ReportingWeek
 
 # Causes whose cap belongs to a (sku, fc). Promotion and exclusion apply to the whole sku.
@@ -47,26 +47,22 @@ def promotion_units(offers: DataFrame, week: ReportingWeek) -> DataFrame:
     return on_offer.groupBy("sku").agg(F.sum("gross_units").alias("offer_units"))
 
 
-def centre_caps(days: DataFrame, adherence: DataFrame, due: DataFrame) -> DataFrame:
+def centre_caps(days: DataFrame, supply: DataFrame) -> DataFrame:
     """Per sku, ``centre_caps``: a map from each of its centres to the caps of :data:`CENTRE_CAUSES`.
 
     The inputs have at most a few rows per centre and day, so one shuffle by sku serves both groupings
     and the later join to demand.
     """
-    evidence = stack(
-        days.drop("date_serial"),
-        adherence.select("sku", "fc", "forecast_units", ndoh_cut().alias("ndoh_units"), "shortfall_units"),
-        due,
-    )
     caps = {
         "promise": total("excess_units"),
-        "forecast": units_beyond_forecast(),
-        "ndoh": total("ndoh_units"),
-        "adherence": total("shortfall_units"),
-        "lead_time": undelivered_units(),
+        "forecast": replenishment.units_beyond_forecast(),
+        "ndoh": replenishment.units_cut(),
+        "adherence": replenishment.units_not_ordered(),
+        "lead_time": replenishment.units_not_delivered(),
     }
     return (
-        evidence.where(F.isnotnull("fc"))
+        stack(days, supply)
+        .where(F.isnotnull("fc"))
         .repartition("sku")
         .groupBy("sku", "fc")
         .agg(F.struct(*[caps[cause].cast("double").alias(cause) for cause in CENTRE_CAUSES]).alias("caps"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nearstock.functions.columns import first_match, quoted
 from nearstock.functions.numbers import cell_number
-from nearstock.operators.joins import lookup, merge_join
+from nearstock.operators.joins import lookup, marked, merge_join
 from nearstock.sources.schemas import SHEET_KEYS
 
 # A gate cell with this value lets a centre hold the product. So does a missing cell.
@@ -77,7 +77,7 @@ def category_setting(policy: DataFrame, sheet: str, name: str) -> DataFrame:
 
 def excluded_products(policy: DataFrame) -> DataFrame:
     """The skus that are not replenished, once each, marked ``excluded``."""
-    return sheet_rows(policy, "exclusion").select("sku").distinct().withColumn("excluded", F.lit(True))
+    return marked(sheet_rows(policy, "exclusion"), "sku", "excluded")
 
 
 def tax_restrictions(policy: DataFrame, sales: DataFrame) -> DataFrame:
@@ -92,21 +92,40 @@ def sourcing_gates(policy: DataFrame) -> DataFrame:
     return per_centre(sourcing_cells(policy), centre_columns(policy), *flags).fillna(ALLOWED, flags)
 
 
-def policy_lead_time(policy: DataFrame, sales: DataFrame, default_days: float) -> DataFrame:
-    """Planned ``lead_days`` per (sku, fc) of the lead-time sheet, and their ``origin``.
+def product_lead_times(policy: DataFrame, sales: DataFrame, default_days: float) -> DataFrame:
+    """Per sku of the lead-time sheet, maps from each centre to its planned days and to where they come from.
 
     An empty cell means ``default_days``. A 0 asks for the floor of the category under which the
     product sells, and gives null if there is none. The floor never raises any other value.
     """
+    cells = smallest_cells(policy.where(F.isnotnull("sku")), ["sku"], {"lead_time": "cells"})
     categories = sales.groupBy("sku").agg(F.min("category").alias("category"))
-    products = merge_join(
-        smallest_cells(policy.where(F.isnotnull("sku")), ["sku"], {"lead_time": "cell"}), categories, on="sku"
-    )
-    floored = lookup(products, category_setting(policy, "lead_floor", "floor_days"), "category")
-    cell = F.col("cell")
-    return per_centre(floored, centre_columns(policy), "cell").select(
+    floors = category_setting(policy, "lead_floor", "floor_days")
+    centres = F.lit(centre_columns(policy))
+
+    def days(cell: Column) -> Column:
+        return F.when(cell == 0, F.col("floor_days")).otherwise(F.coalesce(cell, F.lit(default_days)))
+
+    def origin(cell: Column) -> Column:
+        return first_match({"default": cell.isNull(), "floor": cell == 0}, "sheet")
+
+    return lookup(merge_join(cells, categories, on="sku"), floors, "category").select(
         "sku",
-        "fc",
-        F.when(cell == 0, F.col("floor_days")).otherwise(F.coalesce(cell, F.lit(default_days))).alias("lead_days"),
-        first_match({"default": cell.isNull(), "floor": cell == 0}, "sheet").alias("origin"),
+        F.map_from_arrays(centres, F.transform("cells", days)).alias("days_by_centre"),
+        F.map_from_arrays(centres, F.transform("cells", origin)).alias("origin_by_centre"),
+    )
+
+
+def lead_days() -> Column:
+    """The planned days of a row that is joined to :func:`product_lead_times`; null if there are none."""
+    return F.col("days_by_centre")[F.col("fc")]
+
+
+def policy_lead_time(lead_times: DataFrame) -> DataFrame:
+    """The planned lead times as one row per (sku, fc)."""
+    cells = F.arrays_zip(
+        F.map_keys("days_by_centre").alias("fc"),
+        F.map_values("days_by_centre").alias("lead_days"),
+        F.map_values("origin_by_centre").alias("origin"),
     )
+    return lead_times.select("sku", F.inline(cells))

@@ -95,7 +95,7 @@ def rolling_sales_depth(spark: SparkSession, location: str, ceiling: int = LossR
 
 def policy_lead_time(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     """The planned lead time of each product at each centre, after defaults and floors."""
-    return analyse(spark, location, as_of).lead_times
+    return policy.policy_lead_time(analyse(spark, location, as_of).lead_times)
 
 
 def horizon_forecast(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
@@ -116,14 +116,13 @@ def ndoh_gap(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFra
 
 def po_adherence(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     """What buyers ordered against what was recommended."""
-    adherence = analyse(spark, location, as_of).adherence
-    return adherence.select("sku", "fc", "reco_week", "qty_recommended", "qty_raised", "shortfall_units")
+    return analyse(spark, location, as_of).adherence.where(F.isnotnull("qty_recommended"))
 
 
 def unrecommended_orders(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     """What buyers ordered for the week without a recommendation, which the adherence figures leave out."""
-    analysis = analyse(spark, location, as_of)
-    return replenishment.unrecommended_orders(analysis.raised, analysis.lead_times, analysis.forecast, analysis.week)
+    alone = analyse(spark, location, as_of).adherence.where(F.isnull("qty_recommended") & (F.col("qty_raised") > 0))
+    return alone.select("sku", "fc", F.col("reco_week").alias("order_week"), "qty_raised")
 
 
 def po_due_shortfall(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:

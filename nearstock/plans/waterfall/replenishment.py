@@ -2,6 +2,10 @@
 
 Stock for the reported week was ordered one lead time earlier. That lead time in whole weeks is the
 ``horizon``; it picks both the replenishment file and the week of purchase orders that matter.
+
+Each source is first summed per (sku, fc) and week or day, which bounds the rows of a busy product.
+:func:`for_the_week` then keeps the rows that their lead time ties to the reported week. It takes any
+mix of the three kinds of row, so the waterfall needs a single join to the lead times.
 """
 
 from __future__ import annotations
@@ -13,13 +17,13 @@ from pyspark.sql import functions as F
 
 from nearstock.functions.aggregates import sums, total, totals
 from nearstock.functions.columns import ColumnOrName, row_mean
-from nearstock.functions.dates import ceil_weeks, date_from_dmy, date_from_key
+from nearstock.functions.dates import ceil_weeks, date_from_dmy, date_from_key, weekly_dates
 from nearstock.functions.numbers import at_least_zero, without_dust
-from nearstock.operators.joins import merge_join
+from nearstock.operators.joins import hash_join
 from nearstock.operators.reshape import stack
 from nearstock.plans.common import placed_lines
+from nearstock.plans.waterfall.policy import lead_days
 from nearstock.plans.week import ReportingWeek
-from nearstock.sources.exports import weekly_dates
 from nearstock.sources.schemas import FORECASTS
 
 PLANNED_AT = ("sku", "fc", "horizon")
@@ -34,21 +38,19 @@ def _week_at_horizon(week: ReportingWeek) -> Column:
     return F.date_sub(F.lit(week.start), F.col("horizon") * 7)
 
 
-def _horizons(lead_times: DataFrame) -> DataFrame:
-    return lead_times.select("sku", "fc", ceil_weeks("lead_days").alias("horizon"))
+def days_since_initiation(day: date) -> Column:
+    """A purchase-order line's age on ``day``; null without an initiation date."""
+    return F.datediff(F.lit(day), date_from_key("initiated_date_key"))
 
 
-def horizon_forecast(
-    recommendation: DataFrame, lead_times: DataFrame, week: ReportingWeek, snapshot_weeks: int
-) -> DataFrame:
-    """Per (sku, fc), the totals of the snapshot rows dated in the week that its lead time points at.
+def recommended_by_week(recommendation: DataFrame, week: ReportingWeek, snapshot_weeks: int) -> DataFrame:
+    """Totals of the recent replenishment files per (sku, fc, horizon), by the date written in each row.
 
-    The forecast is the one made then for the reported week, or the mean of the four if that lay
-    further ahead. A pair without such a row is absent: no other week stands in.
+    The forecast is the one made for the reported week, or the mean of the four if that lay further ahead.
     """
     horizon = F.col("horizon")
     forecast = F.when(horizon.between(1, len(FORECASTS)), F.get(F.array(*FORECASTS), horizon - 1))
-    snapshots = (
+    return (
         recommendation.where(F.col("file_date").isin(weekly_dates(week.snapshot_anchor, snapshot_weeks)))
         .withColumn("horizon", _horizon_of(date_from_dmy("reco_date"), week))
         .groupBy(*PLANNED_AT)
@@ -57,94 +59,101 @@ def horizon_forecast(
             *totals("qty_generated", "qty_recommended"),
         )
     )
-    return merge_join(snapshots, _horizons(lead_times), on=PLANNED_AT, how="inner").select(
-        *PLANNED_AT, _week_at_horizon(week).alias("reco_week"), "forecast_units", "qty_generated", "qty_recommended"
-    )
 
 
-def units_beyond_forecast() -> Column:
-    """Aggregate over a pair's sales and forecast rows. No forecast counts as 0; no sales row gives 0."""
-    return without_dust(at_least_zero(F.sum("units") - total("forecast_units")))
-
-
-def forecast_gap(sales: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Units that each shipping centre sold beyond the forecast on which its stock was ordered."""
-    rows = stack(
-        sales.select("sku", "fc", F.coalesce("units", F.lit(0)).alias("units")),
-        forecast.select("sku", "fc", "forecast_units"),
-    )
+def raised_by_week(order_items: DataFrame, week: ReportingWeek) -> DataFrame:
+    """What buyers raised on uncancelled orders, per (sku, fc, horizon)."""
     return (
-        rows.groupBy("sku", "fc")
-        .agg(*sums("units"), *totals("forecast_units"), units_beyond_forecast().alias("gap_units"))
-        .where(F.isnotnull("units"))
+        order_items.where(F.col("po_status") != "cancelled")
+        .withColumn("horizon", _horizon_of("created_date", week))
+        .groupBy(*PLANNED_AT)
+        .agg(*sums("qty_raised"))
     )
 
 
-def ndoh_cut() -> Column:
-    """Units that the national days-on-hand limit removed; negative where more was recommended than generated."""
-    return without_dust(F.col("qty_generated") - F.col("qty_recommended"))
+def placed_by_day(po_lines: DataFrame, week: ReportingWeek) -> DataFrame:
+    """Quantities of open and completed lines per (sku, fc), ``age`` at the week's end and ``lookback``.
 
+    The lookback is how long before the week's end a line may have fallen due and still count: since
+    the overdue start if it is open, within the week if it is completed.
+    """
+    earliest = F.when(F.col("line_status") == "approved", week.overdue_start).otherwise(week.start)
+    return (
+        placed_lines(po_lines)
+        .withColumns({"age": days_since_initiation(week.end), "lookback": F.datediff(F.lit(week.end), earliest)})
+        .groupBy("sku", "fc", "age", "lookback")
+        .agg(*sums("qty_ordered", "qty_received"))
+    )
 
-def ndoh_gap(forecast: DataFrame) -> DataFrame:
-    return forecast.select("sku", "fc", "qty_generated", "qty_recommended", ndoh_cut().alias("gap_units"))
 
+def for_the_week(rows: DataFrame, lead_times: DataFrame, default_days: float) -> DataFrame:
+    """Keep weekly rows at the horizon of their lead time, and daily rows that fell due within their lookback.
 
-def _raised(order_items: DataFrame, week: ReportingWeek) -> DataFrame:
-    return (
-        order_items.where(F.col("po_status") != "cancelled")
-        .groupBy("sku", "fc", _horizon_of("created_date", week).alias("horizon"))
-        .agg(*sums("qty_raised"))
+    Without a lead time no week matches, while a line is due after ``default_days``.
+    """
+    kept = F.lit(False)
+    if "horizon" in rows.columns:
+        kept |= F.col("horizon") == ceil_weeks("lead_days")
+    if "age" in rows.columns:
+        kept |= (F.col("age") - F.coalesce("lead_days", F.lit(default_days))).between(0, F.col("lookback"))
+    timed = hash_join(rows, lead_times, "sku").withColumn("lead_days", lead_days())
+    return timed.where(kept).select(*rows.columns)
+
+
+def horizon_forecast(recommended: DataFrame, week: ReportingWeek) -> DataFrame:
+    """The recommendation on which each (sku, fc) was stocked. No other week stands in for a missing one."""
+    return recommended.select(
+        *PLANNED_AT, _week_at_horizon(week).alias("reco_week"), "forecast_units", "qty_generated", "qty_recommended"
     )
 
 
-def unrecommended_orders(
-    order_items: DataFrame, lead_times: DataFrame, forecast: DataFrame, week: ReportingWeek
-) -> DataFrame:
-    """What buyers raised, in the week a lead time points at, for pairs that had no recommendation then."""
-    timely = merge_join(_raised(order_items, week), _horizons(lead_times), on=PLANNED_AT, how="left_semi")
-    return merge_join(timely.where(F.col("qty_raised") > 0), forecast, on=PLANNED_AT, how="left_anti").select(
-        "sku", "fc", _week_at_horizon(week).alias("order_week"), "qty_raised"
-    )
+def units_beyond_forecast() -> Column:
+    """Aggregate over a pair's sales and forecast rows. No forecast counts as 0; no sales row gives 0."""
+    return without_dust(at_least_zero(F.sum("units") - total("forecast_units")))
 
 
-def po_adherence(forecast: DataFrame, order_items: DataFrame, week: ReportingWeek) -> DataFrame:
-    """Add to the forecast what buyers raised in its week, and the ``shortfall_units`` against the recommendation."""
-    ordered = F.coalesce("qty_raised", F.lit(0))
-    return merge_join(forecast, _raised(order_items, week), on=PLANNED_AT).withColumns(
-        {"qty_raised": ordered, "shortfall_units": without_dust(at_least_zero(F.col("qty_recommended") - ordered))}
-    )
+def units_cut() -> Column:
+    """Aggregate: what the national days-on-hand limit removed; negative where more was recommended than generated."""
+    return without_dust(total("qty_generated") - total("qty_recommended"))
 
 
-def days_overdue(day: date, default_days: float) -> Column:
-    """How many days before ``day`` a line fell due by its ``lead_days``; null without an initiation date."""
-    return F.datediff(F.lit(day), date_from_key("initiated_date_key")) - F.coalesce("lead_days", F.lit(default_days))
+def units_not_ordered() -> Column:
+    """Aggregate over a pair's recommended and raised rows. No recommendation gives 0."""
+    return without_dust(at_least_zero(F.sum("qty_recommended") - total("qty_raised")))
 
 
-def due_lines(po_lines: DataFrame, lead_times: DataFrame, week: ReportingWeek, default_days: float) -> DataFrame:
-    """Quantities of open lines due since the overdue start and of completed lines due within the week.
+def units_not_delivered() -> Column:
+    """Aggregate over a pair's due lines."""
+    return at_least_zero(total("qty_ordered") - total("qty_received"))
 
-    Lines are summed per day and status before the join, which bounds the rows of a busy pair.
-    """
-    daily = (
-        placed_lines(po_lines)
-        .groupBy("sku", "fc", "line_status", "initiated_date_key")
-        .agg(*sums("qty_ordered", "qty_received"))
-    )
-    earliest = F.when(F.col("line_status") == "approved", week.overdue_start).otherwise(week.start)
+
+def forecast_gap(sales: DataFrame, recommended: DataFrame) -> DataFrame:
+    """Units that each shipping centre sold beyond the forecast on which its stock was ordered."""
+    shipped = sales.select("sku", "fc", F.coalesce("units", F.lit(0)).alias("units"))
     return (
-        merge_join(daily, lead_times, on=["sku", "fc"])
-        .where(days_overdue(week.end, default_days).between(0, F.datediff(F.lit(week.end), earliest)))
-        .select("sku", "fc", "qty_ordered", "qty_received")
+        stack(shipped, recommended)
+        .groupBy("sku", "fc")
+        .agg(*sums("units"), *totals("forecast_units"), units_beyond_forecast().alias("gap_units"))
+        .where(F.isnotnull("units"))
     )
 
 
-def undelivered_units() -> Column:
-    """Aggregate over a pair's due lines."""
-    return at_least_zero(total("qty_ordered") - total("qty_received"))
+def ndoh_gap(recommended: DataFrame) -> DataFrame:
+    """Generated against recommended units of each (sku, fc)."""
+    return recommended.groupBy("sku", "fc").agg(
+        *totals("qty_generated", "qty_recommended"), units_cut().alias("gap_units")
+    )
+
+
+def po_adherence(recommended_and_raised: DataFrame, week: ReportingWeek) -> DataFrame:
+    """Recommended against raised units of each (sku, fc). ``qty_recommended`` is null where buyers acted alone."""
+    return recommended_and_raised.groupBy("sku", "fc", _week_at_horizon(week).alias("reco_week")).agg(
+        *sums("qty_recommended"), *totals("qty_raised"), units_not_ordered().alias("shortfall_units")
+    )
 
 
 def po_due_shortfall(due: DataFrame) -> DataFrame:
     """Units that should have reached each centre by the week's end but did not."""
     return due.groupBy("sku", "fc").agg(
-        *totals("qty_ordered", "qty_received"), undelivered_units().alias("shortfall_units")
+        *totals("qty_ordered", "qty_received"), units_not_delivered().alias("shortfall_units")
     )

@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,18 +21,16 @@ from pyspark.sql.types import StructField, StructType
 
 from nearstock.files import Files, join_path, literal
 from nearstock.functions.columns import quoted
+from nearstock.functions.dates import weekly_dates
 from nearstock.operators.reshape import no_rows, stack
 from nearstock.sources.checks import InputError, existing, require_columns
-from nearstock.sources.schemas import DATE, SHEET_KEYS, TEXT, schema_of
+from nearstock.sources.schemas import DATE, TEXT, schema_of
 
 log = logging.getLogger(__name__)
 
 MISSING = "NA"
 HEADER_READERS = 16
 
-# The lead-time sheet puts this before the centre's name in each heading.
-LEAD_TIME_PREFIX = "lead_days_for_"
-
 
 def find_export(spark: SparkSession, folder: str, name: str) -> str | None:
     """The path of ``<name>.csv`` or of the subfolder ``<name>``, if ``folder`` has either."""
@@ -114,16 +112,17 @@ def read_export(
     return read_export_files(spark, paths, schema, line_breaks)
 
 
-def read_matrix(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """A hand-kept sheet as text: all of ``SHEET_KEYS``, then a column for each centre in its header.
+def read_sheet(spark: SparkSession, path: str, needed: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
+    """A hand-kept sheet as text, with whatever columns its header has; one per centre, typically.
 
-    ``keys`` must be present; the other key columns are null where the sheet does not have them.
-    A column without a heading, such as exported row numbers, is not a centre.
+    ``needed`` columns must be present and ``optional`` ones are null if not; both may be headed in any
+    case. A column without a heading, such as exported row numbers, is left out.
     """
-    parts = [no_rows(spark, schema_of(**dict.fromkeys(SHEET_KEYS, TEXT)))]
+    known = dict.fromkeys([*optional, *needed], TEXT)
+    parts = [no_rows(spark, schema_of(**known))]
     for header, members in files_by_header(spark, list_exports(spark, path)).items():
-        require_columns(members[0], header, keys)
-        names = [name.lower() if name.lower() in SHEET_KEYS else name.removeprefix(LEAD_TIME_PREFIX) for name in header]
+        require_columns(members[0], header, needed)
+        names = [name.lower() if name.lower() in known else name for name in header]
         cells = [f"nullif(coalesce(_{at}, ''), '{MISSING}') AS {quoted(name)}" for at, name in enumerate(names) if name]
         parts.append(_read_text(spark, members, len(header), line_breaks=True).selectExpr(*cells))
     return stack(*parts)
@@ -137,11 +136,6 @@ class Snapshots:
     absent: list[date]
 
 
-def weekly_dates(anchor: date, weeks: int) -> list[date]:
-    """``anchor`` and the same weekday of the weeks before it, newest first."""
-    return [anchor - timedelta(weeks=back) for back in range(weeks)]
-
-
 def read_weekly_snapshots(spark: SparkSession, folder: str, anchor: date, weeks: int, schema: StructType) -> Snapshots:
     """Read the files or subfolders of ``folder`` whose name holds one of the weekly dates as ``yyyy-MM-dd``."""
     files = Files(spark)

@@ -28,6 +28,7 @@ def test_the_weekly_job_runs_on_exported_files_and_pulled_orders(spark, tmp_path
     write_export(exports / "inventory" / "monday.csv", INVENTORY_FILE.names, tables.pop("inventory"))
     snapshot = exports / "recommendations" / "2017-05-16.csv"
     write_export(snapshot, RECOMMENDATION_FILE.names, tables.pop("recommendation"))
+    write_export(exports / "service_map.csv", ["pincode", "l1_1", "z1_1", "n1_1"], tables.pop("geo_dim"))
     policy = tables.pop("policy_sheet")
     for sheet, keys in KEYS_BY_SHEET.items():
         values = {"exclusion": [], "lead_floor": ["setting"], "min_depth": ["setting"]}.get(sheet, ["fc01", "fc02"])
