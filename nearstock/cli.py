@@ -44,6 +44,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand for every job and query, described by its docstring."""
     parser = argparse.ArgumentParser(prog="nearstock", description="Sales, returns and supply-chain jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function in [*JOBS, *ready_made_queries().values()]:

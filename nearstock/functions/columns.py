@@ -13,6 +13,7 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """The column with that name, or the expression itself."""
     return F.col(value) if isinstance(value, str) else value
 
 

@@ -20,10 +20,12 @@ LEADING_DAY_MONTH_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
 
 
 def serial_of(day: date) -> int:
+    """A Python date as a spreadsheet day number."""
     return (day - SERIAL_ORIGIN).days
 
 
 def key_of(day: date) -> int:
+    """A Python date as a ``yyyyMMdd`` integer."""
     return day.year * 10000 + day.month * 100 + day.day
 
 
@@ -33,6 +35,7 @@ def weekly_dates(anchor: date, weeks: int) -> list[date]:
 
 
 def is_date_serial(serial: ColumnOrName) -> Column:
+    """Whether a spreadsheet day number lies between 1899-12-31 and 9999-12-31."""
     return as_column(serial).between(1, serial_of(date.max))
 
 
@@ -52,6 +55,7 @@ def date_from_key(key: ColumnOrName) -> Column:
 
 
 def date_to_key(day: ColumnOrName) -> Column:
+    """Encode a date as a ``yyyyMMdd`` integer."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 

@@ -17,6 +17,7 @@ PICKS = "array<struct<member string, gain bigint>>"
 
 
 def weighted_set(members: ColumnOrName, weight: ColumnOrName) -> Column:
+    """One element of an array of weighted sets."""
     return F.struct(as_column(members).alias("members"), as_column(weight).alias("weight"))
 
 

@@ -108,6 +108,8 @@ def load_inventory_files(spark: SparkSession, source: str, output: str) -> DataF
 
 @dataclass(frozen=True)
 class SnapshotLoad:
+    """The loaded table, the weeks that had no file, and how many rows had no readable date."""
+
     rows: DataFrame
     absent_snapshots: list[date]
     unreadable_dates: int

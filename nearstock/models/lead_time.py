@@ -18,7 +18,7 @@ from nearstock.functions.aggregates import sums
 from nearstock.functions.dates import date_from_key, key_of
 from nearstock.functions.numbers import at_least_zero
 from nearstock.operators.joins import fact_lookup, lookup
-from nearstock.plans.common import delivered_lines, labels_by_sku, observed_lead_days, placed_lines
+from nearstock.plans.common import delivered_lines, issued_lines, labels_by_sku, observed_lead_days
 
 PRODUCT_LEVELS = ("category", "brand", "sku")
 CENTRE_LEVEL, OVERALL_LEVEL = "fc", "overall"
@@ -64,9 +64,9 @@ def _refine(rows: DataFrame, model: DataFrame, level: str, estimate: str) -> Dat
 
 
 def score(model: DataFrame, po_lines: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
-    """``predicted_days`` of each placed line initiated from ``cutoff`` on, beside the observed ones if known."""
+    """``predicted_days`` of each issued line initiated from ``cutoff`` on, beside the observed ones if known."""
     initiated = F.col("initiated_date_key")
-    lines = placed_lines(po_lines).where((initiated >= key_of(cutoff)) & date_from_key(initiated).isNotNull())
+    lines = issued_lines(po_lines).where((initiated >= key_of(cutoff)) & date_from_key(initiated).isNotNull())
     everything = model.where(F.col("level") == OVERALL_LEVEL).first()
     overall = F.lit(everything.log_days / everything.lines if everything else math.log1p(LossRules.default_lead_days))
 

@@ -22,6 +22,7 @@ def distinct_sketch(value: ColumnOrName) -> Column:
 
 
 def estimate_distinct(value: ColumnOrName) -> Column:
+    """Aggregate: about how many distinct non-null values there are. Small counts are exact."""
     return F.hll_sketch_estimate(distinct_sketch(value))
 
 

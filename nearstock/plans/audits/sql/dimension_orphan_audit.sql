@@ -1,7 +1,8 @@
 WITH links(link, table_name, column_name) AS (
     VALUES (1, 'order_unit', 'product_key'), (2, 'order_unit', 'seller_key'), (3, 'order_unit', 'geo_key'),
-           (4, 'fulfilment_unit', 'product_key'), (5, 'fulfilment_unit', 'seller_key'), (6, 'fulfilment_unit', 'geo_key'),
-           (7, 'return_fact', 'order_item_id'), (8, 'sales_day', 'sku'), (9, 'sales_day', 'pincode')
+           (4, 'fulfilment_unit', 'product_key'), (5, 'fulfilment_unit', 'seller_key'),
+           (6, 'fulfilment_unit', 'geo_key'), (7, 'return_fact', 'order_item_id'),
+           (8, 'sales_day', 'sku'), (9, 'sales_day', 'pincode')
 ), pointers(link, pointer, found) AS (
     SELECT 1, product_key::VARCHAR, product_key IN (SELECT product_key FROM product_dim) FROM order_unit
     UNION ALL SELECT 2, seller_key::VARCHAR, seller_key IN (SELECT seller_key FROM seller_dim) FROM order_unit

@@ -80,7 +80,7 @@ def created_since(po_lines: DataFrame, day: date) -> DataFrame:
     return po_lines.where(F.col("created_at") >= F.lit(day).cast("timestamp_ntz"))
 
 
-def placed_lines(po_lines: DataFrame) -> DataFrame:
+def issued_lines(po_lines: DataFrame) -> DataFrame:
     """Lines that went to the supplier: approved and still open, or completed."""
     return po_lines.where(F.col("line_status").isin("approved", "completed"))
 

@@ -56,34 +56,42 @@ class LossAnalysis:
 
     @cached_property
     def sales(self) -> DataFrame:
+        """The week's sales rows that name a product."""
         return week_sales(self.warehouse["sales_day"], self.week)
 
     @cached_property
     def sheets(self) -> DataFrame:
+        """The seven planning sheets, stacked."""
         return self.warehouse["policy_sheet"]
 
     @cached_property
     def po_lines(self) -> DataFrame:
+        """The purchase-order lines that are recent enough to count."""
         return created_since(self.warehouse["po_fact"], self.rules.purchases_since)
 
     @cached_property
     def destinations(self) -> DataFrame:
+        """One row per pincode with its zone and serving centres."""
         return network.destinations(self.warehouse["geo_dim"])
 
     @cached_property
     def demand(self) -> DataFrame:
+        """One row per (sku, pincode) with its total, regional and national units."""
         return placement.demand_by_destination(self.sales)
 
     @cached_property
     def gates(self) -> DataFrame:
+        """One row per sold sku with its labels and the centres that may not hold it."""
         return placement.product_gates(placement.product_labels(self.sales), self.sheets)
 
     @cached_property
     def placed(self) -> DataFrame:
+        """Demand with the centres that could have served it, or the reason why none could."""
         return placement.place_demand(self.demand, self.destinations, self.gates)
 
     @cached_property
     def lead_times(self) -> DataFrame:
+        """One row per sku with its planned lead time at each centre."""
         return policy.product_lead_times(self.sheets, self.sales, self.rules.default_lead_days)
 
     def _for_the_week(self, *sources: DataFrame) -> DataFrame:
@@ -100,35 +108,42 @@ class LossAnalysis:
 
     @cached_property
     def _on_order(self) -> DataFrame:
-        return replenishment.placed_by_day(self.po_lines, self.week)
+        return replenishment.issued_by_day(self.po_lines, self.week)
 
     @cached_property
     def forecast(self) -> DataFrame:
+        """One row per (sku, fc) with the recommendation on which it was stocked for the week."""
         return replenishment.horizon_forecast(self._for_the_week(self._recommended), self.week)
 
     @cached_property
     def adherence(self) -> DataFrame:
+        """One row per (sku, fc) for which something was recommended or raised one lead time ago."""
         return replenishment.po_adherence(self._for_the_week(self._recommended, self._raised), self.week)
 
     @cached_property
     def due_lines(self) -> DataFrame:
+        """Ordered and received quantities that were due by the week's end."""
         return self._for_the_week(self._on_order)
 
     @cached_property
     def centre_days(self) -> DataFrame:
+        """One row per (sku, fc, day) with sales, and what spare stock could have covered."""
         return caps.centre_days(*self.warehouse.tables("sales_day", "inventory"), self.week)
 
     @cached_property
     def promotions(self) -> DataFrame:
+        """One row per sku sold on offer."""
         return caps.promotion_units(self.warehouse["offer_fact"], self.week)
 
     @cached_property
     def sales_depth(self) -> DataFrame:
+        """The listings that sold fewer units than the depth ceiling."""
         tables = self.warehouse.tables("fulfilment_unit", "product_dim", "seller_dim")
         return depth.trailing_sales_depth(*tables, self.week, self.rules.depth_ceiling)
 
     @cached_property
     def low_depth(self) -> DataFrame:
+        """The listings that also fall short of their category's minimum."""
         return depth.low_depth_products(self.sales_depth, self.sheets)
 
     @cached_property
@@ -145,6 +160,7 @@ class LossAnalysis:
 
     @cached_property
     def attributed(self) -> DataFrame:
+        """:attr:`capped` with what each operational cause took."""
         return attribution.attribute(self.capped, self.rules.cause_order)
 
     def waterfall(self, labels: Sequence[str] = PRODUCT_LABELS) -> DataFrame:

@@ -20,6 +20,7 @@ EMPTY_SLOT = ("", "0")
 
 
 def slot_columns(columns: Iterable[str]) -> list[str]:
+    """The local and zonal slots among a service map's columns, however many there are."""
     return with_prefix(columns, LOCAL_SLOTS + ZONAL_SLOTS)
 
 

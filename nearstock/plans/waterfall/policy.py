@@ -34,10 +34,12 @@ KEYS_BY_SHEET = {
 
 
 def centre_columns(policy: DataFrame) -> list[str]:
+    """The centres, which are all columns but the keys and the setting."""
     return [name for name in policy.columns if name not in ("sheet", "setting", *SHEET_KEYS)]
 
 
 def sheet_rows(policy: DataFrame, *sheets: str) -> DataFrame:
+    """The rows of the named sheets."""
     return policy.where(F.col("sheet").isin(*sheets))
 
 
@@ -63,10 +65,12 @@ def per_centre(frame: DataFrame, centres: Sequence[str], *arrays: str) -> DataFr
 
 
 def tax_cells(policy: DataFrame) -> DataFrame:
+    """Per sku, the tax flag at each centre."""
     return smallest_cells(policy, ["sku"], {"tax": "tax_flag"})
 
 
 def sourcing_cells(policy: DataFrame) -> DataFrame:
+    """Per (brand, vertical), the vendor and u2s flags at each centre, whatever the category."""
     return smallest_cells(policy, SOURCING_KEYS, {"vendor": "vendor_flag", "u2s": "u2s_flag"})
 
 

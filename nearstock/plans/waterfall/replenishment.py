@@ -21,7 +21,7 @@ from nearstock.functions.dates import ceil_weeks, date_from_dmy, date_from_key,
 from nearstock.functions.numbers import at_least_zero, without_dust
 from nearstock.operators.joins import hash_join
 from nearstock.operators.reshape import stack
-from nearstock.plans.common import placed_lines
+from nearstock.plans.common import issued_lines
 from nearstock.plans.waterfall.policy import lead_days
 from nearstock.plans.week import ReportingWeek
 from nearstock.sources.schemas import FORECASTS
@@ -71,7 +71,7 @@ def raised_by_week(order_items: DataFrame, week: ReportingWeek) -> DataFrame:
     )
 
 
-def placed_by_day(po_lines: DataFrame, week: ReportingWeek) -> DataFrame:
+def issued_by_day(po_lines: DataFrame, week: ReportingWeek) -> DataFrame:
     """Quantities of open and completed lines per (sku, fc), ``age`` at the week's end and ``lookback``.
 
     The lookback is how long before the week's end a line may have fallen due and still count: since
@@ -79,7 +79,7 @@ def placed_by_day(po_lines: DataFrame, week: ReportingWeek) -> DataFrame:
     """
     earliest = F.when(F.col("line_status") == "approved", week.overdue_start).otherwise(week.start)
     return (
-        placed_lines(po_lines)
+        issued_lines(po_lines)
         .withColumns({"age": days_since_initiation(week.end), "lookback": F.datediff(F.lit(week.end), earliest)})
         .groupBy("sku", "fc", "age", "lookback")
         .agg(*sums("qty_ordered", "qty_received"))

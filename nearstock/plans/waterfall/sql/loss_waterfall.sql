@@ -15,7 +15,8 @@ WITH structural AS (
       ON c.sku = s.sku AND c.pincode = s.pincode
 ), labels AS (
     SELECT sku, bu, super_category, category, sub_category, vertical, brand FROM week_sales
-    QUALIFY row_number() OVER (PARTITION BY sku ORDER BY bu, super_category, category, sub_category, vertical, brand) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY sku ORDER BY bu, super_category, category, sub_category, vertical, brand) = 1
 )
 SELECT b.sku, b.pincode, l.* EXCLUDE (sku), b.* EXCLUDE (sku, pincode),
        greatest(national_units - serviceability_loss - tax_loss - u2s_loss - vendor_loss - low_depth_loss - promise_loss

@@ -23,6 +23,7 @@ def _summed_measures() -> list[Column]:
 
 
 def stamped(report: DataFrame, week: ReportingWeek) -> DataFrame:
+    """Put ``week_start`` in front, so that a report's file says which week it is about."""
     return report.select(F.lit(week.start).alias("week_start"), "*")
 
 

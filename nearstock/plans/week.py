@@ -20,6 +20,8 @@ SNAPSHOT_LAG_DAYS = 5
 
 @dataclass(frozen=True, order=True)
 class ReportingWeek:
+    """A week, known by the Sunday on which it starts."""
+
     start: date
 
     def __post_init__(self) -> None:
@@ -32,6 +34,7 @@ class ReportingWeek:
         return cls(as_of - timedelta(days=as_of.isoweekday() % 7 + 7))
 
     def shifted(self, weeks: int) -> ReportingWeek:
+        """The week so many later, or earlier if negative."""
         return ReportingWeek(self.start + timedelta(weeks=weeks))
 
     def through(self, last: ReportingWeek) -> list[ReportingWeek]:
@@ -40,10 +43,12 @@ class ReportingWeek:
 
     @property
     def end(self) -> date:
+        """The Saturday."""
         return self.start + timedelta(days=6)
 
     @property
     def overdue_start(self) -> date:
+        """The earliest due date at which an open order still counts against this week."""
         return self.start - timedelta(days=OVERDUE_DAYS)
 
     @property
@@ -53,12 +58,15 @@ class ReportingWeek:
 
     @property
     def snapshot_anchor(self) -> date:
+        """The date of the latest replenishment file that counts."""
         return self.start - timedelta(days=SNAPSHOT_LAG_DAYS)
 
     def has_serial(self, column: str = "date_serial") -> Column:
+        """Whether a spreadsheet day number lies in the week."""
         return F.col(column).between(serial_of(self.start), serial_of(self.end))
 
     def has_key(self, column: str) -> Column:
+        """Whether a ``yyyyMMdd`` key lies in the week, compared as an integer."""
         return F.col(column).between(key_of(self.start), key_of(self.end))
 
 

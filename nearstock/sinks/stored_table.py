@@ -76,9 +76,11 @@ class Commit:
     versions: dict[str, list[str]] = field(default_factory=dict)
 
     def includes(self, marks: Marks) -> bool:
+        """Whether all these loads are applied."""
         return all(self.marks.get(source, -1) >= number for source, number in marks.items())
 
     def folders(self, root: str, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the given partitions, or all of them."""
         return [
             join_path(root, DATA, version, partition)
             for partition, versions in self.versions.items()
@@ -87,6 +89,7 @@ class Commit:
         ]
 
     def read(self, spark: SparkSession, root: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as of this commit."""
         schema, folders = StructType.fromJson(self.schema), self.folders(root, partitions)
         if not folders:
             return no_rows(spark, schema)
@@ -133,6 +136,7 @@ class StoredTable:
         self._files = Files(spark)
 
     def latest_commit(self) -> Commit:
+        """The current state; an empty one before the first load."""
         commit = _latest_commit(self._files, self.root) or Commit(self.schema.jsonValue())
         if not all(name.startswith(f"{self._partition}=") for name in commit.versions):
             raise ValueError(f"{self.root} is not divided by {self._partition}")

@@ -27,10 +27,12 @@ SHEET_KEYS = ("sku", "brand", "vertical", "super_category", "category")
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:
+    """Nullable columns in the order given."""
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
 def without(schema: T.StructType, *names: str) -> T.StructType:
+    """The schema less the named columns."""
     return T.StructType([field for field in schema if field.name not in names])
 
 

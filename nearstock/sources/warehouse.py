@@ -58,6 +58,7 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.address(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables, in the order named."""
         return [self[name] for name in names]
 
     def require(self, needs: Mapping[str, Iterable[str]]) -> None:

@@ -113,9 +113,18 @@ def database_url(spark):
     return url
 
 
+@pytest.fixture(params=["Asia/Tokyo", "America/Lima"])
+def machine_time_zone(spark, request):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(request.param))
+    yield
+    zones.setDefault(before)
+
+
+@pytest.mark.usefixtures("machine_time_zone")
 @pytest.mark.parametrize("connections", [1, 5])
-def test_the_pull_loses_and_doubles_nothing_however_it_is_split(spark, tmp_path, database_url, connections, setting):
-    setting("spark.sql.session.timeZone", "Asia/Tokyo")
+def test_the_pull_loses_doubles_and_shifts_nothing_however_it_is_split(spark, tmp_path, database_url, connections):
     assert_rows(
         pull_purchase_orders(spark, Database(database_url, connections=connections), str(tmp_path)),
         [

@@ -3,6 +3,7 @@
 import csv
 from datetime import date
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,15 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert work_folder(spark, "trial").startswith(folder)
     assert work_folder(spark, "trial") != work_folder(spark, "trial")
     assert checkpointed(spark.range(3)).count() == 3
+
+
+def test_only_a_local_session_may_fall_back_to_a_temporary_folder():
+    def session(master):
+        return Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+
+    local = session("local[2]")
+    shared_folder(local)
+    local.sparkContext.setCheckpointDir.assert_called_once()
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+            shared_folder(session(master))
