@@ -22,9 +22,11 @@ class Files:
     """File operations beside Spark's own reads and writes. Nothing here deletes."""
 
     def __init__(self, spark: SparkSession):
+        state = spark._jsparkSession.sessionState()
         self._jvm = spark._jvm
-        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._conf = state.newHadoopConf()
         self._path = self._jvm.org.apache.hadoop.fs.Path
+        self.bytes_per_task: int = state.conf().filesMaxPartitionBytes()
 
     def _locate(self, path: str):
         located = self._path(str(path))
@@ -38,6 +40,10 @@ class Files:
         system, located = self._locate(path)
         return system.isDirectory(located)
 
+    def size(self, path: str) -> int:
+        system, located = self._locate(path)
+        return system.getFileStatus(located).getLen()
+
     def names(self, folder: str) -> list[str]:
         """Sorted names in ``folder``, without the ``.`` and ``_`` entries that Spark skips too."""
         return sorted(status.getPath().getName() for status in self._entries(folder))

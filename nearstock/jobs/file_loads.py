@@ -76,7 +76,8 @@ def load_sales_files(spark: SparkSession, source: str, output: str) -> DataFrame
     new = [path for path in exports.list_exports(spark, source) if path not in loaded]
     rows = normalise_sales(exports.read_export_files(spark, new, SALES_FILE))
     if new:
-        load = f"load={len(loads) + 1}"
+        latest = max((int(name.removeprefix("load=")) for name in loads), default=0)
+        load = f"load={latest + 1}"
         with Publication(spark, output) as publication:
             sorted_rows = publication.draft("rows")
             rows.withColumn("kept", is_filled("sku")).write.partitionBy("kept", "sale_date").parquet(sorted_rows)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,7 +80,8 @@ def _maximise(moments: Callable[[np.ndarray], np.ndarray], groups: int) -> np.nd
     raise ArithmeticError(f"The logistic fit did not converge in {MAX_STEPS} steps")
 
 
-def _fit_counts(counts: Sequence[Sequence[float]]) -> list[float]:
+def fit_counts(counts: Sequence[Sequence[float]]) -> list[float]:
+    """Intercept and slope for one group's (x, points, events) rows, whose outcomes must overlap."""
     x, points, events = np.array(counts).T
     middle, span = np.median(x), np.ptp(x)
     centred = (x - middle) / span
@@ -89,7 +90,8 @@ def _fit_counts(counts: Sequence[Sequence[float]]) -> list[float]:
         log_odds = coefficients[0, 0] + coefficients[0, 1] * centred
         log_yes, log_no = -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)
         likelihood = events * log_yes + (points - events) * log_no
-        surprise, weight = events - points * np.exp(log_yes), points * np.exp(log_yes + log_no)
+        surprise = events * np.exp(log_no) - (points - events) * np.exp(log_yes)
+        weight = points * np.exp(log_yes + log_no)
         terms = [likelihood, surprise, surprise * centred, weight, weight * centred, weight * centred**2]
         return np.sum(terms, axis=1)[None, :]
 
@@ -97,11 +99,11 @@ def _fit_counts(counts: Sequence[Sequence[float]]) -> list[float]:
     return [level - slope * middle / span, slope / span]
 
 
-def _fit_in_task(counts):
+def _fit_in_task(counts: Column) -> Column:
     ship_functions_with_tasks()
 
     def fit(groups):
-        return pa.array([group and _fit_counts(group) for group in groups.to_pylist()], pa.list_(pa.float64()))
+        return pa.array([group and fit_counts(group) for group in groups.to_pylist()], pa.list_(pa.float64()))
 
     return F.arrow_udf(fit, "array<double>")(counts)
 
@@ -120,10 +122,10 @@ def _fit_across_cluster(counts: DataFrame, keys: Sequence[str], groups: Sequence
     solvable = [group for group in groups if group.overlapping]
     points, events, centred = F.col("points"), F.col("events"), (F.col("x") - F.col("middle")) / F.col("span")
     log_odds = F.col("level") + F.col("slope") * centred
-    log_no = -F.greatest(log_odds, F.lit(0.0)) - F.log1p(F.exp(-F.abs(log_odds)))
-    log_yes = log_odds + log_no
+    log_yes, log_no = (F.least(odds, F.lit(0.0)) - F.log1p(F.exp(-F.abs(odds))) for odds in (log_odds, -log_odds))
     likelihood = events * log_yes + (points - events) * log_no
-    surprise, weight = events - points * F.exp(log_yes), points * F.exp(log_yes + log_no)
+    surprise = events * F.exp(log_no) - (points - events) * F.exp(log_yes)
+    weight = points * F.exp(log_yes + log_no)
     terms = [likelihood, surprise, surprise * centred, weight, weight * centred, weight * centred * centred]
 
     def moments(coefficients: np.ndarray) -> np.ndarray:

@@ -54,28 +54,40 @@ def files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str
     return dict(groups)
 
 
-def _read_text(spark: SparkSession, paths: Sequence[str], width: int, line_breaks: bool) -> DataFrame:
-    """Fields by position, as ``_0``, ``_1`` and so on. A row of another width fails the job."""
-    return spark.read.csv(
-        [literal(path) for path in paths],
-        schema=", ".join(f"_{position} string" for position in range(width)),
-        header=True,
-        escape='"',
-        multiLine=line_breaks,
-        mode="FAILFAST",
-    )
-
-
-def _read_fields(
-    spark: SparkSession, paths: Sequence[str], names: Sequence[str], line_breaks: bool = True
-) -> DataFrame:
+def _read_text(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
+    """Fields by position, as ``_0``, ``_1`` and so on. A row of another width fails the job.
+
+    A file whose quoted fields may span lines can only be read from its start, by one task. So files
+    too large for one task are first searched for such a field, and are split if there is none.
+    """
+
+    def read(some: Sequence[str], whole: bool) -> DataFrame:
+        reader = spark.read.schema(", ".join(f"_{position} string" for position in range(width)))
+        options = dict(header=True, escape='"', multiLine=whole, mode="FAILFAST", columnPruning=False)
+        return reader.options(**options).csv([literal(path) for path in some])
+
+    files, small, large = Files(spark), [], []
+    for path in paths:
+        (large if files.size(path) > files.bytes_per_task else small).append(path)
+    if not large or _has_line_breaks_in_fields(spark, large):
+        return read(paths, whole=True)
+    return stack(read(large, whole=False), read(small, whole=True))
+
+
+def _has_line_breaks_in_fields(spark: SparkSession, paths: Sequence[str]) -> bool:
+    lines = spark.read.text([literal(path) for path in paths])
+    quotes_are_paired = F.col("value").rlike('^[^"]*+("[^"]*+"[^"]*+)*+$')
+    return not lines.where(F.col("value").contains('"') & ~quotes_are_paired).isEmpty()
+
+
+def _read_fields(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> DataFrame:
     """The named fields as raw text, from files whose column order may differ."""
     parts = []
     for header, members in files_by_header(spark, paths).items():
         require_columns(members[0], header, names)
         headings = [heading.lower() for heading in header]
         fields = [f"_{headings.index(name.lower())} AS {quoted(name)}" for name in names]
-        parts.append(_read_text(spark, members, len(header), line_breaks).selectExpr(*fields))
+        parts.append(_read_text(spark, members, len(header)).selectExpr(*fields))
     return stack(*parts)
 
 
@@ -88,28 +100,20 @@ def _decode(field: StructField) -> Column:
     return F.when(~F.trim(text).isin("", MISSING), value).alias(field.name)
 
 
-def read_export_files(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, line_breaks: bool = True
-) -> DataFrame:
-    """Read the declared columns by name. A file that lacks one raises :class:`InputError` before any row is read.
-
-    With ``line_breaks``, quoted fields may span lines and each file is read by one task; without,
-    large files are split among tasks.
-    """
+def read_export_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Read the declared columns by name. A file that lacks one raises :class:`InputError` at once."""
     if not paths:
         return no_rows(spark, schema)
-    return _read_fields(spark, paths, schema.names, line_breaks).select(*map(_decode, schema))
+    return _read_fields(spark, paths, schema.names).select(*map(_decode, schema))
 
 
-def read_export(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True
-) -> DataFrame:
+def read_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a file or a folder of files. Without a schema, an extra pass infers one."""
     paths = list_exports(spark, path)
     if schema is None:
-        options = dict(header=True, escape='"', multiLine=line_breaks, nullValue=MISSING, inferSchema=True)
+        options = dict(header=True, escape='"', multiLine=True, nullValue=MISSING, inferSchema=True)
         schema = spark.read.csv([literal(path) for path in paths], enforceSchema=False, **options).schema
-    return read_export_files(spark, paths, schema, line_breaks)
+    return read_export_files(spark, paths, schema)
 
 
 def read_sheet(spark: SparkSession, path: str, needed: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
@@ -124,7 +128,7 @@ def read_sheet(spark: SparkSession, path: str, needed: Sequence[str], optional:
         require_columns(members[0], header, needed)
         names = [name.lower() if name.lower() in known else name for name in header]
         cells = [f"nullif(coalesce(_{at}, ''), '{MISSING}') AS {quoted(name)}" for at, name in enumerate(names) if name]
-        parts.append(_read_text(spark, members, len(header), line_breaks=True).selectExpr(*cells))
+        parts.append(_read_text(spark, members, len(header)).selectExpr(*cells))
     return stack(*parts)
 
 

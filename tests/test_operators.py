@@ -1,5 +1,6 @@
 """The general operators, against brute force and on lopsided input."""
 
+import math
 import random
 from collections import Counter
 from itertools import accumulate
@@ -14,7 +15,7 @@ from nearstock.functions.sets import WEIGHTED_SETS, greedy_cover, merge_overlapp
 from nearstock.operators import custom, joins, reshape, windows
 from nearstock.operators.cascade import UNLIMITED, cascade
 from nearstock.operators.flow import max_flow
-from nearstock.operators.logistic import fit_logistic_curves
+from nearstock.operators.logistic import fit_counts, fit_logistic_curves
 from nearstock.operators.regression import fit_lines
 from nearstock.operators.sketches import heavy_hitters
 from tests import brute_force
@@ -140,6 +141,12 @@ def test_logistic_curves_in_a_task_and_across_the_cluster(spark, values_per_task
         brute_force.assert_logistic_fit(x, failed, curve.intercept, curve.slope)
 
 
+def test_a_logistic_fit_converges_when_a_few_rows_in_billions_decide_it():
+    billion = 10**9
+    intercept, slope = fit_counts([[1.0, billion, 1], [3.0, billion, billion - 1], [9.0, billion, billion]])
+    assert (intercept, slope) == pytest.approx((-2 * math.log(billion - 1), math.log(billion - 1)), abs=1e-9)
+
+
 suppliers = st.sampled_from("abcdef")
 
 

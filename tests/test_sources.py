@@ -1,5 +1,6 @@
 """Reading tables and exported files."""
 
+import csv
 import gzip
 from datetime import date
 
@@ -31,12 +32,17 @@ def test_columns_are_matched_by_name_in_every_file(spark, tmp_path):
     assert_rows(exports.read_export(spark, str(tmp_path), SCHEMA), [("a", 1), ("b", 2), ("c", 3)])
 
 
-def test_a_large_file_without_line_breaks_is_split(spark, tmp_path, setting):
+@pytest.mark.parametrize("last_sku, split", [('12", white', True), ("two\nlines", False), ("old\rmac", False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, setting, last_sku, split):
     setting("spark.sql.files.maxPartitionBytes", 1000)
-    (tmp_path / "a.csv").write_text("sku,units\n" + "".join(f"a,{number}\n" for number in range(1000)))
-    rows = exports.read_export(spark, str(tmp_path), SCHEMA, line_breaks=False)
-    assert rows.rdd.getNumPartitions() > 3
-    assert_rows(rows, [("a", number) for number in range(1000)])
+    rows = [*[("a", number) for number in range(1000)], (last_sku, 0)]
+    with (tmp_path / "large.csv").open("w", newline="") as file:
+        csv.writer(file, quoting=csv.QUOTE_NONNUMERIC, lineterminator="\n").writerows([SCHEMA.names, *rows])
+    assert_rows(exports.read_export(spark, str(tmp_path), SCHEMA), rows)
+    (tmp_path / "small.csv").write_text('sku,units\n"b\nc",1\n')
+    both = exports.read_export(spark, str(tmp_path), SCHEMA)
+    assert (both.rdd.getNumPartitions() > 3) == split
+    assert_rows(both, [*rows, ("b\nc", 1)])
 
 
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
