@@ -27,8 +27,6 @@ START_SETTINGS = {
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A compressed megabyte of product rows is enough work for several cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Beyond this many groups a task sorts its rows instead of keeping a summary per group; the default is 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
