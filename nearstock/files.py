@@ -32,6 +32,11 @@ class Files:
         located = self._path(str(path))
         return located.getFileSystem(self._conf), located
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, so that it means the same on every machine."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def exists(self, path: str) -> bool:
         system, located = self._locate(path)
         return system.exists(located)
