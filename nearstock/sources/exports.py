@@ -24,6 +24,7 @@ from nearstock.functions.columns import quoted
 from nearstock.functions.dates import weekly_dates
 from nearstock.operators.reshape import no_rows, stack
 from nearstock.sources.checks import InputError, existing, require_columns
+from nearstock.sources.csv_records import read_fields
 from nearstock.sources.schemas import DATE, TEXT, schema_of
 
 log = logging.getLogger(__name__)
@@ -54,40 +55,14 @@ def files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str
     return dict(groups)
 
 
-def _read_text(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
-    """Fields by position, as ``_0``, ``_1`` and so on. A row of another width fails the job.
-
-    A file whose quoted fields may span lines can only be read from its start, by one task. So files
-    too large for one task are first searched for such a field, and are split if there is none.
-    """
-
-    def read(some: Sequence[str], whole: bool) -> DataFrame:
-        reader = spark.read.schema(", ".join(f"_{position} string" for position in range(width)))
-        options = dict(header=True, escape='"', multiLine=whole, mode="FAILFAST", columnPruning=False)
-        return reader.options(**options).csv([literal(path) for path in some])
-
-    files, small, large = Files(spark), [], []
-    for path in paths:
-        (large if files.size(path) > files.bytes_per_task else small).append(path)
-    if not large or _has_line_breaks_in_fields(spark, large):
-        return read(paths, whole=True)
-    return stack(read(large, whole=False), read(small, whole=True))
-
-
-def _has_line_breaks_in_fields(spark: SparkSession, paths: Sequence[str]) -> bool:
-    lines = spark.read.text([literal(path) for path in paths])
-    quotes_are_paired = F.col("value").rlike('^[^"]*+("[^"]*+"[^"]*+)*+$')
-    return not lines.where(F.col("value").contains('"') & ~quotes_are_paired).isEmpty()
-
-
-def _read_fields(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> DataFrame:
+def _read_named(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> DataFrame:
     """The named fields as raw text, from files whose column order may differ."""
     parts = []
     for header, members in files_by_header(spark, paths).items():
         require_columns(members[0], header, names)
         headings = [heading.lower() for heading in header]
         fields = [f"_{headings.index(name.lower())} AS {quoted(name)}" for name in names]
-        parts.append(_read_text(spark, members, len(header)).selectExpr(*fields))
+        parts.append(read_fields(spark, members, len(header)).selectExpr(*fields))
     return stack(*parts)
 
 
@@ -104,7 +79,7 @@ def read_export_files(spark: SparkSession, paths: Sequence[str], schema: StructT
     """Read the declared columns by name. A file that lacks one raises :class:`InputError` at once."""
     if not paths:
         return no_rows(spark, schema)
-    return _read_fields(spark, paths, schema.names).select(*map(_decode, schema))
+    return _read_named(spark, paths, schema.names).select(*map(_decode, schema))
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -128,7 +103,7 @@ def read_sheet(spark: SparkSession, path: str, needed: Sequence[str], optional:
         require_columns(members[0], header, needed)
         names = [name.lower() if name.lower() in known else name for name in header]
         cells = [f"nullif(coalesce(_{at}, ''), '{MISSING}') AS {quoted(name)}" for at, name in enumerate(names) if name]
-        parts.append(_read_text(spark, members, len(header)).selectExpr(*cells))
+        parts.append(read_fields(spark, members, len(header)).selectExpr(*cells))
     return stack(*parts)
 
 
@@ -150,7 +125,7 @@ def read_weekly_snapshots(spark: SparkSession, folder: str, anchor: date, weeks:
         entries = [join_path(folder, name) for name in names if _first_date(name) == day.isoformat()]
         paths = [path for entry in entries for path in files.data_files(entry)]
         if paths:
-            snapshots.append(_read_fields(spark, paths, schema.names).withColumn("file_date", F.lit(day)))
+            snapshots.append(_read_named(spark, paths, schema.names).withColumn("file_date", F.lit(day)))
         else:
             log.warning("%s has no snapshot for %s", folder, day)
             absent.append(day)
