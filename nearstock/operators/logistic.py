@@ -6,33 +6,38 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nearstock.operators.joins import join_null_safe
-from nearstock.session import checkpointed, ship_functions_with_tasks
+from nearstock.session import checkpointed
 
-# A group with at most this many distinct x values is fitted inside one task.
-VALUES_PER_TASK = 200_000
 MAX_STEPS = 200
 TOLERANCE = 1e-10
 
 
-def fit_logistic_curves(
-    frame: DataFrame, keys: Sequence[str], event: str, x: str, values_per_task: int = VALUES_PER_TASK
-) -> DataFrame:
+def fit_logistic_curves(frame: DataFrame, keys: Sequence[str], event: str, x: str) -> DataFrame:
     """Per group ``points``, ``events`` and the ``intercept`` and ``slope`` of the log-odds of boolean ``event``.
 
     The coefficients are null where a threshold on ``x`` separates events from non-events, since the
     likelihood then has no maximum. Rows are first counted per distinct ``x``, which loses nothing.
-    Groups that are still large are fitted by the same Newton steps, summed across the cluster.
     """
-    counts = checkpointed(
+    counts = (
         frame.dropna(subset=[event, x])
         .groupBy(*keys, F.col(x).cast("double").alias("x"))
         .agg(F.count("*").alias("points"), F.count_if(event).alias("events"))
     )
+    return fit_counts(checkpointed(counts), keys)
+
+
+def fit_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same from rows of ``x``, ``points`` and ``events``.
+
+    Each Newton step sums six terms per group across the cluster, so a group may be of any size. Those
+    sums are collected, which suits up to some hundred thousand groups.
+    """
     at_event = F.when(F.col("events") > 0, F.col("x"))
     at_non_event = F.when(F.col("events") < F.col("points"), F.col("x"))
     summary = [
@@ -41,22 +46,16 @@ def fit_logistic_curves(
         ((F.max(at_event) > F.min(at_non_event)) & (F.max(at_non_event) > F.min(at_event))).alias("overlapping"),
     ]
     scale = [F.percentile_approx("x", 0.5, 100).alias("middle"), (F.max("x") - F.min("x")).alias("span")]
-    sized = counts.groupBy(*keys).agg(*summary, *scale, F.count("*").alias("values"))
-    large_groups = sized.where(F.col("values") > values_per_task).collect()
-
-    small = counts
-    if large_groups:
-        marked = _group_table(counts, keys, large_groups, np.zeros((len(large_groups), 2)))
-        small = join_null_safe(counts, marked, keys).where(F.isnull("group")).select(*counts.columns)
-    fitted = small.groupBy(*keys).agg(*summary, F.collect_list(F.array("x", "points", "events")).alias("counts"))
-    curve = _fit_in_task(F.when(F.col("overlapping"), F.col("counts")))
-    curves = fitted.select(
-        *keys, F.col("all_points").alias("points"), F.col("all_events").alias("events"), curve.alias("curve")
-    ).select(*keys, "points", "events", F.get("curve", 0).alias("intercept"), F.get("curve", 1).alias("slope"))
-    if not large_groups:
-        return curves
-    rows = _fit_across_cluster(counts, keys, large_groups)
-    return curves.unionByName(counts.sparkSession.createDataFrame(rows, curves.schema))
+    groups = counts.groupBy(*keys).agg(*summary, *scale).collect()
+    results = StructType.fromDDL("points bigint, events bigint, intercept double, slope double")
+    return _small_table(counts, keys, _fit_across_cluster(counts, keys, groups), results)
+
+
+def _small_table(counts: DataFrame, keys: Sequence[str], rows: Sequence[tuple], others: StructType) -> DataFrame:
+    """Rows of the keys and ``others``. Through Arrow they enter the plan without any Python task."""
+    schema = StructType([*counts.select(*keys).schema, *others])
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return counts.sparkSession.createDataFrame(table, schema)
 
 
 def _maximise(moments: Callable[[np.ndarray], np.ndarray], groups: int) -> np.ndarray:
@@ -80,42 +79,14 @@ def _maximise(moments: Callable[[np.ndarray], np.ndarray], groups: int) -> np.nd
     raise ArithmeticError(f"The logistic fit did not converge in {MAX_STEPS} steps")
 
 
-def fit_counts(counts: Sequence[Sequence[float]]) -> list[float]:
-    """Intercept and slope for one group's (x, points, events) rows, whose outcomes must overlap."""
-    x, points, events = np.array(counts).T
-    middle, span = np.median(x), np.ptp(x)
-    centred = (x - middle) / span
-
-    def moments(coefficients: np.ndarray) -> np.ndarray:
-        log_odds = coefficients[0, 0] + coefficients[0, 1] * centred
-        log_yes, log_no = -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)
-        likelihood = events * log_yes + (points - events) * log_no
-        surprise = events * np.exp(log_no) - (points - events) * np.exp(log_yes)
-        weight = points * np.exp(log_yes + log_no)
-        terms = [likelihood, surprise, surprise * centred, weight, weight * centred, weight * centred**2]
-        return np.sum(terms, axis=1)[None, :]
-
-    level, slope = _maximise(moments, 1)[0]
-    return [level - slope * middle / span, slope / span]
-
-
-def _fit_in_task(counts: Column) -> Column:
-    ship_functions_with_tasks()
-
-    def fit(groups):
-        return pa.array([group and fit_counts(group) for group in groups.to_pylist()], pa.list_(pa.float64()))
-
-    return F.arrow_udf(fit, "array<double>")(counts)
-
-
 def _group_table(counts: DataFrame, keys: Sequence[str], groups: Sequence[Row], coefficients: np.ndarray) -> DataFrame:
-    """A broadcast row for each large group; there is at most one per ``values_per_task`` rows of counts."""
+    """A broadcast row with each group's scale and current coefficients."""
     extra = StructType.fromDDL("group int, middle double, span double, level double, slope double")
     rows = [
         (*(group[key] for key in keys), number, group.middle, group.span, *coefficients[number].tolist())
         for number, group in enumerate(groups)
     ]
-    return F.broadcast(counts.sparkSession.createDataFrame(rows, StructType([*counts.select(*keys).schema, *extra])))
+    return F.broadcast(_small_table(counts, keys, rows, extra))
 
 
 def _fit_across_cluster(counts: DataFrame, keys: Sequence[str], groups: Sequence[Row]) -> list[tuple]:
