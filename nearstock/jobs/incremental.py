@@ -17,7 +17,7 @@ from nearstock.functions.aggregates import money_total, total, totals
 from nearstock.functions.columns import all_equal
 from nearstock.functions.dates import date_from_key
 from nearstock.operators.windows import first_per_group
-from nearstock.sinks.stored_table import IDS_PER_BLOCK, StoredTable, add_by_key, id_block
+from nearstock.sinks.stored_table import ChangeLog, StoredTable, add_by_key
 from nearstock.sources.schemas import FULFILMENT_UNIT
 
 Load = tuple[str, DataFrame]
@@ -43,7 +43,7 @@ def loads_until(rows: DataFrame, cutoffs: Sequence[date | None]) -> list[Load]:
     return [arrived_between(rows, start, end) for start, end in zip([None, *cutoffs], cutoffs)]
 
 
-def pending_loads(table: StoredTable, rows: DataFrame, until: date) -> list[Load]:
+def pending_loads(table: StoredTable | ChangeLog, rows: DataFrame, until: date) -> list[Load]:
     """What arrived after the table's last load and before ``until``, so that loads neither overlap nor leave gaps."""
     ends = [name.partition("..")[2] for name in table.latest_commit().marks]
     start = max((date.fromisoformat(end) if end else date.max for end in ends), default=None)
@@ -60,17 +60,15 @@ def latest_status(rows: DataFrame) -> DataFrame:
     return first_per_group(rows, ["unit_id"], [F.desc("loaded_at"), progressed.desc(), *others])
 
 
-def fulfilment_status_table(spark: SparkSession, output: str, ids_per_block: int = IDS_PER_BLOCK) -> StoredTable:
-    """One row per unit. ``ids_per_block`` sets the layout and must stay the same for the table's whole life."""
-    root = join_path(output, "fulfilment_status")
-    return StoredTable(spark, root, FULFILMENT_UNIT, f"block_of_{ids_per_block}", id_block("unit_id", ids_per_block))
+def fulfilment_status_table(spark: SparkSession, output: str) -> ChangeLog:
+    """One row per unit."""
+    return ChangeLog(spark, join_path(output, "fulfilment_status"), FULFILMENT_UNIT, latest_status)
 
 
-def upsert_fulfilment_status(table: StoredTable, loads: Iterable[Load]) -> DataFrame:
+def upsert_fulfilment_status(table: ChangeLog, loads: Iterable[Load]) -> DataFrame:
     """Insert new units and update known ones, load by load, and return the table."""
     for name, rows in loads:
-        changes = rows.select(*FULFILMENT_UNIT.names)
-        table.merge(changes, lambda stored, new: latest_status(stored.unionByName(new)), marks={name: 0}, cache=False)
+        table.append(rows.select(*FULFILMENT_UNIT.names), marks={name: 0})
     return table.read()
 
 

@@ -1,4 +1,4 @@
-"""A Parquet table that takes in loads exactly once.
+"""Parquet tables that take in loads exactly once.
 
 Each load writes the partitions it changes to a new folder, then one small commit file that names
 the current folders and the loads applied. Until that file exists, readers see the previous state::
@@ -17,6 +17,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +36,15 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Each task writes a file per partition. With no more tasks than this, regrouping the rows is not worth a shuffle.
 FEW_WRITERS = 32
 
-# A block should hold about the ids issued between two loads. Blocks wrap around, which bounds their number.
-IDS_PER_BLOCK = 1 << 20
-ID_BLOCKS = 256
+# A change log merges the files of this many loads, then of this many such merges, and so on.
+FAN_IN = 8
 
 # From the stored rows of the touched partitions and a load's changes to the partitions' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# From changes in any order to the rows that they amount to. It must give the same when applied to its own results.
+Reducer = Callable[[DataFrame], DataFrame]
+
 # For each source of loads, the number of its latest load. A one-off load is a source with number 0.
 Marks = Mapping[str, int]
 
@@ -61,9 +64,9 @@ def add_by_key(keys: Sequence[str]) -> Combine:
     return add
 
 
-def id_block(column: str, ids_per_block: int = IDS_PER_BLOCK) -> Column:
-    """A partition for tables keyed by an id. Neighbouring ids share one, so a load of recent ids rewrites few."""
-    return F.pmod(F.floor(F.col(column) / ids_per_block), ID_BLOCKS).cast("int")
+def all_rows(rows: DataFrame) -> DataFrame:
+    """The reducer of a log in which no row supersedes another."""
+    return rows
 
 
 @dataclass(frozen=True)
@@ -74,6 +77,7 @@ class Commit:
     number: int = 0
     marks: dict[str, int] = field(default_factory=dict)
     versions: dict[str, list[str]] = field(default_factory=dict)
+    reducer: str = all_rows.__name__
 
     def includes(self, marks: Marks) -> bool:
         """Whether all these loads are applied."""
@@ -88,6 +92,17 @@ class Commit:
             for version in versions
         ]
 
+    def unused_folders(self, files: Files, root: str) -> list[str]:
+        """The superseded and half-written folders below ``root``."""
+        current, data = set(self.folders(root)), join_path(root, DATA)
+        versions = [join_path(data, name) for name in files.names(data)]
+        written = [join_path(version, name) for version in versions for name in files.names(version)]
+        return [folder for folder in written if folder not in current]
+
+    def save(self, files: Files, root: str) -> None:
+        """Make this the table's state."""
+        files.write_line(_commit_path(root, self.number), json.dumps(asdict(self)))
+
     def read(self, spark: SparkSession, root: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of this commit."""
         schema, folders = StructType.fromJson(self.schema), self.folders(root, partitions)
@@ -97,6 +112,10 @@ class Commit:
         return reader.parquet(*map(literal, folders)).select(*schema.names)
 
 
+def _new_version(number: int) -> str:
+    return f"version=v{number}-{uuid.uuid4().hex[:12]}"
+
+
 def _commit_path(root: str, number: int) -> str:
     return join_path(root, "commits", f"{number:012}.json")
 
@@ -110,12 +129,15 @@ def _latest_commit(files: Files, root: str) -> Commit | None:
     return Commit(**json.loads(files.first_line(_commit_path(root, count)))) if count else None
 
 
-def read_stored_table(spark: SparkSession, root: str) -> DataFrame:
-    """The committed rows of the incremental or live table in the folder ``root``."""
+def read_stored_table(spark: SparkSession, root: str, reducers: Sequence[Reducer] = ()) -> DataFrame:
+    """The committed rows of the table in the folder ``root``. A change log's reducer must be among those given."""
     commit = _latest_commit(Files(spark), root)
     if commit is None:
         raise InputError(f"{root} holds no stored table")
-    return commit.read(spark, root)
+    known = {reducer.__name__: reducer for reducer in (all_rows, *reducers)}
+    if commit.reducer not in known:
+        raise InputError(f"{root} has to be read with {commit.reducer}")
+    return known[commit.reducer](commit.read(spark, root))
 
 
 class StoredTable:
@@ -147,18 +169,10 @@ class StoredTable:
         return self.latest_commit().read(self.spark, self.root, partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """Names of the partitions in which ``rows`` belong; their number is bounded by the calendar or the blocks."""
+        """Names of the partitions in which ``rows`` belong; their number is bounded by the calendar."""
         values = rows.select(self._partition_value.alias("value")).distinct().selectExpr("string(value)").collect()
         return {f"{self._partition}={NULL_PARTITION if value is None else value}" for (value,) in values}
 
-    def append(self, rows: DataFrame, marks: Marks) -> bool:
-        """Add rows without rewriting any. Returns false, doing nothing, if the load is already in."""
-        previous = self.latest_commit()
-        if previous.includes(marks):
-            return False
-        self._commit(previous, rows, marks, replaced=())
-        return True
-
     def merge(self, changes: DataFrame, combine: Combine, marks: Marks, cache: bool = True) -> bool:
         """Rewrite the partitions that ``changes`` touch. Returns false, doing nothing, if the load is already in.
 
@@ -175,14 +189,11 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written folders, for the site's retention job to clear between loads."""
-        current, data = set(self.latest_commit().folders(self.root)), join_path(self.root, DATA)
-        versions = [join_path(data, name) for name in self._files.names(data)]
-        written = [join_path(version, name) for version in versions for name in self._files.names(version)]
-        return [folder for folder in written if folder not in current]
+        return self.latest_commit().unused_folders(self._files, self.root)
 
     def _commit(self, previous: Commit, rows: DataFrame, marks: Marks, replaced: Collection[str]) -> None:
         number = previous.number + 1
-        version = f"version=v{number}-{uuid.uuid4().hex[:12]}"
+        version = _new_version(number)
         divided = rows.to(self.schema).withColumn(self._partition, self._partition_value)
         if int(self.spark.conf.get("spark.sql.shuffle.partitions")) > FEW_WRITERS:
             # This gathers a small partition into one file and still spreads a large one over many tasks.
@@ -191,5 +202,49 @@ class StoredTable:
         versions = {name: list(folders) for name, folders in previous.versions.items() if name not in replaced}
         for name in self._files.names(join_path(self.root, DATA, version)):
             versions.setdefault(name, []).append(version)
-        commit = Commit(self.schema.jsonValue(), number, {**previous.marks, **marks}, versions)
-        self._files.write_line(_commit_path(self.root, number), json.dumps(asdict(commit)))
+        Commit(self.schema.jsonValue(), number, {**previous.marks, **marks}, versions).save(self._files, self.root)
+
+
+class ChangeLog:
+    """A table whose keys are too scattered for partitions: a load is only appended, and a reader reduces.
+
+    Every ``FAN_IN`` loads are compacted into one of the next tier. So a load writes about its own size,
+    a row is rewritten only logarithmically often, and a reader opens few files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, reducer: Reducer = all_rows):
+        self.spark = spark
+        self.root = root
+        self.schema = schema.toNullable()
+        self._reducer = reducer
+        self._files = Files(spark)
+
+    def latest_commit(self) -> Commit:
+        """The current state; an empty one before the first load."""
+        return _latest_commit(self._files, self.root) or Commit(self.schema.jsonValue())
+
+    def read(self) -> DataFrame:
+        """The rows that the committed loads amount to."""
+        return self._reducer(self.latest_commit().read(self.spark, self.root))
+
+    def append(self, changes: DataFrame, marks: Marks) -> bool:
+        """Add a load. Returns false, doing nothing, if it is already in."""
+        previous = self.latest_commit()
+        if previous.includes(marks):
+            return False
+        number = previous.number + 1
+        tier = next(level for level in count() if number % FAN_IN ** (level + 1))
+        absorbed = [f"tier={lower}" for lower in range(tier)]
+        rows = self._reducer(changes.to(self.schema).unionByName(previous.read(self.spark, self.root, absorbed)))
+        version, name = _new_version(number), f"tier={tier}"
+        # In the order of their first column, a reader of a few keys can skip most of the rows.
+        rows.sortWithinPartitions(self.schema.names[0]).write.parquet(join_path(self.root, DATA, version, name))
+        versions = {kept: folders for kept, folders in previous.versions.items() if kept not in absorbed}
+        versions[name] = [*versions.get(name, []), version]
+        marks = {**previous.marks, **marks}
+        Commit(self.schema.jsonValue(), number, marks, versions, self._reducer.__name__).save(self._files, self.root)
+        return True
+
+    def unused_folders(self) -> list[str]:
+        """Compacted and half-written folders, for the site's retention job to clear between loads."""
+        return self.latest_commit().unused_folders(self._files, self.root)

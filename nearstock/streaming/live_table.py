@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nearstock.files import Files, join_path
-from nearstock.sinks.stored_table import Marks, StoredTable
+from nearstock.sinks.stored_table import ChangeLog, Marks, StoredTable
 from nearstock.sources.checks import InputError
 
 # Without a watermark state only grows, so it belongs on disk and not on the heap.
@@ -36,7 +36,7 @@ class LiveTable:
     table's folder. A batch that Spark replays after a stop is therefore neither lost nor doubled.
     """
 
-    table: StoredTable
+    table: StoredTable | ChangeLog
     changes: DataFrame
     store: Callable[[DataFrame, Marks], bool]
     # Every partition of state costs files in every batch, so a stream with few keys should not have many.

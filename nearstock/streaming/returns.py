@@ -6,25 +6,44 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nearstock.files import join_path
+from nearstock.operators.joins import lookup
 from nearstock.operators.reshape import stack
-from nearstock.session import cached
-from nearstock.sinks.stored_table import Marks, StoredTable, id_block
+from nearstock.session import written
+from nearstock.sinks.stored_table import ChangeLog, Marks
+from nearstock.sources.schemas import BIGINT, schema_of
 from nearstock.streaming.live_table import LiveTable
 
 ITEM = "order_item_id"
+MATCH_COLUMNS = (
+    "order_item_id bigint, shipment_id bigint, quantity bigint, order_loaded_at timestamp_ntz, kind string, "
+    "rvp_qty bigint, rvp_val decimal(18,2), pickup_loaded_at timestamp_ntz"
+)
 
 # A pickup belongs to an order row if it was loaded within this span of it.
 EARLIEST_PICKUP, LATEST_PICKUP = timedelta(days=-30), timedelta(days=60)
 
+# An item with more pairs than this is spread over several tasks.
+PAIRS_PER_TASK = 100_000
 
-def match_returns(arrivals: DataFrame) -> DataFrame:
-    """One ``rvp`` row per order row and timely pickup of its item; one ``rto`` row for an order row with none.
+
+def _with_shares(arrivals: DataFrame, tasks: int) -> DataFrame:
+    """Add the number of ``shares`` into which each item's order rows are dealt."""
+    pairs = F.count("order_loaded_at").cast("double") * F.count("pickup_loaded_at")
+    shares = arrivals.groupBy(ITEM).agg(F.ceil(F.least(pairs / PAIRS_PER_TASK, F.lit(tasks))).alias("shares"))
+    return lookup(arrivals, shares.where(F.col("shares") > 1), ITEM).fillna({"shares": 1})
+
+
+def new_matches(arrivals: DataFrame) -> DataFrame:
+    """What the rows marked ``is_new`` add: ``rvp`` rows for timely pairs, ``rto`` rows for new orders without any.
 
     Time is cut into periods as long as the matching span, and a pickup is offered only to the two
     in which its orders can lie. An item's rows are thus never all compared with one another.
     """
+    tasks = int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arrivals, shares = _with_shares(arrivals, tasks), F.col("shares")
     ordered_at, picked_at = F.col("order_loaded_at"), F.col("pickup_loaded_at")
     earliest_order, latest_order = picked_at - F.lit(LATEST_PICKUP), picked_at - F.lit(EARLIEST_PICKUP)
 
@@ -33,27 +52,37 @@ def match_returns(arrivals: DataFrame) -> DataFrame:
 
     order_columns = [ITEM, "shipment_id", "quantity", "order_loaded_at"]
     pickup_columns = ["rvp_qty", "rvp_val", "pickup_loaded_at"]
-    orders = arrivals.where(ordered_at.isNotNull()).select(*order_columns)
-    pickups = arrivals.where(picked_at.isNotNull()).select(
-        F.col(ITEM).alias("picked_item"),
-        F.explode(F.array(period(earliest_order), period(latest_order))).alias("order_period"),
-        *pickup_columns,
+    order_slot = F.array(ITEM, period(ordered_at), F.pmod("arrival", shares))
+    orders = arrivals.where(ordered_at.isNotNull()).select(*order_columns, "is_new", order_slot.alias("slot"))
+    pickups = (
+        arrivals.where(picked_at.isNotNull())
+        .withColumn("period", F.explode(F.array(period(earliest_order), period(latest_order))))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        .select(F.array(ITEM, "period", "share").alias("offered"), F.col("is_new").alias("new_pickup"), *pickup_columns)
     )
-    belongs = (
-        (F.col(ITEM) == F.col("picked_item"))
-        & (period(ordered_at) == F.col("order_period"))
-        & ordered_at.between(earliest_order, latest_order)
+    timely = (F.col("slot") == F.col("offered")) & ordered_at.between(earliest_order, latest_order)
+    # With a fixed number of partitions, Spark does not merge those that take little in but give much out.
+    orders, pickups = orders.repartition(tasks, "slot"), pickups.repartition(tasks, "offered").hint("merge")
+    return (
+        orders.join(pickups, timely & (F.col("is_new") | F.col("new_pickup")), "left")
+        .where(F.col("is_new") | picked_at.isNotNull())
+        .select(*order_columns, F.when(picked_at.isNull(), "rto").otherwise("rvp").alias("kind"), *pickup_columns)
     )
-    kind = F.when(picked_at.isNull(), "rto").otherwise("rvp")
-    return orders.join(pickups, belongs, "left").select(*order_columns, kind.alias("kind"), *pickup_columns)
+
+
+def current_matches(matches: DataFrame) -> DataFrame:
+    """The matches without the ``rto`` rows of orders whose pickup came later."""
+    order, is_pickup = [ITEM, "order_loaded_at"], F.col("kind") == "rvp"
+    picked_up = matches.where(is_pickup).select(*order).distinct()
+    return matches.where(is_pickup).unionByName(lookup(matches.where(~is_pickup), picked_up, order, "left_anti"))
 
 
 def return_matching(orders: DataFrame, pickups: DataFrame, root: str) -> LiveTable:
     """The matches of everything that has arrived so far.
 
-    A stream-to-stream outer join would need a watermark and drop late rows. Here both sides are
-    stored, and each batch matches afresh the blocks of items it touches. An order row shows as ``rto`` until
-    its pickup comes, so whenever the input ends the unmatched rows are already in the table.
+    A stream-to-stream outer join would need a watermark and drop late rows. Here both sides are stored,
+    and each batch adds only the matches that involve one of its own rows. An order row shows as ``rto``
+    until its pickup comes, so whenever the input ends the unmatched rows are already in the table.
     """
     spark = orders.sparkSession
     returned = orders.where(F.col("unit_status") == "returned")
@@ -61,15 +90,19 @@ def return_matching(orders: DataFrame, pickups: DataFrame, root: str) -> LiveTab
         returned.select(ITEM, "shipment_id", "quantity", F.col("loaded_at").alias("order_loaded_at")),
         pickups.select(ITEM, "rvp_qty", "rvp_val", F.col("loaded_at").alias("pickup_loaded_at")),
     )
-    arrivals = StoredTable(spark, join_path(root, "arrivals"), both.schema, "block", id_block(ITEM))
-    matches = StoredTable(spark, root, match_returns(arrivals.read()).schema, "block", id_block(ITEM))
-
-    def match_afresh(_stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return match_returns(arrivals.read(arrivals.partitions_of(batch)))
+    logged = StructType([*both.schema, *schema_of(batch=BIGINT, arrival=BIGINT)])
+    arrivals = ChangeLog(spark, join_path(root, "arrivals"), logged)
+    matches = ChangeLog(spark, root, StructType.fromDDL(MATCH_COLUMNS), current_matches)
 
     def store(batch: DataFrame, marks: Marks) -> bool:
-        with cached(batch):
-            arrivals.append(batch, marks)
-            return matches.merge(batch, match_afresh, marks, cache=False)
+        if matches.latest_commit().includes(marks):
+            return False
+        (number,) = marks.values()
+        arrivals.append(batch.withColumns({"batch": F.lit(number), "arrival": F.monotonically_increasing_id()}), marks)
+        history = arrivals.read().withColumn("is_new", F.col("batch") == number)
+        items = written(history.where("is_new").select(ITEM).distinct(), "touched-items")
+        nearby = history.where(F.col(ITEM).between(*items.agg(F.min(ITEM), F.max(ITEM)).first()))
+        related = written(lookup(nearby, items, ITEM, "left_semi"), "related-arrivals")
+        return matches.append(written(new_matches(related), "new-matches"), marks)
 
     return LiveTable(matches, both, store)

@@ -11,11 +11,10 @@ from nearstock.functions.dates import date_from_serial, week_floor_sunday
 from nearstock.operators.reshape import stack
 from nearstock.operators.windows import first_per_group
 from nearstock.plans.common import unit_totals
-from nearstock.sinks.stored_table import StoredTable, replace_by_key
+from nearstock.sinks.stored_table import ChangeLog, StoredTable, replace_by_key
 from nearstock.streaming.live_table import LiveTable
 
 CENTRE_DAY = ["sku", "fc", "date_serial"]
-LATEST_STOCK_PARTITIONS = 8
 
 
 def _located(rows: DataFrame) -> DataFrame:
@@ -45,21 +44,18 @@ def promise_excess(sales: DataFrame, inventory: DataFrame, root: str) -> LiveTab
     return LiveTable(table, days, lambda batch, marks: table.merge(batch, upsert_or_delete, marks))
 
 
+def latest_day(reports: DataFrame) -> DataFrame:
+    """Of each (sku, fc), the summed stock of its latest day."""
+    days = reports.groupBy(*CENTRE_DAY).agg(*sums("stock"), F.max("last_loaded_at").alias("last_loaded_at"))
+    return first_per_group(days, ["sku", "fc"], [F.desc("date_serial")])
+
+
 def latest_stock(inventory: DataFrame, root: str) -> LiveTable:
     """The stock of each (sku, fc) on the latest day reported for it.
 
-    The table itself is all the state there is: one row per pair, however many days have passed.
+    The table itself is all the state there is. A batch adds one row for each pair that it names.
     """
     reports = _located(inventory).where(F.isnotnull("stock"))
     reports = reports.select(*CENTRE_DAY, "stock", F.col("loaded_at").alias("last_loaded_at"))
-    # Centres report separately, so a batch often leaves most partitions alone.
-    centres = F.pmod(F.hash("fc"), LATEST_STOCK_PARTITIONS)
-    table = StoredTable(inventory.sparkSession, root, reports.schema, "centres", centres)
-
-    def per_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*CENTRE_DAY).agg(*sums("stock"), F.max("last_loaded_at").alias("last_loaded_at"))
-
-    def keep_latest_day(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return first_per_group(per_day(stored.unionByName(arrived)), ["sku", "fc"], [F.desc("date_serial")])
-
-    return LiveTable(table, reports, lambda batch, marks: table.merge(per_day(batch), keep_latest_day, marks))
+    table = ChangeLog(inventory.sparkSession, root, reports.schema, latest_day)
+    return LiveTable(table, reports, table.append)

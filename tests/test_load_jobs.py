@@ -152,7 +152,7 @@ def test_ties_between_status_rows_go_to_progress_then_to_the_smallest_row(spark,
 def test_status_loads_can_come_in_any_order_and_be_interrupted(spark, messy, tmp_path, failing):
     fulfilment = Warehouse(spark, messy)["fulfilment_unit"]
     loads = incremental.loads_until(fulfilment, [date(2017, 5, 1), date(2017, 7, 1), None])[::-1]
-    table = incremental.fulfilment_status_table(spark, str(tmp_path), ids_per_block=100)
+    table = incremental.fulfilment_status_table(spark, str(tmp_path))
     with failing(moves_to="2.json"):
         incremental.upsert_fulfilment_status(table, loads)
     assert_rows(table.read(), incremental.latest_status(loads[0][1]).collect())

@@ -5,16 +5,18 @@ from datetime import date
 from decimal import Decimal
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from nearstock.session import CHECKPOINT_SETTING, checkpointed, shared_folder, work_folder
 from nearstock.sinks.reports import Publication, publish_report
 from nearstock.sinks.stored_table import (
+    FAN_IN,
     FEW_WRITERS,
+    ChangeLog,
     StoredTable,
     add_by_key,
-    id_block,
     read_stored_table,
     replace_by_key,
 )
@@ -73,14 +75,33 @@ def test_a_load_counts_once_and_rewrites_only_its_partitions(spark, table):
     assert len(table.unused_folders()) == 2
 
 
-def test_rows_can_be_replaced_removed_and_appended(spark, table):
+def test_rows_can_be_replaced_and_removed(spark, table):
     def upsert_or_delete(stored, changes):
         return replace_by_key(["day", "sku"])(stored, changes).where("units > 0")
 
     table.merge(spark.createDataFrame([(MONDAY, "a", 0), (TUESDAY, None, 9)], SCHEMA), upsert_or_delete, {"feed": 5})
     extra = spark.createDataFrame([(None, "a", 4)], SCHEMA)
-    assert [table.append(extra, {"feed": number}) for number in (4, 6, 6)] == [False, True, False]
-    assert_rows(table.read(), [(TUESDAY, None, 9), (None, "a", 4), (None, "a", 4)])
+    assert [table.merge(extra, ADD, {"feed": number}) for number in (4, 6, 6)] == [False, True, False]
+    assert_rows(table.read(), [(TUESDAY, None, 9), (None, "a", 8)])
+
+
+def test_a_change_log_writes_only_each_load_and_compacts_now_and_then(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("units").alias("units"))
+
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    large = spark.range(20_000).selectExpr("id", "1L AS units")
+    log = ChangeLog(spark, str(tmp_path), large.schema, summed)
+    log.append(large, {"feed": 1})
+    for number in range(2, FAN_IN + 1):
+        assert rows_on_disk() == 20_000 + 10 * (number - 2)
+        assert [log.append(large.where("id % 2000 = 0"), {"feed": number}) for _ in range(2)] == [True, False]
+    assert (len(log.latest_commit().folders(log.root)), len(log.unused_folders())) == (1, FAN_IN - 1)
+    assert_rows(read_stored_table(spark, log.root, [summed]).groupBy("units").count(), [(1, 19_990), (FAN_IN, 10)])
+    with pytest.raises(InputError, match="has to be read with summed"):
+        read_stored_table(spark, log.root)
 
 
 def test_a_stop_before_the_commit_leaves_the_previous_state(spark, table, failing):
@@ -99,7 +120,8 @@ def test_a_reader_needs_only_the_folder(spark, tmp_path, setting):
     with pytest.raises(InputError, match="no stored table"):
         read_stored_table(spark, root)
     for number in range(6):
-        StoredTable(spark, root, "id bigint", "block", id_block("id")).append(spark.range(1), {"feed": number})
+        stored = StoredTable(spark, root, "id bigint", "block", F.col("id") % 2)
+        stored.merge(spark.range(1), lambda old, new: old.union(new), {"feed": number})
         assert_rows(read_stored_table(spark, root), [(0,)] * (number + 1))
 
 

@@ -5,12 +5,14 @@ import shutil
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from nearstock.check_sql import Statements
 from nearstock.sources.checks import InputError
 from nearstock.sources.warehouse import Warehouse
 from nearstock.streaming import queries
 from nearstock.streaming.live_table import STATE_DEFAULTS
+from nearstock.streaming.returns import new_matches
 from nearstock.streaming.sales import regional_share
 from tests.compare import assert_matches_statement, assert_rows
 from tests.warehouses import messy_tables, write_rows
@@ -72,6 +74,20 @@ def test_a_return_to_origin_becomes_a_pickup_when_one_arrives_in_time(spark, tmp
     assert_rows(kinds(), [(0, "rvp"), (1, "rvp"), (2, "rto")])
 
 
+def test_a_busy_items_pairs_are_spread_over_the_tasks_and_old_pairs_are_not_redone(spark, setting):
+    setting("spark.sql.shuffle.partitions", 16)
+    arrivals = spark.range(3000).selectExpr(
+        *(f"1L AS {name}" for name in ("order_item_id", "shipment_id", "quantity", "rvp_qty", "rvp_val")),
+        "id AS arrival",
+        "if(id < 1500, TIMESTAMP_NTZ '2017-03-01', NULL) AS order_loaded_at",
+        "if(id >= 1500, TIMESTAMP_NTZ '2017-03-09', NULL) AS pickup_loaded_at",
+    )
+    per_task = new_matches(arrivals.withColumn("is_new", F.lit(True))).groupBy(F.spark_partition_id()).count()
+    pairs = [row["count"] for row in per_task.collect()]
+    assert sum(pairs) == 1500**2 > 3 * max(pairs)
+    assert new_matches(arrivals.withColumn("is_new", F.col("arrival") == 2999)).count() == 1500
+
+
 def test_an_excess_disappears_when_later_sales_use_the_stock(spark, tmp_path):
     def excess():
         return queries.stream_promise_excess(spark, str(tmp_path), str(tmp_path)).select("excess_units")
