@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from nearstock.jobs import reports, weekly_loss
+from nearstock.jobs import loss_comparisons, reports, weekly_loss
 from nearstock.models import queries as models
 from nearstock.plans.audits import queries as audits
 from nearstock.plans.estimates import queries as estimates
@@ -18,7 +18,8 @@ from nearstock.plans.supply import queries as supply
 from nearstock.plans.waterfall import queries as waterfall
 from nearstock.streaming import queries as streaming
 
-MODULES = (weekly_loss, reports, waterfall, sales, returns, supply, planning, audits, estimates, streaming, models)
+JOB_MODULES = (weekly_loss, loss_comparisons, reports)
+MODULES = (*JOB_MODULES, waterfall, sales, returns, supply, planning, audits, estimates, streaming, models)
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -13,16 +14,45 @@ from pyspark.errors import AnalysisException
 
 from nearstock.catalog import ready_made_queries
 from nearstock.commands import JOBS
+from nearstock.config import LossRules, SalesFilters
 from nearstock.session import build_session
 from nearstock.sinks.reports import publish_report, publish_table
 from nearstock.sources.checks import InputError
 
-OPTION_TYPES = {"str": str, "int": int, "float": float, "date": date.fromisoformat}
+
+def _settings(kind: type, given: dict) -> object:
+    """The defaults of a settings class with the given values from JSON in their place."""
+
+    def converted(name: str, value: object) -> object:
+        default = getattr(kind, name, None)
+        if isinstance(default, date):
+            return date.fromisoformat(value)
+        return float(value) if isinstance(default, float) else tuple(value) if isinstance(value, list) else value
+
+    return kind(**{name: converted(name, value) for name, value in given.items()})
+
+
+def _json_options(kind: type) -> dict[str, Callable]:
+    def settings(text: str) -> object:
+        return _settings(kind, json.loads(text))
+
+    def named_settings(text: str) -> dict:
+        return {name: _settings(kind, given) for name, given in json.loads(text).items()}
+
+    return {kind.__name__: settings, f"Mapping[str, {kind.__name__}]": named_settings}
+
+
+JSON_OPTIONS = _json_options(LossRules) | _json_options(SalesFilters) | {"Sequence[str]": json.loads}
+OPTION_TYPES = {"str": str, "int": int, "float": float, "date": date.fromisoformat, **JSON_OPTIONS}
 OPTION_HELP = {
     "location": "the warehouse: a folder of Parquet tables, or catalog:<database>",
     "source": "the exported file or folder",
     "output": "the folder below which results are stored",
     "as_of": "the run date; the last full week before it is reported",
+    "rules": 'the loss rules that differ from the usual ones, such as {"overdue_days": 35}',
+    "scenarios": "an object from each scenario's name to the loss rules that it changes",
+    "filters": 'the sales filters that differ from the usual ones, such as {"start": "2017-04-01"}',
+    "filter_sets": "an object from each set's name to the sales filters that it changes",
 }
 
 
@@ -32,13 +62,14 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         if kind not in OPTION_TYPES:
             continue
         required = parameter.default is parameter.empty
-        default = "" if required or parameter.default is None else f" (default: {parameter.default})"
+        plain = not required and parameter.default is not None and kind not in JSON_OPTIONS
+        default = f" (default: {parameter.default})" if plain else ""
         parser.add_argument(
             f"--{name.replace('_', '-')}",
             type=OPTION_TYPES[kind],
             required=required,
             default=argparse.SUPPRESS,
-            metavar="YYYY-MM-DD" if kind == "date" else None,
+            metavar="YYYY-MM-DD" if kind == "date" else "JSON" if kind in JSON_OPTIONS else None,
             help=(OPTION_HELP.get(name, "") + default).strip(),
         )
 

@@ -9,31 +9,46 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from nearstock.config import PURCHASES_SINCE, LossRules
-from nearstock.jobs import file_loads, incremental, purchase_orders, reports, weekly_loss
-from nearstock.plans.waterfall.analysis import LossAnalysis
+from nearstock.jobs import file_loads, incremental, loss_comparisons, purchase_orders, reports, weekly_files, weekly_loss
 from nearstock.plans.week import ReportingWeek
-from nearstock.sinks.stored_table import read_stored_table
+from nearstock.sinks import stored_table
 from nearstock.sources.database import Database
 from nearstock.sources.warehouse import Warehouse, read_snapshot
+from nearstock.streaming.returns import current_matches
+from nearstock.streaming.stock import latest_day
 
 
 def weekly_loss_from_files(
-    spark: SparkSession, location: str, exports: str, output: str, as_of: date, order_items: str | None = None
+    spark: SparkSession,
+    location: str,
+    exports: str,
+    output: str,
+    as_of: date,
+    elsewhere: str = "{}",
+    order_items: str | None = None,
+    rules: LossRules = LossRules(),
 ) -> DataFrame:
-    """The weekly loss job on a folder of exported files and, optionally, a table of pulled purchase orders."""
-    week = ReportingWeek.before(as_of)
-    warehouse = file_loads.with_exports(Warehouse(spark, location), exports, week)
+    """The weekly loss job on a folder of exported files and, optionally, a table of pulled purchase orders.
+
+    Inputs that lie elsewhere are given as a JSON object from their names to their paths.
+    """
+    paths = weekly_files.WeeklyExports.in_folder(spark, exports, **json.loads(elsewhere))
     needed = ["sku", "fc", "po_status", "created_date", "qty_raised"]
     items = read_snapshot(spark, order_items, needed) if order_items else None
-    return weekly_loss.publish_week(LossAnalysis(warehouse, week, order_items=items), output)
+    return weekly_files.publish_week_from_files(Warehouse(spark, location), paths, as_of, output, rules, items)
 
 
 def backfill(
-    spark: SparkSession, location: str, output: str, first_as_of: date, last_as_of: date, weeks_at_once: int = 1
+    spark: SparkSession,
+    location: str,
+    output: str,
+    first_as_of: date,
+    last_as_of: date,
+    rules: LossRules = LossRules(),
+    weeks_at_once: int = 1,
 ) -> DataFrame:
-    """Publish the loss reports for a range of run dates, skipping the weeks that are finished."""
-    warehouse = Warehouse(spark, location)
-    return weekly_loss.backfill(warehouse, first_as_of, last_as_of, output, weeks_at_once=weeks_at_once)
+    """Publish the loss reports for a range of run dates, skipping the weeks that are finished under these rules."""
+    return weekly_loss.backfill(Warehouse(spark, location), first_as_of, last_as_of, output, rules, weeks_at_once)
 
 
 def publish_weekly_demand(spark: SparkSession, location: str, output: str, as_of: date, weeks: int = 1) -> DataFrame:
@@ -68,6 +83,11 @@ def merge_offer_totals(spark: SparkSession, location: str, output: str, until: d
     return incremental.merge_offer_totals(table, incremental.pending_loads(table, rows, until))
 
 
+def read_stored_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current rows of the incremental or live table in the folder given as root."""
+    return stored_table.read_stored_table(spark, root, [incremental.latest_status, latest_day, current_matches])
+
+
 def sql(spark: SparkSession, location: str, statement: str, parameters: str = "{}") -> DataFrame:
     """Run a statement on the warehouse tables. Values for its :name markers are given as a JSON object."""
     return Warehouse(spark, location).sql(statement, json.loads(parameters))
@@ -76,6 +96,7 @@ def sql(spark: SparkSession, location: str, statement: str, parameters: str = "{
 JOBS = (
     weekly_loss_from_files,
     backfill,
+    loss_comparisons.compare_weeks,
     publish_weekly_demand,
     reports.conversion_report,
     file_loads.load_sales_files,

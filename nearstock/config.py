@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from nearstock.sources.schemas import ORDER_FLAGS
+
 # Fulfilment statuses of a unit that will not ship.
 CANCELLATION_STATUSES = (
     "customer_cancelled",
@@ -18,15 +20,14 @@ PENDING_STATUSES = ("created", "on_hold")
 UNSOLD_STATUSES = ("created", "cancelled", "on_hold")
 SETTLED_STATUSES = ("delivered", "cancelled", "returned")
 
-# Catalogue categories that the sales reports leave out.
-UNREPORTED_CATEGORY_IDS = (21651, 21726)
+# The centres that get a column in the sheet of observed lead times, unless the caller names others.
+MATRIX_CENTRES = tuple(f"fc{number:02}" for number in range(1, 14))
 
 # Purchase orders created before this day are not considered.
 PURCHASES_SINCE = date(2016, 11, 1)
 
 # Default periods. No job reads the clock to decide what it reports on.
 AS_OF = date(2017, 6, 5)
-SALES_START, SALES_END = date(2017, 3, 1), date(2017, 9, 1)
 FULFILMENT_START = date(2017, 3, 26)
 OFFER_WEEK = 18
 OFFER_CUTOFF = date(2017, 4, 10)
@@ -41,8 +42,48 @@ class LossRules:
     default_lead_days: float = 7.0
     # Products with this many units in four weeks are never too slow for regional stock.
     depth_ceiling: int = 30
+    # Fulfilment statuses whose units do not count towards that depth.
+    depth_dropped_statuses: tuple[str, ...] = CANCELLATION_STATUSES
+    # Open purchase orders count as overdue for this many days before the week's start.
+    overdue_days: int = 70
     # How many weekly replenishment files a lead time can point back at.
     snapshot_weeks: int = 8
     purchases_since: date = PURCHASES_SINCE
     # The order in which operational causes claim a loss.
     cause_order: tuple[str, ...] = ("promise", "forecast", "ndoh", "exclusion", "adherence", "lead_time", "promotion")
+
+
+# The alternative rules that the scenario report compares, unless the caller gives others.
+LOSS_SCENARIOS = {
+    "supply_first": LossRules(
+        cause_order=("lead_time", "adherence", "promise", "forecast", "ndoh", "exclusion", "promotion")
+    ),
+    "default_lead_14": LossRules(default_lead_days=14.0),
+    "overdue_35": LossRules(overdue_days=35),
+    "depth_limit_10": LossRules(depth_ceiling=10),
+    "depth_without_returns": LossRules(depth_dropped_statuses=(*CANCELLATION_STATUSES, "returned")),
+}
+
+
+@dataclass(frozen=True)
+class SalesFilters:
+    """Which order rows the sales reports count."""
+
+    # Approved from the start to the day before the end.
+    start: date = date(2017, 3, 1)
+    end: date = date(2017, 9, 1)
+    # Without a list, the retailer's own sellers.
+    seller_keys: tuple[int, ...] | None = None
+    dropped_category_ids: tuple[int, ...] = (21651, 21726)
+    dropped_statuses: tuple[str, ...] = UNSOLD_STATUSES
+    # The flags that have to be 0.
+    zero_flags: tuple[str, ...] = ORDER_FLAGS
+    # Compared in any case.
+    item_type: str = "physical"
+
+
+# The filters that the funnel report compares, unless the caller gives others.
+SALES_FILTER_SETS = {
+    "standard": SalesFilters(),
+    "custom": SalesFilters(date(2017, 4, 1), date(2017, 7, 1), (1, 2, 3, 4, 5, 31, 32), (21651,), PENDING_STATUSES),
+}

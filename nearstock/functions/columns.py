@@ -62,3 +62,9 @@ def is_filled(text: ColumnOrName) -> Column:
     """Neither null nor empty. Text made of spaces counts as filled."""
     text = as_column(text)
     return text.isNotNull() & (text != "")
+
+
+def is_none_of(name: str, values: Iterable[object]) -> Column:
+    """Whether a column holds a value other than these. Null never does, even if there are none."""
+    values = list(values)
+    return ~F.col(name).isin(values) if values else F.isnotnull(name)

@@ -45,6 +45,11 @@ def date_from_serial(serial: ColumnOrName) -> Column:
     return F.when(is_date_serial(serial), F.date_add(F.lit(SERIAL_ORIGIN), serial.cast("int")))
 
 
+def date_to_serial(day: ColumnOrName) -> Column:
+    """Encode a date as a spreadsheet day number."""
+    return F.datediff(day, F.lit(SERIAL_ORIGIN))
+
+
 def date_from_key(key: ColumnOrName) -> Column:
     """Decode an eight-digit ``yyyyMMdd`` integer, by arithmetic since parsing text is far slower."""
     key = as_column(key)

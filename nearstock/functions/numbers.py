@@ -29,6 +29,11 @@ def at_least_zero(value: ColumnOrName) -> Column:
     return F.greatest(value, F.lit(0))
 
 
+def array_sum(amounts: ColumnOrName) -> Column:
+    """The total of an array of whole numbers; 0 for an empty one."""
+    return F.aggregate(amounts, F.lit(0).cast("bigint"), lambda so_far, amount: so_far + amount)
+
+
 def without_dust(value: ColumnOrName, below: float = DUST) -> Column:
     """Report magnitudes below ``below`` as 0; null stays null."""
     value = as_column(value)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from nearstock.config import LossRules
 from nearstock.files import Files, join_path
 from nearstock.functions.aggregates import totals
 from nearstock.functions.columns import first_match, is_filled
@@ -18,22 +18,12 @@ from nearstock.functions.dates import date_from_dmy, date_from_serial, week_floo
 from nearstock.functions.numbers import cell_number
 from nearstock.operators.reshape import stack, unpivot_matrix
 from nearstock.plans.common import national_units
-from nearstock.plans.waterfall.network import slot_columns
-from nearstock.plans.waterfall.policy import KEYS_BY_SHEET, centre_columns
-from nearstock.plans.week import ReportingWeek
+from nearstock.plans.waterfall.policy import KEYS_BY_SHEET
 from nearstock.sinks.reports import Publication, publish_table, read_table
 from nearstock.sinks.stored_table import StoredTable, add_by_key
 from nearstock.sources import exports
 from nearstock.sources.checks import InputError
-from nearstock.sources.schemas import (
-    INVENTORY_FILE,
-    PRODUCT_LABELS,
-    RECOMMENDATION_FILE,
-    SALES_FILE,
-    SHEET_KEYS,
-    table_schemas,
-)
-from nearstock.sources.warehouse import Warehouse
+from nearstock.sources.schemas import INVENTORY_FILE, PRODUCT_LABELS, RECOMMENDATION_FILE, SALES_FILE, SHEET_KEYS
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +70,8 @@ def load_sales_files(spark: SparkSession, source: str, output: str) -> DataFrame
         load = f"load={latest + 1}"
         with Publication(spark, output) as publication:
             sorted_rows = publication.draft("rows")
-            rows.withColumn("kept", is_filled("sku")).write.partitionBy("kept", "sale_date").parquet(sorted_rows)
+            gathered = rows.withColumn("kept", is_filled("sku")).hint("rebalance", "kept", "sale_date")
+            gathered.write.partitionBy("kept", "sale_date").parquet(sorted_rows)
             files.write_line(join_path(sorted_rows, "kept=true", LOADED_FILES), json.dumps(new))
             for part, name in {"kept=false": QUARANTINE, "kept=true": SALES}.items():
                 if files.exists(join_path(sorted_rows, part)):
@@ -134,11 +125,9 @@ def load_recommendation_snapshots(
     return load
 
 
-def _policy_sheet(spark: SparkSession, folder: str, sheet: str) -> DataFrame:
-    path = exports.find_export(spark, folder, sheet)
-    if path is None:
-        raise InputError(f"{folder} has no {sheet} sheet")
-    rows = exports.read_sheet(spark, path, KEYS_BY_SHEET[sheet], optional=SHEET_KEYS)
+def read_policy_sheet(spark: SparkSession, sheet: str, path: str, *values: str) -> DataFrame:
+    """One planning sheet as text. It must have its keys and the ``values`` named."""
+    rows = exports.read_sheet(spark, path, [*KEYS_BY_SHEET[sheet], *values], optional=SHEET_KEYS)
     return rows.toDF(*[name.removeprefix(LEAD_TIME_PREFIX) for name in rows.columns]).withColumn("sheet", F.lit(sheet))
 
 
@@ -154,38 +143,19 @@ def policy_cells(*sheets: DataFrame) -> DataFrame:
 
 def load_policy_matrices(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Turn the four wide planning sheets into one row per cell, and list the unreadable cells beside it."""
-    cells = policy_cells(*[_policy_sheet(spark, source, sheet) for sheet in MATRIX_SHEETS])
+    paths = {sheet: exports.find_export(spark, source, sheet) for sheet in MATRIX_SHEETS}
+    for sheet, path in paths.items():
+        if path is None:
+            raise InputError(f"{source} has no {sheet} sheet")
+    return publish_policy_cells([read_policy_sheet(spark, sheet, path) for sheet, path in paths.items()], output)
+
+
+def publish_policy_cells(matrices: Sequence[DataFrame], output: str) -> DataFrame:
+    """Publish the typed cells of wide sheets and a report of the unreadable ones, and return the former."""
+    spark, cells = matrices[0].sparkSession, policy_cells(*matrices)
     typed = cells.drop("cell_text")
     unreadable = cells.where(F.col("cell_state") == "unreadable").drop("cell_value", "cell_state")
     with Publication(spark, output) as publication:
         publication.parquet(POLICY_CELLS, typed, divided_by=["sheet"])
         publication.csv(UNREADABLE_CELLS, unreadable)
     return read_table(spark, join_path(output, POLICY_CELLS), typed.schema)
-
-
-def with_exports(warehouse: Warehouse, folder: str, week: ReportingWeek, rules: LossRules = LossRules()) -> Warehouse:
-    """A warehouse that reads the weekly job's file inputs straight from ``folder``, as far as they are there.
-
-    It looks for ``sales``, ``inventory`` and ``service_map``, each a ``.csv`` file or a folder of them,
-    for ``recommendations`` with the dated snapshots and for ``policy`` with the seven sheets.
-    Their headers say which centres and slots there are.
-    """
-    spark, replaced, schemas = warehouse.spark, dict(warehouse.replaced), dict(warehouse.schemas)
-    if not Files(spark).is_folder(folder):
-        raise InputError(f"{folder} is not a folder")
-    if path := exports.find_export(spark, folder, "sales"):
-        replaced["sales_day"] = exports.read_export(spark, path, SALES_FILE)
-    if path := exports.find_export(spark, folder, "inventory"):
-        replaced["inventory"] = exports.read_export(spark, path, INVENTORY_FILE)
-    if path := exports.find_export(spark, folder, "recommendations"):
-        anchor, weeks = week.snapshot_anchor, rules.snapshot_weeks
-        replaced["recommendation"] = exports.read_weekly_snapshots(spark, path, anchor, weeks, RECOMMENDATION_FILE).rows
-    if path := exports.find_export(spark, folder, "policy"):
-        replaced["policy_sheet"] = stack(*[_policy_sheet(spark, path, sheet) for sheet in KEYS_BY_SHEET])
-        schemas["policy_sheet"] = table_schemas(centre_columns(replaced["policy_sheet"]))["policy_sheet"]
-    if path := exports.find_export(spark, folder, "service_map"):
-        replaced["geo_dim"] = exports.read_sheet(spark, path, ["pincode"], optional=["geo_zone"])
-        schemas["geo_dim"] = replaced["geo_dim"].schema
-        if not slot_columns(schemas["geo_dim"].names):
-            raise InputError(f"{path} has no local or zonal slot")
-    return Warehouse(spark, warehouse.location, replaced, schemas)

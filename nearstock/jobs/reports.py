@@ -1,24 +1,30 @@
-"""Report jobs. Each publishes CSV below ``output``, replaces its earlier edition and returns what it wrote."""
+"""Report jobs. Each publishes below ``output``, replaces its earlier edition and returns what it wrote."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nearstock.config import OFFER_WEEK, RETURNS_MONTH, RETURNS_YEAR
+from nearstock.config import AS_OF, OFFER_WEEK, RETURNS_MONTH, RETURNS_YEAR
 from nearstock.files import join_path
+from nearstock.jobs.incremental import latest_status
 from nearstock.plans.common import week_sales
+from nearstock.plans.planning import transfers
 from nearstock.plans.returns import reports as returns
 from nearstock.plans.returns.queries import returns_by_geography
-from nearstock.plans.sales import offers
+from nearstock.plans.sales import ledger, offers
+from nearstock.plans.waterfall.analysis import analyse
 from nearstock.plans.waterfall.placement import demand_by_destination
 from nearstock.plans.waterfall.views import stamped
 from nearstock.plans.week import ReportingWeek
-from nearstock.session import work_folder
-from nearstock.sinks.reports import Publication, publish_report, read_report, weekly
+from nearstock.session import work_folder, written
+from nearstock.sinks.reports import Publication, publish_report, publish_table, read_report, weekly
+from nearstock.sources.checks import require_columns
 from nearstock.sources.exports import read_export
-from nearstock.sources.schemas import CONVERSION_FILE
+from nearstock.sources.schemas import CONVERSION_FILE, FULFILMENT_UNIT
 from nearstock.sources.warehouse import Warehouse
 
 OFFERS = "offer_performance"
@@ -26,6 +32,8 @@ RETURNS = "returns_by_sla"
 RETURNS_MODEL = "returns_sla_model"
 CONVERSION = "conversion_sla"
 DEMAND = "weekly_demand"
+TRANSFERS = "stock_transfers"
+LEDGER = "order_item_ledger"
 
 DEMAND_SCHEMA = (
     "week_start date, sku string, pincode string, units bigint, regional_units bigint, national_units bigint"
@@ -36,7 +44,8 @@ def offer_performance(
     spark: SparkSession, location: str, week_num: int = OFFER_WEEK, year: int | None = None, output: str | None = None
 ) -> DataFrame:
     """A week's first-party sales and returns per product, kind of offer and day."""
-    report = offers.offer_performance(Warehouse(spark, location)["offer_fact"], week_num, year)
+    needs = {"offer_fact": ["is_first_party", "week_num", *offers.REPORT_KEYS, *offers.REPORT_MEASURES]}
+    report = offers.offer_performance(*Warehouse(spark, location).require(needs), week_num, year)
     return publish_report(report, output or work_folder(spark, "offers"), OFFERS)
 
 
@@ -60,6 +69,32 @@ def returns_sla_model(
     return read_report(spark, join_path(output, RETURNS_MODEL), lines.schema)
 
 
+def stock_transfer_plan(
+    spark: SparkSession, location: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Per product, the fewest moves of spare stock that bring the most demand within reach; publishes the moves."""
+    analysis = analyse(spark, location, as_of)
+    *_, inventory = analysis.warehouse.require(transfers.INPUTS)
+    spares = transfers.spare_stock(inventory, analysis.sales, analysis.week)
+    plan = written(transfers.stock_transfer_plan(analysis.placed, spares), "transfer-plan")
+    moves = stamped(plan.select("sku", F.inline("moves")), analysis.week)
+    publish_report(moves, output or work_folder(spark, "transfers"), weekly(TRANSFERS, analysis.week.start))
+    return plan
+
+
+def order_item_ledger(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """One row per order item with its orders, fulfilment, pickups and offers, published as a Parquet table."""
+    needs = {
+        "order_unit": ["order_item_id", "approve_date_key", "unit_status", "quantity", "sales_amount"],
+        "fulfilment_unit": FULFILMENT_UNIT.names,
+        "return_fact": ["order_item_id", "rvp_qty", "rvp_val"],
+        "offer_fact": ["order_item_id", "offer_flag"],
+    }
+    orders, units, *others = Warehouse(spark, location).require(needs)
+    rows = ledger.order_item_ledger(orders, latest_status(units), *others)
+    return publish_table(rows, output or work_folder(spark, "ledger"), LEDGER)
+
+
 def conversion_report(spark: SparkSession, source: str, output: str) -> DataFrame:
     """The unit-weighted mean promise per business unit and city tier, from an exported conversion file."""
     return publish_report(returns.conversion_sla(read_export(spark, source, CONVERSION_FILE)), output, CONVERSION)
@@ -71,6 +106,7 @@ def publish_weekly_demand(sales: DataFrame, weeks: Iterable[ReportingWeek], outp
     Rerunning a week takes in its late rows. It replaces that week whole, even by an empty one, and
     touches no other.
     """
+    require_columns("sales_day", sales.columns, ["sku", "pincode", "date_serial", "units", "regional_units"])
     with Publication(sales.sparkSession, output) as publication:
         for week in sorted(set(weeks)):
             publication.csv(weekly(DEMAND, week.start), stamped(demand_by_destination(week_sales(sales, week)), week))

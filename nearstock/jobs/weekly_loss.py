@@ -17,7 +17,7 @@ from nearstock.plans.waterfall import views
 from nearstock.plans.waterfall.analysis import LossAnalysis, analyse
 from nearstock.plans.waterfall.attribution import FRACTIONAL_MEASURES, MEASURES
 from nearstock.plans.week import ReportingWeek
-from nearstock.session import in_parallel, work_folder
+from nearstock.session import in_parallel, work_folder, written
 from nearstock.sinks.reports import Publication, publish_report, read_report, weekly
 from nearstock.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, schema_of
 from nearstock.sources.warehouse import Warehouse
@@ -35,32 +35,38 @@ def _summary(waterfall: DataFrame, week: ReportingWeek) -> DataFrame:
     return views.stamped(views.by_business_unit(waterfall), week).orderBy("bu")
 
 
-def publish_week(analysis: LossAnalysis, output: str) -> DataFrame:
-    """Publish the week's detail and summary together and return the detail as read back.
+def publish_week(
+    analysis: LossAnalysis, output: str, titles: DataFrame | None = None, places: DataFrame | None = None
+) -> DataFrame:
+    """Publish the week's detail and summary, and last a record of their rules. Returns the detail as read back.
 
-    The summary is summed from the written detail, so the two agree and the waterfall runs once.
+    Both reports come from one stored waterfall. ``titles`` by sku, and ``places`` with a zone and a label
+    of serving centres for each pincode, stand in for the warehouse's own labels.
     """
     analysis.check_inputs()
-    spark, week = analysis.warehouse.spark, analysis.week
-    labelled = views.labelled(analysis.waterfall(), analysis.warehouse["product_dim"], analysis.destinations)
-    detail, detail_name = views.stamped(labelled, week), weekly(DETAIL, week.start)
+    spark, week, waterfall = analysis.warehouse.spark, analysis.week, written(analysis.waterfall(), "waterfall")
+    titles = analysis.warehouse["product_dim"] if titles is None else titles
+    detail = views.stamped(views.labelled(waterfall, titles, analysis.destinations if places is None else places), week)
+    reports = {weekly(DETAIL, week.start): detail, weekly(SUMMARY, week.start): _summary(waterfall, week)}
     with Publication(spark, output) as publication:
-        written = read_report(spark, publication.csv(detail_name, detail), detail.schema)
-        publication.csv(weekly(SUMMARY, week.start), _summary(written, week))
+        in_parallel(spark, lambda name: publication.csv(name, reports[name]), reports, len(reports))
+        Files(spark).write_line(publication.stage(weekly(FINISHED, week.start)), repr(analysis.rules))
     log.info("Published the loss reports for the week of %s in %s", week.start, output)
-    return read_report(spark, join_path(output, detail_name), detail.schema)
+    return read_report(spark, join_path(output, weekly(DETAIL, week.start)), detail.schema)
 
 
-def weekly_loss_report(spark: SparkSession, location: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
+def weekly_loss_report(
+    spark: SparkSession, location: str, as_of: date = AS_OF, output: str | None = None, rules: LossRules = LossRules()
+) -> DataFrame:
     """The whole weekly job: explain every national unit, label the result and publish both reports."""
-    return publish_week(analyse(spark, location, as_of), output or work_folder(spark, "weekly-loss"))
+    return publish_week(analyse(spark, location, as_of, rules), output or work_folder(spark, "weekly-loss"))
 
 
 def loss_by_business_unit(
-    spark: SparkSession, location: str, as_of: date = AS_OF, output: str | None = None
+    spark: SparkSession, location: str, as_of: date = AS_OF, output: str | None = None, rules: LossRules = LossRules()
 ) -> DataFrame:
     """Publish only the week's summary, which spares writing a row per product and destination."""
-    analysis = analyse(spark, location, as_of)
+    analysis = analyse(spark, location, as_of, rules)
     analysis.check_inputs()
     summary = _summary(analysis.waterfall(["bu"]), analysis.week)
     return publish_report(summary, output or work_folder(spark, "weekly-loss"), weekly(SUMMARY, analysis.week.start))
@@ -78,23 +84,23 @@ def backfill(
     """Publish every week that runs between the two dates would report, and return their summaries.
 
     A week is recorded as finished once both its reports are in place. Started again, the backfill
-    skips those weeks and redoes any other. ``after_week`` hears of each week that it finishes.
+    skips the weeks finished under the same rules and redoes any other. ``after_week`` hears of each it finishes.
     """
     if last_as_of < first_as_of:
         raise ValueError(f"The range from {first_as_of} to {last_as_of} is empty")
     files = Files(warehouse.spark)
     weeks = ReportingWeek.before(first_as_of).through(ReportingWeek.before(last_as_of))
 
-    def record(week: ReportingWeek) -> str:
-        return join_path(output, weekly(FINISHED, week.start))
+    def is_finished(week: ReportingWeek) -> bool:
+        record = join_path(output, weekly(FINISHED, week.start))
+        return files.exists(record) and files.first_line(record) == repr(rules)
 
     def finish(week: ReportingWeek) -> None:
         publish_week(LossAnalysis(warehouse, week, rules), output)
-        files.write_line(record(week), repr(rules))
         if after_week:
             after_week(week)
 
-    unfinished = [week for week in weeks if not files.exists(record(week))]
+    unfinished = [week for week in weeks if not is_finished(week)]
     log.info("%d of %d weeks remain to be published", len(unfinished), len(weeks))
     in_parallel(warehouse.spark, finish, unfinished, weeks_at_once)
     summaries = [join_path(output, weekly(SUMMARY, week.start)) for week in weeks]

@@ -4,16 +4,29 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from nearstock.functions.columns import ColumnOrName
+from nearstock.functions.numbers import array_sum, at_least_zero
 from nearstock.session import ship_functions_with_tasks
 
+FLOW = "struct<met: bigint, left: array<bigint>, unmet: array<bigint>>"
 
-def max_flow(demands: Sequence[tuple[Sequence[str], int]], supplies: Mapping[str, int]) -> int:
+
+class Flow(NamedTuple):
+    """The demand that is met, and in their given order what each supplier has left and each demand lacks."""
+
+    met: int
+    left: list[int]
+    unmet: list[int]
+
+
+def max_flow(demands: Sequence[tuple[Sequence[str], int]], supplies: Mapping[str, int]) -> Flow:
     """Exact maximum flow from ``supplies`` to ``demands``, each a list of usable suppliers and an amount.
 
     Demands are served in turn. When a demand's own suppliers run dry, earlier deliveries are moved
@@ -40,7 +53,7 @@ def max_flow(demands: Sequence[tuple[Sequence[str], int]], supplies: Mapping[str
             name = reached[name][1]
         return chain
 
-    met = 0
+    unmet = []
     for demand, (_, wanted) in enumerate(demands):
         while wanted > 0 and (chain := shortest_chain(demand)):
             amount = min(wanted, left[chain[0][0]], *(delivered[former][served] for _, served, former in chain[:-1]))
@@ -50,17 +63,47 @@ def max_flow(demands: Sequence[tuple[Sequence[str], int]], supplies: Mapping[str
                     delivered[former][served] -= amount
             left[chain[0][0]] -= amount
             wanted -= amount
-            met += amount
-    return met
+        unmet.append(wanted)
+    return Flow(sum(supplies.values()) - sum(left.values()), list(left.values()), unmet)
+
 
+def with_max_flow(networks: DataFrame) -> DataFrame:
+    """Add ``flow``, the :class:`Flow` of each row's ``demands`` (weighted sets) and ``supplies`` (a map to amounts).
 
-def deliverable(demands: ColumnOrName, supplies: ColumnOrName) -> Column:
-    """:func:`max_flow` of an array of weighted sets of suppliers and a map from supplier to amount."""
+    Wherever every supplier in use may serve every demand in reach, as with a single supplier or a single
+    demand, the smaller of the two totals flows. Only the other networks are searched in Python.
+    """
     ship_functions_with_tasks()
+    demands, names = F.col("demands"), F.map_keys("supplies")
+    reach = F.transform(demands.members, lambda members: F.array_intersect(names, members))
+    networks = networks.withColumn("_reach", reach)
+    pools = F.array_distinct(F.filter("_reach", lambda usable: F.size(usable) > 0))
+    pool = F.flatten(pools)
+
+    offered = F.transform(F.map_entries("supplies"), lambda one: F.array_contains(pool, one.key).cast("int") * one.value)
+    wanted = F.zip_with("_reach", demands.weight, lambda usable, weight: (F.size(usable) > 0).cast("int") * weight)
+
+    def after_flow(amounts: Column, in_play: str) -> Column:
+        def rest(amount: Column, place: Column) -> Column:
+            outstanding = at_least_zero(F.col("_met") - array_sum(F.slice(in_play, 1, place)))
+            return amount - F.least(F.col(in_play)[place], outstanding)
+
+        return F.transform(amounts, rest)
+
+    evident = F.struct("_met", after_flow(F.map_values("supplies"), "_offered"), after_flow(demands.weight, "_wanted"))
+    simple = (
+        networks.where(F.size(pools) <= 1)
+        .withColumns({"_offered": offered, "_wanted": wanted})
+        .withColumn("_met", F.least(array_sum("_offered"), array_sum("_wanted")))
+        .withColumn("flow", evident.cast(FLOW))
+        .drop("_offered", "_wanted", "_met")
+    )
 
-    def solve(demand_lists, supply_maps):
-        networks = zip(demand_lists.to_pylist(), supply_maps.to_pylist())
-        flows = [max_flow([(one["members"], one["weight"]) for one in sets], dict(pairs)) for sets, pairs in networks]
-        return pa.array(flows, pa.int64())
+    def search(demand_lists, supply_maps):
+        pairs = zip(demand_lists.to_pylist(), supply_maps.to_pylist())
+        flows = [max_flow([(one["members"], one["weight"]) for one in sets], dict(amounts)) for sets, amounts in pairs]
+        return pa.array(flows, arrow_type)
 
-    return F.arrow_udf(solve, "bigint")(demands, supplies)
+    arrow_type = to_arrow_type(StructType.fromDDL(FLOW))
+    searched = networks.where(F.size(pools) > 1).withColumn("flow", F.arrow_udf(search, FLOW)("demands", "supplies"))
+    return simple.unionByName(searched).drop("_reach")

@@ -1,7 +1,7 @@
 """Joins whose strategy follows from what their sides are, so that a plan holds as the data grows.
 
 * :func:`lookup` labels rows from a dimension: broadcast while it is small, shuffled beyond that.
-* :func:`merge_join` and :func:`hash_join` join two tables that both grow and are already aggregated.
+* :func:`merge_join` joins two tables that both grow and are already aggregated.
 * :func:`fact_lookup` joins raw fact rows to totals of another fact, splitting off frequent keys.
 """
 
@@ -28,6 +28,8 @@ SAMPLE_BYTES_PER_PARTITION = 16 * 1024
 
 Keys = str | Sequence[str]
 
+_MEASURED: dict[tuple[int, int], int] = {}
+
 
 def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -39,12 +41,15 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def measured_bytes(frame: DataFrame) -> int:
-    """About what the rows take in memory, found by reading them."""
+    """About what the rows take in memory, found by reading them once for as long as their files stay the same."""
+    identity = frame.semanticHash(), estimated_bytes(frame)
+    if identity in _MEASURED:
+        return _MEASURED[identity]
     size = F.lit(8 * (len(frame.columns) + 1))
     for name, kind in frame.dtypes:
         if kind.startswith(("string", "binary", "array", "map", "struct")):
             size += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-    return frame.agg(F.sum(size)).first()[0] or 0
+    return _MEASURED.setdefault(identity, frame.agg(F.sum(size)).first()[0] or 0)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Keys, how: str = "left") -> DataFrame:
@@ -89,14 +94,6 @@ def merge_join(left: DataFrame, *others: DataFrame, on: Keys, how: str = "left")
     return left
 
 
-def hash_join(rows: DataFrame, per_key: DataFrame, on: Keys) -> DataFrame:
-    """Left-join aggregated ``rows`` to a table with one row per key, without sorting either.
-
-    A task holds its partition of ``per_key`` in memory, so that side should be the far smaller one.
-    """
-    return rows.join(per_key.hint("shuffle_hash"), _as_list(on), "left")
-
-
 def marked(frame: DataFrame, on: Keys, flag: str) -> DataFrame:
     """The distinct keys with a true ``flag``: a left join to them turns membership into a column."""
     return frame.select(*_as_list(on)).distinct().withColumn(flag, F.lit(True))

@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearstock.functions.aggregates import total
-from nearstock.functions.dates import date_from_serial, is_date_serial
+from nearstock.functions.aggregates import sums, total, totals
+from nearstock.functions.columns import is_filled
+from nearstock.functions.dates import date_from_key, date_from_serial, is_date_serial
 from nearstock.operators.joins import lookup
 from nearstock.operators.reshape import stack
 from nearstock.plans.common import national_units, unit_totals
@@ -43,3 +44,37 @@ def regional_flag_audit(sales: DataFrame, destinations: DataFrame) -> DataFrame:
             total("units", serves.isNull()).alias("unchecked_units"),
         )
     )
+
+
+def stock_movement_reconciliation(inventory: DataFrame, sales: DataFrame, po_lines: DataFrame) -> DataFrame:
+    """From each stock report of a product and centre to the next, the change that no receipt or shipment explains.
+
+    Stock is counted at the start of its day, so a day's movements belong to the span that starts there.
+    """
+    day = date_from_serial("date_serial").alias("day")
+    completed = po_lines.where(F.col("line_status") == "completed")
+    rows = stack(
+        inventory.select("sku", "fc", day, "stock"),
+        sales.select("sku", "fc", day, "units"),
+        completed.select("sku", "fc", date_from_key("updated_date_key").alias("day"), "qty_received"),
+    )
+    days = rows.where(is_filled("sku")).dropna(subset=["fc", "day"]).groupBy("sku", "fc", "day")
+    in_order, moves = Window.partitionBy("sku", "fc").orderBy("day"), ("qty_received", "units")
+    reports = (
+        days.agg(*sums("stock"), *totals(*moves))
+        .withColumns({name: F.sum(name).over(in_order) - F.col(name) for name in moves})
+        .where(F.isnotnull("stock"))
+    )
+    change, received, shipped = (F.lead(name).over(in_order) - F.col(name) for name in ("stock", *moves))
+    spans = reports.select(
+        "sku",
+        "fc",
+        F.col("day").alias("from_date"),
+        F.lead("day").over(in_order).alias("to_date"),
+        F.col("stock").alias("from_stock"),
+        F.lead("stock").over(in_order).alias("to_stock"),
+        received.alias("received_units"),
+        shipped.alias("shipped_units"),
+        (change - received + shipped).alias("unexplained_units"),
+    )
+    return spans.where(F.isnotnull("to_date"))

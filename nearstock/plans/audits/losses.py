@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nearstock.functions.aggregates import sums, total, totals
 from nearstock.functions.columns import first_match, row_sum
-from nearstock.functions.numbers import without_dust
+from nearstock.functions.numbers import at_least_zero, without_dust
 from nearstock.operators.joins import lookup, marked, merge_join
 from nearstock.plans.waterfall.attribution import BUCKETS, CASCADE_BUCKETS, attribute
 from nearstock.plans.waterfall.caps import CENTRE_CAUSES
@@ -70,17 +70,16 @@ def cap_overrun_audit(attributed: DataFrame) -> DataFrame:
 
 
 def shared_cap_losses(attributed: DataFrame, cause_order: Sequence[str]) -> DataFrame:
-    """Per centre and bucket, the positive allocations as reported and as they would fall if each cap counted once.
+    """Per centre and bucket, all allocations as reported and as they would fall if each cap counted once.
 
     A centre's destinations then share its caps, and a product's centres share its promotion cap in
-    proportion to their allocated units.
+    proportion to their positive allocations, or equally if none has any.
     """
     buckets = (*CASCADE_BUCKETS, "unexplained_units")
-    allocated = F.col("allocated_units")
-    share_of_product = allocated / F.sum(allocated).over(Window.partitionBy("sku"))
+    claim, product = at_least_zero(without_dust("allocated_units")), Window.partitionBy("sku")
+    share_of_product = F.coalesce(F.try_divide(claim, F.sum(claim).over(product)), 1 / F.count("*").over(product))
     pooled = (
-        attributed.where(allocated > 0)
-        .groupBy("sku", "fc")
+        attributed.groupBy("sku", "fc")
         .agg(
             *sums("allocated_units"),
             *_caps_of_centre(),

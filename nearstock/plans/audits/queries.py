@@ -64,3 +64,8 @@ def late_arrival_profile(spark: SparkSession, location: str) -> DataFrame:
     """How long sales and stock rows take to arrive, which tells when a published week is worth rerunning."""
     warehouse = Warehouse(spark, location)
     return feeds.late_arrival_profile({name: warehouse[name] for name in ("sales_day", "inventory")})
+
+
+def stock_movement_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """The units that appear or vanish between one stock report and the next."""
+    return feeds.stock_movement_reconciliation(*Warehouse(spark, location).tables("inventory", "sales_day", "po_fact"))

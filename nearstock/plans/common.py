@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nearstock.config import CANCELLATION_STATUSES
 from nearstock.functions.aggregates import total, totals
-from nearstock.functions.columns import is_filled
+from nearstock.functions.columns import is_filled, is_none_of
 from nearstock.functions.dates import date_from_key, key_of, week_floor_sunday
 from nearstock.operators.joins import lookup
 from nearstock.plans.week import ReportingWeek
@@ -32,9 +33,11 @@ def unit_totals() -> list[Column]:
     return [*totals("units", "regional_units"), total(national_units()).alias("national_units")]
 
 
-def uncancelled(fulfilment: DataFrame, since: date | None = None) -> DataFrame:
-    """Fulfilment rows with a known status that is no cancellation, optionally reserved from ``since`` on."""
-    kept = fulfilment.where(~F.col("unit_status").isin(*CANCELLATION_STATUSES))
+def uncancelled(
+    fulfilment: DataFrame, since: date | None = None, dropped: Sequence[str] = CANCELLATION_STATUSES
+) -> DataFrame:
+    """Fulfilment rows with a known status that is not ``dropped``, optionally reserved from ``since`` on."""
+    kept = fulfilment.where(is_none_of("unit_status", dropped))
     return kept.where(F.col("reserve_date_key") >= key_of(since)) if since else kept
 
 

@@ -6,13 +6,15 @@ centres. That leaves each product a short list, bounded by the service map and n
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearstock.functions.aggregates import sums, total
 from nearstock.functions.columns import first_match, is_filled, row_count_matching
 from nearstock.functions.sets import collect_sets, greedy_cover, merge_overlapping
-from nearstock.operators.flow import deliverable
+from nearstock.operators.flow import with_max_flow
 from nearstock.operators.joins import lookup, merge_join
 from nearstock.operators.reshape import stack
 from nearstock.plans.common import national_units
@@ -90,20 +92,30 @@ def recoverable_units(sales: DataFrame, inventory: DataFrame, destinations: Data
         .agg((total("stock") - total("regional_units")).alias("spare"))
         .where(F.col("spare") > 0)
     )
-    networks = (
-        stack(lookup(needs, destinations, "pincode").select(*day, "centres", "need"), spares)
-        .repartition(*day)
-        .groupBy(*day, "centres", "fc")
+    needs = lookup(needs, destinations, "pincode").select(*day, "centres", "need")
+    networks = with_max_flow(supply_networks(needs, spares, day))
+    return networks.select(*day, "need_units", F.col("flow.met").alias("recoverable_units"))
+
+
+def supply_networks(needs: DataFrame, spares: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key with some need: ``need_units``, the ``demands`` per set of centres and the ``supplies`` per centre.
+
+    ``needs`` has ``centres`` and a positive ``need``; ``spares`` has an ``fc`` and its positive ``spare``.
+    """
+    return (
+        stack(needs, spares)
+        .repartition(*keys)
+        .groupBy(*keys, "centres", "fc")
         .agg(*sums("need", "spare"))
-        .groupBy(*day)
+        .groupBy(*keys)
         .agg(
             F.sum("need").alias("need_units"),
             collect_sets("centres", "need").alias("demands"),
-            F.map_from_entries(F.collect_list(F.when(F.isnotnull("fc"), F.struct("fc", "spare")))).alias("supplies"),
+            F.collect_list(F.when(F.isnotnull("fc"), F.struct("fc", "spare"))).alias("supplies"),
         )
         .where(F.col("need_units") > 0)
+        .withColumns({"demands": F.sort_array("demands"), "supplies": F.map_from_entries(F.sort_array("supplies"))})
     )
-    return networks.select(*day, "need_units", deliverable("demands", "supplies").alias("recoverable_units"))
 
 
 def stranded_stock(stock: DataFrame, demand: DataFrame, destinations: DataFrame) -> DataFrame:

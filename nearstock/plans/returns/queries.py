@@ -13,8 +13,7 @@ def returns_by_geography(
     spark: SparkSession, location: str, year: int = RETURNS_YEAR, month: int = RETURNS_MONTH
 ) -> DataFrame:
     """A month's orders and pickups by day, business unit, status and place."""
-    tables = Warehouse(spark, location).tables("order_unit", "return_fact", "product_dim", "geo_dim")
-    return reports.returns_by_geography(*tables, year, month)
+    return reports.returns_by_geography(*Warehouse(spark, location).require(reports.GEOGRAPHY_INPUTS), year, month)
 
 
 def rto_rate(spark: SparkSession, location: str, year: int = RETURNS_YEAR, month: int = RETURNS_MONTH) -> DataFrame:

@@ -27,6 +27,16 @@ NO_PURCHASE_FLAGS = ("is_replacement", "is_exchange", "is_duplicate", "is_freebi
 
 PLACE = ("city", "state_name", "geo_zone", "city_tier")
 
+GEOGRAPHY_INPUTS = {
+    "order_unit": (
+        *("order_item_id", "product_key", "geo_key", "approve_max_date_key", "item_type", "unit_status"),
+        *("quantity", "sales_amount", "sla", *NO_PURCHASE_FLAGS),
+    ),
+    "return_fact": ("order_item_id", "rvp_qty", "rvp_val", "order_qty", "order_val"),
+    "product_dim": ("product_key", "bu"),
+    "geo_dim": ("geo_key", *PLACE),
+}
+
 
 def returns_by_geography(
     orders: DataFrame, returns: DataFrame, products: DataFrame, geo: DataFrame, year: int, month: int

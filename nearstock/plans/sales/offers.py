@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearstock.functions.aggregates import money_sum, money_total, total
-from nearstock.functions.dates import key_of
+from nearstock.functions.columns import is_filled
+from nearstock.functions.dates import date_from_key, key_of
+from nearstock.operators.fixed_effects import two_way_slope
 from nearstock.operators.windows import ratio_of_sums
 
 REPORT_KEYS = (
@@ -23,6 +25,7 @@ REPORT_KEYS = (
     "category",
     "brand",
 )
+REPORT_MEASURES = ("gross_amount", "gross_units", "rto_amount", "rto_units", "rvp_amount", "rvp_units")
 
 
 def offer_performance(offers: DataFrame, week_num: int, year: int | None = None) -> DataFrame:
@@ -63,3 +66,21 @@ def offer_return_rates(offers: DataFrame) -> DataFrame:
     baseline = ratio_of_sums(F.when(flag == 0, F.col("returned_units")), F.when(flag == 0, F.col("units")), ["bu"])
     rated = kinds.withColumns({"return_rate": F.try_divide("returned_units", "units"), "baseline_rate": baseline})
     return rated.where(flag == 1).drop("offer_flag")
+
+
+def offer_uplift(offers: DataFrame) -> DataFrame:
+    """Per business unit, how the logarithm of a product's daily order items rises with the share of them on offer.
+
+    Each product and each day has a level of its own. The uplift is null where those explain the shares fully.
+    """
+    flag = F.col("offer_flag")
+    points = (
+        offers.where((F.col("is_first_party") == 1) & flag.isin(0, 1) & is_filled("sku"))
+        .where(date_from_key("date_key").isNotNull())
+        .groupBy("bu", "sku", "date_key", "order_item_id")
+        .agg(F.max(flag).alias("offer_flag"))
+        .groupBy("bu", "sku", "date_key")
+        .agg(F.ln(F.count("*")).alias("log_items"), F.avg(flag).alias("offer_share"))
+    )
+    fits = two_way_slope(points, ["bu"], unit="sku", period="date_key", x="offer_share", y="log_items")
+    return fits.toDF("bu", "points", "offer_points", "products", "log_uplift")

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearstock.config import UNREPORTED_CATEGORY_IDS, UNSOLD_STATUSES
-from nearstock.functions.aggregates import money_sum, sums
-from nearstock.functions.columns import all_equal
+from nearstock.config import SalesFilters
+from nearstock.functions.aggregates import money_sum, money_total, sums, total
+from nearstock.functions.columns import all_of, first_match, is_none_of
 from nearstock.functions.dates import date_from_key, key_of, week_number
+from nearstock.operators.joins import lookup
 from nearstock.plans.common import first_party, with_product
-from nearstock.sources.schemas import ORDER_FLAGS
 
 REPORTED_LABELS = ("bu", "super_category", "category", "vertical", "cms_vertical")
 
+FILTERED_COLUMNS = ("approve_date_key", "seller_key", "category_id", "unit_status", "item_type")
+REPORTED_COLUMNS = ("product_key", "sku", "service_profile", "quantity", "sales_amount", "selling_price")
+
 DAILY_SALES_STATEMENT = """
 SELECT approve_date_key,
        unit_status,
@@ -30,29 +33,65 @@ GROUP BY approve_date_key, unit_status
 """
 
 
-def counted_sales(orders: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Order rows that count as first-party sales: approved, physical and not flagged as special."""
-    counted = (
-        ~F.col("category_id").isin(*UNREPORTED_CATEGORY_IDS)
-        & all_equal(ORDER_FLAGS, 0)
-        & ~F.col("unit_status").isin(*UNSOLD_STATUSES)
-        & (F.upper("item_type") == "PHYSICAL")
-    )
-    return first_party(orders.where(counted), sellers)
+def _filter_tests(filters: SalesFilters, seller_counts: Column) -> dict[str, Column]:
+    """The conditions for being counted, by name, in the order in which the funnel applies them."""
+    approved = F.col("approve_date_key")
+    flags = {flag.removeprefix("is_"): F.col(flag) == 0 for flag in filters.zero_flags}
+    return {
+        "date": (approved >= key_of(filters.start)) & (approved < key_of(filters.end)),
+        "seller": seller_counts if filters.seller_keys is None else F.col("seller_key").isin(*filters.seller_keys),
+        "category": is_none_of("category_id", filters.dropped_category_ids),
+        **{name: flags.pop(name) for name in ("pre_order", "back_order") if name in flags},
+        "status": is_none_of("unit_status", filters.dropped_statuses),
+        **flags,
+        "item_type": F.upper("item_type") == filters.item_type.upper(),
+    }
+
+
+def counted_sales(
+    orders: DataFrame, sellers: DataFrame, filters: SalesFilters = SalesFilters(), any_date: bool = False
+) -> DataFrame:
+    """The order rows that pass the filters: by default first-party, approved, physical and not flagged as special."""
+    tests = _filter_tests(filters, seller_counts=F.lit(True))
+    kept = orders.where(all_of(test for name, test in tests.items() if not (any_date and name == "date")))
+    return first_party(kept, sellers) if filters.seller_keys is None else kept
 
 
-def weekly_product_sales(
-    orders: DataFrame, products: DataFrame, sellers: DataFrame, start: date, end: date
+def sales_filter_funnel(
+    orders: DataFrame, products: DataFrame, sellers: DataFrame, filter_sets: Mapping[str, SalesFilters]
 ) -> DataFrame:
-    """Units, paid value and value at selling price per product and week, approved in ``[start, end)``.
+    """Per set of filters and business unit, the order rows that each filter is the first to remove, and those kept.
+
+    All sets are judged in one pass, and rows are summed per listing before they are repeated for each set.
+    """
+
+    def outcome(filters: SalesFilters) -> Column:
+        tests = _filter_tests(filters, seller_counts=F.col("is_first_party") == 1)
+        return first_match({name: ~test.eqNullSafe(True) for name, test in tests.items()}, "kept")
+
+    per_listing = (
+        lookup(orders, sellers.select("seller_key", "is_first_party"), "seller_key")
+        .groupBy("product_key", F.array(*map(outcome, filter_sets.values())).cast("array<string>").alias("outcome"))
+        .agg(F.count("*").alias("row_count"), total("quantity").alias("units"), money_total("sales_amount").alias("gmv"))
+    )
+    judged = F.arrays_zip(F.lit(list(filter_sets)).cast("array<string>").alias("filter_set"), "outcome")
+    return (
+        with_product(per_listing, products, "bu")
+        .select("bu", F.inline(judged), "row_count", "units", "gmv")
+        .groupBy("filter_set", "bu", "outcome")
+        .agg(*sums("row_count", "units", "gmv"))
+    )
+
+
+def weekly_product_sales(orders: DataFrame, products: DataFrame, sellers: DataFrame, filters: SalesFilters) -> DataFrame:
+    """Units, paid value and value at selling price per product and week, of the rows that pass the filters.
 
     Orders are summed per listing before they meet the product table, so best sellers cannot skew that join.
     """
-    approved = F.col("approve_date_key")
     keys = ["service_profile", "sku", "week_num", "month_num"]
     per_listing = (
-        counted_sales(orders.where((approved >= key_of(start)) & (approved < key_of(end))), sellers)
-        .withColumn("day", date_from_key(approved))
+        counted_sales(orders, sellers, filters)
+        .withColumn("day", date_from_key("approve_date_key"))
         .withColumns({"week_num": week_number("day"), "month_num": F.month("day")})
         .groupBy("product_key", *keys)
         .agg(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearstock.config import AS_OF, FULFILMENT_START, OFFER_CUTOFF, OFFER_WEEK, SALES_END, SALES_START
+from nearstock.config import AS_OF, FULFILMENT_START, OFFER_CUTOFF, OFFER_WEEK, SALES_FILTER_SETS, SalesFilters
 from nearstock.functions.dates import key_of
 from nearstock.operators.custom import GroupFunction, apply_group_table
 from nearstock.plans.common import week_sales
@@ -15,12 +16,22 @@ from nearstock.plans.week import ReportingWeek
 from nearstock.sources.warehouse import Warehouse
 
 
-def weekly_product_sales(
-    spark: SparkSession, location: str, start: date = SALES_START, end: date = SALES_END
+def weekly_product_sales(spark: SparkSession, location: str, filters: SalesFilters = SalesFilters()) -> DataFrame:
+    """Sales per product and week; by default the first-party sales of physical goods."""
+    needs = {
+        "order_unit": [*orders.FILTERED_COLUMNS, *filters.zero_flags, *orders.REPORTED_COLUMNS],
+        "product_dim": ["product_key", *orders.REPORTED_LABELS],
+        "seller_dim": ["seller_key", "is_first_party"],
+    }
+    return orders.weekly_product_sales(*Warehouse(spark, location).require(needs), filters)
+
+
+def sales_filter_funnel(
+    spark: SparkSession, location: str, filter_sets: Mapping[str, SalesFilters] = SALES_FILTER_SETS
 ) -> DataFrame:
-    """First-party sales of physical goods per product and week, from ``start`` to the day before ``end``."""
+    """What each filter of the sales report removes from all orders."""
     tables = Warehouse(spark, location).tables("order_unit", "product_dim", "seller_dim")
-    return orders.weekly_product_sales(*tables, start, end)
+    return orders.sales_filter_funnel(*tables, filter_sets)
 
 
 def daily_sales_by_statement(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
@@ -54,6 +65,11 @@ def offer_return_rates(spark: SparkSession, location: str) -> DataFrame:
     return offers.offer_return_rates(Warehouse(spark, location)["offer_fact"])
 
 
+def offer_uplift(spark: SparkSession, location: str) -> DataFrame:
+    """How much more a product sells on offer, net of its own level and of each day's demand."""
+    return offers.offer_uplift(Warehouse(spark, location)["offer_fact"])
+
+
 def regional_share_trend(spark: SparkSession, location: str) -> DataFrame:
     """The share of each category's units served from within the region, week by week."""
     return trends.regional_share_trend(Warehouse(spark, location)["sales_day"])

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearstock.config import AS_OF, PURCHASES_SINCE
+from nearstock.config import AS_OF, MATRIX_CENTRES, PURCHASES_SINCE
 from nearstock.operators.custom import Reducer, RowRule
 from nearstock.plans.common import created_since
 from nearstock.plans.supply import forecasts, purchasing, stock
 from nearstock.plans.waterfall.analysis import analyse
 from nearstock.plans.week import ReportingWeek
-from nearstock.sources.schemas import CENTRES
 from nearstock.sources.warehouse import Warehouse
 
 
@@ -55,9 +55,11 @@ def lead_time_policy_drift(spark: SparkSession, location: str, as_of: date = AS_
     return purchasing.lead_time_policy_drift(analysis.po_lines, analysis.lead_times)
 
 
-def observed_lead_time_matrix(spark: SparkSession, location: str, since: date = PURCHASES_SINCE) -> DataFrame:
+def observed_lead_time_matrix(
+    spark: SparkSession, location: str, since: date = PURCHASES_SINCE, centres: Sequence[str] = MATRIX_CENTRES
+) -> DataFrame:
     """A lead-time sheet rebuilt from purchase history, with a column per centre."""
-    return purchasing.observed_lead_time_matrix(created_since(Warehouse(spark, location)["po_fact"], since), CENTRES)
+    return purchasing.observed_lead_time_matrix(created_since(Warehouse(spark, location)["po_fact"], since), centres)
 
 
 def stock_days_on_hand(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:

@@ -8,14 +8,18 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nearstock.config import LossRules
+from nearstock.functions.aggregates import totals
+from nearstock.functions.columns import is_filled
 from nearstock.operators.joins import marked, merge_join
 from nearstock.operators.reshape import stack
 from nearstock.plans.common import created_since, raised_items, week_sales
 from nearstock.plans.waterfall import attribution, caps, depth, network, placement, policy, replenishment
 from nearstock.plans.week import ReportingWeek
-from nearstock.sources.schemas import PRODUCT_LABELS
+from nearstock.sources.checks import InputError
+from nearstock.sources.schemas import PRODUCT_LABELS, TABLES
 from nearstock.sources.warehouse import Warehouse
 
 
@@ -24,40 +28,50 @@ class LossAnalysis:
     """The stages of the waterfall as lazy DataFrames, each built when it is first asked for.
 
     ``order_items`` are purchase orders pulled from the operational database. Without them, the
-    warehouse's copy says what buyers raised.
+    warehouse's copy says what buyers raised. ``weekly_sales`` is a separate export of the week's sales;
+    with it, the daily sales serve only to tell what spare stock could have covered.
     """
 
     warehouse: Warehouse
     week: ReportingWeek
     rules: LossRules = LossRules()
     order_items: DataFrame | None = None
+    weekly_sales: DataFrame | None = None
 
     def check_inputs(self) -> None:
         """Raise ``InputError`` if a table or a column that the waterfall reads is missing."""
-        declared = self.warehouse.schemas
 
         def all_but(table: str, *unused: str) -> list[str]:
-            return [name for name in declared[table].names if name not in unused]
-
-        self.warehouse.require(
-            {
-                "sales_day": all_but("sales_day", "loaded_at"),
-                "inventory": all_but("inventory", "loaded_at"),
-                "recommendation": all_but("recommendation"),
-                "policy_sheet": all_but("policy_sheet"),
-                "po_fact": all_but("po_fact", "po_line_id", "po_id", "updated_date_key"),
-                "product_dim": all_but("product_dim", "cms_vertical"),
-                "seller_dim": all_but("seller_dim"),
-                "geo_dim": ["pincode", "geo_zone", *network.slot_columns(declared["geo_dim"].names)],
-                "offer_fact": ["sku", "date_key", "offer_flag", "is_first_party", "gross_units"],
-                "fulfilment_unit": ["unit_id", "product_key", "seller_key", "reserve_date_key", "unit_status"],
-            }
-        )
+            return [name for name in TABLES[table].names if name not in unused]
+
+        needs = {
+            "sales_day": all_but("sales_day", "loaded_at"),
+            "inventory": all_but("inventory", "loaded_at"),
+            "recommendation": all_but("recommendation"),
+            "policy_sheet": all_but("policy_sheet"),
+            "po_fact": all_but("po_fact", "po_line_id", "po_id", "updated_date_key"),
+            "product_dim": all_but("product_dim", "cms_vertical"),
+            "seller_dim": all_but("seller_dim"),
+            "geo_dim": ["pincode", "geo_zone"],
+            "offer_fact": ["sku", "date_key", "offer_flag", "is_first_party", "gross_units"],
+            "fulfilment_unit": ["unit_id", "product_key", "seller_key", "reserve_date_key", "unit_status"],
+        }
+        self.warehouse.require({name: needs[name] for name in needs if name not in self.warehouse.replaced})
+        if not network.slot_columns(self.warehouse.schema("geo_dim").names):
+            raise InputError("The service map has no local or zonal slot")
+        if not policy.centre_columns(self.sheets):
+            raise InputError("The planning sheets have no column for a centre")
 
     @cached_property
     def sales(self) -> DataFrame:
         """The week's sales rows that name a product."""
-        return week_sales(self.warehouse["sales_day"], self.week)
+        if self.weekly_sales is None:
+            return week_sales(self.warehouse["sales_day"], self.week)
+        return self.weekly_sales.where(is_filled("sku"))
+
+    @cached_property
+    def _label_variants(self) -> DataFrame:
+        return placement.label_variants(self.sales)
 
     @cached_property
     def sheets(self) -> DataFrame:
@@ -82,7 +96,7 @@ class LossAnalysis:
     @cached_property
     def gates(self) -> DataFrame:
         """One row per sold sku with its labels and the centres that may not hold it."""
-        return placement.product_gates(placement.product_labels(self.sales), self.sheets)
+        return placement.product_gates(placement.product_labels(self._label_variants), self.sheets)
 
     @cached_property
     def placed(self) -> DataFrame:
@@ -92,23 +106,31 @@ class LossAnalysis:
     @cached_property
     def lead_times(self) -> DataFrame:
         """One row per sku with its planned lead time at each centre."""
-        return policy.product_lead_times(self.sheets, self.sales, self.rules.default_lead_days)
+        return policy.product_lead_times(self.sheets, self._label_variants, self.rules.default_lead_days)
 
     def _for_the_week(self, *sources: DataFrame) -> DataFrame:
         return replenishment.for_the_week(stack(*sources), self.lead_times, self.rules.default_lead_days)
 
+    @cached_property
+    def _lead_day_range(self) -> tuple[float, float]:
+        return policy.lead_day_range(self.sheets, self.rules.default_lead_days)
+
     @cached_property
     def _recommended(self) -> DataFrame:
-        return replenishment.recommended_by_week(self.warehouse["recommendation"], self.week, self.rules.snapshot_weeks)
+        rows = replenishment.recent_snapshots(self.warehouse["recommendation"], self.week, self.rules.snapshot_weeks)
+        return replenishment.recommended_by_week(rows, self.week)
 
     @cached_property
     def _raised(self) -> DataFrame:
-        items = raised_items(self.po_lines) if self.order_items is None else self.order_items
+        items = self.order_items
+        if items is None:
+            items = raised_items(replenishment.raised_within_reach(self.po_lines, self.week, *self._lead_day_range))
         return replenishment.raised_by_week(items, self.week)
 
     @cached_property
     def _on_order(self) -> DataFrame:
-        return replenishment.issued_by_day(self.po_lines, self.week)
+        lines = replenishment.due_within_reach(self.po_lines, self.week, self.rules.overdue_days, *self._lead_day_range)
+        return replenishment.issued_by_day(lines, self.week, self.rules.overdue_days)
 
     @cached_property
     def forecast(self) -> DataFrame:
@@ -120,6 +142,13 @@ class LossAnalysis:
         """One row per (sku, fc) for which something was recommended or raised one lead time ago."""
         return replenishment.po_adherence(self._for_the_week(self._recommended, self._raised), self.week)
 
+    @cached_property
+    def unrecommended(self) -> DataFrame:
+        """The (sku, fc) pairs ordered one lead time ago although no file, however old, recommended them that week."""
+        recommended = replenishment.recommended_by_week(self.warehouse["recommendation"], self.week)
+        pairs = replenishment.po_adherence(self._for_the_week(recommended, self._raised), self.week)
+        return pairs.where(F.isnull("qty_recommended") & (F.col("qty_raised") > 0))
+
     @cached_property
     def due_lines(self) -> DataFrame:
         """Ordered and received quantities that were due by the week's end."""
@@ -139,7 +168,7 @@ class LossAnalysis:
     def sales_depth(self) -> DataFrame:
         """The listings that sold fewer units than the depth ceiling."""
         tables = self.warehouse.tables("fulfilment_unit", "product_dim", "seller_dim")
-        return depth.trailing_sales_depth(*tables, self.week, self.rules.depth_ceiling)
+        return depth.trailing_sales_depth(*tables, self.week, self.rules)
 
     @cached_property
     def low_depth(self) -> DataFrame:
@@ -150,7 +179,10 @@ class LossAnalysis:
     def profiles(self) -> DataFrame:
         """One row per sold sku with its gates and all its caps, so that demand is joined only once."""
         supply = self._for_the_week(self._recommended, self._raised, self._on_order)
-        by_centre = caps.centre_caps(self.centre_days, supply)
+        shipped = self.centre_days
+        if self.weekly_sales is not None:
+            shipped = stack(shipped.drop("units"), self.sales.groupBy("sku", "fc").agg(*totals("units")))
+        by_centre = caps.centre_caps(shipped, supply)
         return merge_join(self.gates, by_centre, self.promotions, policy.excluded_products(self.sheets), on="sku")
 
     @cached_property
@@ -176,6 +208,6 @@ class LossAnalysis:
         return attribution.with_residual(losses).select("sku", "pincode", *labels, "units", *attribution.MEASURES)
 
 
-def analyse(spark: SparkSession, location: str, as_of: date) -> LossAnalysis:
-    """The analysis, under the default rules, of the last week that ended before ``as_of``."""
-    return LossAnalysis(Warehouse(spark, location), ReportingWeek.before(as_of))
+def analyse(spark: SparkSession, location: str, as_of: date, rules: LossRules = LossRules()) -> LossAnalysis:
+    """The analysis of the last week that ended before ``as_of``."""
+    return LossAnalysis(Warehouse(spark, location), ReportingWeek.before(as_of), rules)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearstock.config import LossRules
 from nearstock.functions.dates import SERIAL_ORIGIN, ceil_weeks, date_from_key, key_of
 from nearstock.operators.joins import lookup
 from nearstock.operators.windows import rolling_distinct_count
@@ -17,21 +18,22 @@ LISTING = ("sku", *PRODUCT_LABELS, "title")
 
 
 def trailing_sales_depth(
-    fulfilment: DataFrame, products: DataFrame, sellers: DataFrame, week: ReportingWeek, ceiling: int
+    fulfilment: DataFrame, products: DataFrame, sellers: DataFrame, week: ReportingWeek, rules: LossRules
 ) -> DataFrame:
-    """Listings with fewer than ``ceiling`` distinct first-party units in the four weeks to the week's end.
+    """Listings with fewer distinct first-party units than the depth ceiling in the four weeks to the week's end.
 
     Titles can be long, so units are grouped by a digest of the labels, which are fetched afterwards.
     """
     reserved = F.col("reserve_date_key")
-    recent = uncancelled(fulfilment).where((reserved > key_of(week.depth_start)) & (reserved <= key_of(week.end)))
+    counted = uncancelled(fulfilment, dropped=rules.depth_dropped_statuses)
+    recent = counted.where((reserved > key_of(week.depth_start)) & (reserved <= key_of(week.end)))
     # A listing without any label gets the null digest and so joins the units of unknown products.
     digest = F.when(F.isnotnull(F.coalesce(*LISTING)), F.unhex(F.sha2(F.to_json(F.array(*LISTING)), 256)))
     shallow = (
         lookup(first_party(recent, sellers), products.select("product_key", digest.alias("listing")), "product_key")
         .groupBy("listing")
         .agg(F.min("product_key").alias("product_key"), F.count_distinct("unit_id").alias("units"))
-        .where(F.col("units") < ceiling)
+        .where(F.col("units") < rules.depth_ceiling)
     )
     return with_product(shallow, products, *LISTING).select(*LISTING, "units")
 

@@ -34,9 +34,17 @@ def demand_by_destination(sales: DataFrame) -> DataFrame:
     return sales.groupBy("sku", "pincode").agg(*unit_totals())
 
 
-def product_labels(sales: DataFrame) -> DataFrame:
-    """Per sku, one choice among its sales rows' labels: ``labels`` for reports, ``sourcing`` for the gates."""
-    return sales.groupBy("sku").agg(
+def label_variants(sales: DataFrame) -> DataFrame:
+    """The distinct labels under which each sku sold, gathered by sku.
+
+    Choosing among texts makes Spark sort, so the sales rows are first reduced by hashing.
+    """
+    return sales.select("sku", *PRODUCT_LABELS).distinct().repartition("sku")
+
+
+def product_labels(variants: DataFrame) -> DataFrame:
+    """Per sku, one choice among its label variants: ``labels`` for reports, ``sourcing`` for the gates."""
+    return variants.groupBy("sku").agg(
         smallest_tuple(PRODUCT_LABELS).alias("labels"), smallest_tuple(SOURCING_KEYS).alias("sourcing")
     )
 

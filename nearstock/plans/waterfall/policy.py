@@ -34,8 +34,17 @@ KEYS_BY_SHEET = {
 
 
 def centre_columns(policy: DataFrame) -> list[str]:
-    """The centres, which are all columns but the keys and the setting."""
-    return [name for name in policy.columns if name not in ("sheet", "setting", *SHEET_KEYS)]
+    """The centres, which are all columns but the keys, the setting and any dates that a loader added."""
+    cells = [name for name, kind in policy.dtypes if not kind.startswith(("date", "timestamp"))]
+    return [name for name in cells if name not in ("sheet", "setting", *SHEET_KEYS)]
+
+
+def cell_numbers(policy: DataFrame) -> Column:
+    """A row's number under each centre. Cells are text as typed, unless a load has read them already."""
+    centres, types = centre_columns(policy), dict(policy.dtypes)
+    if all(types[centre] == "double" for centre in centres):
+        return F.array(*map(quoted, centres))
+    return F.transform(F.expr(f"array({', '.join(f'string({quoted(centre)})' for centre in centres)})"), cell_number)
 
 
 def sheet_rows(policy: DataFrame, *sheets: str) -> DataFrame:
@@ -45,8 +54,7 @@ def sheet_rows(policy: DataFrame, *sheets: str) -> DataFrame:
 
 def smallest_cells(policy: DataFrame, keys: Sequence[str], names: Mapping[str, str]) -> DataFrame:
     """Per key and for each sheet in ``names``, an array of the smallest number under every centre."""
-    centres = centre_columns(policy)
-    numbers = F.transform(F.array(*map(quoted, centres)), cell_number)
+    centres, numbers = centre_columns(policy), cell_numbers(policy)
     rows = sheet_rows(policy, *names).select(
         *keys, *[F.when(F.col("sheet") == sheet, numbers).alias(name) for sheet, name in names.items()]
     )
@@ -120,6 +128,14 @@ def product_lead_times(policy: DataFrame, sales: DataFrame, default_days: float)
     )
 
 
+def lead_day_range(policy: DataFrame, default_days: float) -> tuple[float, float]:
+    """The least and the most days that any cell, floor or default gives as a lead time."""
+    days = F.when(F.col("sheet") == "lead_time", cell_numbers(policy)).otherwise(F.array(cell_number("setting")))
+    cells = sheet_rows(policy, "lead_time", "lead_floor").select(F.explode(days).alias("days"))
+    found = [value for value in cells.agg(F.min("days"), F.max("days")).first() if value is not None]
+    return min([default_days, *found]), max([default_days, *found])
+
+
 def lead_days() -> Column:
     """The planned days of a row that is joined to :func:`product_lead_times`; null if there are none."""
     return F.col("days_by_centre")[F.col("fc")]

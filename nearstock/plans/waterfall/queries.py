@@ -13,7 +13,7 @@ from nearstock.plans import week
 from nearstock.plans.waterfall import caps, depth, network, placement, policy, replenishment, views
 from nearstock.plans.waterfall.analysis import analyse
 from nearstock.plans.waterfall.attribution import CASCADE_BUCKETS
-from nearstock.sources.warehouse import Warehouse, read_snapshot
+from nearstock.sources.warehouse import Warehouse
 
 LANE = ("sku", "pincode", "fc")
 
@@ -26,8 +26,7 @@ def reporting_calendar(spark: SparkSession, location: str) -> DataFrame:
 
 def title_snapshot_lookup(spark: SparkSession, location: str) -> DataFrame:
     """One title per product from the saved product table, so that labelling cannot multiply rows."""
-    path = Warehouse(spark, location).address("product_dim")
-    return views.product_titles(read_snapshot(spark, path, ["sku", "title"]))
+    return views.product_titles(*Warehouse(spark, location).require({"product_dim": ["sku", "title"]}))
 
 
 def pincode_serviceability(spark: SparkSession, location: str) -> DataFrame:
@@ -121,7 +120,7 @@ def po_adherence(spark: SparkSession, location: str, as_of: date = AS_OF) -> Dat
 
 def unrecommended_orders(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     """What buyers ordered for the week without a recommendation, which the adherence figures leave out."""
-    alone = analyse(spark, location, as_of).adherence.where(F.isnull("qty_recommended") & (F.col("qty_raised") > 0))
+    alone = analyse(spark, location, as_of).unrecommended
     return alone.select("sku", "fc", F.col("reco_week").alias("order_week"), "qty_raised")
 
 

@@ -10,6 +10,8 @@ mix of the three kinds of row, so the waterfall needs a single join to the lead
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +19,9 @@ from pyspark.sql import functions as F
 
 from nearstock.functions.aggregates import sums, total, totals
 from nearstock.functions.columns import ColumnOrName, row_mean
-from nearstock.functions.dates import ceil_weeks, date_from_dmy, date_from_key, weekly_dates
+from nearstock.functions.dates import ceil_weeks, date_from_dmy, date_from_key, key_of, weekly_dates
 from nearstock.functions.numbers import at_least_zero, without_dust
-from nearstock.operators.joins import hash_join
+from nearstock.operators.joins import merge_join
 from nearstock.operators.reshape import stack
 from nearstock.plans.common import issued_lines
 from nearstock.plans.waterfall.policy import lead_days
@@ -27,6 +29,7 @@ from nearstock.plans.week import ReportingWeek
 from nearstock.sources.schemas import FORECASTS
 
 PLANNED_AT = ("sku", "fc", "horizon")
+FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(9998, 12, 31)
 
 
 def _horizon_of(day: ColumnOrName, week: ReportingWeek) -> Column:
@@ -43,16 +46,46 @@ def days_since_initiation(day: date) -> Column:
     return F.datediff(F.lit(day), date_from_key("initiated_date_key"))
 
 
-def recommended_by_week(recommendation: DataFrame, week: ReportingWeek, snapshot_weeks: int) -> DataFrame:
-    """Totals of the recent replenishment files per (sku, fc, horizon), by the date written in each row.
+def _days_before(day: date, days: float) -> date:
+    """Stays within the years 1900 to 9998 however absurd the lead time that ``days`` comes from."""
+    return date.fromordinal(int(min(max(day.toordinal() - days, FIRST_DAY.toordinal()), LAST_DAY.toordinal())))
+
+
+def _between(column: str, first: date, beyond: date, encode: Callable[[date], object]) -> Column:
+    """A test of the stored column, so that it reaches the scan. A bound at the edge of the calendar is left open."""
+    low = F.col(column) >= encode(first) if first > FIRST_DAY else F.lit(True)
+    return low & (F.col(column) < encode(beyond) if beyond < LAST_DAY else F.lit(True))
+
+
+def raised_within_reach(po_lines: DataFrame, week: ReportingWeek, shortest: float, longest: float) -> DataFrame:
+    """The lines created in a week at which a lead time from ``shortest`` to ``longest`` days can point."""
+    first, beyond = (_days_before(week.start, 7 * math.ceil(days / 7)) for days in (longest, shortest - 7))
+    return po_lines.where(_between("created_at", first, beyond, lambda day: F.lit(day).cast("timestamp_ntz")))
+
+
+def due_within_reach(
+    po_lines: DataFrame, week: ReportingWeek, overdue_days: int, shortest: float, longest: float
+) -> DataFrame:
+    """The lines initiated on a day from which such a lead time makes them due in time to count."""
+    first = _days_before(week.start, max(overdue_days, 0) + math.ceil(longest))
+    return po_lines.where(_between("initiated_date_key", first, _days_before(week.end, shortest - 1), key_of))
+
+
+def recent_snapshots(recommendation: DataFrame, week: ReportingWeek, snapshot_weeks: int) -> DataFrame:
+    """The rows of the weekly replenishment files that the week's analysis reads."""
+    return recommendation.where(F.col("file_date").isin(weekly_dates(week.snapshot_anchor, snapshot_weeks)))
+
+
+def recommended_by_week(recommendation: DataFrame, week: ReportingWeek) -> DataFrame:
+    """Totals of replenishment rows per (sku, fc, horizon), by the date written in each; a load may have parsed it.
 
     The forecast is the one made for the reported week, or the mean of the four if that lay further ahead.
     """
+    day = F.col("reco_day") if "reco_day" in recommendation.columns else date_from_dmy("reco_date")
     horizon = F.col("horizon")
     forecast = F.when(horizon.between(1, len(FORECASTS)), F.get(F.array(*FORECASTS), horizon - 1))
     return (
-        recommendation.where(F.col("file_date").isin(weekly_dates(week.snapshot_anchor, snapshot_weeks)))
-        .withColumn("horizon", _horizon_of(date_from_dmy("reco_date"), week))
+        recommendation.withColumn("horizon", _horizon_of(day, week))
         .groupBy(*PLANNED_AT)
         .agg(
             total(forecast.otherwise(row_mean(FORECASTS))).alias("forecast_units"),
@@ -71,16 +104,16 @@ def raised_by_week(order_items: DataFrame, week: ReportingWeek) -> DataFrame:
     )
 
 
-def issued_by_day(po_lines: DataFrame, week: ReportingWeek) -> DataFrame:
+def issued_by_day(po_lines: DataFrame, week: ReportingWeek, overdue_days: int) -> DataFrame:
     """Quantities of open and completed lines per (sku, fc), ``age`` at the week's end and ``lookback``.
 
-    The lookback is how long before the week's end a line may have fallen due and still count: since
-    the overdue start if it is open, within the week if it is completed.
+    The lookback is how long before the week's end a line may have fallen due and still count: within
+    the week if it is completed, and ``overdue_days`` more if it is open.
     """
-    earliest = F.when(F.col("line_status") == "approved", week.overdue_start).otherwise(week.start)
+    lookback = F.when(F.col("line_status") == "approved", overdue_days).otherwise(0) + (week.end - week.start).days
     return (
         issued_lines(po_lines)
-        .withColumns({"age": days_since_initiation(week.end), "lookback": F.datediff(F.lit(week.end), earliest)})
+        .withColumns({"age": days_since_initiation(week.end), "lookback": lookback})
         .groupBy("sku", "fc", "age", "lookback")
         .agg(*sums("qty_ordered", "qty_received"))
     )
@@ -96,7 +129,7 @@ def for_the_week(rows: DataFrame, lead_times: DataFrame, default_days: float) ->
         kept |= F.col("horizon") == ceil_weeks("lead_days")
     if "age" in rows.columns:
         kept |= (F.col("age") - F.coalesce("lead_days", F.lit(default_days))).between(0, F.col("lookback"))
-    timed = hash_join(rows, lead_times, "sku").withColumn("lead_days", lead_days())
+    timed = merge_join(rows, lead_times, on="sku").withColumn("lead_days", lead_days())
     return timed.where(kept).select(*rows.columns)
 
 

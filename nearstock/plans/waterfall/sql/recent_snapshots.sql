@@ -1,4 +1,4 @@
--- The rows of the eight replenishment files before the reported week, with the date written in them.
-SELECT *, try_strptime(regexp_extract(reco_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'), '%d/%m/%Y')::DATE AS reco_day
-FROM recommendation
+-- uses: dated_snapshots
+-- The rows of the eight replenishment files before the reported week.
+SELECT * FROM dated_snapshots
 WHERE file_date BETWEEN DATE '2017-04-04' AND DATE '2017-05-23' AND dayofweek(file_date) = 2

@@ -8,10 +8,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearstock.config import LossRules
 from nearstock.functions.dates import date_to_key, key_of, serial_of, week_number
 
-# Open purchase orders count as overdue for this long before the week's start.
-OVERDUE_DAYS = 70
 # Sales depth is measured over this many days up to the week's end.
 DEPTH_DAYS = 28
 # The latest replenishment file that can have stocked a week is the Tuesday's before it.
@@ -49,7 +48,7 @@ class ReportingWeek:
     @property
     def overdue_start(self) -> date:
         """The earliest due date at which an open order still counts against this week."""
-        return self.start - timedelta(days=OVERDUE_DAYS)
+        return self.start - timedelta(days=LossRules.overdue_days)
 
     @property
     def depth_start(self) -> date:
@@ -78,7 +77,7 @@ def reporting_calendar(run_dates: DataFrame, as_of: str = "as_of") -> DataFrame:
         {
             "week_start": start,
             "week_end": end,
-            "overdue_start": F.date_sub(start, OVERDUE_DAYS),
+            "overdue_start": F.date_sub(start, LossRules.overdue_days),
             "depth_start": depth_start,
             "snapshot_anchor": F.date_sub(start, SNAPSHOT_LAG_DAYS),
             "week_num": week_number(end),

@@ -61,7 +61,7 @@ class Publication:
             return
         files = Files(self._spark)
         # Old outputs all leave before new ones arrive, so a stop never leaves a mix of two runs.
-        for name in self._names:
+        for name in reversed(self._names):
             if files.exists(join_path(self._root, name)):
                 files.move(join_path(self._root, name), join_path(self._root, "_history", self._run, name))
         for name in self._names:

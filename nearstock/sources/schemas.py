@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -14,12 +12,6 @@ MONEY = T.DecimalType(18, 2)
 DATE = T.DateType()
 TIMESTAMP = T.TimestampNTZType()
 
-# The fulfilment centres that have a column in the planning sheets.
-CENTRES = tuple(f"fc{number:02}" for number in range(1, 14))
-
-# How many slots the service map has for each tier: local, zonal and national fallback.
-SLOTS_PER_TIER = {"l1": 5, "l2": 8, "z1": 10, "z2": 12, "n1": 2}
-
 PRODUCT_LABELS = ("bu", "super_category", "category", "sub_category", "vertical", "brand")
 ORDER_FLAGS = ("is_pre_order", "is_back_order", "is_exchange", "is_replacement", "is_duplicate", "is_freebie")
 FORECASTS = ("forecast_1", "forecast_2", "forecast_3", "forecast_4")
@@ -145,28 +137,30 @@ RECOMMENDATION = schema_of(
 )
 
 SALES_FILE = without(SALES_DAY, "loaded_at")
+WEEKLY_SALES_FILE = without(SALES_FILE, "date_serial")
 INVENTORY_FILE = without(INVENTORY, "loaded_at")
 RECOMMENDATION_FILE = without(RECOMMENDATION, "file_date")
 CONVERSION_FILE = schema_of(bu=TEXT, city_tier=TEXT, sla=DOUBLE, units=BIGINT)
 
-
-def table_schemas(
-    centres: Sequence[str] = CENTRES, slots_per_tier: Mapping[str, int] = SLOTS_PER_TIER
-) -> dict[str, T.StructType]:
-    """The warehouse's tables by name. Two of them widen with the network of centres."""
-    slots = [f"{tier}_{number}" for tier, count in slots_per_tier.items() for number in range(1, count + 1)]
-    places = ["pincode", "city", "state_name", "geo_zone", "city_tier", "hosted_fc"]
-    return {
-        "order_unit": ORDER_UNIT,
-        "fulfilment_unit": FULFILMENT_UNIT,
-        "return_fact": RETURN_FACT,
-        "offer_fact": OFFER_FACT,
-        "po_fact": PO_FACT,
-        "product_dim": PRODUCT_DIM,
-        "seller_dim": SELLER_DIM,
-        "geo_dim": schema_of(geo_key=BIGINT, **dict.fromkeys([*places, *slots], TEXT)),
-        "sales_day": SALES_DAY,
-        "inventory": INVENTORY,
-        "recommendation": RECOMMENDATION,
-        "policy_sheet": schema_of(**dict.fromkeys(["sheet", *SHEET_KEYS, "setting", *centres], TEXT)),
-    }
+GEO_DIM = schema_of(
+    geo_key=BIGINT, **dict.fromkeys(["pincode", "city", "state_name", "geo_zone", "city_tier", "hosted_fc"], TEXT)
+)
+POLICY_SHEET = schema_of(**dict.fromkeys(["sheet", *SHEET_KEYS, "setting"], TEXT))
+
+# These tables have a further column for each service slot or centre, however many the network has.
+WIDE_TABLES = ("geo_dim", "policy_sheet")
+
+TABLES = {
+    "order_unit": ORDER_UNIT,
+    "fulfilment_unit": FULFILMENT_UNIT,
+    "return_fact": RETURN_FACT,
+    "offer_fact": OFFER_FACT,
+    "po_fact": PO_FACT,
+    "product_dim": PRODUCT_DIM,
+    "seller_dim": SELLER_DIM,
+    "geo_dim": GEO_DIM,
+    "sales_day": SALES_DAY,
+    "inventory": INVENTORY,
+    "recommendation": RECOMMENDATION,
+    "policy_sheet": POLICY_SHEET,
+}

@@ -5,35 +5,32 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nearstock.files import Files, join_path
 from nearstock.session import in_parallel
 from nearstock.sources.checks import InputError, existing, require_columns
-from nearstock.sources.schemas import table_schemas
+from nearstock.sources.schemas import TABLES, WIDE_TABLES
 
 CATALOG_PREFIX = "catalog:"
+NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
 
 class Warehouse:
     """Tables kept as ``<location>/<name>.parquet``, or in a database given as ``catalog:<database>``.
 
-    ``warehouse["sales_day"]`` is the table with its declared columns. ``replaced`` holds DataFrames
-    that stand in for tables, such as rows read straight from exported files.
+    ``warehouse["sales_day"]`` is the table with those of its declared columns that are stored, so a plan
+    that needs an absent one fails instead of reading nulls. The wide tables also keep their other columns.
+    ``replaced`` holds DataFrames that stand in for tables, such as rows loaded from exported files.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        replaced: Mapping[str, DataFrame] | None = None,
-        schemas: Mapping[str, StructType] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, location: str, replaced: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.location = str(location)
         self.replaced = dict(replaced or {})
-        self.schemas = schemas or table_schemas()
+        self._schemas: dict[str, StructType] = {}
 
     @property
     def _in_catalog(self) -> bool:
@@ -49,42 +46,56 @@ class Warehouse:
         exists = self.spark.catalog.tableExists if self._in_catalog else Files(self.spark).exists
         return name in self.replaced or exists(self.address(name))
 
+    def schema(self, name: str) -> StructType:
+        """The columns with which the table is read; :class:`InputError` if there is no such table."""
+        if name in self.replaced:
+            return self.replaced[name].schema
+        if name not in self._schemas:
+            stored = {field.name.lower(): field for field in self._stored_schema(name)}
+            declared = [field for field in TABLES[name] if stored.pop(field.name, None)]
+            self._schemas[name] = StructType([*declared, *(stored.values() if name in WIDE_TABLES else ())])
+        return self._schemas[name]
+
+    def _stored_schema(self, name: str) -> StructType:
+        if name not in self:
+            raise InputError(f"{self.address(name)} does not exist")
+        if self._in_catalog:
+            return self.spark.table(self.address(name)).schema
+        try:
+            # A new centre may have a column only in the newer files.
+            return self.spark.read.parquet(self.address(name), mergeSchema=name in WIDE_TABLES).schema
+        except AnalysisException as error:
+            if error.getCondition() != NO_FILES_YET:
+                raise
+            return TABLES[name]
+
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.replaced:
             return self.replaced[name]
-        schema = self.schemas[name]
+        schema = self.schema(name)
         if self._in_catalog:
-            return self.spark.table(self.address(name)).select(*schema.names).to(schema)
+            return self.spark.table(self.address(name)).to(schema)
         return self.spark.read.schema(schema).parquet(self.address(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables, in the order named."""
-        return [self[name] for name in names]
-
-    def require(self, needs: Mapping[str, Iterable[str]]) -> None:
-        """Raise :class:`InputError` unless each table is stored with the columns listed for it.
+        return in_parallel(self.spark, self.__getitem__, names, len(names))
 
-        A read with a declared schema would silently fill an absent Parquet column with nulls.
-        """
-        for name, stored in zip(needs, in_parallel(self.spark, self._stored_columns, needs, len(needs))):
-            require_columns(name, stored, needs[name])
-
-    def _stored_columns(self, name: str) -> list[str]:
-        if name in self.replaced:
-            return self.replaced[name].columns
-        if name not in self:
-            raise InputError(f"{self.address(name)} does not exist")
-        read = self.spark.table if self._in_catalog else self.spark.read.parquet
-        return read(self.address(name)).columns
+    def require(self, needs: Mapping[str, Iterable[str]]) -> list[DataFrame]:
+        """The tables named, in that order; :class:`InputError` unless each has the columns listed for it."""
+        tables = self.tables(*needs)
+        for name, columns in needs.items():
+            require_columns(name, self.schema(name).names, columns)
+        return tables
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its present and future files."""
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        schema, address = self.schemas[name], self.address(name)
+        schema, address = self.schema(name), self.address(name)
         if self._in_catalog:
-            return reader.table(address).select(*schema.names).to(schema)
+            return reader.table(address).to(schema)
         if not Files(self.spark).is_folder(existing(self.spark, address)):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             address = re.sub(r"(.)\Z", r"[\1]", address)
@@ -96,7 +107,7 @@ class Warehouse:
         ``:name`` markers are bound as typed values, never pasted into the text, and Spark rejects a
         statement with an unbound one.
         """
-        for name in [name for name in self.schemas if name in self] if tables is None else tables:
+        for name in [name for name in TABLES if name in self] if tables is None else tables:
             self[name].createOrReplaceTempView(name)
         return self.spark.sql(statement, args=dict(parameters))
 

@@ -48,7 +48,7 @@ def weekly_sales(orders: DataFrame, products: DataFrame, sellers: DataFrame, roo
         weeks = with_product(per_listing, products, "bu", "category").groupBy(*key).agg(*sums("units", "gmv"))
         return table.merge(weeks, add_by_key(key), marks)
 
-    sold = with_week_start(counted_sales(orders, sellers), "approve_date_key")
+    sold = with_week_start(counted_sales(orders, sellers, any_date=True), "approve_date_key")
     return LiveTable(table, sold.select("week_start", "product_key", "quantity", "sales_amount"), store)
 
 

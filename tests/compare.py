@@ -12,7 +12,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from nearstock.check_sql import Statements
-from nearstock.sources.schemas import table_schemas
+from nearstock.sources.schemas import TABLES
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -20,7 +20,7 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 def duck(location: str) -> duckdb.DuckDBPyConnection:
     """A connection with the warehouse's tables as views."""
     connection = duckdb.connect()
-    for name in table_schemas():
+    for name in TABLES:
         path = Path(location, f"{name}.parquet")
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection

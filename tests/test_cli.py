@@ -1,12 +1,13 @@
 """The command line."""
 
+import json
 from datetime import date
 
 import pytest
 
 from nearstock.cli import main
 from nearstock.plans.waterfall.policy import KEYS_BY_SHEET
-from nearstock.sources.schemas import INVENTORY_FILE, RECOMMENDATION_FILE, SALES_FILE
+from nearstock.sources.schemas import INVENTORY_FILE, RECOMMENDATION_FILE, SALES_FILE, WEEKLY_SALES_FILE
 from tests.compare import assert_rows
 from tests.example_week import EXPECTED_CAUSES, causes_of, example_tables
 from tests.warehouses import write_export, write_warehouse
@@ -24,7 +25,11 @@ def test_a_query_takes_its_parameters_as_options(spark, tmp_path):
 
 def test_the_weekly_job_runs_on_exported_files_and_pulled_orders(spark, tmp_path):
     tables, exports = example_tables(), tmp_path / "exports"
-    write_export(exports / "sales.csv", SALES_FILE.names, tables.pop("sales_day"))
+    # The daily file has only the row that spare stock could have covered; all else must come from the weekly one.
+    write_export(exports / "daily_sales.csv", SALES_FILE.names, tables["sales_day"][:1])
+    write_export(tmp_path / "week 22.csv", WEEKLY_SALES_FILE.names[::-1], tables.pop("sales_day"))
+    write_export(exports / "titles.csv", ["sku", "title"], [dict(sku="B", title='12"\nlamp')] * 2)
+    write_export(exports / "zones.csv", ["pincode", "geo_zone"], [dict(pincode="100", geo_zone="Far East")])
     write_export(exports / "inventory" / "monday.csv", INVENTORY_FILE.names, tables.pop("inventory"))
     snapshot = exports / "recommendations" / "2017-05-16.csv"
     write_export(snapshot, RECOMMENDATION_FILE.names, tables.pop("recommendation"))
@@ -33,19 +38,28 @@ def test_the_weekly_job_runs_on_exported_files_and_pulled_orders(spark, tmp_path
     for sheet, keys in KEYS_BY_SHEET.items():
         values = {"exclusion": [], "lead_floor": ["setting"], "min_depth": ["setting"]}.get(sheet, ["fc01", "fc02"])
         rows = [row for row in policy if row["sheet"] == sheet]
-        write_export(exports / "policy" / f"{sheet}.csv", [*keys, *values], rows)
+        write_export(exports / f"{sheet}.csv", [*keys, *values], rows)
     pulled = "SELECT 'A' sku, 'fc01' fc, 'approved' po_status, DATE '2017-05-17' created_date, 26L qty_raised"
     spark.sql(pulled).write.parquet(str(tmp_path / "pulled"))
 
     options = dict(exports=exports, order_items=tmp_path / "pulled", output=tmp_path, as_of="2017-06-05")
-    assert run("weekly_loss_from_files", location=write_warehouse(tmp_path, **tables), **options) == 0
+    elsewhere = json.dumps({"weekly_sales": str(tmp_path / "week 22.csv")})
+    options.update(location=write_warehouse(tmp_path, **tables), elsewhere=elsewhere, rules='{"depth_ceiling": 1}')
+    assert run("weekly_loss_from_files", **options) == 1
+    assert not (tmp_path / "loss_detail").exists()
+    write_export(exports / "centre_labels.csv", ["pincode", "serving_centres"], [dict(pincode="100", serving_centres="x")])
+    assert run("weekly_loss_from_files", **options) == 0
+    assert spark.read.parquet(str(tmp_path / "loaded" / "week=2017-05-28" / "weekly_sales")).count() == 8
 
     detail = spark.read.csv(str(tmp_path / "loss_detail"), header=True, multiLine=True, escape='"', inferSchema=True)
     one_unit_less_raised = {**EXPECTED_CAUSES["A", "100"], "adherence": 4, "residual": 20}
     assert causes_of(detail.withColumn("pincode", detail.pincode.cast("string"))) == {
         **EXPECTED_CAUSES,
         ("A", "100"): one_unit_less_raised,
+        ("G", "100"): dict(vendor=9),
     }
+    labels = detail.where("sku = 'B'").select("title", "geo_zone", "serving_centres")
+    assert_rows(labels, [('12"\nlamp', "Far East", "x")])
 
 
 def test_sql_with_parameters(spark, messy, capsys):

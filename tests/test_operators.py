@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nearstock.functions.sets import WEIGHTED_SETS, greedy_cover, merge_overlapping
 from nearstock.operators import custom, joins, reshape, windows
 from nearstock.operators.cascade import UNLIMITED, cascade
-from nearstock.operators.flow import max_flow
+from nearstock.operators.flow import max_flow, with_max_flow
 from nearstock.operators.logistic import fit_counts, fit_logistic_curves
 from nearstock.operators.regression import fit_lines
 from nearstock.operators.sketches import heavy_hitters
@@ -118,8 +118,7 @@ def test_lines_per_group(spark):
     assert_rows(lines, [("rising", 3, -2.0, 11.5), (None, 2, 6.0, None), ("alone", 1, 7.0, None)])
 
 
-@pytest.mark.parametrize("values_per_task", [1000, 3])
-def test_logistic_curves_in_a_task_and_across_the_cluster(spark, values_per_task):
+def test_logistic_curves_maximise_the_likelihood(spark):
     chance = random.Random(0)
     groups = {
         None: [(x, chance.random() < x / 10) for x in [chance.uniform(0, 10) for _ in range(300)]],
@@ -133,7 +132,7 @@ def test_logistic_curves_in_a_task_and_across_the_cluster(spark, values_per_task
     }
     rows = [(key, *point) for key, points in groups.items() for point in points] + [("touching", None, True)]
     frame = spark.createDataFrame(rows, "key string, days double, failed boolean")
-    curves = fit_logistic_curves(frame, ["key"], "failed", "days", values_per_task).collect()
+    curves = fit_logistic_curves(frame, ["key"], "failed", "days").collect()
     assert Counter(curve.key for curve in curves) == Counter(list(groups))
     for curve in curves:
         x, failed = zip(*groups[curve.key])
@@ -141,9 +140,11 @@ def test_logistic_curves_in_a_task_and_across_the_cluster(spark, values_per_task
         brute_force.assert_logistic_fit(x, failed, curve.intercept, curve.slope)
 
 
-def test_a_logistic_fit_converges_when_a_few_rows_in_billions_decide_it():
+def test_a_logistic_fit_converges_when_a_few_rows_in_billions_decide_it(spark):
     billion = 10**9
-    intercept, slope = fit_counts([[1.0, billion, 1], [3.0, billion, billion - 1], [9.0, billion, billion]])
+    counts = [("a", 1.0, billion, 1), ("a", 3.0, billion, billion - 1), ("a", 9.0, billion, billion)]
+    frame = spark.sql(f"SELECT key, double(x), points, events FROM VALUES {str(counts)[1:-1]} AS (key, x, points, events)")
+    *_, intercept, slope = fit_counts(frame, ["key"]).first()
     assert (intercept, slope) == pytest.approx((-2 * math.log(billion - 1), math.log(billion - 1)), abs=1e-9)
 
 
@@ -156,11 +157,24 @@ suppliers = st.sampled_from("abcdef")
     st.dictionaries(suppliers, st.integers(0, 12)),
 )
 def test_the_maximum_flow_equals_the_cheapest_cut(demands, supplies):
-    assert max_flow(demands, supplies) == brute_force.min_cut(demands, supplies)
+    assert max_flow(demands, supplies).met == brute_force.min_cut(demands, supplies)
+
+
+def test_networks_with_one_supplier_or_one_demand_never_reach_python(spark, monkeypatch):
+    monkeypatch.setattr("nearstock.operators.flow.max_flow", lambda demands, supplies: (-1, [], []))
+    networks = [
+        (1, [(["a"], 4), (["z"], 9), (["a", "b"], 5)], {"a": 6}),
+        (2, [(["a", "c"], 7)], {"a": 5, "b": 8, "c": 1}),
+        (3, [], {}),
+        (4, [(["a"], 4), (["a", "b"], 5)], {"a": 6, "b": 1}),
+    ]
+    frame = spark.createDataFrame(networks, f"id int, demands {WEIGHTED_SETS}, supplies map<string, bigint>")
+    flows = with_max_flow(frame).select("id", "flow.met", F.sort_array("flow.left"), "flow.unmet")
+    assert_rows(flows, [(1, 6, [0], [0, 9, 3]), (2, 6, [0, 0, 8], [1]), (3, 0, [], []), (4, -1, [], [])])
 
 
 def test_earlier_deliveries_make_way_along_a_chain():
-    assert max_flow([("ab", 5), ("bc", 5), ("cd", 5), ("a", 5)], dict.fromkeys("abcd", 5)) == 20
+    assert max_flow([("ab", 5), ("bc", 5), ("cd", 5), ("a", 5)], dict.fromkeys("abcd", 5)).met == 20
 
 
 def test_sets_unite_through_a_link_that_comes_last(spark):

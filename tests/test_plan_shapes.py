@@ -7,6 +7,8 @@ import pytest
 from nearstock.catalog import ready_made_queries
 from nearstock.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.compare import plan_of
+from tests.example_week import example_tables
+from tests.warehouses import write_warehouse
 
 QUERIES = ready_made_queries()
 PLANNED = [
@@ -15,7 +17,7 @@ PLANNED = [
     if ".plans." in function.__module__ and "output" not in inspect.signature(function).parameters
 ]
 
-RUN_PYTHON = {"product_trends", "worst_receipts", "recoverable_units", "order_failure_sla_curve"}
+RUN_PYTHON = {"product_trends", "worst_receipts", "recoverable_units", "offer_uplift"}
 # Its last step gathers at most a thousand candidates.
 GATHER_BOUNDED_ROWS = {"approx_heavy_national_lanes"}
 
@@ -62,5 +64,18 @@ def test_the_waterfall_never_shuffles_a_row_per_centre_and_destination(spark, sa
     assert all(plan.count(f"/{table}.parquet") == 1 for table in ("recommendation", "inventory", "fulfilment_unit"))
 
 
+def test_the_waterfall_reads_only_the_orders_that_a_lead_time_can_reach_and_sorts_no_sales_rows(spark, tmp_path):
+    waterfall = QUERIES["loss_waterfall"](spark, write_warehouse(tmp_path, **example_tables()))
+    waterfall.collect()
+    lines = plan_of(waterfall).split("== Initial Plan ==")[0].splitlines()
+    # The example's lead times run from its floor of 5 days to a cell of 10.
+    raised, due = [line for line in lines if "/po_fact.parquet" in line]
+    assert "GreaterThanOrEqual(created_at,2017-05-14" in raised and "LessThan(created_at,2017-05-28" in raised
+    assert "GreaterThanOrEqual(initiated_date_key,20170309)" in due and "LessThan(initiated_date_key,20170530)" in due
+    scans = [number for number, line in enumerate(lines) if "/sales_day.parquet" in line]
+    assert len(scans) == 3
+    assert all("Sort" not in "".join(lines[:scan]).rpartition("Exchange")[2] for scan in scans)
+
+
 def test_the_top_ten_is_cut_before_the_shuffle(spark, sample):
     assert "row_number(), 10, Partial" in plan_of(QUERIES["top_loss_products"](spark, sample))

@@ -1,8 +1,9 @@
 """The planning queries that SQL cannot restate, against brute force over single destinations."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
+from nearstock.jobs.reports import stock_transfer_plan
 from nearstock.plans.planning import queries
 from tests import brute_force
 from tests.compare import assert_rows, query
@@ -42,3 +43,35 @@ def test_recoverable_units_equal_the_cheapest_cut(spark, location):
             expected.append((*key, sum(units for _, units in demands), brute_force.min_cut(demands, supplies)))
     assert any(0 < met < wanted for _, _, wanted, met in expected)
     assert_rows(queries.recoverable_units(spark, location), expected)
+
+
+def test_transfers_reach_the_most_demand_with_the_fewest_units(spark, location, tmp_path):
+    needs = """
+        SELECT d.sku, list(f.fc) FILTER (f.eligible), d.national_units
+        FROM demand_by_destination d LEFT JOIN placement_feasibility f ON f.sku = d.sku AND f.pincode = d.pincode
+        WHERE d.national_units > 0 GROUP BY d.sku, d.pincode, d.national_units"""
+    stock = """
+        SELECT sku, fc, sum(units) FROM (SELECT sku, fc, stock AS units FROM inventory WHERE date_serial = 42889
+                                         UNION ALL SELECT sku, fc, -regional_units FROM week_sales)
+        WHERE fc IS NOT NULL GROUP BY ALL HAVING sum(units) > 0"""
+    demands, spares = defaultdict(list), defaultdict(Counter)
+    for sku, centres, units in query(location, needs, "demand_by_destination", "placement_feasibility"):
+        demands[sku].append((centres or [], units))
+    for sku, fc, units in query(location, stock, "week_sales"):
+        spares[sku][fc] = units
+
+    plans = stock_transfer_plan(spark, location, output=str(tmp_path)).collect()
+    assert sorted(plan.sku for plan in plans) == sorted(demands)
+    for sku, need, spare, before, after, moved, moves in plans:
+        wanted, held = demands[sku], spares[sku]
+        assert (need, spare) == (sum(units for _, units in wanted), held.total())
+        assert before == brute_force.min_cut(wanted, held)
+        assert after == min(spare, sum(units for centres, units in wanted if centres))
+        assert moved == after - before == sum(move.units for move in moves)
+        assert len({move[:2] for move in moves}) == len(moves)
+        for sender, receiver, units in moves:
+            assert sender != receiver and 0 < units <= held[sender]
+            held.update({sender: -units, receiver: units})
+        assert after == brute_force.min_cut(wanted, +held)
+    published = spark.read.csv(str(tmp_path / "stock_transfers"), header=True)
+    assert published.count() == sum(len(plan.moves) for plan in plans) > 0

@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from nearstock.check_sql import Statements
-from nearstock.config import AS_OF
+from nearstock.config import AS_OF, LossRules
 from nearstock.jobs import reports, weekly_loss
+from nearstock.jobs.loss_comparisons import compare_weeks, loss_rule_scenarios, loss_week_over_week
+from nearstock.plans.sales.queries import weekly_product_sales
 from nearstock.plans.week import ReportingWeek
 from nearstock.sinks.reports import read_report
 from nearstock.sources.checks import InputError
@@ -44,6 +46,70 @@ def test_the_weekly_job_writes_nothing_if_a_column_is_missing(spark, tmp_path):
     assert not (tmp_path / "output").exists()
 
 
+@pytest.mark.parametrize(
+    "job, table, column",
+    [
+        (reports.offer_performance, "offer_fact", "week_num"),
+        (reports.returns_by_sla, "return_fact", "rvp_val"),
+        (reports.returns_sla_model, "order_unit", "is_freebie"),
+        (reports.stock_transfer_plan, "inventory", "stock"),
+        (reports.order_item_ledger, "fulfilment_unit", "fc"),
+        (weekly_loss.loss_by_business_unit, "po_fact", "created_at"),
+        (lambda spark, location, output: weekly_product_sales(spark, location), "order_unit", "is_freebie"),
+    ],
+)
+def test_every_report_names_a_missing_column_before_it_writes(spark, tmp_path, job, table, column):
+    location, file = write_warehouse(tmp_path), tmp_path / f"{table}.parquet"
+    pq.write_table(pq.read_table(file).drop_columns(column), file)
+    with pytest.raises(InputError, match=f"{table} lacks the columns {column}"):
+        job(spark, location, output=str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
+    assert column not in Warehouse(spark, location)[table].columns
+
+
+def test_the_backfill_redoes_a_week_that_was_finished_under_other_rules(spark, tmp_path):
+    run = (Warehouse(spark, write_warehouse(tmp_path, **example_tables())), AS_OF, AS_OF, str(tmp_path / "output"))
+    reverse, redone = LossRules(cause_order=LossRules.cause_order[::-1]), []
+    for rules, excluded in (LossRules(), 2.0), (reverse, 4.0), (reverse, 4.0):
+        summary = weekly_loss.backfill(*run, rules, after_week=redone.append)
+        assert_rows(summary.select("bu", "exclusion_loss"), [("Garden", excluded), ("Home", 0.0)])
+    assert len(redone) == 2
+
+
+def test_two_published_weeks_are_compared_bucket_by_bucket(spark, tmp_path):
+    tables, output = example_tables(), str(tmp_path / "output")
+    tables["sales_day"] += example_tables(WEEK_BEFORE)["sales_day"][1:3]
+    changes = loss_week_over_week(spark, write_warehouse(tmp_path, **tables), output=output).collect()
+    assert len(changes) == 2 * 13 and {row[:2] for row in changes} == {(WEEK_BEFORE, WEEK_START)}
+    found = {(row.bu, row.bucket): row[4:] for row in changes}
+    assert found["Home", "serviceability_loss"] == pytest.approx((5, 5, 0, 500 / 8, 500 / 71, 500 / 71 - 500 / 8))
+    assert found["Home", "residual"][:3] == pytest.approx((3, 24, 21))
+    assert found["Garden", "u2s_loss"] == pytest.approx((0, 8, 8, None, 800 / 21, None))
+    swapped = compare_weeks(spark, output, WEEK_START, WEEK_BEFORE).select("bu", "bucket", "change_units")
+    assert_rows(swapped, [(row.bu, row.bucket, -row.change_units) for row in changes])
+    with pytest.raises(InputError, match="week=2017-01-01 does not exist"):
+        compare_weeks(spark, output, date(2017, 1, 1), WEEK_START)
+
+
+def test_each_rule_moves_the_blame_that_it_should(spark, tmp_path):
+    tables = example_tables()
+    # With its lead time of ten days, the open line now fell due 48 days before the week.
+    tables["po_fact"][1]["initiated_date_key"] = 20170331
+    scenarios = {
+        "short memory": LossRules(overdue_days=47, depth_ceiling=1),
+        "long enough": LossRules(overdue_days=48),
+        "not delivered": LossRules(depth_dropped_statuses=("delivered",)),
+    }
+    effects = loss_rule_scenarios(spark, write_warehouse(tmp_path, **tables), scenarios=scenarios).collect()
+    assert len(effects) == 3 * 2 * 13
+    no_depth = [("Garden", "low_depth_loss", 9.0, 0.0, -9.0, 1), ("Garden", "vendor_loss", 0.0, 9.0, 9.0, 1)]
+    forgotten = [("Home", "lead_time_loss", 5.0, 0.0, -5.0, 1), ("Home", "residual", 24.0, 29.0, 5.0, 1)]
+    assert_rows(
+        [row for row in effects if row.changed_pairs or row.change_units],
+        [*(("short memory", *row) for row in no_depth + forgotten), *(("not delivered", *row) for row in no_depth)],
+    )
+
+
 def test_a_restarted_backfill_skips_finished_weeks_and_redoes_a_half_published_one(spark, tmp_path, failing):
     tables = example_tables()
     tables["sales_day"] += example_tables(WEEK_BEFORE)["sales_day"][:2]

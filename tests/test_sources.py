@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from nearstock.plans.waterfall.policy import sourcing_gates
+from nearstock.plans.waterfall.queries import title_snapshot_lookup
 from nearstock.sources import exports
 from nearstock.sources.checks import InputError
-from nearstock.sources.schemas import BIGINT, TEXT, schema_of, table_schemas
+from nearstock.sources.schemas import BIGINT, TEXT, schema_of
 from nearstock.sources.warehouse import Warehouse, read_snapshot
 from tests.compare import assert_rows
 
@@ -41,10 +42,27 @@ def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, setti
     assert_rows(exports.read_export(spark, str(tmp_path), SCHEMA), rows)
     (tmp_path / "small.csv").write_text('sku,units\n"b\nc",1\n')
     both = exports.read_export(spark, str(tmp_path), SCHEMA)
-    assert (both.rdd.getNumPartitions() > 3) == split
+    assert both.rdd.getNumPartitions() > 3 or not split
     assert_rows(both, [*rows, ("b\nc", 1)])
 
 
+@pytest.mark.parametrize("bytes_per_task", [16, 1 << 27])
+def test_odd_lines_are_read_alike_at_any_size_and_beside_a_quoted_line_break(spark, tmp_path, setting, bytes_per_task):
+    setting("spark.sql.files.maxPartitionBytes", bytes_per_task)
+    odd = b'units,sku\n1,a\r\n   \n\r\n2,24" tv\n3,"b,"\r4,c\r\n'
+    rows = [("a", 1), ('24" tv', 2), ("b,", 3), ("c", 4)]
+    (tmp_path / "plain.csv").write_bytes(odd)
+    (tmp_path / "with breaks 100%.csv").write_bytes(odd + b'5,"x\r\n\n ""y"",\n"\r\n6,7" pad\n8,"\n"')
+    with_breaks = [('x\r\n\n "y",\n', 5), ('7" pad', 6), ("\n", 8)]
+    assert_rows(exports.read_export(spark, str(tmp_path), SCHEMA), [*rows, *rows, *with_breaks])
+
+
+def test_a_stray_quote_does_not_keep_a_file_from_being_split(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 1000)
+    (tmp_path / "a.csv").write_text("sku,units\n" + "a,1\n" * 2000 + '24" tv,1\n')
+    assert exports.read_export(spark, str(tmp_path), SCHEMA).rdd.getNumPartitions() > 5
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "a.csv").write_text("sku,Qty.Generated\na,1.5\nb,NA\n")
     assert_rows(exports.read_export(spark, str(tmp_path / "a.csv")), [("a", 1.5), ("b", None)])
@@ -61,7 +79,8 @@ def test_a_missing_file_or_column_is_named(spark, tmp_path):
 
 # These rows are broken on purpose, for this test.
 @pytest.mark.parametrize(
-    "row, complaint", [("a,many", "unreadable value many"), ("a,1,2", "MALFORMED"), ("a", "MALFORMED")]
+    "row, complaint",
+    [("a,many", "unreadable value many"), ("a,1,2", "MALFORMED"), ("a", "MALFORMED"), ('a,"1', "inside a quoted")],
 )
 def test_a_broken_row_fails_the_read(spark, tmp_path, row, complaint):
     (tmp_path / "a.csv").write_text(f"sku,units\n{row}\n")
@@ -109,7 +128,13 @@ def test_tables_can_come_from_a_catalog(spark):
         warehouse.require({"seller_dim": ["seller_key"], "inventory": ["sku"]})
 
 
+def test_titles_can_come_from_a_catalog(spark):
+    spark.sql("SELECT 'a' AS sku, 'Lamp' AS title").createOrReplaceGlobalTempView("product_dim")
+    assert_rows(title_snapshot_lookup(spark, "catalog:global_temp"), [("a", "Lamp", 1)])
+
+
 def test_the_network_of_centres_can_change(spark, tmp_path):
-    spark.sql("SELECT 'u2s' AS sheet, '0' AS `north hub`").write.parquet(str(tmp_path / "policy_sheet.parquet"))
-    sheets = Warehouse(spark, str(tmp_path), schemas=table_schemas(centres=["north hub"]))["policy_sheet"]
+    stored = spark.sql("SELECT 'u2s' AS sheet, string(NULL) AS brand, string(NULL) AS vertical, '0' AS `north hub`")
+    stored.write.parquet(str(tmp_path / "policy_sheet.parquet"))
+    sheets = Warehouse(spark, str(tmp_path))["policy_sheet"]
     assert_rows(sourcing_gates(sheets), [(None, None, "north hub", 1.0, 0.0)])

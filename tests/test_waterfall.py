@@ -87,6 +87,17 @@ def test_slots_are_found_by_their_prefix(spark):
     assert_rows(network.pincode_serviceability(geo), [("1", 2, 1, True, "a,b")])
 
 
+def test_a_new_slot_and_a_new_centre_in_the_stored_tables_take_effect(spark, tmp_path):
+    tables = example_tables()
+    tables["geo_dim"][1]["z2_13"] = "fc14"
+    tables["policy_sheet"].append(dict(sheet="tax", sku="A", fc14="0"))
+    location, there = write_warehouse(tmp_path, **tables), "pincode = '200'"
+    assert_rows(queries.pincode_serviceability(spark, location).where(there), [("200", 1, 35, True, "fc14")])
+    assert_rows(queries.service_edges(spark, location).where(there), [("200", "z2_13", "fc14", "zonal")])
+    assert_rows(queries.placement_feasibility(spark, location).where(there).select("fc", "eligible"), [("fc14", False)])
+    assert causes_of(queries.loss_waterfall(spark, location)) == {**EXPECTED_CAUSES, ("A", "200"): dict(tax=5)}
+
+
 def test_causes_and_residual_account_for_all_national_units(spark, location):
     analysis = analyse(spark, location, AS_OF)
     rows = analysis.waterfall().withColumn("accounted", row_sum([*BUCKETS, "residual"])).collect()

@@ -12,12 +12,23 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nearstock.config import CANCELLATION_STATUSES
 from nearstock.functions.dates import key_of
-from nearstock.sources.schemas import CENTRES, FORECASTS, ORDER_FLAGS, PRODUCT_LABELS, table_schemas
+from nearstock.sources.schemas import FORECASTS, ORDER_FLAGS, PRODUCT_LABELS, TABLES, TEXT, schema_of
 
-SCHEMAS = table_schemas()
+CENTRES = [f"fc{number:02}" for number in range(1, 14)]
+SLOTS_PER_TIER = {"l1": 5, "l2": 8, "z1": 10, "z2": 12, "n1": 2}
+SLOTS = [f"{tier}_{number}" for tier, count in SLOTS_PER_TIER.items() for number in range(1, count + 1)]
+
+
+def _widened(schema: StructType, names: Sequence[str]) -> StructType:
+    return StructType([*schema, *schema_of(**{name: TEXT for name in names if name not in schema.names})])
+
+
+WIDE_COLUMNS = {"geo_dim": SLOTS, "policy_sheet": CENTRES}
+SCHEMAS = {name: _widened(schema, WIDE_COLUMNS.get(name, [])) for name, schema in TABLES.items()}
 
 ODD_TEXTS = ["", " ", "NA", " padded ", 'a "quote", a comma', "back\\slash\\", "two\nlines", "cr\r\nlf"]
 ODD_TEXTS += ["é", "e\N{COMBINING ACUTE ACCENT}", "～", "😀"]
@@ -25,9 +36,10 @@ NO_DATES = [0, -20170530, 20170431, 20170229, 20171301, 20170500, 20170532, 9999
 
 
 def write_rows(path: Path, table: str, rows: Sequence[Mapping]) -> None:
-    """One Parquet file in the table's schema; columns that a row leaves out are null."""
+    """One Parquet file in the table's schema; columns that a row leaves out are null, and further ones are text."""
+    schema = _widened(SCHEMAS[table], sorted({name for row in rows for name in row}))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), path)
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
 
 
 def write_warehouse(folder: Path, **tables: Sequence[Mapping]) -> str:
