@@ -2,8 +2,8 @@
 
 1. Equal texts become one *node*, whose shingles are summed up in a SetSketch.
 2. Nodes that agree in a band of registers share a *bucket*.
-3. Each bucket becomes a *cell*, the unit of work of a task. A crowded bucket is thinned out, by two
-   steps that lose no link, and what remains is tiled into cells of bounded size.
+3. Each bucket becomes a *cell*, the unit of work of a task. Overfull buckets are instead pooled into
+   *crowds*, thinned out by two steps that lose no link, and tiled into cells of bounded size.
 4. In a cell, the joint likelihood of the sketches discards the nodes without a plausible partner. The
    others are compared on their full shingle sets, and only a spanning forest of the links leaves the task.
 5. The classes are the connected components of those links.
@@ -42,6 +42,7 @@ from nearstock.session import written
 
 # A bucket is a 64-bit number: its band, then this many bits of the hash of the band's registers.
 BUCKET_BITS = 55
+ANY_BAND = -1
 PAIRS_AT_ONCE = 1 << 13
 MATRIX_CELLS = 1 << 22
 
@@ -109,13 +110,14 @@ def _classes(docs: DataFrame, rule: Similarity) -> DataFrame:
     nodes = written(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest", "n_shingles", "registers")
-        .agg(F.min("key.doc_id").alias("doc_id"))
+        .agg(F.min("key.doc_id").alias("doc_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
     )
     roots = connected_components(_links(texts, nodes, rule))
-    rooted = lookup(nodes.select("node", "doc_id", "digest"), roots, "node")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    roots = roots.union(roots.select("root", "root").distinct())
+    rooted = lookup(nodes, roots, "node").where(F.isnotnull("root") | (F.col("copies") > 1))
+    rooted = written(rooted.select("doc_id", "digest", F.coalesce("root", "node").alias("root")), "class-members")
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("smallest"))
     named = written(lookup(rooted, names, "root").select("digest", "smallest"), "classes")
     component = F.coalesce("smallest", "key.doc_id")
@@ -134,15 +136,14 @@ def _links(texts: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
 
     members = written(_shared_buckets(nodes, rule), "buckets")
     is_crowded = F.col("members") > rule.tile_size
-    cells = members.where(~is_crowded).select(
-        F.col("bucket").alias("cell"), "bucket", "node", F.col("node").alias("hub"), F.lit(0).alias("side")
-    )
-    crowd, to_hubs = members.where(is_crowded), cells.select("node", "hub").limit(0)
-    if not crowd.isEmpty():
-        sets = written(sets_of(crowd), "crowd-shingles")
-        crowd = written(_linkable(crowd, sets, rule), "crowd")
-        to_hubs = written(_hub_links(crowd, sets, rule), "hub-links")
-        cells = cells.unionByName(_tiles(crowd, to_hubs, rule.tile_size))
+    band, node = F.shiftright("bucket", BUCKET_BITS).alias("band"), F.col("node")
+    cells = members.where(~is_crowded).select(F.col("bucket").alias("cell"), band, node, F.lit(0).alias("side"))
+    to_hubs = members.select(node, node.alias("hub")).limit(0)
+    if not members.where(is_crowded).isEmpty():
+        crowds = written(_crowds(members.where(is_crowded)), "crowds")
+        sets = written(sets_of(crowds), "crowd-shingles")
+        crowds = written(_assessed(crowds, sets, rule), "assessed-crowds")
+        cells, to_hubs = cells.unionByName(_tiles(crowds, rule)), crowds.where("linked").select(node, "hub")
 
     sketched = cells.join(nodes.select("node", "n_shingles", "registers"), "node")
     plausible = written(map_batches(_by_cell(sketched), "cell bigint, node bigint", _screen, rule), "plausible")
@@ -173,66 +174,58 @@ def _shared_buckets(nodes: DataFrame, rule: Similarity) -> DataFrame:
     return lookup(entries, written(shared.drop("roster"), "shared-buckets"), "bucket", "inner")
 
 
-def _linkable(crowd: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """The members of crowded buckets, less those with too many shingles of their own for any link there.
+def _crowds(crowded: DataFrame) -> DataFrame:
+    """The members of overfull buckets, each ``node`` once under each ``hub``: the most typical member of such a bucket.
 
-    This empties the buckets that come from a passage which many otherwise different texts share.
+    A text is the more typical the fuller its buckets are. So the original of many near copies tends to
+    head their buckets in every band, and these become one crowd.
     """
-    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    private = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where(F.col("holders") == 1)
-    private = private.groupBy("node").agg(F.count("*").alias("private"))
-    sizes = sets.select("node", F.size("shingles").cast("bigint").alias("size")).join(private, "node", "left")
-    size, shareable = F.col("size"), F.col("size") - F.coalesce("private", F.lit(0))
-    hopeful = crowd.join(written(sizes.where(rule.links(shareable, size, shareable)), "hopeful"), "node")
-    smallest = written(hopeful.groupBy("bucket").agg(F.min("size").alias("smallest")), "smallest-members")
-    best_case = rule.links(shareable, size, F.greatest("smallest", shareable))
-    return lookup(hopeful, smallest, "bucket", "inner").where(best_case).select(*crowd.columns)
+    weighed = crowded.groupBy("node").agg(F.sum("members").alias("weight"), F.collect_list("bucket").alias("buckets"))
+    by_bucket = weighed.withColumn("bucket", F.explode("buckets")).groupBy("bucket")
+    hubs = by_bucket.agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
+    return lookup(crowded, written(hubs, "hubs"), "bucket").select("hub", "node").distinct()
 
 
-def _hub_links(crowd: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """One verified link at most from each ``node`` to a ``hub``, the most typical text of its crowded buckets.
+def _assessed(crowds: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Adds each member's ``size``, how many of its shingles are ``shareable``, and whether it is ``linked`` to its hub.
 
-    A text is the more typical the fuller its buckets are, so the original of many copies tends to win.
+    Members with too many shingles of their own for any link are left out. That dissolves the crowds that
+    come from a passage which many otherwise different texts share.
     """
-    weights = crowd.groupBy("node").agg(F.sum("members").alias("weight"))
-    leaders = crowd.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("leader"))
-    led = lookup(crowd, written(leaders, "leaders"), "bucket")
-    proposed = written(led.groupBy("node").agg(F.max("leader")["node"].alias("hub")), "hubs")
-    hubs = sets.toDF("hub", "hub_shingles").join(proposed.select("hub").distinct(), "hub", "left_semi")
+    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    private = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where(F.col("holders") == 1)
+    private = private.groupBy("node").agg(F.count("*").alias("private"))
+    hubs = sets.toDF("hub", "hub_shingles").join(crowds.select("hub").distinct(), "hub", "left_semi")
     compared = F.array_intersect("shingles", "hub_shingles"), "shingles", "hub_shingles"
-    pairs = lookup(proposed.join(sets, "node"), hubs, "hub", "inner")
-    return pairs.where(rule.links(*(F.size(values).cast("bigint") for values in compared))).select("node", "hub")
+    shared, size, hub_size = (F.size(values).cast("bigint") for values in compared)
+    shareable = size - F.coalesce("private", F.lit(0))
+    hopeful = sets.join(private, "node", "left").where(rule.links(shareable, size, shareable))
+    return lookup(crowds.join(hopeful, "node"), hubs, "hub", "inner").select(
+        "hub", "node", size.alias("size"), shareable.alias("shareable"), rule.links(shared, size, hub_size).alias("linked")
+    )
 
 
-def _tiles(crowd: DataFrame, to_hubs: DataFrame, tile_size: int) -> DataFrame:
-    """Cells in which every two members of a bucket meet, unless both are linked to its commonest hub.
+def _tiles(crowds: DataFrame, rule: Similarity) -> DataFrame:
+    """Cells in which every two members of a crowd meet that could be linked, unless both are linked to its hub.
 
-    The other members, the *loose* ones, are hashed into the first tiles and the linked ones into the
-    rest. A cell is a loose tile with itself (``side`` 0) or with a later tile (sides -1 and 1).
+    The others, the *loose* ones, are hashed into the first tiles and the linked ones into the rest.
+    A cell is a loose tile with itself (``side`` 0) or with a later tile (sides -1 and 1).
     """
-    members = crowd.join(to_hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node"))
-    plans = (
-        members.groupBy("bucket", "hub")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max_by("hub", "count").alias("commonest"),
-            F.ceil((F.sum("count") - F.max("count")) / tile_size).alias("loose_tiles"),
-            F.ceil(F.max("count") / tile_size).alias("linked_tiles"),
-        )
-        .where(F.col("loose_tiles") > 0)
+    smallest, shareable = crowds.groupBy("hub").agg(F.min("size").alias("smallest")), F.col("shareable")
+    members = lookup(crowds, smallest, "hub").where(rule.links(shareable, F.col("size"), F.greatest("smallest", shareable)))
+    is_linked, loose, linked, lot = F.col("linked"), F.col("loose_tiles"), F.col("linked_tiles"), F.xxhash64("node")
+    plans = members.groupBy("hub").agg(
+        F.ceil(F.count_if(~is_linked) / rule.tile_size).alias("loose_tiles"),
+        F.ceil(F.count_if(is_linked) / rule.tile_size).alias("linked_tiles"),
     )
-    loose, linked, lot = F.col("loose_tiles"), F.col("linked_tiles"), F.xxhash64("node")
-    is_linked = F.col("hub") == F.col("commonest")
     return (
-        lookup(members, written(plans, "tile-plans"), "bucket", "inner")
+        lookup(members, written(plans.where(loose > 0), "tile-plans"), "hub", "inner")
         .withColumn("tile", F.when(is_linked, loose + F.pmod(lot, linked)).otherwise(F.pmod(lot, loose)))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.when(is_linked, loose).otherwise(loose + linked) - 1)))
         .select(
-            F.xxhash64("bucket", F.least("tile", "facing"), F.greatest("tile", "facing")).alias("cell"),
-            "bucket",
+            F.xxhash64("hub", F.least("tile", "facing"), F.greatest("tile", "facing")).alias("cell"),
+            F.lit(ANY_BAND).alias("band"),
             "node",
-            "hub",
             F.signum(F.col("tile") - F.col("facing")).cast("int").alias("side"),
         )
     )
@@ -275,18 +268,18 @@ def _pairs_within(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]
 def _screen(batches: Iterable[pa.RecordBatch], rule: Similarity) -> Iterator[list]:
     """The members of each cell whose sketch says that they may be linked to another member."""
     for table, bounds in whole_groups(batches, "cell"):
-        names = "cell", "bucket", "node", "hub", "side", "n_shingles"
-        cell, bucket, node, hub, side, size = (table[name].to_numpy() for name in names)
+        cell, band, node, side, size = map(np.array, table.select(["cell", "band", "node", "side", "n_shingles"]))
         registers = flat_bytes(table["registers"].combine_chunks())[0].view(REGISTER).reshape(len(table), -1)
         bands = np.zeros((len(table), rule.bands), np.uint64)
         for place in range(rule.band_registers):
             bands = mix(bands) + registers[:, place :: rule.band_registers]
         plausible = np.zeros(len(table), bool)
         for one, other in _pairs_within(bounds):
-            due = (hub[one] != hub[other]) & (side[one] == -side[other]) & ~(plausible[one] & plausible[other])
+            due = (side[one] == -side[other]) & ~(plausible[one] & plausible[other])
             one, other = one[due], other[due]
-            # A pair is left to the first band in which it agrees.
-            due = (bands[one] == bands[other]).argmax(axis=1) == bucket[one] >> BUCKET_BITS
+            # A bucket leaves a pair to the first band in which it agrees.
+            agree = bands[one] == bands[other]
+            due = np.where(band[one] == ANY_BAND, agree.any(axis=1), agree.argmax(axis=1) == band[one])
             one, other = one[due], other[due]
             estimate = JointEstimate(registers[one], registers[other], size[one], size[other])
             passed = estimate.may_reach(rule.percent / 100, rule.miss_probability)
