@@ -11,13 +11,14 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from nearstock.llm.arrays import GOLDEN, WHITE_SPACE, Words, offsets, owners, places, run_bounds, text_slices
+from nearstock.llm.arrays import GOLDEN, WHITE_SPACE, Words, offsets, owners, places, text_slices
 from nearstock.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
@@ -160,10 +161,10 @@ class ToxicityModel:
         return gradients
 
 
-def _features_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct feature keys of the texts end to end, and how many each has."""
-    found = [keys for part in text_slices(texts) for keys in Spelling.of(texts[part]).keys_by_text()]
-    return np.concatenate([np.zeros(0, np.uint64), *found]), np.array([len(keys) for keys in found], np.int64)
+def _keys_by_text(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """The distinct feature keys of each text, for a slice of the texts at a time."""
+    for part in text_slices(texts):
+        yield list(Spelling.of(texts[part]).keys_by_text())
 
 
 def _weigh_features(clean: pa.Array, toxic: pa.Array) -> tuple[pd.Index, np.ndarray]:
@@ -172,13 +173,14 @@ def _weigh_features(clean: pa.Array, toxic: pa.Array) -> tuple[pd.Index, np.ndar
     These are the parameters of a noisy-or model, fitted by expectation maximisation. Unlike a ratio of
     counts, it clears the words that merely stand beside an insult.
     """
-    toxic_keys, per_text = _features_by_text(toxic)
-    keys = np.sort(np.concatenate([toxic_keys, _features_by_text(clean)[0]]))
-    bounds = run_bounds(keys)
-    repeated = np.diff(bounds) > 1
-    features, texts = pd.Index(keys[bounds[:-1][repeated]]), np.diff(bounds)[repeated]
-    row = features.get_indexer(toxic_keys)
-    row, text = row[row >= 0], owners(per_text)[row >= 0]
+    counts = pd.Series(0, np.zeros(0, np.uint64))
+    for keys in chain(_keys_by_text(clean), _keys_by_text(toxic)):
+        distinct, found = np.unique(np.concatenate(keys), return_counts=True)
+        counts = counts.add(pd.Series(found, distinct), fill_value=0)
+    features, texts = counts.index[counts > 1], counts[counts > 1].to_numpy()
+    rows = [features.get_indexer(keys).astype(np.int32) for keys in chain.from_iterable(_keys_by_text(toxic))]
+    row, text = np.concatenate([np.zeros(0, np.int32), *rows]), owners(np.fromiter(map(len, rows), np.int64))
+    row, text = row[row >= 0], text[row >= 0]
     chance = np.full(len(features), 0.01)
     for _ in range(BLAME_ROUNDS):
         explained = 1 - (1 - UNEXPLAINED) * np.exp(np.bincount(text, np.log1p(-chance[row])))
