@@ -44,6 +44,7 @@ ROWS_PER_BLOCK = 512
 class Training:
     """The model's size, and in how many ``rounds`` the workers' updates are averaged during the one pass.
 
+    A worker learns from about ``tokens_per_worker`` tokens, which should outweigh the update that it sends.
     As context, words beyond the ``context_words`` most frequent are reduced to their endings.
     """
 
@@ -51,6 +52,7 @@ class Training:
     context_words: int = 1 << 9
     rows_per_template: int = 1 << 15
     rounds: int = 3
+    tokens_per_worker: int = 3_000_000
 
 
 class Tokens(NamedTuple):
@@ -135,7 +137,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     masses[-1] = _smoothed_total(tokens, distinct) - masses.sum()
     maxent = MaxEnt.untrained(masses, training.rows_per_template)
 
-    workers = max(docs.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // 8)
+    workers = tokens // (training.rounds * training.tokens_per_worker) + 1
     for number in range(training.rounds):
         share = texts.where(F.pmod(F.xxhash64("text"), training.rounds) == number)
         maxent = _after_round(share.coalesce(workers), head, maxent)
@@ -191,15 +193,20 @@ def _after_round(texts: DataFrame, head: Head, maxent: MaxEnt) -> MaxEnt:
     totals = map_batches(changes.repartition("block").sortWithinPartitions("block"), schema, _average_changes)
     updated = maxent.copy()
     for block, packed in totals.collect():
-        rows, values = slice(block, block + ROWS_PER_BLOCK), _unpacked(packed)
-        updated.energy[rows] += values[:, 0]
-        updated.weights[rows] += values[:, 1:]
+        energy, change = _unpacked(packed, np.float32)
+        updated.energy[block : block + ROWS_PER_BLOCK] += energy[:, 0]
+        updated.weights[block : block + ROWS_PER_BLOCK] += change
     return updated
 
 
-def _unpacked(changes: bytes) -> np.ndarray:
-    """A block's rows: the squared gradient that each took in, then the change of its weights."""
-    return np.frombuffer(changes, np.float32).reshape(-1, WIDTH + 1)
+def _packed(energy: np.ndarray, change: np.ndarray, precision: type) -> bytes:
+    """A block's rows: the root of the squared gradient that each took in, then the change of its weights."""
+    return np.column_stack([np.sqrt(energy), change]).astype(precision).tobytes()
+
+
+def _unpacked(packed: bytes, precision: type) -> tuple[np.ndarray, np.ndarray]:
+    values = np.frombuffer(packed, precision).reshape(-1, WIDTH + 1).astype(float)
+    return values[:, :1] ** 2, values[:, 1:]
 
 
 def _local_changes(batches: Iterable[pa.RecordBatch], head: Head, start: MaxEnt) -> Iterator[list]:
@@ -207,10 +214,10 @@ def _local_changes(batches: Iterable[pa.RecordBatch], head: Head, start: MaxEnt)
     for batch in small_batches(batches):
         tokens = Tokens.of(batch["text"])
         local.learn(head.events(tokens, head.ranks(tokens)))
-    changes = np.column_stack([local.energy - start.energy, local.weights - start.weights])
-    for block in range(0, len(changes), ROWS_PER_BLOCK):
-        if changes[block : block + ROWS_PER_BLOCK, 0].any():
-            yield [[block], [changes[block : block + ROWS_PER_BLOCK].tobytes()]]
+    for block in range(0, len(start.energy), ROWS_PER_BLOCK):
+        rows = slice(block, block + ROWS_PER_BLOCK)
+        if (energy := local.energy[rows] - start.energy[rows]).any():
+            yield [[block], [_packed(energy, local.weights[rows] - start.weights[rows], np.float16)]]
 
 
 def _average_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
@@ -219,9 +226,9 @@ def _average_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
     for block, parts in groupby(rows, lambda row: row[0]):
         energy, weighted = 0.0, 0.0
         for _, packed in parts:
-            values = _unpacked(packed.as_py()).astype(float)
-            energy, weighted = energy + values[:, :1], weighted + values[:, :1] * values[:, 1:]
-        yield [[block], [np.hstack([energy, weighted / np.maximum(energy, 1e-30)]).astype(np.float32).tobytes()]]
+            seen, change = _unpacked(packed.as_py(), np.float16)
+            energy, weighted = energy + seen, weighted + seen * change
+        yield [[block], [_packed(energy, weighted / np.maximum(energy, 1e-30), np.float32)]]
 
 
 def _score_batches(batches: Iterable[pa.RecordBatch], head: Head, maxent: MaxEnt) -> Iterator[list]:
