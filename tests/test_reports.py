@@ -3,6 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
+from nearstock.config import SalesFilters
 from nearstock.plans.returns import queries as returns_queries
 from nearstock.plans.returns import reports as returns
 from nearstock.plans.sales import offers
@@ -19,7 +20,7 @@ PURCHASE = dict(item_type="physical", category_id=1, seller_key=1, quantity=1, *
 def test_the_sales_period_is_half_open(spark, tmp_path):
     orders = [dict(PURCHASE, unit_status="shipped", approve_date_key=key) for key in (20171231, 20180101, 20180108)]
     location = write_warehouse(tmp_path, order_unit=orders, seller_dim=[dict(seller_key=1, is_first_party=1)])
-    report = sales.weekly_product_sales(spark, location, date(2018, 1, 1), date(2018, 1, 8))
+    report = sales.weekly_product_sales(spark, location, SalesFilters(date(2018, 1, 1), date(2018, 1, 8)))
     assert_rows(report.select("week_num", "month_num", "units", "gmv"), [(1, 1, 1, None)])
 
 
