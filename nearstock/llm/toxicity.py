@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nearstock.llm.frames import map_texts, text_or_empty
 from nearstock.llm.toxicity_model import Network, ToxicityModel, fit
-from nearstock.operators.windows import top_per_group
+from nearstock.operators.reshape import stack
 from nearstock.session import written
 
 
@@ -43,9 +43,10 @@ def train_toxicity_model(
     )
     counts = dict(labelled.groupBy("toxic").count().collect())
     fitting = labelled.where(F.col("bytes") <= limit.bytes_per_label)
+    drawn = [fitting.where(F.col("toxic") == label).orderBy("lot").limit(limit.texts_per_label) for label in (0, 1)]
     chosen = (
-        top_per_group(fitting, ["toxic"], ["lot"], limit.texts_per_label)
-        .withColumn("so_far", F.sum("bytes").over(Window.partitionBy("toxic").orderBy("place")))
+        stack(*drawn)
+        .withColumn("so_far", F.sum("bytes").over(Window.partitionBy("toxic").orderBy("lot")))
         .where(F.col("so_far") <= limit.bytes_per_label)
         .select("lot", "toxic")
     )
