@@ -92,7 +92,9 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column
     rows = docs.select(
         F.struct("*").alias("row"), F.struct("source").alias("origin"), F.explode(F.array(size)).alias("tokens")
     )
-    rows = rows.where(F.col("tokens") > 0).withColumn("lot", F.xxhash64(F.lit(target.seed), "row.doc_id", "tokens"))
+    # The text, where there is one, spreads the rows of a null or repeated id over the blocks and orders them.
+    identity = [f"row.{name}" for name in ("doc_id", "text") if name in docs.columns]
+    rows = rows.where(F.col("tokens") > 0).withColumn("lot", F.xxhash64(F.lit(target.seed), *identity, "tokens"))
     sizes = written(rows.drop("row"), "document-sizes")
     sources = written(_source_budgets(sizes, target), "source-budgets")
 

@@ -79,6 +79,13 @@ def test_draws_fill_each_budget_epoch_by_epoch_however_rows_are_dealt(spark):
     assert_rows(mix_sources(table(spark, SCHEMA, ROWS[::-1], tokens="kept", epoch="x").repartition(5), target), drawn)
 
 
+def test_texts_without_an_id_are_drawn_alike_however_rows_are_dealt(spark):
+    rows, target = [(None, "web", f"text {number}") for number in range(100)], MixTarget(budget_tokens=100, block_tokens=20)
+    drawn = mix_sources(table(spark, SCHEMA, rows), target).collect()
+    assert len(drawn) == 50
+    assert_rows(mix_sources(table(spark, SCHEMA, rows[::-1]).repartition(5), target), drawn)
+
+
 def test_an_empty_table_gives_an_empty_mixture(spark):
     assert mix_sources(table(spark, SCHEMA, [])).count() == 0
 
