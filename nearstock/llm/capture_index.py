@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearstock.files import join_path
-from nearstock.llm.frames import map_batches
+from nearstock.llm.frames import dealt_to_tasks, map_batches
 from nearstock.llm.shared_files import Member, MemberReader, write_members
 from nearstock.session import written
 
@@ -66,7 +66,7 @@ def search_index(keys: DataFrame, folder: str, capture_type: str) -> DataFrame:
     wanted = wanted.repartitionByRange("key").sortWithinPartitions("key")
     routed = map_batches(wanted, "file string, offset bigint, length bigint, key string", _find_blocks, folder, pages)
     # A key with very many captures is in many blocks, which this deals out anew.
-    by_block = routed.repartition("file", "offset").sortWithinPartitions("file", "offset")
+    by_block = dealt_to_tasks(routed, len(pages), "file", "offset").sortWithinPartitions("file", "offset")
     lines = map_batches(by_block, "key string, capture string", _find_lines, folder)
     return lines.withColumn("capture", F.from_json("capture", capture_type))
 

@@ -43,6 +43,14 @@ def map_texts(text: Column, result_type: str, task: Callable[..., Iterator], *ar
     return F.arrow_udf(run, result_type)(text)
 
 
+def dealt_to_tasks(frame: DataFrame, tasks: int, *keys: str | Column) -> DataFrame:
+    """``frame`` hashed by ``keys`` into ``tasks`` partitions, or into one per core if that is more.
+
+    For small rows that each stand for much work, which adaptive execution would merge into a few tasks.
+    """
+    return frame.repartition(max(tasks, frame.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def in_fold(remainder: int, folds: int = 5) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(remainder)

@@ -7,6 +7,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from functools import lru_cache
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from nearstock.files import Files, join_path
 from nearstock.llm.capture_index import rows_of, search_index, url_key, write_index
-from nearstock.llm.frames import map_batches, text_or_empty
+from nearstock.llm.frames import dealt_to_tasks, map_batches, text_or_empty
 from nearstock.llm.shared_files import Member, MemberReader, write_members
 from nearstock.operators.joins import lookup
 from nearstock.session import written
@@ -30,6 +31,7 @@ RECORDS = (
     "captured_at string, payload_digest string, payload binary"
 )
 BYTES_PER_READ = 1 << 18
+PAYLOADS_KEPT = 8
 
 
 def write_archive(
@@ -73,15 +75,19 @@ def write_archive(
     write_index(captures, join_path(folder, "index"), lines_per_block)
 
 
-def fetch_records(urls: DataFrame, folder: str) -> DataFrame:
+def fetch_records(urls: DataFrame, folder: str, task_bytes: int = 32 << 20) -> DataFrame:
     """Every record, once, whose URL has the same :func:`url_key` as a ``url`` in ``urls``; see ``RECORDS``.
 
     A revisit comes with the payload of its response, and that record's page as ``refers_to``.
     ``payload_digest`` is the base32 SHA-1 of the bytes read; the job fails if the record states another.
+    There are enough tasks for each to read about ``task_bytes`` of the archive or less.
     """
     folder = Files(urls.sparkSession).qualified(folder)
     captures = search_index(urls.select(url_key(F.col("url"))), join_path(folder, "index"), CAPTURE).select("capture.*")
-    nearby = captures.repartition("record.file", F.floor(F.col("record.offset") / BYTES_PER_READ))
+    captures = written(captures, "captures")
+    to_read = captures.agg(F.sum(F.col("record.length") + F.coalesce("response.length", F.lit(0)))).first()[0] or 0
+    stretch = F.floor(F.col("record.offset") / min(BYTES_PER_READ, task_bytes))
+    nearby = dealt_to_tasks(captures, to_read // task_bytes + 1, "record.file", stretch)
     return map_batches(nearby.sortWithinPartitions("record"), RECORDS, _read_records, folder)
 
 
@@ -144,10 +150,12 @@ def _read_records(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[li
 
     rows, size = [], 0
     with MemberReader(folder) as records, MemberReader(folder) as responses:
+        # A payload that very many pages share would otherwise be fetched again for each of them.
+        payload_at = lru_cache(PAYLOADS_KEPT)(lambda member: parse_record(responses.read(member))[1])
         for url, record, response in rows_of(batches):
             fields, payload = parse_record(records.read(Member(**record)))
             if response:
-                payload = parse_record(responses.read(Member(**response)))[1]
+                payload = payload_at(Member(**response))
             digest = _base32(hashlib.sha1(payload).digest())
             if fields["WARC-Payload-Digest"] != f"sha1:{digest}":
                 raise ValueError(f"The payload of the record at {record} does not match its digest")

@@ -64,6 +64,14 @@ def test_a_search_finds_all_captures_of_its_urls_and_no_others(spark, archive):
     assert_rows(found, [(page, "2024-05-06T12:00:00Z") for page in (1, 2, *range(100, 160))])
 
 
+def test_the_reading_tasks_follow_the_bytes_to_read_and_not_those_of_the_locators(spark, archive):
+    stored_bytes = sum(file.stat().st_size for file in archive.glob("*.warc.gz"))
+    records = fetch_records(table(spark, SCHEMA, PAGES), str(archive), task_bytes=stored_bytes // 100)
+    per_task = records.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(rows for _, rows in per_task) == len(PAGES)
+    assert len(per_task) >= 8 and max(task for task, _ in per_task) >= 50
+
+
 def test_the_files_can_be_read_from_end_to_end_without_the_index(archive):
     records = []
     for file in archive.glob("*.warc.gz"):
