@@ -59,6 +59,19 @@ def failing(monkeypatch):
     return block
 
 
+@pytest.fixture
+def lose_executor(spark):
+    """Forget all shuffle output and cached blocks, as happens to those of an executor that is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for number in list(spark.sparkContext._jsc.getPersistentRDDs().keys()):
+            environment.blockManager().removeRdd(number)
+
+    return lose
+
+
 def sample_folder(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample warehouse {name}", pytrace=False)

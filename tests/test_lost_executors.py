@@ -11,19 +11,6 @@ from tests.compare import assert_rows
 from tests.warehouses import write_rows
 
 
-@pytest.fixture
-def lose_executor(spark):
-    """Forget all shuffle output and cached blocks, as happens to those of an executor that is lost."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-
-    def lose():
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for number in list(spark.sparkContext._jsc.getPersistentRDDs().keys()):
-            environment.blockManager().removeRdd(number)
-
-    return lose
-
-
 @pytest.fixture
 def loss_within_every_merge(monkeypatch, lose_executor):
     partitions_of = StoredTable.partitions_of
