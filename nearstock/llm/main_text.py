@@ -32,6 +32,7 @@ from nearstock.operators.joins import lookup
 from nearstock.session import written
 
 BLOCKS = "array<struct<text: string, zone: tinyint, path: bigint, is_link: boolean>>"
+RUNS = "host string, run bigint, pages bigint"
 # A block's words stand between two opening and two closing marks, so even a short block in its usual place is a run.
 MARKS = 2
 # Where boilerplate is expected on this many pages of a shard, a run on just one of them is not worth reporting.
@@ -65,14 +66,15 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
     rows = pages.select("page_id", "url", text_or_empty("html").alias("html"), host_of(F.col("url")).alias("host"))
     load = F.greatest(F.count("*") / rule.shard_pages, F.sum(F.octet_length("html")) / rule.shard_bytes)
     hosts = written(rows.groupBy("host").agg(F.count("*").alias("host_pages"), F.ceil(load).alias("shards")), "hosts")
-    shard = F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url"), F.col("shards")))
+    # With the html in the hash, the many captures of one URL are spread even if they have no ids of their own.
+    shard = F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url", "html"), F.col("shards")))
     sharded = lookup(rows, hosts, "host").withColumn("shard", shard)
 
     passed_on = sharded.drop("html")
     parsed = map_batches(sharded, f"{passed_on.schema.toNullable().toDDL()}, blocks {BLOCKS}", _parse_pages)
     # Both passes read this one shuffle.
     by_shard = parsed.repartition("shard")
-    counted = map_batches(by_shard.sortWithinPartitions("shard"), "host string, run bigint, pages bigint", _repeats, rule)
+    counted = map_batches(by_shard.sortWithinPartitions("shard"), RUNS, _repeats, rule)
     common = (
         lookup(counted.groupBy("host", "run").agg(F.sum("pages").alias("pages")), hosts, "host")
         .where(F.col("pages") >= F.greatest(F.lit(rule.least_pages), F.col("host_pages") * rule.page_share))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from nearstock.llm.arrays import owners
 from nearstock.llm.html_blocks import CHROME, BlockReader
@@ -61,6 +62,16 @@ def test_what_a_site_repeats_goes_and_the_rest_stays_however_it_is_sharded(spark
     assert "ReusedExchange" in plan_of(found)
 
 
+def test_captures_of_one_url_without_ids_are_spread_over_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    articles = [prose(40, number) for number in range(300)]
+    pages = [(None, "http://example.org/", bare_page(0, [text], number)) for number, text in enumerate(articles)]
+    found = extract_main_text(table(spark, SCHEMA, pages), Boilerplate(shard_pages=10))
+    rows = found.select("text", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.text for row in rows) == sorted(articles)
+    assert max(Counter(row.task for row in rows).values()) < 100
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(table(spark, SCHEMA, [])).count() == 0
 
