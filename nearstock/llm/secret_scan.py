@@ -101,13 +101,14 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
 
 
 def labelled_samples(docs: DataFrame, sample_documents: int = 400) -> DataFrame:
-    """Training rows for a corpus that has no labelled secrets, from about ``sample_documents`` of its texts.
+    """Training rows for a corpus that has no labelled secrets, from at most ``sample_documents`` distinct texts.
 
     Its words, joined in the usual naming styles, stand for ordinary identifiers. Their digests, written
     in the usual key alphabets, stand for random strings.
     """
-    one_in = max(1, math.ceil(docs.count() / sample_documents))
-    chosen = docs.select(text_or_empty().alias("text")).where(F.pmod(F.xxhash64("text"), one_in) == 0)
+    texts = docs.select(text_or_empty().alias("text")).withColumn("lot", F.xxhash64("text"))
+    last_drawn = texts.select("lot").distinct().orderBy("lot").limit(sample_documents).agg(F.max("lot")).first()[0]
+    chosen = texts.where(F.col("lot") <= F.lit(last_drawn)).distinct()
     found = F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+[^a-z]+[a-z]+[^a-z]+[a-z]+"), 0)
     phrases = chosen.select(F.explode(found).alias("phrase")).distinct()
 
