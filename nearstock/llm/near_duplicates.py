@@ -200,8 +200,9 @@ def _assessed(crowds: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame
     shared, size, hub_size = (F.size(values).cast("bigint") for values in compared)
     shareable = size - F.coalesce("private", F.lit(0))
     hopeful = sets.join(private, "node", "left").where(rule.links(shareable, size, shareable))
+    linked = rule.links(shared, size, hub_size)
     return lookup(crowds.join(hopeful, "node"), hubs, "hub", "inner").select(
-        "hub", "node", size.alias("size"), shareable.alias("shareable"), rule.links(shared, size, hub_size).alias("linked")
+        "hub", "node", size.alias("size"), shareable.alias("shareable"), linked.alias("linked")
     )
 
 
@@ -212,7 +213,8 @@ def _tiles(crowds: DataFrame, rule: Similarity) -> DataFrame:
     A cell is a loose tile with itself (``side`` 0) or with a later tile (sides -1 and 1).
     """
     smallest, shareable = crowds.groupBy("hub").agg(F.min("size").alias("smallest")), F.col("shareable")
-    members = lookup(crowds, smallest, "hub").where(rule.links(shareable, F.col("size"), F.greatest("smallest", shareable)))
+    could_link = rule.links(shareable, F.col("size"), F.greatest("smallest", shareable))
+    members = lookup(crowds, smallest, "hub").where(could_link)
     is_linked, loose, linked, lot = F.col("linked"), F.col("loose_tiles"), F.col("linked_tiles"), F.xxhash64("node")
     plans = members.groupBy("hub").agg(
         F.ceil(F.count_if(~is_linked) / rule.tile_size).alias("loose_tiles"),

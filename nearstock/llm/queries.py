@@ -103,4 +103,5 @@ def secret_report(spark: SparkSession, location: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, location: str) -> DataFrame:
     """Each page's main text and its length."""
-    return extract_main_text(read_table(spark, location, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+    texts = extract_main_text(read_table(spark, location, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))

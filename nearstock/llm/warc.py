@@ -117,7 +117,8 @@ def format_record(page: dict, original: dict | None, digest: bytes, payload: byt
     }
     if original:
         fields["WARC-Refers-To-Target-URI"], fields["WARC-Refers-To"] = _describe(original, digest, date)
-        fields |= {"WARC-Refers-To-Date": date, "WARC-Profile": REVISIT_PROFILE, "Refers-To-Page-ID": original["page_id"]}
+        fields |= {"WARC-Refers-To-Date": date, "WARC-Profile": REVISIT_PROFILE}
+        fields["Refers-To-Page-ID"] = original["page_id"]
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return f"WARC/1.1\r\n{header}\r\n".encode() + block + b"\r\n\r\n"
@@ -160,7 +161,8 @@ def _read_records(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[li
             if fields["WARC-Payload-Digest"] != f"sha1:{digest}":
                 raise ValueError(f"The payload of the record at {record} does not match its digest")
             page, original = number(fields.get("Page-ID")), number(fields.get("Refers-To-Page-ID"))
-            rows.append((page, url, fields["WARC-Type"], original, fields["WARC-Record-ID"], fields["WARC-Date"], digest, payload))
+            kind, record_id, date = fields["WARC-Type"], fields["WARC-Record-ID"], fields["WARC-Date"]
+            rows.append((page, url, kind, original, record_id, date, digest, payload))
             size += len(payload) + 512
             if size > 16 * BYTES_PER_READ:
                 yield list(zip(*rows))
