@@ -83,7 +83,9 @@ def sales_filter_funnel(
     )
 
 
-def weekly_product_sales(orders: DataFrame, products: DataFrame, sellers: DataFrame, filters: SalesFilters) -> DataFrame:
+def weekly_product_sales(
+    orders: DataFrame, products: DataFrame, sellers: DataFrame, filters: SalesFilters
+) -> DataFrame:
     """Units, paid value and value at selling price per product and week, of the rows that pass the filters.
 
     Orders are summed per listing before they meet the product table, so best sellers cannot skew that join.
