@@ -3,7 +3,7 @@
 1. Equal texts become one *node*, whose shingles are summed up in a SetSketch.
 2. Nodes that agree in a band of registers share a *bucket*.
 3. Each bucket becomes a *cell*, the unit of work of a task. Overfull buckets are instead pooled into
-   *crowds*, thinned out by two steps that lose no link, and tiled into cells of bounded size.
+   *crowds*, thinned out by steps that lose no link, and tiled into cells of bounded size.
 4. In a cell, the joint likelihood of the sketches discards the nodes without a plausible partner. The
    others are compared on their full shingle sets, and only a spanning forest of the links leaves the task.
 5. The classes are the connected components of those links.
@@ -43,6 +43,9 @@ from nearstock.session import written
 # A bucket is a 64-bit number: its band, then this many bits of the hash of the band's registers.
 BUCKET_BITS = 55
 ANY_BAND = -1
+LOOSE = -1
+# With this many tiles on both sides of a meeting, a pass over its shingles costs less than pairing the tiles.
+SIFT_FROM_TILES = 8
 PAIRS_AT_ONCE = 1 << 13
 MATRIX_CELLS = 1 << 22
 
@@ -143,7 +146,9 @@ def _links(texts: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
         crowds = written(_crowds(members.where(is_crowded)), "crowds")
         sets = written(sets_of(crowds), "crowd-shingles")
         crowds = written(_assessed(crowds, sets, rule), "assessed-crowds")
-        cells, to_hubs = cells.unionByName(_tiles(crowds, rule)), crowds.where("linked").select(node, "hub")
+        to_hubs = connected_components(crowds.where("linked").select(node, "hub"))
+        meetings = written(_meetings(written(_in_parties(crowds, to_hubs, rule), "parties"), rule), "meetings")
+        cells = cells.unionByName(_tiles(_sifted(meetings, sets, rule), rule))
 
     sketched = cells.join(nodes.select("node", "n_shingles", "registers"), "node")
     plausible = written(map_batches(_by_cell(sketched), "cell bigint, node bigint", _screen, rule), "plausible")
@@ -206,30 +211,78 @@ def _assessed(crowds: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame
     )
 
 
-def _tiles(crowds: DataFrame, rule: Similarity) -> DataFrame:
-    """Cells in which every two members of a crowd meet that could be linked, unless both are linked to its hub.
+def _in_parties(crowds: DataFrame, roots: DataFrame, rule: Similarity) -> DataFrame:
+    """Adds the ``party``: members with one root are already connected and need not be compared with each other.
 
-    The others, the *loose* ones, are hashed into the first tiles and the linked ones into the rest.
-    A cell is a loose tile with itself (``side`` 0) or with a later tile (sides -1 and 1).
+    Those who are too few to fill a tile of their own form the one party ``LOOSE``, within which that does not hold.
     """
-    smallest, shareable = crowds.groupBy("hub").agg(F.min("size").alias("smallest")), F.col("shareable")
-    could_link = rule.links(shareable, F.col("size"), F.greatest("smallest", shareable))
-    members = lookup(crowds, smallest, "hub").where(could_link)
-    is_linked, loose, linked, lot = F.col("linked"), F.col("loose_tiles"), F.col("linked_tiles"), F.xxhash64("node")
-    plans = members.groupBy("hub").agg(
-        F.ceil(F.count_if(~is_linked) / rule.tile_size).alias("loose_tiles"),
-        F.ceil(F.count_if(is_linked) / rule.tile_size).alias("linked_tiles"),
+    rooted = lookup(crowds, roots, "node").withColumn("root", F.coalesce("root", "node"))
+    large = rooted.groupBy("hub", "root").count().where(F.col("count") > rule.tile_size)
+    parties = written(large.select("hub", "root", F.col("root").alias("party")), "large-parties")
+    return lookup(rooted, parties, ["hub", "root"]).fillna({"party": LOOSE}).drop("root", "linked")
+
+
+def _could_link(most_shared: Column, rule: Similarity) -> Column:
+    """Whether so many shared shingles can link a text of ``size`` to one that has ``smallest`` or more."""
+    return rule.links(most_shared, F.col("size"), F.greatest("smallest", most_shared))
+
+
+def _meetings(members: DataFrame, rule: Similarity) -> DataFrame:
+    """Each ``node`` in the ``meeting`` of its party with each party of its crowd in which it could have a link.
+
+    ``side`` is -1 and 1 for the two parties, and 0 where the loose members meet each other.
+    """
+    party, other = F.col("party"), F.col("other_party")
+    parties = members.groupBy("hub", party.alias("other_party")).agg(F.min("size").alias("smallest"))
+    meeting = F.struct("hub", F.least(party, other).alias("first"), F.greatest(party, other).alias("second"))
+    side = F.signum(party - other).cast("int")
+    return (
+        lookup(members, parties, "hub", "inner")
+        .where(((party != other) | (party == LOOSE)) & _could_link(F.col("shareable"), rule))
+        .select(meeting.alias("meeting"), "node", side.alias("side"), "size", "smallest")
     )
+
+
+def _tile_counts(meetings: DataFrame, rule: Similarity, at_least: int) -> DataFrame:
+    """The meetings that fill ``at_least`` so many tiles on either side, with the number on each."""
+    counts = meetings.groupBy("meeting").agg(
+        F.ceil(F.count_if(F.col("side") <= 0) / rule.tile_size).alias("first_tiles"),
+        F.ceil(F.count_if(F.col("side") >= 0) / rule.tile_size).alias("second_tiles"),
+    )
+    return written(counts.where(F.least("first_tiles", "second_tiles") >= at_least), "tile-counts")
+
+
+def _sifted(meetings: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Without the members of large meetings that share too few shingles even with the whole other side together.
+
+    That keeps the many near copies of two similar originals apart without comparing any two of them.
+    """
+    large = _tile_counts(meetings, rule, at_least=SIFT_FROM_TILES).select("meeting")
+    if large.isEmpty():
+        return meetings
+    members = lookup(meetings, large, "meeting", "left_semi").join(sets.hint("merge"), "node")
+    held = members.select(*meetings.columns, F.explode("shingles").alias("shingle"))
+    on_both_sides = (F.count("*") > 1) & (F.min("side") == -F.max("side"))
+    common = held.groupBy("meeting", "shingle").agg(on_both_sides.alias("common")).where("common").drop("common")
+    shared = lookup(held, written(common, "common-shingles"), ["meeting", "shingle"], "left_semi")
+    hopeful = shared.groupBy(*meetings.columns).count().where(_could_link(F.col("count"), rule)).drop("count")
+    return written(lookup(meetings, large, "meeting", "left_anti").unionByName(hopeful), "sifted-meetings")
+
+
+def _tiles(meetings: DataFrame, rule: Similarity) -> DataFrame:
+    """Both sides of each meeting hashed into tiles, and a ``cell`` for each tile of one with each tile of the other."""
+    side, tile, facing, first, second = map(F.col, ("side", "tile", "facing", "first_tiles", "second_tiles"))
+
+    def by_side(if_first: Column, if_second: Column) -> Column:
+        return F.when(side <= 0, if_first).otherwise(if_second)
+
+    cell = F.xxhash64("meeting", by_side(tile, facing), by_side(facing, tile))
     return (
-        lookup(members, written(plans.where(loose > 0), "tile-plans"), "hub", "inner")
-        .withColumn("tile", F.when(is_linked, loose + F.pmod(lot, linked)).otherwise(F.pmod(lot, loose)))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.when(is_linked, loose).otherwise(loose + linked) - 1)))
-        .select(
-            F.xxhash64("hub", F.least("tile", "facing"), F.greatest("tile", "facing")).alias("cell"),
-            F.lit(ANY_BAND).alias("band"),
-            "node",
-            F.signum(F.col("tile") - F.col("facing")).cast("int").alias("side"),
-        )
+        lookup(meetings, _tile_counts(meetings, rule, at_least=1), "meeting", "inner")
+        .withColumn("tile", F.pmod(F.xxhash64("node"), by_side(first, second)))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), by_side(second, first) - 1)))
+        .withColumn("side", F.when(side == 0, F.signum(tile - facing).cast("int")).otherwise(side))
+        .select(cell.alias("cell"), F.lit(ANY_BAND).alias("band"), "node", "side")
     )
 
 

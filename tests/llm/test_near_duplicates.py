@@ -1,11 +1,13 @@
 """The sketch's laws, and the classes against a comparison of all pairs."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from nearstock.llm import near_duplicates
 from nearstock.llm.components import connected_components
 from nearstock.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from nearstock.llm.queries import duplicate_classes
@@ -55,6 +57,47 @@ def test_classes_equal_those_of_all_pairs_whatever_the_tile_size(spark, tile_siz
     assert_rows(near_duplicate_classes(documents(spark, rows, node="clash", kept="clash"), rule), all_pairs(rows, 3, 85))
 
 
+def test_large_families_of_similar_originals_meet_only_through_the_members_that_could_link_them(spark, monkeypatch):
+    words, tiles, tiled = prose(320, "families").split(), near_duplicates._tiles, []
+
+    def variant(start, ending=""):
+        return " ".join([*words[start : start + 200], ending])
+
+    # The originals start 35 words apart, too far for a link. The texts from 9 and 26 join the first two families.
+    texts = [variant(start, f"x{start}y{number}") for start in (0, 35, 70) for number in range(120)]
+    rows = list(enumerate([*texts, variant(9), variant(26)]))
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *arguments: tiled.append(tiles(*arguments)) or tiled[0])
+    classes = near_duplicate_classes(documents(spark, rows), Similarity(tile_size=4))
+
+    expected = list(all_pairs(rows, 5, 80))
+    assert {component for _, _, component, _ in expected} == {0, 240}
+    assert_rows(classes, expected)
+    assert tiled[0].count() < 10 * len(rows)
+
+
+def test_every_linked_pair_of_a_crowd_meets_in_one_cell_unless_it_is_connected_already(spark):
+    rule, chance, loose = Similarity(tile_size=2), random.Random(2), near_duplicates.LOOSE
+    parties = [*[loose] * 30, *[1] * 30, *[2] * 30, *[3] * 5]
+    starts = [chance.randrange(20) + 10 * (party % 3) for party in parties]
+    sets = [set(range(start, start + chance.randint(38, 44))) for start in starts]
+    rows = [(0, node, len(held), len(held), parties[node]) for node, held in enumerate(sets)]
+    members = table(spark, "hub bigint, node bigint, size bigint, shareable bigint, party bigint", rows)
+    shingles = table(spark, "node bigint, shingles array<bigint>", list(enumerate(map(list, sets))))
+
+    meetings = near_duplicates._sifted(near_duplicates._meetings(members, rule), shingles, rule)
+    seats = defaultdict(set)
+    for cell, _, node, side in near_duplicates._tiles(meetings, rule).collect():
+        seats[node].add((cell, side))
+    due = [
+        (one, other)
+        for one, other in combinations(range(len(sets)), 2)
+        if (parties[one] != parties[other] or parties[one] == loose)
+        and 100 * len(sets[one] & sets[other]) >= 80 * len(sets[one] | sets[other])
+    ]
+    assert len(due) > 200
+    assert all(sum((cell, -side) in seats[other] for cell, side in seats[one]) == 1 for one, other in due)
+
+
 def test_dropping_keeps_one_row_of_each_class(spark):
     text, other = prose(200, 1), prose(50, 2)
     rows = [(5, text), (3, edited(text, 2, 1)), (None, text), (7, other), (7, other), (7, "else"), (8, None), (9, None)]
