@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearstock.operators.joins import lookup
 from nearstock.operators.windows import top_per_group
 from nearstock.session import written
 
@@ -24,6 +25,7 @@ WORD_BITS = 64
 # A probe is a shuffled row and a verification a few instructions, so buckets are kept well above one entry.
 ENTRIES_PER_BUCKET = 16
 NARROWEST_SEGMENT = 6
+BUCKET = ("segment", "value")
 
 
 class Segment(NamedTuple):
@@ -65,26 +67,31 @@ def plan_segments(bits: int, entries: int) -> list[Segment]:
     return segments
 
 
-def nearest_codes(queries: DataFrame, corpus: DataFrame, bits: int, k: int = 10) -> DataFrame:
+def nearest_codes(queries: DataFrame, corpus: DataFrame, bits: int, k: int = 10, part_size: int = 4096) -> DataFrame:
     """The ``k`` rows of ``corpus`` nearest to each query: ``query_id``, ``rank``, ``neighbour_id``, ``distance``.
 
     Both tables have an ``id`` and a ``code`` of ``bits`` bits, as an array of 64-bit words; other
     columns are ignored. Missing words count as zero. Equal distances are ranked by id, null first.
     Rows with a null code neither search nor are found, a repeated row counts each time, and a corpus
-    with fewer than ``k`` rows gives all it has.
+    with fewer than ``k`` rows gives all it has. A segment value that very many codes share is searched
+    in parts of about ``part_size`` codes, which never changes a result.
     """
-    if k < 1 or bits < 1:
-        raise ValueError("k and bits must be positive")
+    if min(k, bits, part_size) < 1:
+        raise ValueError("k, bits and part_size must be positive")
     asked = _whole_codes(queries, bits).toDF("query_id", "query")
     # Of any number of equal codes only the first k can be in a result, and equal queries are searched once.
     entries = written(top_per_group(_whole_codes(corpus, bits), ["code"], ["id"], k).drop("place"), "codes")
     segments = plan_segments(bits, entries.count())
     index = entries.select("id", "code", F.inline(_segment_values("code", segments))).drop("width")
+    parts = index.groupBy(*BUCKET).agg(F.ceil(F.count("*") / part_size).alias("parts"))
+    overfull = written(parts.where(F.col("parts") > 1), "overfull-buckets")
+    index = _with_parts(index, overfull).withColumn("part", F.pmod(F.xxhash64("code"), F.col("parts"))).drop("parts")
 
     active = asked.select("query").distinct().withColumn("bound", F.lit(bits))
     settled, carried = [], []
     for radius in range(min(segment.width for segment in segments) + 1):
-        found = reduce(DataFrame.unionByName, carried, _probe(active, index, segments, radius))
+        probes = _probes(active, overfull, segments, radius)
+        found = reduce(DataFrame.unionByName, carried, _hits(probes, index, segments, radius))
         best = written(_best_lists(found, active, k, bits), "neighbours")
         covered = F.col("bound") < len(segments) * (radius + 1)
         if radius == min(segment.width for segment in segments) or best.where(~covered).isEmpty():
@@ -116,15 +123,24 @@ def _segment_values(code: str, segments: list[Segment]) -> Column:
     )
 
 
-def _probe(active: DataFrame, index: DataFrame, segments: list[Segment], radius: int) -> DataFrame:
-    """The entries within each query's bound whose closest segment differs from the query's in ``radius`` bits."""
+def _with_parts(rows: DataFrame, overfull: DataFrame) -> DataFrame:
+    """Adds into how many ``parts`` each row's bucket is split."""
+    return lookup(rows, overfull, BUCKET).fillna({"parts": 1})
+
+
+def _probes(active: DataFrame, overfull: DataFrame, segments: list[Segment], radius: int) -> DataFrame:
+    """Each query with every ``part`` of the buckets that differ from one of its segments in ``radius`` bits."""
     probes = active.select("query", "bound", F.inline(_segment_values("query", segments)))
     for later_flips in reversed(range(radius)):
         # Each flip lies below the one before, so every choice of bits comes up once.
         flips = F.when(F.col("width") > later_flips, F.sequence(F.lit(later_flips), F.col("width") - 1))
         probes = probes.withColumn("width", F.explode(flips))
         probes = probes.withColumn("value", F.col("value").bitwiseXOR(_bit(F.col("width"))))
+    return _with_parts(probes, overfull).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
+
+def _hits(probes: DataFrame, index: DataFrame, segments: list[Segment], radius: int) -> DataFrame:
+    """The entries within each query's bound whose closest segment differs from the query's in ``radius`` bits."""
     words = sorted({part.word for part in segments})
     distance = reduce(add, (F.bit_count(F.col("query")[word].bitwiseXOR(F.col("code")[word])) for word in words))
     # A pair counts only under the first of its closest segments, so no pair is ever found twice.
@@ -134,7 +150,7 @@ def _probe(active: DataFrame, index: DataFrame, segments: list[Segment], radius:
     ]
     this_turn = F.col("segment") + radius * len(segments)
     return (
-        probes.join(index.hint("merge"), ["segment", "value"])
+        probes.join(index.hint("merge"), [*BUCKET, "part"])
         .where((distance <= F.col("bound")) & (F.least(this_turn, *turns) == this_turn))
         .select("query", distance.alias("distance"), "id")
     )

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from nearstock.llm import hamming_search
 from nearstock.llm.hamming_search import nearest_codes, plan_segments, sign_code
 from nearstock.llm.queries import hamming_neighbours
 from tests.compare import assert_rows
@@ -62,3 +63,18 @@ def test_only_positive_values_set_a_bit(spark):
 
 def test_the_query_matches_its_statement(spark, large_sample):
     assert_matches_own_statement(hamming_neighbours, spark, large_sample, "embeddings")
+
+
+def test_a_segment_value_that_most_codes_share_is_searched_in_small_parts(spark, monkeypatch):
+    chance, hits, indexes = random.Random(5), hamming_search._hits, []
+    codes = [chance.getrandbits(12) << 6 | (chance.getrandbits(6) if number % 4 == 0 else 0) for number in range(400)]
+    corpus = table(spark, "id bigint, code array<bigint>", [(number, [code]) for number, code in enumerate(codes)])
+    monkeypatch.setattr(hamming_search, "_hits", lambda *arguments: indexes.append(arguments[1]) or hits(*arguments))
+
+    def scanned(query):
+        nearest = sorted(((codes[query] ^ code).bit_count(), number) for number, code in enumerate(codes))[:3]
+        return [(query, rank, number, distance) for rank, (distance, number) in enumerate(nearest, start=1)]
+
+    found = nearest_codes(corpus.where("id < 30"), corpus, bits=18, k=3, part_size=10)
+    assert_rows(found, [row for query in range(30) for row in scanned(query)])
+    assert indexes[0].groupBy("segment", "value", "part").count().where("count > 30").isEmpty()
