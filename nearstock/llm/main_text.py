@@ -6,7 +6,8 @@ distinct pages, and blocks covered by such runs are boilerplate. The markup sets
 most of the host's inside an article, a few elsewhere, and only the page itself in a declared menu or advert.
 
 A large host is cut into shards with a suffix array each. Their counts are added up before any block is
-judged, so every page is judged by its whole host.
+judged, so every page is judged by its whole host. A first pass finds out which counts can decide anything:
+all of them if the host has any unmarked text, and else only those of runs that are frequent in some shard.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearstock.llm.arrays import Words, offsets, owners, run_hashes, text_slices, whole_groups
+from nearstock.llm.arrays import GOLDEN, Words, mix, offsets, owners, places, run_hashes, text_slices, whole_groups
 from nearstock.llm.capture_index import host_of
 from nearstock.llm.frames import map_batches, text_or_empty
 from nearstock.llm.html_blocks import CHROME, CONTENT, UNMARKED, BlockReader
@@ -32,25 +33,25 @@ from nearstock.operators.joins import lookup
 from nearstock.session import written
 
 BLOCKS = "array<struct<text: string, zone: tinyint, path: bigint, is_link: boolean>>"
-RUNS = "host string, run bigint, pages bigint"
+REQUESTS = "host string, shard bigint, kind tinyint, key bigint"
+RUNS = "host string, shard bigint, run bigint, pages bigint, distinct_pages bigint"
 # A block's words stand between two opening and two closing marks, so even a short block in its usual place is a run.
 MARKS = 2
-# Where boilerplate is expected on this many pages of a shard, a run on just one of them is not worth reporting.
-AMPLE_PAGES = 15
+# What a shard is asked to count: a page, known by its fingerprint; one run; or every run.
+PAGE, RUN, EVERY_RUN = 0, 1, 2
 
 
 @dataclass(frozen=True)
 class Boilerplate:
     """A block goes if ``covered_share`` of its words lie in runs of ``run_tokens`` tokens that enough pages have.
 
-    Enough is ``least_pages`` and ``page_share`` of the host's pages, or ``content_share`` of them inside
+    Enough is ``least_pages`` distinct pages on a host of any size, or ``content_share`` of all its pages inside
     an article. ``shard_pages`` and ``shard_bytes`` of html bound what a task holds at a time.
     """
 
     run_tokens: int = 6
     covered_share: float = 0.8
     least_pages: int = 3
-    page_share: float = 0.05
     content_share: float = 0.8
     shard_pages: int = 1000
     shard_bytes: int = 32 << 20
@@ -60,8 +61,9 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
     """For each row's ``page_id`` and ``url``, the main ``text`` of its whole ``html``, a block per line.
 
     Null html, or a page with nothing but menus and the like, gives empty text. Pages without a URL form
-    one host. Copies of a page, repeated rows included, keep their text: a block must be on more than twice
-    as many pages as the page's rarest block to go. Other columns are ignored.
+    one host. Pages with the same words outside their menus and the like are one distinct page. Copies that
+    differ in their boilerplate keep their text too: a block must be on more than twice as many pages as
+    the page's rarest block to go. Other columns are ignored.
     """
     rows = pages.select("page_id", "url", text_or_empty("html").alias("html"), host_of(F.col("url")).alias("host"))
     load = F.greatest(F.count("*") / rule.shard_pages, F.sum(F.octet_length("html")) / rule.shard_bytes)
@@ -72,15 +74,21 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
 
     passed_on = sharded.drop("html")
     parsed = map_batches(sharded, f"{passed_on.schema.toNullable().toDDL()}, blocks {BLOCKS}", _parse_pages)
-    # Both passes read this one shuffle.
+    # All three passes read this one shuffle.
     by_shard = parsed.repartition("shard")
-    counted = map_batches(by_shard.sortWithinPartitions("shard"), RUNS, _repeats, rule)
-    common = (
-        lookup(counted.groupBy("host", "run").agg(F.sum("pages").alias("pages")), hosts, "host")
-        .where(F.col("pages") >= F.greatest(F.lit(rule.least_pages), F.col("host_pages") * rule.page_share))
-        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .select(F.xxhash64("host", "number").alias("shard"), "run", "pages")
-    )
+    asked = map_batches(by_shard.sortWithinPartitions("shard"), REQUESTS, _requests, rule)
+    every_shard = F.transform(F.sequence(F.lit(0), F.col("shards") - 1), lambda number: F.xxhash64("host", number))
+    # Of the shards that hold copies of a page, only the first counts it as distinct.
+    receivers = F.when(F.col("kind") == PAGE, F.array("first")).otherwise(every_shard)
+    merged = asked.groupBy("host", "kind", "key").agg(F.min("shard").alias("first"))
+    requests = lookup(merged, hosts, "host").select(F.explode(receivers).alias("shard"), "kind", "key")
+
+    def count(shard_pages: pa.Table, shard_requests: pa.Table) -> pa.Table:
+        return _count_runs(shard_pages, shard_requests, rule)
+
+    counted = by_shard.groupBy("shard").cogroup(requests.groupBy("shard")).applyInArrow(count, RUNS)
+    totals = (F.sum(name).over(Window.partitionBy("run", "host")).alias(name) for name in ("pages", "distinct_pages"))
+    common = counted.select("shard", "run", *totals).where(F.col("pages") >= rule.least_pages)
 
     def extract(shard_pages: pa.Table, runs: pa.Table) -> pa.Table:
         return _extract(shard_pages, runs, rule)
@@ -116,23 +124,67 @@ def _parse_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
             yield [*batch[part].drop_columns("html").columns, blocks]
 
 
-def _repeats(batches: Iterable[pa.RecordBatch], rule: Boilerplate) -> Iterator[list]:
-    """The runs that may be common on their host, with their number of pages in each shard."""
-    for table, bounds in whole_groups(batches, "shard"):
-        for start, end in pairwise(bounds):
-            stream = Stream.of(table["blocks"][start:end].combine_chunks())
-            starts, pages = pages_per_run(stream.tokens, stream.page, rule.run_tokens)
-            if table["shards"][start].as_py() == 1 or (end - start) * rule.page_share >= AMPLE_PAGES:
-                starts, pages = starts[pages > 1], pages[pages > 1]
-            runs = run_hashes(stream.tokens, rule.run_tokens)[starts].view(np.int64)
-            yield [pa.repeat(table["host"][start], len(runs)), runs, pages]
+def _zones(pages: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The zone and the page of each block."""
+    blocks, page = pages.flatten(), owners(pages.value_lengths().to_numpy())
+    zone, is_link = (blocks.field(name).to_numpy(zero_copy_only=False) for name in ("zone", "is_link"))
+    # Bare links, and whatever stands outside a declared article, are as good as declared chrome.
+    return np.where((zone == UNMARKED) & (is_link | np.isin(page, page[zone == CONTENT])), CHROME, zone), page
+
 
+def _fingerprints(pages: pa.ListArray, stream: Stream) -> np.ndarray:
+    """For each page, a hash of its words outside the chrome, or of all of them if it has only chrome."""
+    zone, page = _zones(pages)
+    telling = (zone != CHROME) | ~np.isin(page, page[zone != CHROME])
+    positions = stream.word_positions[telling[stream.word_blocks]]
+    place = places(np.bincount(stream.page[positions])).astype(np.uint64)
+    hashes = np.zeros(len(pages), np.uint64)
+    np.add.at(hashes, stream.page[positions], mix(stream.tokens[positions] + place * GOLDEN))
+    return hashes.view(np.int64)
 
-def _pages_per_block(stream: Stream, runs: pa.Table, rule: Boilerplate) -> np.ndarray:
-    """For each block, the largest number of pages such that runs on that many cover enough of its words."""
+
+def _requests(batches: Iterable[pa.RecordBatch], rule: Boilerplate) -> Iterator[list]:
+    """Each shard's distinct pages, and the runs that its host has to count."""
+    for table, bounds in whole_groups(batches, "shard"):
+        for start, end in pairwise(bounds):
+            pages = table["blocks"][start:end].combine_chunks()
+            stream = Stream.of(pages)
+            # An article's block goes at content_share, unless its page's rarest block reaches half its count.
+            # So no run below half that share decides anything, and one that has it on the host has it in some shard.
+            frequent = int(len(pages) * rule.content_share / 2)
+            if frequent <= 1 or UNMARKED in _zones(pages)[0]:
+                kind, runs = EVERY_RUN, np.zeros(1, np.int64)
+            else:
+                starts, counts = pages_per_run(stream.tokens, stream.page, rule.run_tokens)
+                kind, runs = RUN, run_hashes(stream.tokens, rule.run_tokens)[starts[counts >= frequent]].view(np.int64)
+            distinct = np.unique(_fingerprints(pages, stream))
+            kinds = np.repeat(np.int8([PAGE, kind]), [len(distinct), len(runs)])
+            origin = (pa.repeat(table[name][start], len(kinds)) for name in ("host", "shard"))
+            yield [*origin, kinds, np.append(distinct, runs)]
+
+
+def _count_runs(shard: pa.Table, requests: pa.Table, rule: Boilerplate) -> pa.Table:
+    """On how many of the shard's pages each requested run occurs, with and without copies."""
+    pages = shard["blocks"].combine_chunks()
+    stream, kind, key = Stream.of(pages), requests["kind"].to_numpy(), requests["key"].to_numpy()
+    fingerprints = pd.Index(_fingerprints(pages, stream))
+    is_original = fingerprints.isin(key[kind == PAGE]) & ~fingerprints.duplicated()
+    starts, counts, distinct = pages_per_run(stream.tokens, stream.page, rule.run_tokens, is_original)
+    runs = run_hashes(stream.tokens, rule.run_tokens)[starts].view(np.int64)
+    wanted = pd.Index(runs).isin(key[kind == RUN]) | (EVERY_RUN in kind)
+    # The counts of a host's only shard are final.
+    if shard["shards"][:1].to_pylist() == [1]:
+        wanted &= counts >= rule.least_pages
+    origin = {name: shard[name].take(np.zeros(wanted.sum(), np.int64)) for name in ("host", "shard")}
+    return pa.table({**origin, "run": runs[wanted], "pages": counts[wanted], "distinct_pages": distinct[wanted]})
+
+
+def _pages_per_block(stream: Stream, runs: pa.Table, count: str, rule: Boilerplate) -> np.ndarray:
+    """For each block, the largest ``count`` of pages such that runs on that many cover enough of its words."""
+    runs = runs.filter(pc.greater_equal(runs[count], rule.least_pages))
     found = pd.Index(runs["run"].to_numpy()).get_indexer(run_hashes(stream.tokens, rule.run_tokens).view(np.int64))
     whole = within_one_page(stream.page, rule.run_tokens)[: len(found)]
-    from_here, around = np.append(runs["pages"].to_numpy(), 1)[found] * whole, np.ones(len(stream.tokens), np.int64)
+    from_here, around = np.append(runs[count].to_numpy(), 1)[found] * whole, np.ones(len(stream.tokens), np.int64)
     for step in range(rule.run_tokens):
         np.maximum(around[step : step + len(found)], from_here, out=around[step : step + len(found)])
     limit, sizes = around.max(initial=0) + 1, np.bincount(stream.word_blocks)
@@ -142,12 +194,12 @@ def _pages_per_block(stream: Stream, runs: pa.Table, rule: Boilerplate) -> np.nd
 
 def _extract(shard: pa.Table, runs: pa.Table, rule: Boilerplate) -> pa.Table:
     pages = shard["blocks"].combine_chunks()
-    blocks, page = pages.flatten(), owners(pages.value_lengths().to_numpy())
-    zone, is_link = (blocks.field(name).to_numpy(zero_copy_only=False) for name in ("zone", "is_link"))
-    # Bare links, and whatever stands outside a declared article, are as good as declared chrome.
-    zone = np.where((zone == UNMARKED) & (is_link | np.isin(page, page[zone == CONTENT])), CHROME, zone)
+    blocks, stream, (zone, page) = pages.flatten(), Stream.of(pages), _zones(pages)
 
-    sharing = _pages_per_block(Stream.of(pages), runs, rule)
+    sharing = np.ones(len(zone), np.int64)
+    for judged, count in (zone == CONTENT, "pages"), (zone == UNMARKED, "distinct_pages"):
+        if judged.any():
+            sharing[judged] = _pages_per_block(stream, runs, count, rule)[judged]
     copies = shard["host_pages"].to_numpy().copy()
     np.minimum.at(copies, page[zone != CHROME], sharing[zone != CHROME])
     needed = np.where(zone == CONTENT, rule.content_share * shard["host_pages"].to_numpy()[page], 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from nearstock.llm.arrays import owners, run_bounds
+from nearstock.llm.arrays import offsets, owners, run_bounds
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -30,14 +30,18 @@ def within_one_page(page: np.ndarray, length: int) -> np.ndarray:
     return page == np.append(page, np.full(length, -1))[length - 1 : -1]
 
 
-def pages_per_run(tokens: np.ndarray, page: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def pages_per_run(
+    tokens: np.ndarray, page: np.ndarray, length: int, *selections: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """For each distinct run of ``length`` tokens, a position where it starts and on how many pages it occurs.
 
-    ``page`` gives each token's page, in rising order from 0.
+    ``page`` gives each token's page, in rising order from 0. Each of ``selections`` is a mask of the
+    pages, and adds a count of only those.
     """
     order, bounds = suffix_array(tokens, length)
     page_count = page.max(initial=0) + 1
     sightings = np.sort((owners(np.diff(bounds)) * page_count + page[order])[within_one_page(page, length)[order]])
-    interval = sightings[run_bounds(sightings)[:-1]] // page_count
+    interval, seen_on = np.divmod(sightings[run_bounds(sightings)[:-1]], page_count)
     per_interval = run_bounds(interval)
-    return order[bounds[interval[per_interval[:-1]]]], np.diff(per_interval)
+    selected = (np.diff(offsets(mask[seen_on])[per_interval]) for mask in selections)
+    return order[bounds[interval[per_interval[:-1]]]], np.diff(per_interval), *selected

@@ -72,6 +72,44 @@ def test_captures_of_one_url_without_ids_are_spread_over_tasks(spark, setting):
     assert max(Counter(row.task for row in rows).values()) < 100
 
 
+def wrong_pages(spark, pages, rule):
+    """How many pairs of html and expected text, all on one host, come out differently."""
+    rows = [(number, f"http://example.org/{number}", html) for number, (html, _) in enumerate(pages)]
+    found = extract_main_text(table(spark, SCHEMA, rows), rule).collect()
+    assert sorted(row.page_id for row in found) == list(range(len(pages)))
+    return sum(row.text != pages[row.page_id][1] for row in found)
+
+
+@pytest.mark.parametrize("adverts, shard_pages", [(60, 2000), (60, 400), (400, 400)])
+def test_rotating_adverts_go_on_a_large_unmarked_host(spark, adverts, shard_pages):
+    articles = [prose(40, number) for number in range(1200)]
+    pages = [(bare_page(0, [text, prose(12, ("advert", at % adverts))], at), text) for at, text in enumerate(articles)]
+    assert wrong_pages(spark, pages, Boilerplate(shard_pages=shard_pages)) == 0
+
+
+@pytest.mark.parametrize("shard_pages", [1000, 10])
+def test_copies_count_once_and_marked_pages_count_too(spark, shard_pages):
+    advert, quote = prose(12, "advert"), prose(30, "quote")
+    copied, quoting, plain, *others = (prose(40, number) for number in range(40))
+    pages = [
+        *[(f"<p>{copied}<p>{quote}<p>{advert}", f"{copied}\n{quote}")] * 20,
+        (f"<p>{quoting}<p>{quote}", f"{quoting}\n{quote}"),
+        (f"<p>{plain}<p>{advert}", plain),
+        (f"<article>{others[0]}<p>{advert}</article>", f"{others[0]}\n{advert}"),
+        *((f"<article>{text}</article>", text) for text in others[1:]),
+    ]
+    assert wrong_pages(spark, pages, Boilerplate(shard_pages=shard_pages)) == 0
+
+
+@pytest.mark.parametrize("repeats", [159, 160])
+def test_a_line_in_articles_is_counted_exactly_across_shards(spark, repeats):
+    line, pages = prose(12, "line"), []
+    for number in range(200):
+        lines = [prose(40, number), *[line] * (number < repeats)]
+        pages.append((f"<article><p>{'<p>'.join(lines)}</article>", "\n".join(lines if repeats < 160 else lines[:1])))
+    assert wrong_pages(spark, pages, Boilerplate(shard_pages=25)) == 0
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(table(spark, SCHEMA, [])).count() == 0
 
