@@ -21,6 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +46,8 @@ class Training:
     """The model's size, and in how many ``rounds`` the workers' updates are averaged during the one pass.
 
     A worker learns from about ``tokens_per_worker`` tokens, which should outweigh the update that it sends.
-    As context, words beyond the ``context_words`` most frequent are reduced to their endings.
+    Every feature is hashed from whole words, and once more as a back-off for contexts seldom seen: there,
+    words beyond the ``context_words`` most frequent stand as their endings.
     """
 
     head_words: int = 1 << 19
@@ -89,7 +91,8 @@ class Head:
         return self._index.get_indexer(tokens.keys)
 
     def events(self, tokens: Tokens, ranks: np.ndarray) -> Events:
-        as_context = np.where((ranks >= 0) & (ranks < self.context_words), tokens.keys, ~tokens.endings)
+        back_off = np.where((ranks >= 0) & (ranks < self.context_words), tokens.keys, ~tokens.endings)
+        as_context = np.stack([tokens.keys, back_off])
         return Events.of(_outputs(ranks, tokens.endings), as_context.view(np.uint64), tokens.per_text)
 
 
@@ -135,7 +138,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     head = Head(keys, counts, training.context_words)
     masses = np.bincount(_outputs(np.arange(len(keys)), endings), counts + PSEUDO_COUNT, OUTPUTS).astype(float)
     masses[-1] = _smoothed_total(tokens, distinct) - masses.sum()
-    maxent = MaxEnt.untrained(masses, training.rows_per_template)
+    maxent = MaxEnt.untrained(masses, training.rows_per_template, views=2)
 
     workers = tokens // (training.rounds * training.tokens_per_worker) + 1
     for number in range(training.rounds):
@@ -189,10 +192,16 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
 
 def _after_round(texts: DataFrame, head: Head, maxent: MaxEnt) -> MaxEnt:
     schema = "block int, changes binary"
-    changes = map_batches(texts, schema, _local_changes, head, maxent)
+    # Sent within the task function, superseded weights would stay in the memory and on the disk of each machine.
+    sent = texts.sparkSession.sparkContext.broadcast(((head.keys, head.counts, head.context_words), vars(maxent)))
+    changes = map_batches(texts, schema, _local_changes, sent)
     totals = map_batches(changes.repartition("block").sortWithinPartitions("block"), schema, _average_changes)
+    try:
+        averaged = totals.collect()
+    finally:
+        sent.destroy()
     updated = maxent.copy()
-    for block, packed in totals.collect():
+    for block, packed in averaged:
         energy, change = _unpacked(packed, np.float32)
         updated.energy[block : block + ROWS_PER_BLOCK] += energy[:, 0]
         updated.weights[block : block + ROWS_PER_BLOCK] += change
@@ -209,7 +218,8 @@ def _unpacked(packed: bytes, precision: type) -> tuple[np.ndarray, np.ndarray]:
     return values[:, :1] ** 2, values[:, 1:]
 
 
-def _local_changes(batches: Iterable[pa.RecordBatch], head: Head, start: MaxEnt) -> Iterator[list]:
+def _local_changes(batches: Iterable[pa.RecordBatch], sent: Broadcast) -> Iterator[list]:
+    head, start = Head(*sent.value[0]), MaxEnt(**sent.value[1])
     local = start.copy()
     for batch in small_batches(batches):
         tokens = Tokens.of(batch["text"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -28,21 +29,24 @@ BATCH_TOKENS = 2048
 
 
 class Events(NamedTuple):
-    """Tokens to predict: the ``outputs`` they belong to, and a line of feature hashes for each template."""
+    """Tokens to predict: the ``outputs`` they belong to, and a line of feature hashes for each view and template."""
 
     outputs: np.ndarray
     features: np.ndarray
 
     @classmethod
     def of(cls, outputs: np.ndarray, as_context: np.ndarray, per_text: np.ndarray) -> Events:
-        """From the tokens of several texts end to end. No feature reaches into the text before."""
-        position = places(per_text)
+        """From the tokens of several texts end to end. No feature reaches into the text before.
+
+        ``as_context`` has a line of hashes for each *view* of the tokens, such as whole words and endings.
+        """
+        position, views = places(per_text), np.atleast_2d(as_context)
         reach = max(map(max, TEMPLATES))
-        earlier = {back: np.where(position >= back, np.roll(as_context, back), 0) for back in range(1, reach + 1)}
-        features = np.zeros((len(TEMPLATES), len(outputs)), np.uint64)
-        for line, template in zip(features, TEMPLATES):
+        earlier = {back: np.where(position >= back, np.roll(views, back, axis=1), 0) for back in range(1, reach + 1)}
+        features = np.zeros((len(views) * len(TEMPLATES), len(outputs)), np.uint64)
+        for line, (view, template) in zip(features, product(range(len(views)), TEMPLATES)):
             for back in template:
-                line[:] = mix(line + GOLDEN + earlier[back])
+                line[:] = mix(line + GOLDEN + earlier[back][view])
         return cls(outputs, (features >> np.uint64(34)).astype(np.int32))
 
     def scrambled(self) -> Events:
@@ -64,8 +68,8 @@ class MaxEnt:
     energy: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, rows_per_template: int) -> MaxEnt:
-        rows = rows_per_template * len(TEMPLATES)
+    def untrained(cls, masses: np.ndarray, rows_per_template: int, views: int = 1) -> MaxEnt:
+        rows = rows_per_template * views * len(TEMPLATES)
         shares = (masses / masses.sum()).reshape(WIDTH, WIDTH).astype(np.float32)
         return cls(shares, np.zeros((rows, WIDTH), np.float32), np.full(rows, INERTIA, np.float32))
 
@@ -75,8 +79,8 @@ class MaxEnt:
     def _softmaxes(self, events: Events) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For the class and then the output within it: the weight rows, all probabilities, and the true ones' places."""
         group, member = np.divmod(events.outputs, WIDTH)
-        size = len(self.weights) // len(TEMPLATES)
-        regions, lines = np.arange(len(TEMPLATES))[:, None] * size, np.arange(len(group)) * WIDTH
+        size = len(self.weights) // len(events.features)
+        regions, lines = np.arange(len(events.features))[:, None] * size, np.arange(len(group)) * WIDTH
         for shift, prior, truth in (0, self.shares.sum(axis=1), group), (group + 1, self.shares[group], member):
             rows = (events.features + shift) % size + regions
             odds = self.weights.take(rows[0], axis=0)

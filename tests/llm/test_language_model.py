@@ -52,6 +52,18 @@ def test_skip_features_learn_what_neighbours_cannot_tell(spark):
     assert matching.score > max(matching.base_score, mismatched.score) + 150
 
 
+def test_rarer_words_that_end_alike_are_told_apart_as_context(spark):
+    def text(seed, shift):
+        kinds = random.Random(seed).choices(range(40), k=100)
+        return " ".join(f"cue{kind}ing reply{(kind + shift) % 4}" for kind in kinds)
+
+    commoner = " ".join(f"filler{number}" for number in range(Training().context_words))
+    model = train_language_model(documents(spark, list(enumerate([commoner] * 200 + [text(at, 0) for at in range(40)]))))
+    matching, mismatched = sorted(score_texts(documents(spark, [(at, text("new", at)) for at in (0, 1)]), model).collect())
+    assert matching.base_score == pytest.approx(mismatched.base_score, rel=0.01)
+    assert matching.score - mismatched.score > 50
+
+
 def test_probabilities_add_up_to_one_after_training():
     chance = np.random.default_rng(0)
     outputs = chance.integers(0, 100, 20_000).astype(np.int32)
