@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearstock.files import literal
+from nearstock.operators.joins import lookup
 from nearstock.operators.reshape import stack
+from nearstock.session import written
 
 QUOTED = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED}"|(?!"))[^,\r]*+'
@@ -26,7 +28,7 @@ OPTIONS = {"escape": '"', "mode": "FAILFAST", "columnPruning": "false"}
 def read_fields(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
     """The records after each file's header as text columns ``_0``, ``_1`` and so on. Another width fails the job.
 
-    Files are split among tasks. Only a file in which a field really spans lines goes through a single one.
+    Files are split among tasks. Only a file in which a field really spans lines needs a working copy and shuffles.
     """
     schema = ", ".join(f"_{position} string" for position in range(width))
     lines = spark.read.text([literal(path) for path in paths])
@@ -46,25 +48,60 @@ def _opens_field() -> Column:
     return F.col("value").contains('"') & F.col("value").rlike(rf"\A{LEAVES_OPEN}")
 
 
-def _joined_records(lines: DataFrame) -> DataFrame:
-    """The text of each ``record`` after the header, with the lines of a quoted field joined again."""
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+def _open_after(start: Column) -> Column:
+    """Whether a field is open after a line, if its block starts inside one (1) or not (0)."""
+    return F.pmod(F.coalesce("settled", start) + F.col("flips"), 2) == 1
+
+
+def _line_states(lines: DataFrame) -> DataFrame:
+    """Each line with what its own block tells of the quotes, and how many records end up to it for either start."""
+    block = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")
     stays_open = F.col("value").rlike(rf'\A{QUOTED}(?:\z|"[^,\r]*+[,\r]{LEAVES_OPEN})')
-    opens, stays, flips = F.col("opens"), F.col("stays"), F.col("flips")
-    in_order = Window.partitionBy("file").orderBy("position")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens, stays = F.col("opens"), F.col("stays")
+    so_far = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     # A line either settles whether a field is open after it, or keeps or flips what held before.
-    settled = F.last(F.when(opens == stays, opens.cast("int") - flips), ignorenulls=True).over(so_far)
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("position", "value")))["value"], "\n")
+    settled = F.last(F.when(opens == stays, opens.cast("int") - F.col("flips")), ignorenulls=True)
+    return (
+        lines.select(*block, F.monotonically_increasing_id().alias("line"), "value")
+        .withColumns({"opens": _opens_field(), "stays": stays_open})
+        .withColumn("flips", F.count_if(opens & ~stays).over(so_far))
+        .withColumn("settled", settled.over(so_far))
+        .withColumns({f"ends_{start}": F.count_if(~_open_after(F.lit(start))).over(so_far) for start in (0, 1)})
+        .drop("opens", "stays")
+    )
+
+
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """Each line with the ``number`` of its record in the file, and whether a field is ``open`` after it."""
+    # Written once, because two scans of a file need not cut it into the same blocks.
+    states = written(_line_states(lines), "csv-lines")
+    last_line = (F.max_by(name, "line").alias(name) for name in ("flips", "settled", "ends_0", "ends_1"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    start, flips_before = F.col("start"), F.col("flips_before")
+    settled = F.last(F.col("settled") - flips_before, ignorenulls=True).over(earlier)
+    ends = F.when(start == 1, F.col("ends_1")).otherwise(F.col("ends_0"))
+    blocks = (
+        states.groupBy("file", "block")
+        .agg(*last_line)
+        .withColumn("flips_before", F.zeroifnull(F.sum("flips").over(earlier)))
+        .withColumn("start", F.pmod(F.zeroifnull(settled) + flips_before, 2))
+        .select("file", "block", "start", F.zeroifnull(F.sum(ends).over(earlier)).alias("ends_before"))
+    )
+    return (
+        lookup(states, blocks, ["file", "block"])
+        .withColumn("open", _open_after(start))
+        .withColumn("number", F.col("ends_before") + ends - (~F.col("open")).cast("int"))
+    )
+
+
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """The text of each ``record`` after the header, with the lines of a quoted field joined again."""
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"], "\n")
     # A field that is never closed would swallow the rest of its file.
     text = F.when(F.bool_and("open"), F.raise_error(F.concat("file", F.lit(" ends inside a quoted field"))))
     records = F.regexp_extract_all(text.otherwise(joined), F.lit(f"{FIELD}(?:,{FIELD})*+"), 0)
     return (
-        lines.select(F.col("_metadata.file_path").alias("file"), position.alias("position"), "value")
-        .withColumns({"opens": _opens_field(), "stays": stays_open})
-        .withColumn("flips", F.count_if(opens & ~stays).over(so_far))
-        .withColumn("open", F.pmod(F.coalesce(settled, F.lit(0)) + flips, 2) == 1)
-        .withColumn("number", F.count_if(~F.col("open")).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        _numbered_lines(lines)
         .groupBy("file", "number")
         .agg(records.alias("records"))
         .select("number", F.posexplode("records").alias("part", "record"))

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import random
 from datetime import date
 
 import pytest
@@ -57,6 +58,20 @@ def test_odd_lines_are_read_alike_at_any_size_and_beside_a_quoted_line_break(spa
     assert_rows(exports.read_export(spark, str(tmp_path), SCHEMA), [*rows, *rows, *with_breaks])
 
 
+def test_a_file_with_quoted_line_breaks_is_spread_over_tasks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 250)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Awkward fields made up for this test; the last two each span several blocks.
+    chance = random.Random(0)
+    skus = ["".join(chance.choices(["a", ",", '"', "\n", "\r\n"], k=6)) for _ in range(998)]
+    rows = [(sku, number) for number, sku in enumerate([*skus, "a,1\n" * 300, "b" * 900 + "\nc"])]
+    with (tmp_path / "titles.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([SCHEMA.names, *chance.sample(rows, len(rows))])
+    tasks = exports.read_export(spark, str(tmp_path), SCHEMA).rdd.glom().collect()
+    assert_rows([row for task in tasks for row in task], rows)
+    assert max(map(len, tasks)) < len(rows) / 4
+
+
 def test_a_stray_quote_does_not_keep_a_file_from_being_split(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", 1000)
     (tmp_path / "a.csv").write_text("sku,units\n" + "a,1\n" * 2000 + '24" tv,1\n')
