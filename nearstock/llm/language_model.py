@@ -243,6 +243,8 @@ def _average_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
 
 def _score_batches(batches: Iterable[pa.RecordBatch], head: Head, maxent: MaxEnt) -> Iterator[list]:
     log_counts = np.append(np.log10(head.counts + PSEUDO_COUNT), 0.0)
+    # Unpickled weights straddle cache lines; a copy's do not.
+    maxent = maxent.copy()
     for batch in small_batches(batches):
         tokens = Tokens.of(batch["text"])
         ranks, text = head.ranks(tokens), owners(tokens.per_text)

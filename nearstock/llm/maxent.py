@@ -27,6 +27,9 @@ INERTIA = 8.0
 LARGEST_LOGIT = 30.0
 BATCH_TOKENS = 2048
 
+# A row of weights as one item, which numpy moves in one piece.
+WHOLE_ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
+
 
 class Events(NamedTuple):
     """Tokens to predict: the ``outputs`` they belong to, and a line of feature hashes for each view and template."""
@@ -74,15 +77,23 @@ class MaxEnt:
         return cls(shares, np.zeros((rows, WIDTH), np.float32), np.full(rows, INERTIA, np.float32))
 
     def copy(self) -> MaxEnt:
-        return MaxEnt(self.shares, self.weights.copy(), self.energy.copy())
+        """A copy whose rows start on cache lines, so that fetching one reads two of those instead of three."""
+        room = np.empty(self.weights.nbytes + WHOLE_ROW.itemsize, np.uint8)
+        weights = np.ndarray(self.weights.shape, np.float32, room, -room.ctypes.data % WHOLE_ROW.itemsize)
+        weights[:] = self.weights
+        # An unpickled array has a dtype object of its own, and ``np.add.at`` is far slower between unlike ones.
+        return MaxEnt(self.shares, weights, self.energy.astype(weights.dtype))
 
     def _softmaxes(self, events: Events) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For the class and then the output within it: the weight rows, all probabilities, and the true ones' places."""
         group, member = np.divmod(events.outputs, WIDTH)
         size = len(self.weights) // len(events.features)
         regions, lines = np.arange(len(events.features))[:, None] * size, np.arange(len(group)) * WIDTH
-        for shift, prior, truth in (0, self.shares.sum(axis=1), group), (group + 1, self.shares[group], member):
-            rows = (events.features + shift) % size + regions
+        of_class = events.features, self.shares.sum(axis=1), group
+        of_output = events.features + (group + 1), self.shares.take(group, axis=0), member
+        for hashes, prior, truth in of_class, of_output:
+            # The remainder by ``size``: numpy vectorises the division, but not ``%``.
+            rows = hashes - hashes // size * size + regions
             odds = self.weights.take(rows[0], axis=0)
             for line in rows[1:]:
                 odds += self.weights.take(line, axis=0)
@@ -101,14 +112,36 @@ class MaxEnt:
 
     def learn(self, events: Events) -> None:
         """One pass of mini-batch gradient descent in a scrambled order, with an AdaGrad step size per row."""
-        # Viewed as complex numbers, two weights are added at a time; the scatter is the slowest step.
-        paired, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
         for batch in events.scrambled().batches():
             for rows, gradient, truth in self._softmaxes(batch):
                 gradient.ravel()[truth] -= 1
                 squared = np.einsum("ij,ij->i", gradient, gradient)
-                for line in rows:
+                # No two lines share a row, and the rows that were fetched last are the likeliest to be in the cache.
+                for line in rows[::-1]:
                     np.add.at(self.energy, line, squared)
-                    steps = gradient * (-LEARNING_RATE / np.sqrt(self.energy[line]))[:, None]
-                    cells = line[:, None] * len(columns) + columns
-                    np.add.at(paired, cells.ravel(), steps.view(np.complex64).ravel())
+                    self._descend(line, gradient)
+
+    def _descend(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """Move each token's row against its gradient. A row that tokens share takes all their steps, in order.
+
+        ``np.add.at`` is slow, as it goes cell by cell. So each row is fetched and stored whole for its first step.
+        """
+        tokens, distinct = _firsts_ahead(rows)
+        rows, steps = rows.take(tokens), gradient.take(tokens, axis=0)
+        steps *= (-LEARNING_RATE / np.sqrt(self.energy.take(rows))).repeat(WIDTH).reshape(steps.shape)
+        first, further = steps[:distinct], steps[distinct:]
+        first += self.weights.take(rows[:distinct], axis=0)
+        self.weights.view(WHOLE_ROW).put(rows[:distinct], first.view(WHOLE_ROW))
+        # Viewed as complex numbers, two weights are added at a time.
+        cells = rows[distinct:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)
+        np.add.at(self.weights.view(np.complex64).ravel(), cells.ravel(), further.view(np.complex64).ravel())
+
+
+def _firsts_ahead(rows: np.ndarray) -> tuple[np.ndarray, int]:
+    """The places where a row first occurs, then its repeats; and how many are firsts: [7, 7, 4] gives [2, 0, 1], 2."""
+    # Sorting each row with its place in the low bits is much faster than a stable ``argsort``.
+    bits = len(rows).bit_length()
+    pairs = np.sort(rows << bits | np.arange(len(rows)))
+    ordered, repeated = pairs >> bits, np.zeros(len(rows), bool)
+    repeated[1:] = ordered[1:] == ordered[:-1]
+    return pairs.take(repeated.argsort(kind="stable")) & ((1 << bits) - 1), len(rows) - np.count_nonzero(repeated)

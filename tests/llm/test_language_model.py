@@ -1,15 +1,17 @@
 """Counts against plain Python, and the model against the laws of probability and held-out texts."""
 
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from nearstock.llm.language_model import Training, score_texts, train_language_model
-from nearstock.llm.maxent import WIDTH, Events, MaxEnt
+from nearstock.llm.maxent import BATCH_TOKENS, LEARNING_RATE, TEMPLATES, WIDTH, Events, MaxEnt
 from nearstock.llm.queries import language_model_scores
 from tests.compare import assert_rows
 from tests.llm.texts import documents, prose, stored, words_of
@@ -75,6 +77,47 @@ def test_probabilities_add_up_to_one_after_training():
     assert model.shares.ravel() @ 10 ** model.gains(every_output) == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("words, rows_per_template", [(1, 64), (100, 61), (100_000, 1 << 15)])
+def test_learning_equals_taking_every_step_on_its_own(words, rows_per_template):
+    tokens = np.random.default_rng(0).integers(0, words, 2 * BATCH_TOKENS + 1)
+    events = Events.of((tokens % WIDTH**2).astype(np.int32), tokens.astype(np.uint64), np.array([len(tokens)]))
+    model, plain = (MaxEnt.untrained(np.ones(WIDTH**2), rows_per_template) for _ in range(2))
+    model.learn(events)
+    regions = np.arange(len(TEMPLATES))[:, None] * rows_per_template
+    for batch in events.scrambled().batches():
+        for shift, (rows, gradient, truth) in zip((0, batch.outputs // WIDTH + 1), plain._softmaxes(batch)):
+            assert np.array_equal(rows, (batch.features + shift) % rows_per_template + regions)
+            gradient.ravel()[truth] -= 1
+            for line in rows:
+                np.add.at(plain.energy, line, np.einsum("ij,ij->i", gradient, gradient))
+                for row, slope in zip(line, gradient):
+                    plain.weights[row] += slope * (-LEARNING_RATE / np.sqrt(plain.energy[row]))
+    assert np.array_equal(model.weights, plain.weights)
+    assert np.array_equal(model.energy, plain.energy)
+
+
+def test_rows_that_no_tokens_share_are_not_updated_cell_by_cell():
+    model = MaxEnt.untrained(np.ones(WIDTH**2), 1000)
+    events = Events(np.zeros(500, np.int32), np.tile(np.arange(0, 1000, 2, np.int32), (len(TEMPLATES), 1)))
+    with patch.object(np, "add", wraps=np.add) as add:
+        model.learn(events)
+    assert model.weights.all()
+    assert sum(len(call.args[1]) for call in add.at.call_args_list if call.args[0] is not model.energy) == 0
+
+
+def test_a_copy_has_equal_weights_of_its_own_that_start_on_cache_lines():
+    model = MaxEnt.untrained(np.ones(WIDTH**2), 1 << 12)
+    model.weights[:] = np.random.default_rng(0).random(model.weights.shape)
+    for copy in [model.copy() for _ in range(8)]:
+        assert copy.weights.ctypes.data % 64 == 0
+        assert np.array_equal(copy.weights, model.weights) and not np.shares_memory(copy.weights, model.weights)
+
+
+def test_a_copy_of_an_unpickled_model_keeps_one_dtype_object_for_fast_updates():
+    copy = pickle.loads(pickle.dumps(MaxEnt.untrained(np.ones(WIDTH**2), 64))).copy()
+    assert copy.energy.dtype is copy.weights.dtype
+
+
 def test_the_query_counts_exactly_and_beats_the_counts_on_held_out_texts(spark, sample):
     rows = [(row["doc_id"], row["text"]) for row in stored(sample, "documents")]
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 5 == 1}
