loss_rule_scenarios: compute what the scenarios share only once

Symptom: Every scenario rebuilt the whole waterfall from the raw tables, although a rule changes only a few of its stages.
Evidence: With five scenarios each input was read six times: 584,166 rows, 126 scans and 214 stages on sf0.01. Twice the old job exceeded 1,500 MB of driver memory on the small input, so it has no figures on the large input.
Fix: Store demand, labels, gates, lead times, slow sellers and product profiles once per distinct value of the rules that shape them. Variants of a stage run in one job and reuse its shuffles; only the base waterfall is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1602 -> 1161 s, shuffle 7.78 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 0.81 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 609 -> 340 MB; at 6 GB of input CPU 6672 -> 3284 s, shuffle 49.98 -> 13.92 GB, spill 0.00 -> 0.00 GB, read 19.07 -> 4.95 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 965 -> 710 MB; with hot keys, at 1 GB of input CPU 1792 -> 1029 s, shuffle 7.71 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 0.79 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 610 -> 377 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,18 @@ from nearstock.config import AS_OF, LOSS_SCENARIOS, LossRules
 from nearstock.files import join_path
 from nearstock.jobs import weekly_loss
 from nearstock.operators.reshape import stack
-from nearstock.plans.waterfall.analysis import analyse
+from nearstock.plans.waterfall.analysis import STAGE_RULES, LossAnalysis, analyse
 from nearstock.plans.waterfall.comparisons import rule_effect, week_over_week
 from nearstock.plans.week import ReportingWeek
 from nearstock.session import in_parallel, work_folder, written
 from nearstock.sinks.reports import read_report, weekly
 from nearstock.sources.checks import existing
 
-WATERFALLS_AT_ONCE = 3
+# The stages that scenarios share. Each group builds on the stored ones before it.
+SHARED_STAGES = (("demand", "label_variants", "slow_sellers"), ("gates", "lead_times"), ("profiles",))
+
+# Bounds the size of a job's plan, however many scenarios there are.
+PLANS_PER_JOB = 8
 
 
 def compare_weeks(spark: SparkSession, reports: str, previous_week: date, current_week: date) -> DataFrame:
@@ -40,18 +45,41 @@ def loss_week_over_week(
     return compare_weeks(spark, output, *(ReportingWeek.before(day).start for day in run_dates))
 
 
+def _written_together(frames: Sequence[DataFrame], purpose: str) -> DataFrame:
+    """The frames stacked and stored. Within a job, Spark runs the scans and shuffles that they share only once."""
+    jobs = [frames[first : first + PLANS_PER_JOB] for first in range(0, len(frames), PLANS_PER_JOB)]
+    return stack(*[written(stack(*job), purpose) for job in jobs])
+
+
+def _stored_stage(analyses: Sequence[LossAnalysis], stage: str) -> list[DataFrame]:
+    """The stage of each analysis, computed and stored once for all that agree on the rules that shape it."""
+    settings = [[getattr(analysis.rules, name) for name in STAGE_RULES[stage]] for analysis in analyses]
+    numbers = [settings.index(setting) for setting in settings]
+    variants = {number: getattr(analyses[number], stage) for number in dict.fromkeys(numbers)}
+    if len(variants) == 1:
+        return [written(variants[0], stage)] * len(analyses)
+    # Left partitioned alike, all variants would be computed in the same tasks and their memory would add up.
+    apart = [rows.withColumn("variant", F.lit(number)).hint("rebalance") for number, rows in variants.items()]
+    stored = _written_together(apart, stage)
+    return [stored.where(F.col("variant") == number).drop("variant") for number in numbers]
+
+
 def loss_rule_scenarios(
     spark: SparkSession, location: str, as_of: date = AS_OF, scenarios: Mapping[str, LossRules] = LOSS_SCENARIOS
 ) -> DataFrame:
     """How much blame each named set of rules moves between the causes, against the weekly job's own rules."""
     analysis = analyse(spark, location, as_of)
     analysis.check_inputs()
-
-    def waterfall(rules: LossRules) -> DataFrame:
-        return written(replace(analysis, rules=rules).waterfall(["bu"]), "waterfall")
+    analyses = [analysis, *(replace(analysis, rules=rules) for rules in scenarios.values())]
+    for stages in SHARED_STAGES:
+        stored = in_parallel(spark, partial(_stored_stage, analyses), stages, len(stages))
+        for stage, frames in zip(stages, stored):
+            analyses = [one.with_stage(stage, rows) for one, rows in zip(analyses, frames)]
+    usual, *others = (one.waterfall(["bu"]) for one in analyses)
+    base = written(usual, "waterfall")
 
     def effect(name: str, other: DataFrame) -> DataFrame:
         return rule_effect(base, other).select(F.lit(name).alias("scenario"), "*")
 
-    base, *others = in_parallel(spark, waterfall, [analysis.rules, *scenarios.values()], WATERFALLS_AT_ONCE)
-    return stack(*map(effect, scenarios, others)) if scenarios else effect("", base).limit(0)
+    effects = list(map(effect, scenarios, others))
+    return _written_together(effects, "effects") if effects else effect("", base).limit(0)

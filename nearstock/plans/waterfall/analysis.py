@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -22,6 +23,16 @@ from nearstock.sources.checks import InputError
 from nearstock.sources.schemas import PRODUCT_LABELS, TABLES
 from nearstock.sources.warehouse import Warehouse
 
+# The rules that shape a stage, directly or through its inputs. Analyses that agree on them can share it.
+STAGE_RULES = {
+    "demand": (),
+    "label_variants": (),
+    "gates": (),
+    "lead_times": ("default_lead_days",),
+    "slow_sellers": ("depth_ceiling", "depth_dropped_statuses"),
+    "profiles": ("default_lead_days", "overdue_days", "snapshot_weeks", "purchases_since"),
+}
+
 
 @dataclass(frozen=True)
 class LossAnalysis:
@@ -38,6 +49,12 @@ class LossAnalysis:
     order_items: DataFrame | None = None
     weekly_sales: DataFrame | None = None
 
+    def with_stage(self, stage: str, rows: DataFrame) -> LossAnalysis:
+        """A copy in which ``rows``, such as a stored result, stand for the named stage from now on."""
+        other = copy(self)
+        vars(other)[stage] = rows
+        return other
+
     def check_inputs(self) -> None:
         """Raise ``InputError`` if a table or a column that the waterfall reads is missing."""
 
@@ -70,7 +87,8 @@ class LossAnalysis:
         return self.weekly_sales.where(is_filled("sku"))
 
     @cached_property
-    def _label_variants(self) -> DataFrame:
+    def label_variants(self) -> DataFrame:
+        """The distinct labels under which each sku sold."""
         return placement.label_variants(self.sales)
 
     @cached_property
@@ -96,7 +114,7 @@ class LossAnalysis:
     @cached_property
     def gates(self) -> DataFrame:
         """One row per sold sku with its labels and the centres that may not hold it."""
-        return placement.product_gates(placement.product_labels(self._label_variants), self.sheets)
+        return placement.product_gates(placement.product_labels(self.label_variants), self.sheets)
 
     @cached_property
     def placed(self) -> DataFrame:
@@ -106,7 +124,7 @@ class LossAnalysis:
     @cached_property
     def lead_times(self) -> DataFrame:
         """One row per sku with its planned lead time at each centre."""
-        return policy.product_lead_times(self.sheets, self._label_variants, self.rules.default_lead_days)
+        return policy.product_lead_times(self.sheets, self.label_variants, self.rules.default_lead_days)
 
     def _for_the_week(self, *sources: DataFrame) -> DataFrame:
         return replenishment.for_the_week(stack(*sources), self.lead_times, self.rules.default_lead_days)
@@ -175,6 +193,11 @@ class LossAnalysis:
         """The listings that also fall short of their category's minimum."""
         return depth.low_depth_products(self.sales_depth, self.sheets)
 
+    @cached_property
+    def slow_sellers(self) -> DataFrame:
+        """The skus of those listings, once each, marked ``low_depth``."""
+        return marked(self.low_depth, "sku", "low_depth")
+
     @cached_property
     def profiles(self) -> DataFrame:
         """One row per sold sku with its gates and all its caps, so that demand is joined only once."""
@@ -200,8 +223,8 @@ class LossAnalysis:
 
         They add up to the pair's national units wherever those are not negative.
         """
-        slow = marked(self.low_depth, "sku", "low_depth")
-        placed = placement.place_demand(self.demand, self.destinations, merge_join(self.profiles, slow, on="sku"))
+        products = merge_join(self.profiles, self.slow_sellers, on="sku")
+        placed = placement.place_demand(self.demand, self.destinations, products)
         capped = caps.pick_caps(placement.allocate(placed, keep_unplaced=True))
         attributed = attribution.attribute(capped, self.rules.cause_order)
         losses = attribution.low_depth_override(attribution.combine_losses(attributed, labels))

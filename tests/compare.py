@@ -65,6 +65,12 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def final_plan_of(frame: DataFrame) -> str:
+    """The plan as it ran, in which a reused shuffle does not repeat its scans."""
+    frame.collect()
+    return plan_of(frame).split("== Initial Plan ==")[0]
+
+
 def query(location: str, statement: str, *uses: str) -> list[tuple]:
     """Rows of a DuckDB statement that may read the library's statements named in ``uses`` like tables."""
     with duck(location) as connection:

@@ -1,5 +1,6 @@
 """The jobs that publish reports."""
 
+from dataclasses import fields
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -7,14 +8,17 @@ import pytest
 
 from nearstock.check_sql import Statements
 from nearstock.config import AS_OF, LossRules
-from nearstock.jobs import reports, weekly_loss
+from nearstock.jobs import loss_comparisons, reports, weekly_loss
 from nearstock.jobs.loss_comparisons import compare_weeks, loss_rule_scenarios, loss_week_over_week
 from nearstock.plans.sales.queries import weekly_product_sales
+from nearstock.plans.waterfall.analysis import STAGE_RULES, analyse
+from nearstock.plans.waterfall.comparisons import rule_effect
 from nearstock.plans.week import ReportingWeek
+from nearstock.session import written
 from nearstock.sinks.reports import read_report
 from nearstock.sources.checks import InputError
 from nearstock.sources.warehouse import Warehouse
-from tests.compare import assert_matches_statement, assert_rows
+from tests.compare import assert_matches_statement, assert_rows, final_plan_of
 from tests.example_week import WEEK_START, example_tables
 from tests.warehouses import write_warehouse
 
@@ -110,6 +114,35 @@ def test_each_rule_moves_the_blame_that_it_should(spark, tmp_path):
     )
 
 
+def test_scenarios_read_a_table_again_only_for_a_rule_that_changes_its_filter(spark, tmp_path, monkeypatch, setting):
+    setting("spark.sql.maxMetadataStringLength", 2000)
+    plans = []
+
+    def recorded(frame, purpose):
+        plans.append(final_plan_of(frame))
+        return written(frame, purpose)
+
+    monkeypatch.setattr(loss_comparisons, "written", recorded)
+    scenarios = {"patient": LossRules(overdue_days=99), "shallow": LossRules(depth_ceiling=2), "usual": LossRules()}
+    loss_rule_scenarios(spark, write_warehouse(tmp_path, **example_tables()), scenarios=scenarios)
+    scans = dict(recommendation=1, inventory=1, offer_fact=1, fulfilment_unit=1, sales_day=3, po_fact=3)
+    assert {table: "".join(plans).count(f"/{table}.parquet") for table in scans} == scans
+
+
+def test_every_rule_but_the_order_of_causes_is_known_to_shape_a_shared_stage():
+    assert {"cause_order"}.union(*STAGE_RULES.values()) == {rule.name for rule in fields(LossRules)}
+
+
+def test_shared_stages_give_what_separate_runs_give_on_odd_rows(spark, messy, monkeypatch):
+    monkeypatch.setattr(loss_comparisons, "PLANS_PER_JOB", 1)
+    rules = LossRules(default_lead_days=14.0, depth_ceiling=2, snapshot_weeks=1, purchases_since=date(2017, 5, 1))
+    base, other = (written(analyse(spark, messy, AS_OF, one).waterfall(["bu"]), "test") for one in (LossRules(), rules))
+    expected = rule_effect(base, other).collect()
+    assert any(row.changed_pairs for row in expected)
+    effects = loss_rule_scenarios(spark, messy, scenarios={"one": rules, "again": rules})
+    assert_rows(effects, [(name, *row) for name in ("one", "again") for row in expected])
+
+
 def test_a_restarted_backfill_skips_finished_weeks_and_redoes_a_half_published_one(spark, tmp_path, failing):
     tables = example_tables()
     tables["sales_day"] += example_tables(WEEK_BEFORE)["sales_day"][:2]
