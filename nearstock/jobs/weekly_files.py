@@ -18,11 +18,11 @@ from nearstock.files import join_path
 from nearstock.functions.dates import date_to_serial
 from nearstock.jobs import file_loads
 from nearstock.jobs.weekly_loss import publish_week
-from nearstock.operators.reshape import stack
+from nearstock.operators.reshape import pivot_min, stack
 from nearstock.plans.waterfall.analysis import LossAnalysis
 from nearstock.plans.waterfall.policy import centre_columns
 from nearstock.plans.week import ReportingWeek
-from nearstock.session import in_parallel
+from nearstock.session import in_parallel, work_folder
 from nearstock.sinks.reports import Publication, publish_table, weekly
 from nearstock.sources.checks import existing
 from nearstock.sources.exports import find_export, read_export, read_sheet
@@ -109,8 +109,10 @@ def _load(
 
     def matrices() -> DataFrame:
         sheets = [sheet(name).drop("setting") for name in file_loads.MATRIX_SHEETS]
-        cells = file_loads.publish_policy_cells(sheets, folder).groupBy("sheet", *SHEET_KEYS)
-        return cells.pivot("fc", centre_columns(stack(*sheets))).min("cell_value")
+        cells = file_loads.publish_policy_cells(sheets, folder)
+        wide = pivot_min(cells, ["sheet", *SHEET_KEYS], "fc", "cell_value", centre_columns(stack(*sheets)))
+        # Several steps read the sheets, and each would else gather their cells again.
+        return publish_table(wide, work_folder(spark, "policy"), "matrices", divided_by=["sheet"])
 
     def lists() -> DataFrame:
         sheets = [sheet(name, *values).select("sheet", *SHEET_KEYS, *values) for name, values in LIST_SHEETS.items()]

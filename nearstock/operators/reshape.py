@@ -44,3 +44,12 @@ def pivot_mean(frame: DataFrame, ids: Sequence[str], name: str, value: str, colu
     heading, cell = F.col(name), F.col(value)
     means = [F.coalesce(F.avg(F.when(heading == column, cell)), F.lit(0.0)).alias(column) for column in columns]
     return frame.where(heading.isin(list(columns))).groupBy(*ids).agg(*means)
+
+
+def pivot_min(frame: DataFrame, ids: Sequence[str], name: str, value: str, columns: Sequence[str]) -> DataFrame:
+    """One row per ``ids`` with the smallest ``value`` under each of ``columns``, null where there is none.
+
+    A row's cells are combined before the only shuffle, where ``pivot`` would shuffle each of them.
+    """
+    heading, cell = F.col(name), F.col(value)
+    return frame.groupBy(*ids).agg(*[F.min(F.when(heading == column, cell)).alias(column) for column in columns])

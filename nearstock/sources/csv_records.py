@@ -25,19 +25,26 @@ LEAVES_OPEN = rf'(?:{FIELD}[,\r])*+"{QUOTED}\z'
 OPTIONS = {"escape": '"', "mode": "FAILFAST", "columnPruning": "false"}
 
 
-def read_fields(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
+def spanning_files(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    """Those of the files in which a quoted field spans lines, found by one scan of them all."""
+    lines = spark.read.text([literal(path) for path in paths])
+    found = lines.where(_opens_field()).select("_metadata.file_path").distinct().collect()
+    endings = tuple(unquote(urlsplit(uri).path) for (uri,) in found)
+    return {path for path in paths if path.endswith(endings)}
+
+
+def read_fields(spark: SparkSession, paths: Sequence[str], width: int, spanning: set[str] | None = None) -> DataFrame:
     """The records after each file's header as text columns ``_0``, ``_1`` and so on. Another width fails the job.
 
     Files are split among tasks. Only a file in which a field really spans lines needs a working copy and shuffles.
+    A caller that reads several groups of files can pass their :func:`spanning_files` to spare a scan per group.
     """
     schema = ", ".join(f"_{position} string" for position in range(width))
-    lines = spark.read.text([literal(path) for path in paths])
-    found = lines.where(_opens_field()).select("_metadata.file_path").distinct().collect()
-    spanning = tuple(unquote(urlsplit(uri).path) for (uri,) in found)
+    spanning = spanning_files(spark, paths) if spanning is None else spanning
     parts = []
-    if plain := [literal(path) for path in paths if not path.endswith(spanning)]:
+    if plain := [literal(path) for path in paths if path not in spanning]:
         parts.append(spark.read.schema(schema).options(header=True, **OPTIONS).csv(plain))
-    if others := [literal(path) for path in paths if path.endswith(spanning)]:
+    if others := [literal(path) for path in paths if path in spanning]:
         fields = F.from_csv("record", schema, OPTIONS)
         parts.append(_joined_records(spark.read.text(others, lineSep="\n")).select(F.inline(F.array(fields))))
     return stack(*parts)

@@ -24,7 +24,7 @@ from nearstock.functions.columns import quoted
 from nearstock.functions.dates import weekly_dates
 from nearstock.operators.reshape import no_rows, stack
 from nearstock.sources.checks import InputError, existing, require_columns
-from nearstock.sources.csv_records import read_fields
+from nearstock.sources.csv_records import read_fields, spanning_files
 from nearstock.sources.schemas import DATE, TEXT, schema_of
 
 log = logging.getLogger(__name__)
@@ -55,14 +55,16 @@ def files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str
     return dict(groups)
 
 
-def _read_named(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> DataFrame:
+def _read_named(
+    spark: SparkSession, paths: Sequence[str], names: Sequence[str], spanning: set[str] | None = None
+) -> DataFrame:
     """The named fields as raw text, from files whose column order may differ."""
     parts = []
     for header, members in files_by_header(spark, paths).items():
         require_columns(members[0], header, names)
         headings = [heading.lower() for heading in header]
         fields = [f"_{headings.index(name.lower())} AS {quoted(name)}" for name in names]
-        parts.append(read_fields(spark, members, len(header)).selectExpr(*fields))
+        parts.append(read_fields(spark, members, len(header), spanning).selectExpr(*fields))
     return stack(*parts)
 
 
@@ -120,17 +122,22 @@ def read_weekly_snapshots(spark: SparkSession, folder: str, anchor: date, weeks:
     files = Files(spark)
     if not files.is_folder(folder):
         raise InputError(f"{folder} is not a folder")
-    names, snapshots, absent = files.names(folder), [], []
+    names, found, absent = files.names(folder), {}, []
     for day in weekly_dates(anchor, weeks):
         entries = [join_path(folder, name) for name in names if _first_date(name) == day.isoformat()]
         paths = [path for entry in entries for path in files.data_files(entry)]
         if paths:
-            snapshots.append(_read_named(spark, paths, schema.names).withColumn("file_date", F.lit(day)))
+            found[day] = paths
         else:
             log.warning("%s has no snapshot for %s", folder, day)
             absent.append(day)
-    if not snapshots:
+    if not found:
         return Snapshots(no_rows(spark, StructType([StructField("file_date", DATE), *schema])), absent)
+    spanning = spanning_files(spark, [path for paths in found.values() for path in paths])
+    snapshots = [
+        _read_named(spark, paths, schema.names, spanning).withColumn("file_date", F.lit(day))
+        for day, paths in found.items()
+    ]
     return Snapshots(stack(*snapshots).select("file_date", *map(_decode, schema)), absent)
 
 

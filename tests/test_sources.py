@@ -113,6 +113,22 @@ def test_snapshots_are_chosen_by_the_date_in_their_name(spark, tmp_path):
     assert_rows(snapshots.rows, [(date(2017, 5, 23), "a", 1), (date(2017, 5, 9), "b", 2)])
 
 
+def test_all_snapshots_are_searched_for_quoted_line_breaks_in_one_scan(spark, tmp_path, monkeypatch):
+    (tmp_path / "plan_2017-05-23.csv").write_text("sku,units\nNA,1\nNA,1\n")
+    (tmp_path / "plan_2017-05-16.csv").write_text('units,sku\n2,"b\nc"\n')
+    (tmp_path / "plan_2017-05-09.csv").write_text("sku,units\n")
+    reader, text, searches = type(spark.read), type(spark.read).text, []
+
+    def recorded(self, paths, **options):
+        searches.extend([] if options else [paths])
+        return text(self, paths, **options)
+
+    monkeypatch.setattr(reader, "text", recorded)
+    snapshots = exports.read_weekly_snapshots(spark, str(tmp_path), date(2017, 5, 23), 3, SCHEMA)
+    assert [len(paths) for paths in searches] == [3]
+    assert_rows(snapshots.rows, [(date(2017, 5, 23), None, 1)] * 2 + [(date(2017, 5, 16), "b\nc", 2)])
+
+
 def test_a_saved_table_must_have_the_wanted_columns(spark, sample):
     with pytest.raises(InputError, match="lacks the columns title"):
         read_snapshot(spark, Warehouse(spark, sample).address("inventory"), ["sku", "title"])
