cap_overrun_audit: drop rows that cannot affect a cap before shuffling them

Symptom: Recommendations and orders were summed in one shuffle and all shuffled again by sku, only for the lead-time test to discard most of them.
Evidence: On the large input that second shuffle carried 1,270,248 rows and 36 MB of the query's 107 MB. Fully received order lines and zero stock reports were shuffled too, although they add nothing to a cap.
Fix: Semi-join weekly totals to their lead time on (sku, fc, horizon), the key by which they are already partitioned, and filter settled lines and zero stock at the scan. Sums still combine before the shuffle, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 476 -> 457 s, shuffle 1.11 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 568 -> 568 MB; at 6 GB of input CPU 1322 -> 1236 s, shuffle 7.03 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.22 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 975 -> 975 MB; with hot keys, at 1 GB of input CPU 476 -> 463 s, shuffle 1.10 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 569 -> 569 MB.

@@ -145,10 +145,9 @@ class LossAnalysis:
             items = raised_items(replenishment.raised_within_reach(self.po_lines, self.week, *self._lead_day_range))
         return replenishment.raised_by_week(items, self.week)
 
-    @cached_property
-    def _on_order(self) -> DataFrame:
-        lines = replenishment.due_within_reach(self.po_lines, self.week, self.rules.overdue_days, *self._lead_day_range)
-        return replenishment.issued_by_day(lines, self.week, self.rules.overdue_days)
+    def _due(self, po_lines: DataFrame) -> DataFrame:
+        lines = replenishment.due_within_reach(po_lines, self.week, self.rules.overdue_days, *self._lead_day_range)
+        return self._for_the_week(replenishment.issued_by_day(lines, self.week, self.rules.overdue_days))
 
     @cached_property
     def forecast(self) -> DataFrame:
@@ -170,7 +169,7 @@ class LossAnalysis:
     @cached_property
     def due_lines(self) -> DataFrame:
         """Ordered and received quantities that were due by the week's end."""
-        return self._for_the_week(self._on_order)
+        return self._due(self.po_lines)
 
     @cached_property
     def centre_days(self) -> DataFrame:
@@ -201,7 +200,8 @@ class LossAnalysis:
     @cached_property
     def profiles(self) -> DataFrame:
         """One row per sold sku with its gates and all its caps, so that demand is joined only once."""
-        supply = self._for_the_week(self._recommended, self._raised, self._on_order)
+        undelivered = self._due(replenishment.unsettled_lines(self.po_lines))
+        supply = stack(self._for_the_week(self._recommended, self._raised), undelivered)
         shipped = self.centre_days
         if self.weekly_sales is not None:
             shipped = stack(shipped.drop("units"), self.sales.groupBy("sku", "fc").agg(*totals("units")))

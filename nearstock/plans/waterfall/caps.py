@@ -21,11 +21,11 @@ def centre_days(sales: DataFrame, inventory: DataFrame, week: ReportingWeek) ->
     """Per (sku, fc, day) with sales: the units, and as ``excess_units`` the national ones that spare stock covered.
 
     Sales and stock rows are summed together instead of joined, so neither can multiply the other.
+    A report of no stock adds nothing to the sum and is not shuffled.
     """
     day = ["sku", "fc", "date_serial"]
-    rows = stack(
-        sales.select(*day, "units", "regional_units", F.lit(True).alias("sold")), inventory.select(*day, "stock")
-    )
+    stocked = inventory.where(F.col("stock") != 0).select(*day, "stock")
+    rows = stack(sales.select(*day, "units", "regional_units", F.lit(True).alias("sold")), stocked)
     spare = at_least_zero(F.col("stock") - F.col("regional_units"))
     return (
         rows.where(week.has_serial())

@@ -4,8 +4,8 @@ Stock for the reported week was ordered one lead time earlier. That lead time in
 ``horizon``; it picks both the replenishment file and the week of purchase orders that matter.
 
 Each source is first summed per (sku, fc) and week or day, which bounds the rows of a busy product.
-:func:`for_the_week` then keeps the rows that their lead time ties to the reported week. It takes any
-mix of the three kinds of row, so the waterfall needs a single join to the lead times.
+:func:`for_the_week` then keeps the rows that their lead time ties to the reported week. Weekly rows meet
+their lead time under the key by which they were summed, so only those that are kept are shuffled again.
 """
 
 from __future__ import annotations
@@ -71,6 +71,11 @@ def due_within_reach(
     return po_lines.where(_between("initiated_date_key", first, _days_before(week.end, shortest - 1), key_of))
 
 
+def unsettled_lines(po_lines: DataFrame) -> DataFrame:
+    """The lines that can change a shortfall, which one received exactly as ordered cannot."""
+    return po_lines.where(~F.equal_null("qty_ordered", "qty_received"))
+
+
 def recent_snapshots(recommendation: DataFrame, week: ReportingWeek, snapshot_weeks: int) -> DataFrame:
     """The rows of the weekly replenishment files that the week's analysis reads."""
     return recommendation.where(F.col("file_date").isin(weekly_dates(week.snapshot_anchor, snapshot_weeks)))
@@ -124,13 +129,15 @@ def for_the_week(rows: DataFrame, lead_times: DataFrame, default_days: float) ->
 
     Without a lead time no week matches, while a line is due after ``default_days``.
     """
-    kept = F.lit(False)
+    kept = []
     if "horizon" in rows.columns:
-        kept |= F.col("horizon") == ceil_weeks("lead_days")
+        planned = lead_times.select("sku", F.explode("days_by_centre").alias("fc", "lead_days"))
+        horizons = planned.select("sku", "fc", ceil_weeks("lead_days").alias("horizon"))
+        kept.append(merge_join(rows, horizons, on=PLANNED_AT, how="left_semi"))
     if "age" in rows.columns:
-        kept |= (F.col("age") - F.coalesce("lead_days", F.lit(default_days))).between(0, F.col("lookback"))
-    timed = merge_join(rows, lead_times, on="sku").withColumn("lead_days", lead_days())
-    return timed.where(kept).select(*rows.columns)
+        overdue = F.col("age") - F.coalesce(lead_days(), F.lit(default_days))
+        kept.append(merge_join(rows, lead_times, on="sku").where(overdue.between(0, F.col("lookback"))))
+    return stack(*kept).select(*rows.columns)
 
 
 def horizon_forecast(recommended: DataFrame, week: ReportingWeek) -> DataFrame:

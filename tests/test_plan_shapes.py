@@ -77,5 +77,14 @@ def test_the_waterfall_reads_only_the_orders_that_a_lead_time_can_reach_and_sort
     assert all("Sort" not in "".join(lines[:scan]).rpartition("Exchange")[2] for scan in scans)
 
 
+def test_caps_shuffle_no_row_that_cannot_count(spark, sample):
+    plan = plan_of(QUERIES["cap_overrun_audit"](spark, sample))
+    # Weekly totals are matched to their lead time where they were summed, with no shuffle in between.
+    for table in ("recommendation", "po_fact"):
+        above_scan = plan[: plan.index(f"/{table}.parquet")].rpartition("LeftSemi")
+        assert above_scan[1] and above_scan[2].count("Exchange") == 1
+    assert "NOT (qty_ordered" in plan and "Not(EqualTo(stock,0))" in plan
+
+
 def test_the_top_ten_is_cut_before_the_shuffle(spark, sample):
     assert "row_number(), 10, Partial" in plan_of(QUERIES["top_loss_products"](spark, sample))

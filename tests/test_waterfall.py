@@ -69,6 +69,27 @@ def test_the_lead_time_picks_the_snapshot_and_its_forecast(spark, tmp_path):
     )
 
 
+def test_caps_of_null_repeated_and_settled_rows(spark, tmp_path):
+    tables = example_tables()
+    (stock, _), (snapshot,), (_, line) = tables["inventory"], tables["recommendation"], tables["po_fact"]
+    tables["inventory"] += [{**stock, "stock": units} for units in (0, None, -1)]
+    tables["recommendation"] += [snapshot, *({**snapshot, key: None} for key in ("sku", "fc", "reco_date"))]
+    tables["policy_sheet"] += [dict(sheet="lead_time", sku=sku, fc01="10") for sku in ("A", None)]
+    quantities = [(8, 8), (None, None), (4, None), (None, 1), (1, 3)]
+    tables["po_fact"] += [{**line, "qty_ordered": ordered, "qty_received": got} for ordered, got in quantities]
+    tables["po_fact"] += [{**line, "fc": "fc02", "qty_received": 27}, {**line, "sku": None}]
+    location = write_warehouse(tmp_path, **tables)
+    caps = queries.loss_caps(spark, location).where("sku = 'A'")
+    assert_rows(
+        caps.select("fc", "promise_cap", "ndoh_cap", "adherence_cap", "lead_time_cap"),
+        [("fc01", 2.0, 4.0, 33.0, 6.0), ("fc02", 0.0, 0.0, 0.0, 0.0)],
+    )
+    assert_rows(
+        queries.po_due_shortfall(spark, location),
+        [("A", "fc01", 40, 34, 6), ("A", "fc02", 27, 27, 0), (None, "fc01", 27, 22, 5)],
+    )
+
+
 def test_only_products_between_no_sale_and_the_ceiling_can_be_low(spark, tmp_path):
     sold = dict(seller_key=1, reserve_date_key=20170601, unit_status="delivered")
     units_sold = [dict(unit_id=unit, product_key=units, **sold) for units in (29, 30) for unit in range(units)]
